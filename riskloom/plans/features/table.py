@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from typing import Literal
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.predicates import not_null, presence_label
 from riskloom.operators.joins import attach_features, outer_join
@@ -84,9 +83,8 @@ def run_catalog_job(
     run replaces whatever a stopped one left.
     """
     inputs = [read_table(spark, database, table) for table in (accounts, alerts, customers, ledger)]
-    size = Observation()
-    table = checkpoint(feature_table(*inputs).observe(size, F.count("*").alias("rows")))
-    rows = size.get["rows"]
+    table = checkpoint(feature_table(*inputs))
+    rows = table.count()
     file_count = files_for(rows, rows_per_file)
     write_csv(_with_file_headers(table), output, files=file_count)
     files.create_json(spark, f"{output}/{COMPLETION_MARKER}", {"job": job_name, "rows": rows, "files": file_count})

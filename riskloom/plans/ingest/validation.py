@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from riskloom.functions.calendar import hour_of_day
 from riskloom.functions.numbers import finite_sql
 from riskloom.functions.predicates import names_where
-from riskloom.schemas import INCOMING, LEDGER, OUTGOING, SCORING_FIELDS, quoted, require_columns, require_types
+from riskloom.schemas import (
+    DIRECTION_SPELLINGS,
+    INCOMING,
+    LEDGER,
+    OUTGOING,
+    SCORING_FIELDS,
+    quoted,
+    require_columns,
+    require_types,
+)
 from riskloom.session import concurrently
 from riskloom.sources.parquet import write_table
 
-# How staff spell the direction on the form: as the ledger code, or as debit and credit.
-DIRECTION_SPELLINGS = {OUTGOING: ("1", "D", "d"), INCOMING: ("2", "C", "c")}
-
 
 def ledger_faults() -> dict[str, Column]:
     """When a posting breaks each rule. Nulls pass the last three."""

@@ -62,7 +62,7 @@ class UpsertTable:
         if where is not None:
             rows = rows.where(where)
         if keys_in is not None:
-            rows = rows.join(keys_in.select(*self.keys), self.keys, "left_semi")
+            rows = rows.join(keys_in.select(*self.keys).distinct(), self.keys, "left_semi")
         if len(folders) > 1:
             rows = top_row(rows, self.keys, [F.desc(_VERSION)])
         return rows.where(f"NOT {DELETED}").select(*columns)
