@@ -42,9 +42,13 @@ def backfill(
     features = monthly_features(due.where(~_booked_in(skipped)), alerts)
     features.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(table)
     for period in _stored(spark, table):
-        if (periods is None or period in periods) and not files.exists(spark, _marker(table, period)):
-            files.create_json(spark, _marker(table, period), {"period": period})
-    return spark.read.schema(features.schema).parquet(table).select(*features.columns)
+        if period in skipped or (periods is not None and period not in periods):
+            continue
+        if files.exists(spark, _marker(table, period)):
+            # The old marker outlived the write, so the period has no postings any more.
+            features.drop("period").limit(0).write.mode("overwrite").parquet(f"{table}/period={period}")
+        files.create_json(spark, _marker(table, period), {"period": period})
+    return spark.read.schema(features.schema).parquet(files.literal(table)).select(*features.columns)
 
 
 def _booked_in(periods: Sequence[int]) -> Column:

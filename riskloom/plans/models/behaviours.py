@@ -65,16 +65,13 @@ class Behaviours:
         ]
         return cls(table.selectExpr("*", *scaled), covariance * np.outer(scales, scales))
 
-    def with_vectors(self) -> DataFrame:
-        return self.table.withColumn("features", array_to_vector(F.array(*_SCALED)))
-
 
 def risk_weights(behaviours: Behaviours, alerts: DataFrame, penalty: float = 0.005) -> DataFrame:
     """The logistic weights of the scaled behaviours, and the intercept; no rows unless both classes occur.
 
     They minimise the mean log loss plus ``penalty`` times the sum of the squared weights.
     """
-    labelled = checkpoint(with_label(behaviours.with_vectors(), alerts).select("features", "y"))
+    labelled = checkpoint(with_label(_with_vectors(behaviours.table), alerts).select("features", "y"))
     weights = {}
     if labelled.select("y").distinct().count() == 2:
         model = LogisticRegression(labelCol="y", regParam=2 * penalty, standardization=False, tol=1e-10).fit(labelled)
@@ -100,9 +97,7 @@ def segment(behaviours: Behaviours, summary: str, segments: int = 8) -> DataFram
 
     Writes each segment's size and mean behaviours to ``summary``.
     """
-    centres = [np.zeros(len(BEHAVIOURS))]
-    if behaviours.correlation.any():
-        centres = KMeans(k=segments, seed=1, tol=1e-2).fit(behaviours.with_vectors()).clusterCenters()
+    centres = _kmeans_centres(behaviours, segments)
     while True:
         distances = _array([_squared_distance(centre) for centre in centres])
         assigned = behaviours.table.selectExpr("*", f"{distances} AS distances").selectExpr(
@@ -126,6 +121,19 @@ def segment(behaviours: Behaviours, summary: str, segments: int = 8) -> DataFram
     return assigned.selectExpr(*PAIR, "txn_count", "segment", f"sqrt({from_mean}[segment]) AS distance")
 
 
+def _kmeans_centres(behaviours: Behaviours, segments: int) -> list[np.ndarray]:
+    """Many pairs behave exactly alike, so each distinct point is fitted once, weighted by its pairs."""
+    points = checkpoint(behaviours.table.groupBy(*_SCALED).count())
+    k = min(segments, points.count())
+    if k < 2:
+        return [np.zeros(len(BEHAVIOURS))]
+    return KMeans(k=k, weightCol="count", initSteps=5, tol=1e-2, seed=1).fit(_with_vectors(points)).clusterCenters()
+
+
+def _with_vectors(table: DataFrame) -> DataFrame:
+    return table.withColumn("features", array_to_vector(F.array(*_SCALED)))
+
+
 def _farthest(assigned: DataFrame) -> list[float] | None:
     off_centre = assigned.where("array_min(distances) > 1e-24")
     return off_centre.selectExpr(f"max_by({_array(_SCALED)}, array_min(distances))").first()[0]

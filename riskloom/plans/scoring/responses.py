@@ -11,13 +11,14 @@ from riskloom.operators.rows import computed_once, top_row
 
 CALL_ORDER = ["received_at", "response_id"]
 
-# from_json stops reading after the first value. Inside an array, anything that follows the object is noticed too.
+# from_json stops reading after the first value, and so overlooks what follows it. The body is therefore read as the
+# first element of an array, which must end with a second one that the body cannot hold: its own hash.
 # The score is read as a variant, which keeps apart the number 0.5 and the text "0.5".
 _PARSED_BODY = """from_json(
-    concat('[', body, ',null]'),
+    concat('[', body, ',{"risk_label":"', xxhash64(body), '"}]'),
     'array<struct<risk_label: string, risk_score: variant, explanation: string>>',
     map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
-_IS_VERDICT = """size(_parsed) = 2 AND get(_parsed, 1) IS NULL
+_IS_VERDICT = """get(_parsed, 1).risk_label = string(xxhash64(body))
     AND substring_index(schema_of_variant(get(_parsed, 0).risk_score), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')
     AND (get(_parsed, 0).risk_label IS NOT NULL OR array_contains(json_object_keys(body), 'risk_label'))
     AND (get(_parsed, 0).explanation IS NOT NULL OR array_contains(json_object_keys(body), 'explanation'))"""

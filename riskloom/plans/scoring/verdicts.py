@@ -14,6 +14,7 @@ from riskloom.operators.rows import top_rows
 from riskloom.plans.masters import first_alerts
 from riskloom.plans.scoring.responses import CALL_ORDER, usable_scores
 from riskloom.schemas import PAIR
+from riskloom.sources.files import literal
 from riskloom.sources.parquet import write_table
 from riskloom.sources.upsert import UpsertTable
 
@@ -29,7 +30,7 @@ def merge_responses(requests: DataFrame, responses: DataFrame, table: str) -> No
     counted = verdicts.notes.get("counted_calls", [])
     calls = usable_scores(responses).distinct()
     if counted:
-        earlier = spark.read.schema("response_id bigint").parquet(*[f"{table}/{folder}" for folder in counted])
+        earlier = spark.read.schema("response_id bigint").parquet(*[literal(f"{table}/{folder}") for folder in counted])
         calls = calls.join(earlier, "response_id", "left_anti")
     owners = requests.where(not_null(*PAIR)).select("request_id", *PAIR)
     folder = f"calls/{uuid.uuid4().hex[:12]}"

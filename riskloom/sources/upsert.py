@@ -56,7 +56,7 @@ class UpsertTable:
         """
         if not self.exists:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        folders = [f"{self.path}/data/{layer['folder']}" for layer in self._manifest["layers"]]
+        folders = [files.literal(f"{self.path}/data/{layer['folder']}") for layer in self._manifest["layers"]]
         rows = self.spark.read.schema(StructType.fromJson(self._manifest["schema"])).parquet(*folders)
         columns = [name for name in rows.columns if name not in (_VERSION, DELETED)]
         if where is not None:

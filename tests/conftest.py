@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from riskloom.session import local_session
+from tests.awkward import awkward_tables, write_tables
 from tests.support import settings
 
 
@@ -29,3 +30,9 @@ def as_if_large(spark, monkeypatch):
     large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
     with settings(spark, large):
         yield
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    """A folder with the hostile tables of ``tests.awkward``."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())

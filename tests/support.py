@@ -1,11 +1,15 @@
 """Building small tables and comparing results."""
 
+import csv
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,6 +34,32 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_at(function, seen_as=InterruptedError):
+    """Expect the enclosed job to die when it reaches ``function``."""
+    with mock.patch(function, side_effect=InterruptedError), pytest.raises(seen_as):
+        yield
+
+
+def plan_of(df):
+    with redirect_stdout(io.StringIO()) as plan:
+        df.explain("formatted")
+    return plan.getvalue()
+
+
+def largest_partition_share(df):
+    """The share of the rows that the busiest task of the last stage gives out."""
+    hashed = df.select(F.spark_partition_id().alias("task"), F.xxhash64(*df.columns).alias("row"))
+    sizes = [row[1] for row in hashed.groupBy("task").agg(F.count("*"), F.max("row")).collect()]
+    return max(sizes) / sum(sizes)
+
+
+def csv_parts(folder):
+    """The records of each CSV file in ``folder``, in the order of the files' names."""
+    texts = [path.read_bytes().decode() for path in sorted(folder.glob("*.csv"))]
+    return [list(csv.reader(io.StringIO(text, newline=""))) for text in texts]
+
+
 def arrow_table(fields, rows):
     """``rows`` are tuples, or dicts whose absent fields are null. ``fields`` is a schema string or a name-type map."""
     schema = to_arrow_schema(StructType.fromDDL(fields if isinstance(fields, str) else ddl(fields)))
