@@ -28,6 +28,27 @@ def lookup(
     return hot.scatter(facts).join(hot.replicate(dimension), hot.salted(), how).drop(SALT)
 
 
+def distinct_lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The distinct rows of ``facts``, left joined to a ``dimension`` that has one row per key. Null matches null.
+
+    Each row is shuffled once. For ordinary keys, one shuffle serves both the removal of copies and the join. Rows with
+    hot keys are shuffled by all their columns, and the few dimension rows that they need are broadcast.
+    """
+
+    def keyed(table: DataFrame) -> DataFrame:
+        return table.withColumn("_key", F.struct(*on)).drop(*on)
+
+    if is_small(dimension):
+        joined = keyed(facts.distinct()).join(F.broadcast(keyed(dimension)), "_key", "left")
+    else:
+        hot = HotKeys.unless_small(facts, on)
+        (ordinary, crowded), (_, hot_dimension) = hot.split(facts), hot.split(dimension)
+        joined = keyed(ordinary).repartition("_key").distinct().join(keyed(dimension), "_key", "left")
+        if hot:
+            joined = joined.unionByName(keyed(crowded.distinct()).join(F.broadcast(keyed(hot_dimension)), "_key", "left"))
+    return joined.select("_key.*", "*").drop("_key")
+
+
 def shared_columns(left: DataFrame, right: DataFrame) -> list[str]:
     """The column names that both tables have, in the left table's order and spelling. Case does not matter."""
     names = {name.lower() for name in right.columns}

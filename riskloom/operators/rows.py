@@ -8,9 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.skew import is_small, row_hash
+from riskloom.operators.skew import is_small, largest_input, row_hash
 from riskloom.schemas import require_columns
 
+_WORTH_SPREADING = 512 * 1024
+_LEAST_SPLIT = 4 * 1024 * 1024
+
 
 def frequencies(df: DataFrame, keys: Sequence[str], code: str, count: str = "tx_count") -> DataFrame:
     """The number of rows for each key and value of ``code``."""
@@ -80,9 +83,9 @@ def in_batches(df: DataFrame, name: str, parts: int) -> list[DataFrame]:
 
 
 def use_all_cores(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer partitions than there are cores, ahead of costly per-row work. Large scans pass."""
+    """Spread a scan that is too small to give every core a split, ahead of costly per-row work. Larger scans pass."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if _WORTH_SPREADING < largest_input(df) < cores * _LEAST_SPLIT else df
 
 
 def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:

@@ -21,11 +21,15 @@ SALT = "_salt"
 PROBE_FRACTION = 0.01
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether every input of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
-    limit = df.sparkSession._jconf.autoBroadcastJoinThreshold()
+def largest_input(df: DataFrame) -> int:
+    """The size in bytes, as Spark knows it, of the largest table that ``df`` reads. Runs no job."""
     inputs = df._jdf.queryExecution().analyzed().collectLeaves()
-    return all(int(str(inputs.apply(index).stats().sizeInBytes())) <= limit for index in range(inputs.size()))
+    return max(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether every input of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return largest_input(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def row_hash(df: DataFrame) -> Column:

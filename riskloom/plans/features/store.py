@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.measures import count_where, row_count
 from riskloom.operators.nulls import fill_nulls
+from riskloom.operators.skew import per_key
 from riskloom.plans.features.ledger import BANK_RULES, CODE_FEATURES, FEATURE_INPUTS, FEATURE_TYPES, FeatureRules
-from riskloom.plans.postings import each_once
 from riskloom.schemas import PAIR
 from riskloom.sources.upsert import UpsertTable
 from riskloom.sources.workspace import materialize
@@ -46,11 +46,12 @@ def merge_deliveries(
     if store.exists and not new_days:
         return
 
-    tallies = _tallies(fill_nulls(each_once(due, *PAIR, *FEATURE_INPUTS, "load_dt")), rules)
+    postings = fill_nulls(due.select("txn_id", *PAIR, *FEATURE_INPUTS, "load_dt"))
+    tallies = per_key(postings, PAIR, lambda rows: _added_up(_tallies(rows.distinct(), rules)))
     if store.exists:
-        tallies = materialize(tallies)
-        tallies = tallies.unionByName(store.read(keys_in=tallies).select(*tallies.columns))
-    store.upsert(_with_features(_added_up(tallies)), load_days=sorted(merged_days + new_days))
+        delivered = materialize(tallies)
+        tallies = _added_up(delivered.unionByName(store.read(keys_in=delivered).select(*delivered.columns)))
+    store.upsert(_with_features(tallies), load_days=sorted(merged_days + new_days))
 
 
 def stored_features(spark: SparkSession, table: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.calendar import hour_of_day
 from riskloom.functions.measures import rate, row_count, total, total_where
 from riskloom.functions.predicates import not_null
-from riskloom.operators.joins import lookup
-from riskloom.plans.masters import account_attributes, customer_attributes, first_alerts, label_postings, with_label
+from riskloom.operators.joins import distinct_lookup, lookup
+from riskloom.plans.masters import account_attributes, customer_attributes, first_alerts, with_label
 from riskloom.plans.postings import each_once, is_incoming, is_outgoing
 from riskloom.schemas import PAIR
 
@@ -32,10 +32,10 @@ def rates_by_segment(accounts: DataFrame, alerts: DataFrame, customers: DataFram
 
 def staff_exposure(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     """The transactions of each employee, each branch and the bank, and the part of them done for reported pairs."""
-    labelled = label_postings(ledger.select("txn_id", *PAIR, "branch_no", "emp_no", "tx_amt"), alerts)
-    if_reported = [F.expr(f"IF(y = 1, {name}, NULL) AS {name}") for name in (*PAIR, "tx_amt")]
+    postings = distinct_lookup(ledger.select("txn_id", *PAIR, "branch_no", "emp_no", "tx_amt"), first_alerts(alerts), PAIR)
+    if_reported = [f"IF(first_alert_dt IS NULL, NULL, {name}) AS {name}" for name in (*PAIR, "tx_amt")]
     served = (
-        each_once(labelled, "branch_no", "emp_no", *if_reported)
+        postings.selectExpr("branch_no", "emp_no", *if_reported)
         .groupBy("branch_no", "emp_no", *PAIR)
         .agg(row_count().alias("txns"), total("tx_amt").alias("amount"))
     )
@@ -54,9 +54,9 @@ def weekly_rhythm(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     weekday = F.expr("IF(day_of_week BETWEEN 0 AND 6, day_of_week, -1) AS day_of_week")
     slots = ledger.select("txn_id", *PAIR, weekday, F.coalesce(hour_of_day(), F.lit(-1)).alias("tx_hour"))
     counts = (
-        each_once(label_postings(slots, alerts), "day_of_week", "tx_hour", "y")
+        distinct_lookup(slots, first_alerts(alerts), PAIR)
         .groupBy("day_of_week", "tx_hour")
-        .agg(F.sum("y").alias("alerted_txns"), F.expr("sum(1 - y) AS other_txns"))
+        .agg(F.count("first_alert_dt").alias("alerted_txns"), F.expr("count_if(first_alert_dt IS NULL) AS other_txns"))
     )
     # At most 8 weekdays times 25 hours are left.
     week = Window.partitionBy()

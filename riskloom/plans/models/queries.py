@@ -19,7 +19,7 @@ def alert_model_cross_validation(spark: SparkSession, data_dir: str) -> DataFram
 def alert_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the feature table, ranked by how much the account risk model relies on them."""
     table = accounts.training_table(*map(Bank(spark, data_dir).read, EXTRACTS))
-    return accounts.importance(accounts.train(table), table)
+    return accounts.importance(accounts.train(table))
 
 
 def transaction_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

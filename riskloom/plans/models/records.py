@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import is_finite, number_sql
 from riskloom.functions.predicates import not_null
-from riskloom.operators.joins import lookup
 from riskloom.plans.masters import with_label
 from riskloom.plans.models.linear import ModelInputs, attribute_terms, holds, magnitude
 from riskloom.plans.scoring.records import ledger_records
@@ -46,27 +45,24 @@ def train_transaction_model(records: DataFrame, path: str, reasons: int = 3) ->
     The saved pipeline also writes the explanation: the ``reasons`` inputs that move a record's log odds farthest from
     those of the average training record.
     """
-    regression = LogisticRegression(labelCol="y", weightCol="weight", family="binomial", regParam=0.01, tol=1e-4)
-    model = INPUTS.fit(regression, records)
-    means = [f"sum(weight * term_{name}) / sum(weight) AS {name}" for name in model.weights]
-    average = model.handling.transform(records).selectExpr(*means).first()
-    pulls = ", ".join(
-        f"struct(-abs({weight}D * (term_{name} - {average[name]}D)) AS pull, '{name}' AS name)"
-        for name, weight in model.weights.items()
+    regression = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4)
+    model = INPUTS.fit(regression, INPUTS.prepare(records, "y", "weight"))
+    contributions = model.contributions_sql()
+    strongest = [f"elt(int(array_position(pulls, ranked[{place}])), {', '.join(map(repr, contributions))})" for place in range(reasons)]
+    pipeline = model.giving(
+        f"{model.probability_sql} AS risk_score",
+        "IF(risk_score >= 0.5, 'high', 'low') AS risk_label",
+        f"array({', '.join(f'abs({contribution})' for contribution in contributions.values())}) AS pulls",
+        "sort_array(pulls, false) AS ranked",
+        f"array_join(array_distinct(array({', '.join(strongest)})), ',') AS explanation",
     )
-    explanation = f"array_join(slice(sort_array(array({pulls})), 1, {reasons}).name, ',') AS explanation"
-    model.giving(f"{model.probability_sql} AS risk_score", explanation).write().overwrite().save(path)
+    pipeline.write().overwrite().save(path)
 
 
 def saved_scorer(path: str) -> Scorer:
     """The transaction model at ``path`` as a scorer, for use wherever a scorecard can stand."""
     model = PipelineModel.load(path)
-
-    def scorer(records: DataFrame) -> DataFrame:
-        scored = model.transform(records).withColumn("risk_label", F.expr("IF(risk_score >= 0.5, 'high', 'low')"))
-        return scored.select(*records.columns, *VERDICT)
-
-    return scorer
+    return lambda records: model.transform(records).select(*records.columns, *VERDICT)
 
 
 def model_ledger(accounts: DataFrame, alerts: DataFrame, customers: DataFrame, ledger: DataFrame, output: str) -> DataFrame:
@@ -77,7 +73,7 @@ def model_ledger(accounts: DataFrame, alerts: DataFrame, customers: DataFrame, l
     """
     postings = ledger.where(not_null(*PAIR))
     pairs = with_label(postings.groupBy(*PAIR).agg(F.expr("1 / count(*) AS weight")), alerts)
-    records = lookup(ledger_records(postings, accounts, customers), pairs, PAIR, "inner", like=postings)
+    records = ledger_records(postings, accounts, customers, pairs)
     records = materialize(records.withColumn("held_out", F.expr("right(cust_id, 1) IN ('0', '1')")))
     train_transaction_model(records.where("NOT held_out"), f"{output}/model")
     scored = saved_scorer(f"{output}/model")(records)
@@ -96,7 +92,7 @@ def imitate_remote_model(requests: DataFrame, responses: DataFrame, path: str, h
     low, high = training.agg(F.min("logged_score"), F.max("logged_score")).first()
     if low is None:
         raise ValueError(f"no request before {held_out_from} has a score to learn from")
-    model = INPUTS.fit(LinearRegression(labelCol="logged_score", solver="normal", regParam=1e-4), training)
+    model = INPUTS.fit(LinearRegression(solver="normal", regParam=1e-4), INPUTS.prepare(training, "logged_score"))
     pipeline = model.giving(f"least(greatest({model.sum_sql}, {low}D), {high}D) AS predicted_score")
     pipeline.write().overwrite().save(path)
     return pipeline.transform(table).select("request_id", "held_out", "logged_score", "predicted_score")

@@ -45,8 +45,13 @@ def python_scorer(score_record: RecordScorer) -> Scorer:
         except Exception as error:
             return "exception", None, None, None, text(error)
 
+    def values(field: pa.Array) -> list:
+        # Text reaches Python several times faster by way of NumPy. Numbers cannot go that way: null would become NaN.
+        return field.to_pylist() if pa.types.is_primitive(field.type) else field.to_numpy(zero_copy_only=False).tolist()
+
     def score_batch(records: pa.Array) -> pa.Array:
-        return pa.array([outcome_of(record) for record in records.to_pylist()], result_type)
+        rows = zip(*map(values, records.flatten()))
+        return pa.array([outcome_of(dict(zip(SCORING_FIELDS, row))) for row in rows], result_type)
 
     def scorer(records: DataFrame) -> DataFrame:
         results = F.arrow_udf(score_batch, _RESULT)(F.struct(*SCORING_FIELDS))

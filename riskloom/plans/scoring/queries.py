@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators.rows import in_batches
+from riskloom.operators.rows import in_batches, use_all_cores
 from riskloom.plans.scoring import custom, quality, records, reports, verdicts
 from riskloom.plans.scoring.responses import decode_responses
 from riskloom.plans.scoring.scorecard import STANDARD_SCORECARD, VERDICT, score_ledger
@@ -43,7 +43,7 @@ def request_scorecard_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_scorer_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every form's verdict, or error, under the example Python scorer."""
     scorer = custom.python_scorer(custom.flag_share())
-    return scorer(Bank(spark, data_dir).requests).select("request_id", "outcome", *VERDICT, "error")
+    return scorer(use_all_cores(Bank(spark, data_dir).requests)).select("request_id", "outcome", *VERDICT, "error")
 
 
 def _decoded_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def parse_score_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call's outcome beside the status and error behind it."""
-    decoded = decode_responses(Bank(spark, data_dir).responses)
+    decoded = decode_responses(use_all_cores(Bank(spark, data_dir).responses))
     return decoded.select("response_id", "request_id", "outcome", "status", "error").distinct()
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import finite_sql
+from riskloom.operators.joins import distinct_lookup
 from riskloom.plans.masters import with_attributes
-from riskloom.plans.postings import each_once
-from riskloom.schemas import POSTING_FIELDS, SCORING_FIELDS, SCORING_NUMBERS
+from riskloom.schemas import PAIR, POSTING_FIELDS, SCORING_FIELDS, SCORING_NUMBERS
+from riskloom.sources.workspace import reusable
 
 # The model's keys are the field names in upper case, except for these.
 LOWER_CASE_KEYS = ("mb_check", "eb_check")
@@ -19,9 +20,18 @@ def as_records(rows: DataFrame, *keep: str) -> DataFrame:
     return rows.selectExpr(*keep, *[f"CAST({name} AS {kind}) AS {name}" for name, kind in SCORING_FIELDS.items()])
 
 
-def ledger_records(ledger: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Exactly one record per transaction: missing master rows give nulls and repeated ones add no rows."""
-    return as_records(with_attributes(each_once(ledger, *POSTING_FIELDS), accounts, customers, like=ledger), "txn_id")
+def ledger_records(
+    ledger: DataFrame, accounts: DataFrame, customers: DataFrame, pairs: DataFrame | None = None
+) -> DataFrame:
+    """Exactly one record per transaction: missing master rows give nulls and repeated ones add no rows.
+
+    Both masters are first joined to the ledger's pairs, so the wide postings are shuffled only once. ``pairs`` may give
+    these pairs, one row each, with further columns for their records.
+    """
+    pairs = ledger.select(*PAIR).distinct() if pairs is None else pairs
+    described = with_attributes(reusable(pairs), accounts, customers)
+    records = distinct_lookup(ledger.select("txn_id", *POSTING_FIELDS), reusable(described), PAIR)
+    return as_records(records, "txn_id", *[name for name in pairs.columns if name not in PAIR])
 
 
 def is_encodable() -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import two_decimals
 from riskloom.operators.joins import lookup
+from riskloom.operators.rows import use_all_cores
 from riskloom.plans.scoring.records import write_payloads
 from riskloom.plans.scoring.responses import CALL_ORDER, decode_responses, latest_calls
 from riskloom.session import side_by_side
@@ -71,7 +72,7 @@ def write_reports(requests: DataFrame, responses: DataFrame, output: str) -> Dat
 
 def retry_backlog(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """The requests that no call has given a verdict, with their number of calls and how the last one failed."""
-    calls = decode_responses(responses).select("request_id", *CALL_ORDER, "outcome", "status", "error").distinct()
+    calls = decode_responses(use_all_cores(responses)).select("request_id", *CALL_ORDER, "outcome", "status", "error").distinct()
     per_request = calls.groupBy("request_id").agg(
         F.count("*").alias("_calls"),
         F.expr("bool_or(outcome = 'ok') AS _scored"),

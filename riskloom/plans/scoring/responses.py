@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.rows import computed_once, top_row
+from riskloom.operators.rows import computed_once, top_row, use_all_cores
 
 CALL_ORDER = ["received_at", "response_id"]
 
@@ -48,7 +48,7 @@ def decode_responses(calls: DataFrame) -> DataFrame:
 
 def usable_scores(responses: DataFrame) -> DataFrame:
     """The calls that gave a verdict, without their bodies. Copies of a call are kept."""
-    decoded = decode_responses(responses.where("status = 200 AND error IS NULL"))
+    decoded = decode_responses(use_all_cores(responses.where("status = 200 AND error IS NULL")))
     return decoded.where("outcome = 'ok'").select("request_id", *CALL_ORDER, "risk_label", "risk_score")
 
 

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,15 +40,15 @@ class Feed:
         return rows if self.max_delay is None else rows.withWatermark(event_time, self.max_delay)
 
 
-def replay(bank: Bank, table: str, arrival_order: Sequence[str], batches: int = 3) -> Feed:
+def replay(bank: Bank, table: str, batches: int = 3) -> Feed:
     """A stored table as a feed of about ``batches`` batches.
 
     A table of many files is streamed where it lies. One of fewer is first cut into files in the shared workspace.
     """
-    spark, rows = bank.spark, bank.read(table)
-    file_count = len(rows.inputFiles())
-    if file_count >= batches:
-        return Feed(spark, bank.path(table), TABLES[table], file_count // batches)
-    folder, files_per_batch = new_path(spark, f"{table}-feed"), math.ceil(spark.sparkContext.defaultParallelism / batches)
-    rows.repartitionByRange(batches * files_per_batch, *arrival_order).write.parquet(folder)
-    return Feed(spark, folder, TABLES[table], files_per_batch)
+    feed = Feed(bank.spark, bank.path(table), TABLES[table])
+    rows = feed.delivered()
+    if len(rows.inputFiles()) < batches:
+        feed = replace(feed, folder=new_path(bank.spark, f"{table}-feed"))
+        files = max(batches, bank.spark.sparkContext.defaultParallelism)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(feed.folder)
+    return replace(feed, files_per_batch=math.ceil(len(feed.delivered().inputFiles()) / batches))

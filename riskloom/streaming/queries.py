@@ -15,11 +15,11 @@ from riskloom.streaming.sinks import Target
 
 
 def _ledger_feed(spark: SparkSession, data_dir: str) -> Feed:
-    return replay(Bank(spark, data_dir), "savings_txns", ["load_dt", "txn_id"])
+    return replay(Bank(spark, data_dir), "savings_txns")
 
 
 def _request_feed(spark: SparkSession, data_dir: str) -> Feed:
-    return replay(Bank(spark, data_dir), "score_requests", ["request_id"])
+    return replay(Bank(spark, data_dir), "score_requests")
 
 
 def _new_target(spark: SparkSession, purpose: str) -> Target:
@@ -89,7 +89,7 @@ def stream_request_response_match(spark: SparkSession, data_dir: str) -> DataFra
     feeds = side_by_side(
         spark,
         lambda: _request_feed(spark, data_dir),
-        lambda: replay(Bank(spark, data_dir), "score_responses", ["response_id"]),
+        lambda: replay(Bank(spark, data_dir), "score_responses"),
     )
     requests.match_responses(*feeds, target).awaitTermination()
     return UpsertTable(spark, target.table, requests.MATCH_KEYS).read()

@@ -107,7 +107,7 @@ def test_a_folds_scores_do_not_depend_on_its_labels(spark, awkward_dir, tmp_path
 def test_importance_finds_the_column_that_decides_the_label(spark, data_root):
     table = accounts.training_table(*map(Bank(spark, str(data_root / "sf0.01")).read, EXTRACTS))
     planted = table.withColumn("y", F.expr("IF(date_of_birth BETWEEN 1 AND 30, 1, 0)"))
-    first, second, *rest = accounts.importance(accounts.train(planted), planted).orderBy("importance_rank").collect()
+    first, second, *rest = accounts.importance(accounts.train(planted)).orderBy("importance_rank").collect()
     assert first.feature == "date_of_birth" and first.weight < 0
     assert first.log_loss_increase > 10 * second.log_loss_increase and len(rest) == 18
 
