@@ -54,7 +54,7 @@ COMMANDS: dict[str, Callable[..., None]] = {}
 
 
 def command(job: Callable[..., None]) -> Callable[..., None]:
-    """Offer ``job`` on the command line. Its parameters after the session become options, and its docstring the help."""
+    """Offer ``job`` on the command line. Its further parameters become options, and its docstring the help."""
     COMMANDS[job.__name__.replace("_", "-")] = job
     return job
 
@@ -95,14 +95,23 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None,
 
 @command
 def features_from_catalog(
-    spark: SparkSession, job_name: str, database: str, accounts: str, alerts: str, customers: str, ledger: str, output: str
+    spark: SparkSession,
+    job_name: str,
+    database: str,
+    accounts: str,
+    alerts: str,
+    customers: str,
+    ledger: str,
+    output: str,
 ) -> None:
     """Build the feature table from four catalog tables, with nulls filled, and write it as CSV."""
     table.run_catalog_job(spark, job_name, database, accounts, alerts, customers, ledger, output)
 
 
 @command
-def features_from_csv(spark: SparkSession, accounts: str, alerts: str, customers: str, ledger: str, output: str) -> None:
+def features_from_csv(
+    spark: SparkSession, accounts: str, alerts: str, customers: str, ledger: str, output: str
+) -> None:
     """Build the feature table from four CSV extracts, with nulls kept, and write it as CSV in key order."""
     table.run_file_job(spark, accounts, alerts, customers, ledger, output)
 
@@ -114,7 +123,9 @@ def merge_deliveries(spark: SparkSession, data: str, output: str, first_load_dt:
 
 
 @command
-def backfill_months(spark: SparkSession, data: str, output: str, periods: str | None = None, rebuild: bool = False) -> None:
+def backfill_months(
+    spark: SparkSession, data: str, output: str, periods: str | None = None, rebuild: bool = False
+) -> None:
     """Build the unfinished monthly features: of all periods, or of those given as 202410,202411."""
     bank = Bank(spark, data)
     chosen = None if periods is None else [int(period) for period in periods.split(",")]
@@ -165,17 +176,21 @@ def publish_ledger(spark: SparkSession, data: str, output: str) -> None:
 
 
 @command
-def score_ledger(spark: SparkSession, data: str, output: str, rules: str | None = None, model: str | None = None) -> None:
+def score_ledger(
+    spark: SparkSession, data: str, output: str, rules: str | None = None, model: str | None = None
+) -> None:
     """Score every transaction with a scorecard in a JSON file, a saved model, or else the standard scorecard."""
     bank = Bank(spark, data)
     scorecard.score_ledger(bank.ledger, bank.accounts, bank.customers, output, _scorer(rules, model))
 
 
 @command
-def score_remotely(spark: SparkSession, data: str, url: str, output: str, tasks: int = 8, threads: int = 4) -> None:
+def score_remotely(
+    spark: SparkSession, data: str, url: str, output: str, tasks: int = 8, threads: int = 4, commits: int = 10
+) -> None:
     """Send the requests that have no verdict yet to the remote model, and store the outcomes."""
     policy = remote.CallPolicy(tasks, threads)
-    remote.score_remotely(Bank(spark, data).requests, remote.http_transport(url), output, policy)
+    remote.score_remotely(Bank(spark, data).requests, remote.http_transport(url), output, policy, commits)
 
 
 @command
@@ -229,7 +244,9 @@ def stream_ledger(
 
 
 @command
-def stream_watchlist(spark: SparkSession, data: str, feed: str, output: str, checkpoint: str, every: str | None = None) -> None:
+def stream_watchlist(
+    spark: SparkSession, data: str, feed: str, output: str, checkpoint: str, every: str | None = None
+) -> None:
     """Follow a folder of ledger files and append a hit for each posting that touches a reported account."""
     postings, target = Feed(spark, feed, schemas.LEDGER), Target(output, checkpoint, every)
     ledger_streams.raise_watchlist_hits(postings, Bank(spark, data).alerts, target).awaitTermination()
@@ -268,7 +285,9 @@ def stream_matching(
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="riskloom", description="Account-risk features, scoring and monitoring on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="riskloom", description="Account-risk features, scoring and monitoring on Spark."
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("list", help="Name and describe the queries.")
     for name, job in COMMANDS.items():
@@ -279,7 +298,9 @@ def _parser() -> argparse.ArgumentParser:
                 options.add_argument(flag, action="store_true")
             else:
                 kind = int if parameter.annotation == "int" else str
-                options.add_argument(flag, type=kind, default=parameter.default, required=parameter.default is parameter.empty)
+                options.add_argument(
+                    flag, type=kind, default=parameter.default, required=parameter.default is parameter.empty
+                )
     return parser
 
 

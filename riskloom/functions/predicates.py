@@ -12,7 +12,7 @@ from riskloom.schemas import quoted
 
 
 def equals(name: str, value: str | float) -> Column:
-    """The column equals ``value``. Against a number, a text column is read as one, so '2.0' equals 2 and 'D' nothing."""
+    """The column equals ``value``. Against a number, text is read as one: '2.0' equals 2, and 'D' nothing."""
     return F.col(name).try_cast("string" if isinstance(value, str) else "double") == value
 
 

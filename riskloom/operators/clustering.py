@@ -22,10 +22,14 @@ def connected_components(arcs: DataFrame) -> DataFrame:
     """
     passes: list[DataFrame] = []
     while True:
-        seeds = arcs.selectExpr("src AS node").distinct().selectExpr("node", f"struct(xxhash64(node, {len(passes)}), node) AS label")
+        seeds = (
+            arcs.selectExpr("src AS node")
+            .distinct()
+            .selectExpr("node", f"struct(xxhash64(node, {len(passes)}), node) AS label")
+        )
         nearest = spread_minimum(arcs, seeds, F.col("label"), until_settled=False)
         passes.append(materialize(nearest.selectExpr("node", "label.node AS group")))
-        arcs = materialize(_between_groups(arcs, passes[-1]).distinct())
+        arcs = materialize(_regrouped(arcs, passes[-1]).where("src <> dst").distinct())
         if arcs.isEmpty():
             return _followed(passes[0], passes[1:])
 
@@ -48,7 +52,9 @@ def communities(arcs: DataFrame, tolerance: float = 0.01) -> DataFrame:
             passes.append(materialize(_mergers(picks)))
         if gain < tolerance:
             return _followed(nodes, passes)
-        weighted = materialize(_regrouped(weighted, passes[-1]).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        weighted = materialize(
+            _regrouped(weighted, passes[-1]).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+        )
 
 
 def _best_partners(weighted: DataFrame, arc_count: int) -> DataFrame:
@@ -59,7 +65,12 @@ def _best_partners(weighted: DataFrame, arc_count: int) -> DataFrame:
         links = lookup(links, degrees.toDF(end, f"{end}_degree"), [end], "inner", like=weighted)
     gain = F.expr(f"2 * (weight - src_degree * dst_degree / {arc_count}) / {arc_count}")
     tie = "xxhash64(least(src, dst), greatest(src, dst))"
-    best = links.withColumn("gain", gain).where("gain > 0").groupBy("src").agg(F.expr(f"max(struct(gain, {tie}, dst)) AS best"))
+    best = (
+        links.withColumn("gain", gain)
+        .where("gain > 0")
+        .groupBy("src")
+        .agg(F.expr(f"max(struct(gain, {tie}, dst)) AS best"))
+    )
     return best.selectExpr("src AS node", "best.dst AS partner", "best.gain")
 
 
@@ -80,11 +91,8 @@ def _regrouped(arcs: DataFrame, moves: DataFrame) -> DataFrame:
     return _moved(_moved(arcs, "src", moves), "dst", moves, like=arcs)
 
 
-def _between_groups(arcs: DataFrame, moves: DataFrame) -> DataFrame:
-    return _regrouped(arcs, moves).where("src <> dst")
-
-
 def _followed(members: DataFrame, passes: list[DataFrame]) -> DataFrame:
+    """``members`` with each group followed through the moves of all ``passes``."""
     for moves in passes:
         members = reusable(_moved(members, "group", moves))
     return members

@@ -45,7 +45,9 @@ def distinct_lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str]) -
         (ordinary, crowded), (_, hot_dimension) = hot.split(facts), hot.split(dimension)
         joined = keyed(ordinary).repartition("_key").distinct().join(keyed(dimension), "_key", "left")
         if hot:
-            joined = joined.unionByName(keyed(crowded.distinct()).join(F.broadcast(keyed(hot_dimension)), "_key", "left"))
+            joined = joined.unionByName(
+                keyed(crowded.distinct()).join(F.broadcast(keyed(hot_dimension)), "_key", "left")
+            )
     return joined.select("_key.*", "*").drop("_key")
 
 

@@ -45,7 +45,9 @@ def spread_minimum(arcs: DataFrame, seeds: DataFrame, offer: Column, until_settl
                     .groupBy("dst")
                     .agg(held, offered)
                     .where("held IS NOT NULL OR offered IS NOT NULL")
-                    .selectExpr("dst AS node", "least(held, offered) AS label", "nvl(offered < held, held IS NULL) AS fresh")
+                    .selectExpr(
+                        "dst AS node", "least(held, offered) AS label", "nvl(offered < held, held IS NULL) AS fresh"
+                    )
                 )
             state = checkpoint(state)
             if not until_settled or state.where("fresh").isEmpty():

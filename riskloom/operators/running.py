@@ -42,7 +42,9 @@ def cumulative_counts(df: DataFrame, keys: Sequence[str], order: str, counts: Se
     return _in_slices(df, keys, [order], below | totals).fillna(0, list(below))
 
 
-def with_history(df: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Running]) -> DataFrame:
+def with_history(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Running]
+) -> DataFrame:
     """The distinct rows of ``df`` with ``measures`` over the earlier rows of their key. ``order`` must have no ties.
 
     Ordinary keys are shuffled once, for the removal of copies and all windows. Only hot keys are sliced.

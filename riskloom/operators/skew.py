@@ -32,6 +32,11 @@ def is_small(df: DataFrame) -> bool:
     return largest_input(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def shuffle_width(df: DataFrame) -> int:
+    """The number of partitions into which the session shuffles, before adaptive execution merges small ones."""
+    return df.sparkSession._jconf.numShufflePartitions()
+
+
 def row_hash(df: DataFrame) -> Column:
     """A number that spreads rows evenly, exact copies included.
 
@@ -55,7 +60,7 @@ class HotKeys:
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Estimate the hot keys of ``df`` from a probe of its key columns."""
-        slots = 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slots = 2 * shuffle_width(df)
         probe = df.select(*map(quoted, keys)).toDF(*_hot_names(keys)).sample(PROBE_FRACTION, seed=0)
         counts = probe.groupBy(*probe.columns).count()
         ways = F.ceil(F.col("count") * slots / counts.agg(F.sum("count")).scalar()).cast("int")

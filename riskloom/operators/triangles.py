@@ -33,4 +33,5 @@ def directed_triangles(arcs: DataFrame) -> DataFrame:
         f"named_struct('a', {a}, 'b', {b}, 'c', {c})"
         for a, b, c in (("start", "src", "dst"), ("src", "dst", "start"), ("dst", "start", "src"))
     )
-    return cycles.selectExpr(f"least({rotations}) AS nodes", "array(first, value, last) AS values").select("nodes.*", "values")
+    least_first = cycles.withColumn("nodes", F.expr(f"least({rotations})"))
+    return least_first.selectExpr("nodes.*", "array(first, value, last) AS values")

@@ -1,4 +1,4 @@
-"""Finding lost or damaged postings from the running balance."""
+"""Finding lost or damaged postings, from the running balance and from the two sides of a transfer."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import is_finite
 from riskloom.functions.predicates import not_empty, not_null
 from riskloom.operators.running import Running, with_history
-from riskloom.plans.postings import is_incoming, is_outgoing
+from riskloom.plans.masters import between_own_accounts
+from riskloom.plans.postings import is_incoming, is_outgoing, moves_money
 from riskloom.schemas import BOOKING_ORDER
 
 
@@ -25,7 +26,33 @@ def find_balance_breaks(ledger: DataFrame, tolerance: float = 0.005) -> DataFram
     return (
         chained.withColumn("expected_bal", F.col("previous.pb_bal") + change)
         .selectExpr(
-            "txn_id", "acct_nbr", "previous.txn_id AS previous_txn_id", "expected_bal", "pb_bal", "pb_bal - expected_bal AS gap"
+            "txn_id",
+            "acct_nbr",
+            "previous.txn_id AS previous_txn_id",
+            "expected_bal",
+            "pb_bal",
+            "pb_bal - expected_bal AS gap",
         )
         .where(is_finite("gap") & (F.abs("gap") > tolerance))
     )
+
+
+def find_one_sided_transfers(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Transfers within the bank for which the payer's and the payee's postings are not equally many.
+
+    A transfer is booked once on each side, with the same day and amount. Both sides are counted in one grouping, so
+    many equal transfers are never paired up.
+    """
+    postings = ledger.where(not_empty("acct_nbr", "own_trans_acct") & not_null("tx_date") & moves_money())
+    legs = postings.where(is_outgoing() | is_incoming()).select(
+        "txn_id",
+        F.when(is_outgoing(), F.col("acct_nbr")).otherwise(F.col("own_trans_acct")).alias("payer"),
+        F.when(is_outgoing(), F.col("own_trans_acct")).otherwise(F.col("acct_nbr")).alias("payee"),
+        "tx_date",
+        "tx_amt",
+        "drcr",
+    )
+    transfer = ["payer", "payee", "tx_date", "tx_amt"]
+    sides = F.count_if(is_outgoing()).alias("out_txns"), F.count_if(is_incoming()).alias("in_txns")
+    inside = between_own_accounts(legs.where("payer <> payee"), accounts, ["payee", "payer"])
+    return inside.distinct().groupBy(*transfer).agg(*sides).where("out_txns <> in_txns")

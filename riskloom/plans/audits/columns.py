@@ -49,7 +49,9 @@ def _profile(table_name: str, table: DataFrame) -> DataFrame:
             F.expr("min(number) FILTER (WHERE NOT isnan(number)) AS min_number"),
             F.expr("max(number) FILTER (WHERE NOT isnan(number)) AS max_number"),
         )
-        .select(F.lit(table_name).alias("table_name"), F.get(F.lit(table.columns), "position").alias("column_name"), "*")
+        .select(
+            F.lit(table_name).alias("table_name"), F.get(F.lit(table.columns), "position").alias("column_name"), "*"
+        )
         .drop("position")
     )
 

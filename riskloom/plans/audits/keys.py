@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.predicates import not_null
 from riskloom.operators.joins import lookup, outer_join
 from riskloom.operators.nulls import fill_nulls
 from riskloom.operators.rows import stack
@@ -22,7 +25,9 @@ def key_coverage(accounts: DataFrame, alerts: DataFrame, customers: DataFrame, l
         "acct_nbr IS NULL OR cust_id IS NULL AS null_key",
         "ledger_rows",
     )
-    return flags.groupBy(*flags.columns[:-1]).agg(F.count("*").alias("pairs"), F.sum("ledger_rows").alias("ledger_rows"))
+    return flags.groupBy(*flags.columns[:-1]).agg(
+        F.count("*").alias("pairs"), F.sum("ledger_rows").alias("ledger_rows")
+    )
 
 
 def join_fanout(accounts: DataFrame, alerts: DataFrame, customers: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -43,6 +48,28 @@ def join_fanout(accounts: DataFrame, alerts: DataFrame, customers: DataFrame, le
     )
 
 
+def misspelt_keys(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Ledger pairs that the master lacks but that differ from exactly one master pair only in case or outer spaces.
+
+    Each becomes an orphan row of the feature table and takes its ``ledger_rows`` away from the real account.
+    """
+    tidy = {f"tidy_{name}": F.translate(F.trim(name), ascii_lowercase, ascii_uppercase) for name in PAIR}
+    spelling = F.struct(*PAIR)
+    masters = (
+        accounts.where(not_null(*PAIR))
+        .withColumns(tidy)
+        .groupBy(*tidy)
+        .agg(F.min(spelling).alias("master"), F.max(spelling).alias("last"))
+        .where("master = last")
+    )
+    booked = reusable(ledger.where(not_null(*PAIR)).groupBy(*PAIR).agg(F.count("*").alias("ledger_rows")))
+    return (
+        lookup(booked.withColumns(tidy), masters, list(tidy), "inner")
+        .where(spelling != F.col("master"))
+        .selectExpr(*PAIR, *[f"master.{name} AS master_{name}" for name in PAIR], "ledger_rows")
+    )
+
+
 def master_beside_forms(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     """The account fields of the master (suffix _x) beside those that staff typed (suffix _y). Null keys match."""
     return outer_join(accounts, requests.select(*PAIR, "request_id", *ACCOUNT_FIELDS), PAIR, null_safe=True)

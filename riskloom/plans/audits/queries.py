@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.plans.audits import balances, columns, keys
+from riskloom.plans.audits import balances, columns, keys, repeats
 from riskloom.session import concurrently
 from riskloom.sources.bank import EXTRACTS, Bank
 
@@ -39,3 +39,25 @@ def null_safe_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings whose balance does not follow from the one before."""
     return balances.find_balance_breaks(Bank(spark, data_dir).ledger)
+
+
+def one_sided_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers within the bank of which one side's posting is missing or damaged."""
+    bank = Bank(spark, data_dir)
+    return balances.find_one_sided_transfers(bank.ledger, bank.accounts)
+
+
+def misspelt_ledger_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger keys that would match the master but for case or spaces."""
+    bank = Bank(spark, data_dir)
+    return keys.misspelt_keys(bank.accounts, bank.ledger)
+
+
+def resubmitted_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV files that were handed in again under a new id."""
+    return repeats.repeated_files(Bank(spark, data_dir).ledger_files)
+
+
+def resubmitted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring forms that were sent again under a new id."""
+    return repeats.repeated_forms(Bank(spark, data_dir).requests)

@@ -1,6 +1,7 @@
 """The results of the audits, stated in DuckDB SQL."""
 
 from riskloom.plans.sql import TRANSACTIONS, WHOLE_PAIR, most_frequent
+from riskloom.schemas import SCORING_FIELDS
 from riskloom.sources.bank import EXTRACTS, TABLES
 
 
@@ -82,3 +83,31 @@ FROM (SELECT txn_id, acct_nbr, lag(txn_id) OVER w AS previous_txn_id,
     FROM {TRANSACTIONS} WHERE acct_nbr <> '' AND tx_date IS NOT NULL
     WINDOW w AS (PARTITION BY acct_nbr ORDER BY tx_date, txn_id))
 WHERE isfinite(gap) AND abs(gap) > 0.005"""
+
+ONE_SIDED_TRANSFERS = f"""
+WITH t AS (
+    FROM {TRANSACTIONS} WHERE acct_nbr <> '' AND own_trans_acct <> '' AND acct_nbr <> own_trans_acct
+        AND tx_date IS NOT NULL AND tx_amt > 0 AND isfinite(tx_amt)
+        AND acct_nbr IN (SELECT acct_nbr FROM accounts) AND own_trans_acct IN (SELECT acct_nbr FROM accounts)),
+paid AS (
+    SELECT acct_nbr AS payer, own_trans_acct AS payee, tx_date, tx_amt, count(*) AS n FROM t
+        WHERE drcr = 1 GROUP BY ALL),
+got AS (
+    SELECT own_trans_acct AS payer, acct_nbr AS payee, tx_date, tx_amt, count(*) AS n FROM t
+        WHERE drcr = 2 GROUP BY ALL)
+SELECT payer, payee, tx_date, tx_amt, coalesce(paid.n, 0) AS out_txns, coalesce(got.n, 0) AS in_txns
+FROM paid FULL JOIN got USING (payer, payee, tx_date, tx_amt) WHERE out_txns <> in_txns"""
+
+MISSPELT_LEDGER_KEYS = """
+SELECT l.acct_nbr, l.cust_id, a.acct_nbr AS master_acct_nbr, a.cust_id AS master_cust_id, ledger_rows
+FROM (SELECT acct_nbr, cust_id, count(*) AS ledger_rows
+        FROM savings_txns ANTI JOIN accounts USING (acct_nbr, cust_id) GROUP BY ALL) l
+    JOIN (SELECT DISTINCT acct_nbr, cust_id FROM accounts) a
+    ON upper(trim(l.acct_nbr, ' ')) = upper(trim(a.acct_nbr, ' '))
+        AND upper(trim(l.cust_id, ' ')) = upper(trim(a.cust_id, ' '))
+QUALIFY count(*) OVER (PARTITION BY l.acct_nbr, l.cust_id) = 1"""
+
+RESUBMITTED_REQUESTS = f"""
+SELECT request_id, first_value(request_id) OVER alike AS first_request_id FROM score_requests
+WINDOW alike AS (PARTITION BY {", ".join(SCORING_FIELDS)} ORDER BY submitted_at, request_id)
+QUALIFY request_id <> first_request_id"""

@@ -23,7 +23,9 @@ def passed_on_days(ledger: DataFrame, min_inflow: float = 10_000) -> DataFrame:
         total_where(is_incoming(), "tx_amt").alias("in_amt"),
         total_where(is_outgoing(), "tx_amt").alias("out_amt"),
     )
-    postings = _dated(ledger).where(moves_money() & (is_incoming() | is_outgoing())).select("txn_id", *_DAY, "drcr", "tx_amt")
+    postings = (
+        _dated(ledger).where(moves_money() & (is_incoming() | is_outgoing())).select("txn_id", *_DAY, "drcr", "tx_amt")
+    )
     days = per_key(postings, _DAY, lambda rows: rows.distinct().groupBy(*_DAY).agg(*flows))
     return days.where(f"in_amt >= {min_inflow} AND 10 * out_amt BETWEEN 9 * in_amt AND 11 * in_amt")
 
@@ -34,7 +36,11 @@ def reactivations(ledger: DataFrame, accounts: DataFrame, silence_days: int = 30
     week = timeline.rangeBetween(0, 6)
 
     def wakings(postings: DataFrame) -> DataFrame:
-        days = postings.distinct().groupBy(*_DAY).agg(row_count().alias("txns"), total_where(is_outgoing(), "tx_amt").alias("out_amt"))
+        days = (
+            postings.distinct()
+            .groupBy(*_DAY)
+            .agg(row_count().alias("txns"), total_where(is_outgoing(), "tx_amt").alias("out_amt"))
+        )
         return days.select(
             "acct_nbr",
             F.col("tx_date").alias("wake_dt"),
@@ -53,13 +59,16 @@ def monthly_balances(ledger: DataFrame) -> DataFrame:
 
     A closing balance holds until the next one. It is weighted by its days in each month, not repeated for each day.
     """
-    closings = _dated(ledger).where(is_finite("pb_bal")).groupBy(*_DAY).agg(F.max_by("pb_bal", "txn_id").alias("balance"))
+    closings = (
+        _dated(ledger).where(is_finite("pb_bal")).groupBy(*_DAY).agg(F.max_by("pb_bal", "txn_id").alias("balance"))
+    )
     next_day = F.lead("tx_date").over(Window.partitionBy("acct_nbr").orderBy("tx_date"))
+    last_day = ledger.agg(F.max("tx_date")).scalar()
     spells = closings.withColumn("next_day", next_day).select(
         "acct_nbr",
         "balance",
         F.date_from_unix_date("tx_date").alias("since"),
-        F.date_from_unix_date(F.coalesce(F.col("next_day") - 1, ledger.agg(F.max("tx_date")).scalar())).alias("through"),
+        F.date_from_unix_date(F.coalesce(F.col("next_day") - 1, last_day)).alias("through"),
     )
     months_spanned = "(year(through) - year(since)) * 12 + month(through) - month(since)"
     pieces = (

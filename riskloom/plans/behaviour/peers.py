@@ -23,7 +23,9 @@ def turnover_percentiles(ledger: DataFrame, customers: DataFrame) -> DataFrame:
     pairs = lookup(turnover, customer_attributes(customers).select("cust_id", "yearlyincomelevel"), ["cust_id"])
     pairs = materialize(pairs.withColumn("band", F.expr("nvl(string(yearlyincomelevel), 'unknown')")))
 
-    histogram = pairs.selectExpr("explode(array(band, 'bank')) AS band", "txn_amt_sum").groupBy("band", "txn_amt_sum").count()
+    histogram = (
+        pairs.selectExpr("explode(array(band, 'bank')) AS band", "txn_amt_sum").groupBy("band", "txn_amt_sum").count()
+    )
     ranks = materialize(
         cumulative_counts(histogram, ["band"], "txn_amt_sum", ["count"]).selectExpr(
             "band", "txn_amt_sum", "nvl(try_divide(count_below, count_total - 1), 0) AS percentile"

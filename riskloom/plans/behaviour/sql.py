@@ -26,7 +26,8 @@ GROUP BY 1, 2 HAVING in_amt >= 10000 AND 9 * in_amt <= 10 * out_amt AND 10 * out
 
 DORMANT_REACTIVATIONS = f"""
 WITH woken AS (
-    SELECT acct_nbr, tx_date AS wake_dt, tx_date - lag(tx_date) OVER (PARTITION BY acct_nbr ORDER BY tx_date) AS gap_days
+    SELECT acct_nbr, tx_date AS wake_dt,
+        tx_date - lag(tx_date) OVER (PARTITION BY acct_nbr ORDER BY tx_date) AS gap_days
     FROM (SELECT DISTINCT acct_nbr, tx_date FROM savings_txns WHERE acct_nbr <> '' AND tx_date IS NOT NULL)
     QUALIFY gap_days >= 30)
 SELECT woken.acct_nbr, wake_dt, gap_days, count(*) AS week_txns,
@@ -50,5 +51,6 @@ PEER_PERCENTILES = f"""
 SELECT acct_nbr, cust_id, yearlyincomelevel, txn_amt_sum,
     percent_rank() OVER (PARTITION BY yearlyincomelevel ORDER BY txn_amt_sum) AS band_percentile,
     percent_rank() OVER (ORDER BY txn_amt_sum) AS bank_percentile
-FROM (SELECT acct_nbr, cust_id, coalesce(sum(tx_amt), 0) AS txn_amt_sum FROM savings_txns WHERE {WHOLE_PAIR} GROUP BY ALL)
+FROM (SELECT acct_nbr, cust_id, coalesce(sum(tx_amt), 0) AS txn_amt_sum FROM savings_txns
+    WHERE {WHOLE_PAIR} GROUP BY ALL)
     LEFT JOIN {CUSTOMER_ATTRIBUTES} USING (cust_id)"""

@@ -48,6 +48,7 @@ def _trailing_windows(postings: DataFrame) -> DataFrame:
         frame = f"RANGE BETWEEN {farthest} PRECEDING AND {nearest} PRECEDING"
         return f"sum({name}) OVER (PARTITION BY acct_nbr, cust_id ORDER BY tx_date {frame})"
 
+    counterparties = " + ".join(f"coalesce({back(f'unrepeated_{age}', age, age)}, 0)" for age in range(_WEEK))
     return days.selectExpr(
         *PAIR,
         "tx_date",
@@ -57,7 +58,7 @@ def _trailing_windows(postings: DataFrame) -> DataFrame:
         f"{back('tx_amt', _MONTH - 1)} AS txn_amt_30d",
         f"{back('same_number_ip', _MONTH - 1)} / {back('txns', _MONTH - 1)} AS ip_rate_30d",
         f"{back('same_number_uuid', _MONTH - 1)} / {back('txns', _MONTH - 1)} AS uuid_rate_30d",
-        " + ".join(f"coalesce({back(f'unrepeated_{age}', age, age)}, 0)" for age in range(_WEEK)) + " AS counterparties_7d",
+        f"{counterparties} AS counterparties_7d",
     )
 
 

@@ -67,7 +67,9 @@ class FeatureRules:
 BANK_RULES = FeatureRules()
 
 
-def feature_measures(rules: FeatureRules = BANK_RULES, codes: Mapping[str, list[int]] | None = None) -> dict[str, Column]:
+def feature_measures(
+    rules: FeatureRules = BANK_RULES, codes: Mapping[str, list[int]] | None = None
+) -> dict[str, Column]:
     """The 13 features as aggregate expressions, for batch and streaming alike.
 
     The names are those that the bank's models expect, although some mislead: ``eb_check_sum`` and ``mb_check_sum`` are

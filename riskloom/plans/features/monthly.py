@@ -23,7 +23,9 @@ _KEYS = ["period", *PAIR]
 
 def monthly_features(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     """The filled features of each pair and month with postings; ``y`` says whether it was reported in that month."""
-    postings = ledger.where(not_null("tx_date")).select(period_of_day("tx_date").alias("period"), *PAIR, *FEATURE_INPUTS)
+    postings = ledger.where(not_null("tx_date")).select(
+        period_of_day("tx_date").alias("period"), *PAIR, *FEATURE_INPUTS
+    )
     reports = fill_nulls(alerts.withColumn("period", period_of_day("data_dt")), only=PAIR)
     return with_label(ledger_features(fill_nulls(postings), _KEYS), reports, _KEYS)
 
@@ -37,7 +39,9 @@ def backfill(
     rest; with ``rebuild`` they are replaced. Periods that are not built are never touched.
     """
     spark = ledger.sparkSession
-    skipped = [] if rebuild else [period for period in _stored(spark, table) if files.exists(spark, _marker(table, period))]
+    skipped = (
+        [] if rebuild else [period for period in _stored(spark, table) if files.exists(spark, _marker(table, period))]
+    )
     due = ledger if periods is None else ledger.where(_booked_in(periods))
     features = monthly_features(due.where(~_booked_in(skipped)), alerts)
     features.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(table)

@@ -37,7 +37,9 @@ def feature_table_raw(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"{folder}/{name}"
 
     result = table.run_file_job(spark, *concurrently(spark, extract, EXTRACTS), new_path(spark, "feature table"))
-    return result.withColumns({name: F.col(name).cast(kind) for name, kind in (ACCOUNT_FIELDS | CUSTOMER_FIELDS).items()})
+    return result.withColumns(
+        {name: F.col(name).cast(kind) for name, kind in (ACCOUNT_FIELDS | CUSTOMER_FIELDS).items()}
+    )
 
 
 def feature_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

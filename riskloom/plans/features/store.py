@@ -85,7 +85,8 @@ def _added_up(tallies: DataFrame) -> DataFrame:
 
 def _with_features(tallies: DataFrame) -> DataFrame:
     def most_counted(code: str) -> str:
-        return f"array_min(transform(map_entries({code}_counts), entry -> struct(-entry.value, entry.key AS code))).code"
+        ranked = f"transform(map_entries({code}_counts), entry -> struct(-entry.value, entry.key AS code))"
+        return f"array_min({ranked}).code"
 
     return tallies.selectExpr(
         "*",

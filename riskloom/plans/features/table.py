@@ -62,7 +62,9 @@ def feature_table(
 
 def account_base(accounts: DataFrame, alerts: DataFrame, customers: DataFrame, null_safe: bool = False) -> DataFrame:
     """Accounts with their alerts and then their holders, keeping the orphans of all three tables."""
-    return outer_join(outer_join(accounts, alerts, PAIR, null_safe=null_safe), customers, ["cust_id"], null_safe=null_safe)
+    return outer_join(
+        outer_join(accounts, alerts, PAIR, null_safe=null_safe), customers, ["cust_id"], null_safe=null_safe
+    )
 
 
 def run_catalog_job(
@@ -96,7 +98,9 @@ def is_complete(spark: SparkSession, output: str) -> bool:
     return files.exists(spark, f"{output}/{COMPLETION_MARKER}")
 
 
-def run_file_job(spark: SparkSession, accounts: str, alerts: str, customers: str, ledger: str, output: str) -> DataFrame:
+def run_file_job(
+    spark: SparkSession, accounts: str, alerts: str, customers: str, ledger: str, output: str
+) -> DataFrame:
     """Build the ``raw`` table from four CSV extracts, replace ``output`` with it as CSV in key order, and return it.
 
     Columns are found by name. Those that only pass through are kept as the text they came in.

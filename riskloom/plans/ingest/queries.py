@@ -28,7 +28,9 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's copies and broken rules."""
-    return validation.validate_ledger(Bank(spark, data_dir).as_stored("savings_txns"), new_path(spark, "checked-ledger"))
+    return validation.validate_ledger(
+        Bank(spark, data_dir).as_stored("savings_txns"), new_path(spark, "checked-ledger")
+    )
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:

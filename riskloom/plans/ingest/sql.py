@@ -48,6 +48,7 @@ EXPORTED_ACCOUNTS = f"SELECT {_without_empty_text(ACCOUNTS)} FROM accounts"
 EXPORTED_ALERT_LIST = f"SELECT {_without_empty_text(ALERTS)} FROM account_alerts"
 ACCOUNTS_FROM_CATALOG = "SELECT * FROM accounts"
 CUSTOMERS_WITH_INFERRED_TYPES = f"""
-SELECT CASE WHEN cust_id NOT IN {MISSING_MARKERS} THEN cust_id END AS cust_id, nullif(aum_amt, 'NaN'::DOUBLE) AS aum_amt,
+SELECT CASE WHEN cust_id NOT IN {MISSING_MARKERS} THEN cust_id END AS cust_id,
+    nullif(aum_amt, 'NaN'::DOUBLE) AS aum_amt,
     date_of_birth::BIGINT AS date_of_birth, yearlyincomelevel::BIGINT AS yearlyincomelevel, cnty_cd::BIGINT AS cnty_cd
 FROM bank_customers"""

@@ -97,7 +97,9 @@ def validate_requests(requests: DataFrame, output: str) -> DataFrame:
     checked = requests.withColumn("bad_fields", names_where(form_faults()))
     tidied = {name: F.trim(name) for name, kind in SCORING_FIELDS.items() if kind == "string"}
     parts = {
-        "accepted": checked.where("bad_fields = ''").withColumns({**tidied, "drcr": form_direction()}).drop("bad_fields"),
+        "accepted": checked.where("bad_fields = ''")
+        .withColumns({**tidied, "drcr": form_direction()})
+        .drop("bad_fields"),
         "quarantine": checked.where("bad_fields <> ''"),
     }
     good, bad = concurrently(requests.sparkSession, lambda name: write_table(parts[name], f"{output}/{name}"), parts)

@@ -9,6 +9,7 @@ from riskloom.functions.calendar import hour_of_day
 from riskloom.functions.measures import rate, row_count, total, total_where
 from riskloom.functions.predicates import not_null
 from riskloom.operators.joins import distinct_lookup, lookup
+from riskloom.operators.rows import stack
 from riskloom.plans.masters import account_attributes, customer_attributes, first_alerts, with_label
 from riskloom.plans.postings import each_once, is_incoming, is_outgoing
 from riskloom.schemas import PAIR
@@ -18,7 +19,9 @@ _DIMENSIONS = ("is_digital", "cancel_no_contact", "yearlyincomelevel", "cnty_cd"
 
 def rates_by_segment(accounts: DataFrame, alerts: DataFrame, customers: DataFrame) -> DataFrame:
     """The alert rate for every combination of account type, dormancy, income band and country; 'all' is a subtotal."""
-    pairs = lookup(with_label(account_attributes(accounts), alerts), customer_attributes(customers), ["cust_id"], like=accounts)
+    pairs = lookup(
+        with_label(account_attributes(accounts), alerts), customer_attributes(customers), ["cust_id"], like=accounts
+    )
     # The cube repeats its input 16 times, so it is given the cells and not the accounts.
     cells = pairs.groupBy(*_DIMENSIONS).agg(row_count().alias("pairs"), F.sum("y").alias("alerted"))
     return (
@@ -32,21 +35,25 @@ def rates_by_segment(accounts: DataFrame, alerts: DataFrame, customers: DataFram
 
 def staff_exposure(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     """The transactions of each employee, each branch and the bank, and the part of them done for reported pairs."""
-    postings = distinct_lookup(ledger.select("txn_id", *PAIR, "branch_no", "emp_no", "tx_amt"), first_alerts(alerts), PAIR)
+    postings = distinct_lookup(
+        ledger.select("txn_id", *PAIR, "branch_no", "emp_no", "tx_amt"), first_alerts(alerts), PAIR
+    )
     if_reported = [f"IF(first_alert_dt IS NULL, NULL, {name}) AS {name}" for name in (*PAIR, "tx_amt")]
     served = (
         postings.selectExpr("branch_no", "emp_no", *if_reported)
         .groupBy("branch_no", "emp_no", *PAIR)
         .agg(row_count().alias("txns"), total("tx_amt").alias("amount"))
     )
-    totals = served.rollup("branch_no", "emp_no").agg(
+    # Over no rows, Spark's rollup leaves out even the grand total.
+    nothing = ledger.sparkSession.sql("SELECT 0L AS txns, 0D AS amount")
+    totals = stack([served, nothing]).rollup("branch_no", "emp_no").agg(
         F.expr("CASE grouping_id() WHEN 0 THEN 'employee' WHEN 1 THEN 'branch' ELSE 'bank' END AS grain"),
         F.sum("txns").alias("txns"),
         total_where(not_null("acct_nbr"), "txns").alias("alerted_txns"),
         F.count_distinct(*PAIR).alias("alerted_pairs"),
         F.sum("amount").alias("alerted_amt"),
     )
-    return totals.selectExpr("grain", "* EXCEPT (grain)")
+    return totals.where("txns > 0 OR grain = 'bank'").selectExpr("grain", "* EXCEPT (grain)")
 
 
 def weekly_rhythm(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -61,7 +68,10 @@ def weekly_rhythm(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     # At most 8 weekdays times 25 hours are left.
     week = Window.partitionBy()
     return counts.withColumns(
-        {f"{kind}_share": F.try_divide(f"{kind}_txns", F.sum(f"{kind}_txns").over(week)) for kind in ("alerted", "other")}
+        {
+            f"{kind}_share": F.try_divide(f"{kind}_txns", F.sum(f"{kind}_txns").over(week))
+            for kind in ("alerted", "other")
+        }
     )
 
 

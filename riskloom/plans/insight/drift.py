@@ -21,7 +21,9 @@ def stability_by_month(ledger: DataFrame, fields: Sequence[str] = WATCHED_FIELDS
     Every value, null too, is a category, and gets half a count more in both months so that a new one stays finite.
     """
     postings = each_once(ledger.where(not_null("tx_date")), period_of_day("tx_date").alias("period"), *fields)
-    counts = checkpoint(postings.unpivot("period", list(fields), "field", "value").groupBy("period", "field", "value").count())
+    counts = checkpoint(
+        postings.unpivot("period", list(fields), "field", "value").groupBy("period", "field", "value").count()
+    )
 
     # One row per month and field: its counts are "now" in its own comparison and "before" in the next month's.
     months = Window.partitionBy("field").orderBy("period")

@@ -32,7 +32,9 @@ NUMERIC_FEATURES = (
 def labelled_features(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     """One row per ledger pair with the numeric features, as doubles and with nulls as 0, and ``y``."""
     features = ledger_features(fill_nulls(ledger.where(not_null(*PAIR))), names=NUMERIC_FEATURES)
-    return with_label(features, alerts).selectExpr(*[f"double(nvl({name}, 0)) AS {name}" for name in NUMERIC_FEATURES], "y")
+    return with_label(features, alerts).selectExpr(
+        *[f"double(nvl({name}, 0)) AS {name}" for name in NUMERIC_FEATURES], "y"
+    )
 
 
 def contrast_by_label(table: DataFrame) -> DataFrame:
@@ -71,7 +73,11 @@ def information_values(table: DataFrame, bins: int = 10) -> DataFrame:
     binned = (
         cumulative_counts(histogram, ["feature"], "value", ["count"])
         .groupBy("feature", F.expr(f"int({bins} * count_below DIV count_total)").alias("bin"))
-        .agg(F.min("value").alias("low_value"), F.sum("alerted").alias("alerted"), F.expr("sum(count - alerted) AS others"))
+        .agg(
+            F.min("value").alias("low_value"),
+            F.sum("alerted").alias("alerted"),
+            F.expr("sum(count - alerted) AS others"),
+        )
     )
     feature = Window.partitionBy("feature")
     p, q = ((F.col(name) + 0.5) / F.sum(F.col(name) + 0.5).over(feature) for name in ("alerted", "others"))

@@ -47,7 +47,8 @@ SELECT coalesce(d1, 'all') AS is_digital, coalesce(d2, 'all') AS cancel_no_conta
     coalesce(d3, 'all') AS yearlyincomelevel, coalesce(d4, 'all') AS cnty_cd,
     count(*) AS pairs, count(first_alert_dt) AS alerted, alerted / pairs AS alert_rate
 FROM (SELECT coalesce(is_digital::VARCHAR, 'unknown') AS d1, coalesce(cancel_no_contact::VARCHAR, 'unknown') AS d2,
-        coalesce(yearlyincomelevel::VARCHAR, 'unknown') AS d3, coalesce(cnty_cd::VARCHAR, 'unknown') AS d4, first_alert_dt
+        coalesce(yearlyincomelevel::VARCHAR, 'unknown') AS d3, coalesce(cnty_cd::VARCHAR, 'unknown') AS d4,
+            first_alert_dt
     FROM {ACCOUNT_ATTRIBUTES} LEFT JOIN {FIRST_ALERTS} USING (acct_nbr, cust_id)
         LEFT JOIN {CUSTOMER_ATTRIBUTES} USING (cust_id))
 GROUP BY CUBE (d1, d2, d3, d4) HAVING pairs > 0"""
@@ -76,7 +77,8 @@ FROM {_LABELLED} WHERE day_offset IS NOT NULL GROUP BY 1"""
 MONTHLY_INPUT_DRIFT = f"""
 WITH v AS (
     SELECT {period("tx_date")} AS booked, field, x FROM {TRANSACTIONS} UNPIVOT INCLUDE NULLS (x FOR field IN
-        (channel_code, trn_code, drcr, mb_check, eb_check, same_number_ip, same_number_uuid)) WHERE tx_date IS NOT NULL),
+        (channel_code, trn_code, drcr, mb_check, eb_check, same_number_ip, same_number_uuid))
+            WHERE tx_date IS NOT NULL),
 months AS (SELECT booked AS period, lag(booked) OVER (ORDER BY booked) AS previous_period FROM v GROUP BY booked),
 shares AS (
     SELECT field, period, previous_period, now / sum(now) OVER w AS p, earlier / sum(earlier) OVER w AS q

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.predicates import not_empty, not_null
 from riskloom.operators.joins import lookup
 from riskloom.schemas import ACCOUNT_FIELDS, CUSTOMER_FIELDS, PAIR
+from riskloom.sources.workspace import reusable
 
 
 def account_attributes(accounts: DataFrame) -> DataFrame:
@@ -23,13 +24,23 @@ def customer_attributes(customers: DataFrame) -> DataFrame:
     return known.groupBy("cust_id").agg(*[F.max(name).alias(name) for name in CUSTOMER_FIELDS])
 
 
-def with_attributes(rows: DataFrame, accounts: DataFrame, customers: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def with_attributes(
+    rows: DataFrame, accounts: DataFrame, customers: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
     """Add the account and customer fields to ``rows``. A customer is found even if the account is not."""
     like = rows if like is None else like
     with_account = lookup(rows, account_attributes(accounts), PAIR, like=like)
     return lookup(with_account, customer_attributes(customers), ["cust_id"], like=like)
 
 
+def between_own_accounts(rows: DataFrame, accounts: DataFrame, ends: Sequence[str]) -> DataFrame:
+    """The ``rows`` in which every column of ``ends`` holds an account number of the master."""
+    known, inside = reusable(accounts.select("acct_nbr").distinct()), rows
+    for end in ends:
+        inside = lookup(inside, known.toDF(end), [end], "inner", like=rows)
+    return inside
+
+
 def first_alerts(alerts: DataFrame, keys: Sequence[str] = tuple(PAIR)) -> DataFrame:
     """Each reported key with ``first_alert_dt``, the day of its first report. An undated alert is no report."""
     return alerts.where(not_null(*keys, "data_dt")).groupBy(*keys).agg(F.min("data_dt").alias("first_alert_dt"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import is_finite, number_sql
 from riskloom.functions.predicates import not_null
 from riskloom.plans.masters import with_label
-from riskloom.plans.models.linear import ModelInputs, attribute_terms, holds, magnitude
+from riskloom.plans.models.linear import ModelInputs, attribute_terms, holds, magnitude, save_pipeline
 from riskloom.plans.scoring.records import ledger_records
 from riskloom.plans.scoring.responses import latest_calls, usable_scores
 from riskloom.plans.scoring.scorecard import VERDICT, Scorer
@@ -48,7 +48,10 @@ def train_transaction_model(records: DataFrame, path: str, reasons: int = 3) ->
     regression = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4)
     model = INPUTS.fit(regression, INPUTS.prepare(records, "y", "weight"))
     contributions = model.contributions_sql()
-    strongest = [f"elt(int(array_position(pulls, ranked[{place}])), {', '.join(map(repr, contributions))})" for place in range(reasons)]
+    strongest = [
+        f"elt(int(array_position(pulls, ranked[{place}])), {', '.join(map(repr, contributions))})"
+        for place in range(reasons)
+    ]
     pipeline = model.giving(
         f"{model.probability_sql} AS risk_score",
         "IF(risk_score >= 0.5, 'high', 'low') AS risk_label",
@@ -56,7 +59,7 @@ def train_transaction_model(records: DataFrame, path: str, reasons: int = 3) ->
         "sort_array(pulls, false) AS ranked",
         f"array_join(array_distinct(array({', '.join(strongest)})), ',') AS explanation",
     )
-    pipeline.write().overwrite().save(path)
+    save_pipeline(records.sparkSession, pipeline, path)
 
 
 def saved_scorer(path: str) -> Scorer:
@@ -65,7 +68,9 @@ def saved_scorer(path: str) -> Scorer:
     return lambda records: model.transform(records).select(*records.columns, *VERDICT)
 
 
-def model_ledger(accounts: DataFrame, alerts: DataFrame, customers: DataFrame, ledger: DataFrame, output: str) -> DataFrame:
+def model_ledger(
+    accounts: DataFrame, alerts: DataFrame, customers: DataFrame, ledger: DataFrame, output: str
+) -> DataFrame:
     """Train the transaction model, save it to ``model``, and write every transaction's verdict to ``scores``.
 
     Customers whose id ends in 0 or 1 are held out of training. A pair's transactions share a weight of one, because
@@ -80,7 +85,9 @@ def model_ledger(accounts: DataFrame, alerts: DataFrame, customers: DataFrame, l
     return write_table(scored.select("txn_id", "y", "held_out", *VERDICT), f"{output}/scores")
 
 
-def imitate_remote_model(requests: DataFrame, responses: DataFrame, path: str, held_out_from: str = "2024-12-01") -> DataFrame:
+def imitate_remote_model(
+    requests: DataFrame, responses: DataFrame, path: str, held_out_from: str = "2024-12-01"
+) -> DataFrame:
     """Learn the remote model's logged scores, save the model to ``path``, and estimate the score of every request.
 
     Requests from ``held_out_from`` on are not trained on. Estimates are kept within the range of the training scores.
@@ -94,5 +101,5 @@ def imitate_remote_model(requests: DataFrame, responses: DataFrame, path: str, h
         raise ValueError(f"no request before {held_out_from} has a score to learn from")
     model = INPUTS.fit(LinearRegression(solver="normal", regParam=1e-4), INPUTS.prepare(training, "logged_score"))
     pipeline = model.giving(f"least(greatest({model.sum_sql}, {low}D), {high}D) AS predicted_score")
-    pipeline.write().overwrite().save(path)
+    save_pipeline(requests.sparkSession, pipeline, path)
     return pipeline.transform(table).select("request_id", "held_out", "logged_score", "predicted_score")

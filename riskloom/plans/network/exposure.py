@@ -14,7 +14,9 @@ from riskloom.sources.workspace import materialize
 def hops_from_alerts(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     """Each account downstream of a reported one, with the fewest transfers between them and the least such source."""
     arcs = materialize(transfers(ledger).select("src", "dst").distinct())
-    seeds = reported_accounts(alerts).selectExpr("acct_nbr AS node", "named_struct('hops', 0, 'source', acct_nbr) AS label")
+    seeds = reported_accounts(alerts).selectExpr(
+        "acct_nbr AS node", "named_struct('hops', 0, 'source', acct_nbr) AS label"
+    )
     reached = spread_minimum(arcs, seeds, F.expr("named_struct('hops', label.hops + 1, 'source', label.source)"))
     return reached.selectExpr("node AS acct_nbr", "label.hops", "label.source AS nearest_source")
 

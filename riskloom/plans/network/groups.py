@@ -12,7 +12,7 @@ from riskloom.plans.network.transfers import internal_links
 
 
 def device_rings(ledger: DataFrame, accounts: DataFrame, alerts: DataFrame) -> DataFrame:
-    """The bank's accounts that postings from shared addresses or devices connect, with their ring's size and reports."""
+    """The bank's accounts connected by postings from shared addresses or devices, with ring size and reports."""
     members = connected_components(internal_links(ledger.where("same_number_ip = 1 OR same_number_uuid = 1"), accounts))
     members = members.withColumnRenamed("node", "acct_nbr")
     rings = (
@@ -29,4 +29,6 @@ def account_communities(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     members = communities(links)
     names = members.groupBy("group").agg(F.min("node").alias("community_id"))
     degrees = links.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("links"))
-    return degrees.join(lookup(members, names, ["group"], "inner"), "node").selectExpr("node AS acct_nbr", "links", "community_id")
+    return degrees.join(lookup(members, names, ["group"], "inner"), "node").selectExpr(
+        "node AS acct_nbr", "links", "community_id"
+    )

@@ -19,7 +19,8 @@ INTERNAL_LINKS = _internal_links("true")
 
 SHARED_DEVICE_RINGS = f"""
 WITH RECURSIVE links AS ({_internal_links("(same_number_ip = 1 OR same_number_uuid = 1)")}),
-reach AS (SELECT src AS acct_nbr, src AS other FROM links UNION SELECT acct_nbr, dst FROM reach JOIN links ON src = other)
+reach AS (SELECT src AS acct_nbr, src AS other FROM links
+    UNION SELECT acct_nbr, dst FROM reach JOIN links ON src = other)
 SELECT reach.acct_nbr, min(other) AS ring_id, count(*) AS ring_size, count(first_alert_dt) AS alerted_members
 FROM reach LEFT JOIN {REPORTED_ACCOUNTS} r ON r.acct_nbr = other GROUP BY 1"""
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.predicates import not_empty
-from riskloom.operators.joins import lookup
 from riskloom.operators.propagation import both_ways
+from riskloom.plans.masters import between_own_accounts
 from riskloom.plans.postings import is_outgoing
 from riskloom.schemas import VIRTUAL_COUNTERPARTY
 from riskloom.sources.workspace import materialize, reusable
@@ -33,8 +33,5 @@ def transfers(ledger: DataFrame) -> DataFrame:
 
 def internal_links(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """A stored table of the links, both ways, between accounts of the master that share a posting."""
-    known = reusable(accounts.select("acct_nbr").distinct())
-    links = inside = reusable(_between_accounts(ledger).select("src", "dst").distinct())
-    for end in ("dst", "src"):
-        inside = lookup(inside, known.toDF(end), [end], "inner", like=links)
-    return materialize(both_ways(inside))
+    links = reusable(_between_accounts(ledger).select("src", "dst").distinct())
+    return materialize(both_ways(between_own_accounts(links, accounts, ["dst", "src"])))

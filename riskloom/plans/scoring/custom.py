@@ -28,7 +28,7 @@ _RESULT = (
 
 
 def python_scorer(score_record: RecordScorer) -> Scorer:
-    """A scorer that runs ``score_record`` on the executors, over Arrow batches, and also adds ``outcome`` and ``error``.
+    """A scorer that runs ``score_record`` on the executors and also adds ``outcome`` and ``error``.
 
     Where it raises, or returns something that is no verdict, the outcome is 'exception' and ``error`` has the message.
     Other records are not affected.

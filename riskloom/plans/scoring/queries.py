@@ -63,7 +63,9 @@ def call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text that each single call showed, including calls that a later one replaced."""
-    return reports.format_reports(_decoded_calls(spark, data_dir)).select("response_id", "request_id", "outcome", "report")
+    return reports.format_reports(_decoded_calls(spark, data_dir)).select(
+        "response_id", "request_id", "outcome", "report"
+    )
 
 
 def request_risk_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from riskloom.functions.numbers import finite_sql
 from riskloom.operators.joins import distinct_lookup
 from riskloom.plans.masters import with_attributes
 from riskloom.schemas import PAIR, POSTING_FIELDS, SCORING_FIELDS, SCORING_NUMBERS
+from riskloom.sources.files import require_replaceable
 from riskloom.sources.workspace import reusable
 
 # The model's keys are the field names in upper case, except for these.
@@ -52,4 +53,5 @@ def encode_requests(requests: DataFrame) -> DataFrame:
 
 def write_payloads(requests: DataFrame, output: str) -> None:
     """Replace ``output`` with the encodable requests as UTF-8 files of one JSON object per line."""
+    require_replaceable(requests.sparkSession, output)
     requests.where(is_encodable()).select(payload()).write.mode("overwrite").text(output)

@@ -11,8 +11,10 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from riskloom.operators.rows import value_ranges
 from riskloom.plans.scoring.records import encode_requests
 from riskloom.plans.scoring.responses import decode_responses
 from riskloom.plans.scoring.scorecard import VERDICT
@@ -98,14 +100,23 @@ def call_model(requests: DataFrame, transport: Transport, policy: CallPolicy = G
     return encode_requests(requests).repartition(tasks, "request_id").mapInArrow(call_all, from_arrow_schema(schema))
 
 
-def score_remotely(requests: DataFrame, transport: Transport, table: str, policy: CallPolicy = GENTLE) -> DataFrame:
+def score_remotely(
+    requests: DataFrame, transport: Transport, table: str, policy: CallPolicy = GENTLE, commits: int = 1
+) -> DataFrame:
     """Send the requests that ``table`` has no verdict for, store every outcome there, and return the table.
 
-    Running it again therefore pays only for new requests and earlier failures.
+    Running it again therefore pays only for new requests and earlier failures. The outcomes are stored in ``commits``
+    steps, by request id, so that a stop loses the calls of one step at most.
     """
     scores = UpsertTable(requests.sparkSession, table, ["request_id"])
-    if scores.exists:
-        requests = requests.join(scores.read().where("outcome = 'ok'"), "request_id", "left_anti")
-    decoded = decode_responses(call_model(requests, transport, policy))
-    scores.upsert(decoded.select("request_id", "outcome", *VERDICT, "attempts", "status", "error"))
+    scored = scores.read(F.expr("outcome = 'ok'")) if scores.exists else None
+    for first, last in value_ranges(requests, "request_id", commits):
+        step = F.col("request_id").between(first, last)
+        due = (
+            requests.where(step)
+            if scored is None
+            else requests.where(step).join(scored.where(step), "request_id", "left_anti")
+        )
+        decoded = decode_responses(call_model(due, transport, policy))
+        scores.upsert(decoded.select("request_id", "outcome", *VERDICT, "attempts", "status", "error"))
     return scores.read()

@@ -41,7 +41,11 @@ def format_reports(decoded: DataFrame, texts: ReportTexts = STAFF_TEXTS) -> Data
         return F.coalesce(name, F.lit(otherwise))
 
     outcome = F.col("outcome")
-    verdict = (shown("risk_label", texts.null_value), two_decimals("risk_score"), shown("explanation", texts.null_value))
+    verdict = (
+        shown("risk_label", texts.null_value),
+        two_decimals("risk_score"),
+        shown("explanation", texts.null_value),
+    )
     return decoded.withColumn(
         "report",
         F.when(outcome == "ok", F.format_string(texts.verdict, *verdict))
@@ -72,7 +76,11 @@ def write_reports(requests: DataFrame, responses: DataFrame, output: str) -> Dat
 
 def retry_backlog(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """The requests that no call has given a verdict, with their number of calls and how the last one failed."""
-    calls = decode_responses(use_all_cores(responses)).select("request_id", *CALL_ORDER, "outcome", "status", "error").distinct()
+    calls = (
+        decode_responses(use_all_cores(responses))
+        .select("request_id", *CALL_ORDER, "outcome", "status", "error")
+        .distinct()
+    )
     per_request = calls.groupBy("request_id").agg(
         F.count("*").alias("_calls"),
         F.expr("bool_or(outcome = 'ok') AS _scored"),
@@ -98,7 +106,7 @@ def orphan_responses(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def route_failures(requests: DataFrame, responses: DataFrame, output: str) -> DataFrame:
-    """Write the backlog to ``retry``, by last outcome, and calls without a request to ``orphans``; return the backlog."""
+    """Write the backlog to ``retry``, by last outcome, and return it. Calls without a request go to ``orphans``."""
     backlog, _ = side_by_side(
         requests.sparkSession,
         lambda: write_table(retry_backlog(requests, responses), f"{output}/retry", partition_by=["last_outcome"]),

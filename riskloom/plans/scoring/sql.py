@@ -43,7 +43,8 @@ _CALLS = """(
     SELECT *, CASE WHEN outcome = 'ok' THEN document ->> '$.risk_label' END AS risk_label,
         CASE WHEN outcome = 'ok' THEN (document ->> '$.risk_score')::DOUBLE END AS risk_score,
         CASE WHEN outcome = 'ok' THEN document ->> '$.explanation' END AS explanation
-    FROM (SELECT *, CASE WHEN "error" IS NOT NULL OR status IS NULL THEN 'exception' WHEN status <> 200 THEN 'status_error'
+    FROM (SELECT *, CASE WHEN "error" IS NOT NULL OR status IS NULL THEN 'exception'
+        WHEN status <> 200 THEN 'status_error'
             WHEN list_has_all(json_keys(document), ['risk_label', 'explanation'])
                 AND json_type(document, '$.risk_score') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN 'ok'
             ELSE 'exception' END AS outcome
@@ -96,7 +97,8 @@ SCORE_THRESHOLD_CURVE = f"""
 WITH p AS (SELECT max(risk_score) AS threshold, min(first_alert_dt) AS reported FROM {_SCORED}
     WHERE {WHOLE_PAIR} GROUP BY acct_nbr, cust_id)
 SELECT DISTINCT threshold, count(reported) OVER w AS true_positives,
-    count(*) OVER w - count(reported) OVER w AS false_positives, count(reported) OVER w / count(*) OVER w AS "precision",
+    count(*) OVER w - count(reported) OVER w AS false_positives,
+        count(reported) OVER w / count(*) OVER w AS "precision",
     count(reported) OVER w / nullif(count(reported) OVER (), 0) AS recall
 FROM p WINDOW w AS (ORDER BY threshold DESC)"""
 
@@ -121,7 +123,8 @@ LATEST_REQUEST_SCORES = f"SELECT request_id, risk_score FROM {_SCORED} QUALIFY {
 
 SCORING_SERVICE_HEALTH = f"""
 WITH r AS (
-    SELECT {day_of("submitted_at")} AS request_day, outcome, (epoch_us(received_at) - epoch_us(submitted_at)) / 1000 AS ms
+    SELECT {day_of("submitted_at")} AS request_day, outcome,
+        (epoch_us(received_at) - epoch_us(submitted_at)) / 1000 AS ms
     FROM score_requests LEFT JOIN {_CALLS} USING (request_id)
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at, response_id) = 1)
 SELECT request_day, count(*) AS requests, count(*) FILTER (outcome = 'ok') AS ok,

@@ -18,6 +18,8 @@ from riskloom.sources.files import literal
 from riskloom.sources.parquet import write_table
 from riskloom.sources.upsert import UpsertTable
 
+_IDS = ("response_id", "request_id")
+
 
 def merge_responses(requests: DataFrame, responses: DataFrame, table: str) -> None:
     """Merge a batch of ``responses`` into the table of current verdicts. Batches may overlap and come in any order.
@@ -28,20 +30,27 @@ def merge_responses(requests: DataFrame, responses: DataFrame, table: str) -> No
     spark = requests.sparkSession
     verdicts = UpsertTable(spark, table, PAIR)
     counted = verdicts.notes.get("counted_calls", [])
+    span = responses.selectExpr(*[f"array(min({name}), max({name})) AS {name}" for name in _IDS]).first()
+    # Ids rise with time, so the batch's range lets the scans below skip most of the history.
+    same_calls, same_requests = (F.col(name).between(*span[name]) for name in _IDS)
     calls = usable_scores(responses).distinct()
     if counted:
         earlier = spark.read.schema("response_id bigint").parquet(*[literal(f"{table}/{folder}") for folder in counted])
-        calls = calls.join(earlier, "response_id", "left_anti")
-    owners = requests.where(not_null(*PAIR)).select("request_id", *PAIR)
+        calls = calls.join(earlier.where(same_calls), "response_id", "left_anti")
+    owners = requests.where(same_requests & not_null(*PAIR)).select("request_id", *PAIR)
     folder = f"calls/{uuid.uuid4().hex[:12]}"
-    calls = write_table(lookup(calls, owners, ["request_id"], "inner", like=responses), f"{table}/{folder}", mode="error")
+    calls = write_table(
+        lookup(calls, owners, ["request_id"], "inner", like=responses), f"{table}/{folder}", mode="error"
+    )
 
     latest = F.struct(*CALL_ORDER, "risk_label", "risk_score").alias("latest")
     rows = calls.select(*PAIR, latest, F.col("risk_score").alias("max_score"), F.lit(1).alias("scored_calls"))
     if verdicts.exists:
         rows = rows.unionByName(verdicts.read(keys_in=calls))
     merged = rows.groupBy(*PAIR).agg(
-        F.max("latest").alias("latest"), F.max("max_score").alias("max_score"), F.sum("scored_calls").alias("scored_calls")
+        F.max("latest").alias("latest"),
+        F.max("max_score").alias("max_score"),
+        F.sum("scored_calls").alias("scored_calls"),
     )
     verdicts.upsert(merged, counted_calls=[*counted, folder])
 
@@ -49,7 +58,9 @@ def merge_responses(requests: DataFrame, responses: DataFrame, table: str) -> No
 def current_verdicts(spark: SparkSession, table: str) -> DataFrame:
     """Each scored pair's latest verdict, its highest score and its number of verdicts."""
     stored = UpsertTable(spark, table, PAIR).read()
-    return stored.select(*PAIR, "latest.response_id", "latest.risk_label", "latest.risk_score", "max_score", "scored_calls")
+    return stored.select(
+        *PAIR, "latest.response_id", "latest.risk_label", "latest.risk_score", "max_score", "scored_calls"
+    )
 
 
 def top_request_scores(requests: DataFrame, responses: DataFrame) -> DataFrame:
@@ -65,6 +76,8 @@ def daily_queue(requests: DataFrame, responses: DataFrame, alerts: DataFrame, pl
         .groupBy(*PAIR, day_of("submitted_at").alias("queue_day"))
         .agg(F.max("top_score").alias("top_score"), F.count("*").alias("requests"))
     )
-    unreported = days.join(first_alerts(alerts), PAIR, "left").where("first_alert_dt IS NULL OR queue_day < first_alert_dt")
+    unreported = days.join(first_alerts(alerts), PAIR, "left").where(
+        "first_alert_dt IS NULL OR queue_day < first_alert_dt"
+    )
     queue = top_rows(unreported, ["queue_day"], [F.desc("top_score"), *PAIR], places, "queue_rank")
     return queue.select("queue_day", "queue_rank", *PAIR, "top_score", "requests")

@@ -34,5 +34,8 @@ def active_accounts(spark: SparkSession, table: str) -> DataFrame:
         .withColumn("age", F.expr(f"explode(sequence(0, {max(SPANS) - 1}))"))
         .withColumn("tx_date", F.expr("tx_date + age"))
     )
-    estimates = [F.expr(f"hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE age < {days})) AS active_{days}d") for days in SPANS]
+    estimates = [
+        F.expr(f"hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE age < {days})) AS active_{days}d")
+        for days in SPANS
+    ]
     return reaching.groupBy(*_KEYS).agg(*estimates).where(f"active_{min(SPANS)}d > 0")

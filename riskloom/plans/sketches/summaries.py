@@ -25,7 +25,11 @@ def counterparty_counts(ledger: DataFrame) -> DataFrame:
         return F.hll_sketch_estimate(F.hll_sketch_agg(account, SKETCH_BITS))
 
     pairs = ledger.where(not_null(*PAIR)).groupBy(*PAIR)
-    return pairs.agg(row_count().alias("txn_count"), different(is_outgoing()).alias("payees"), different(is_incoming()).alias("payers"))
+    return pairs.agg(
+        row_count().alias("txn_count"),
+        different(is_outgoing()).alias("payees"),
+        different(is_incoming()).alias("payers"),
+    )
 
 
 def amount_quantiles(ledger: DataFrame, accuracy: int = 10_000) -> DataFrame:

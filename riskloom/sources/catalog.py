@@ -32,7 +32,9 @@ def register_tables(bank: Bank, tables: Iterable[str]) -> str:
     database = new_database(bank.spark)
 
     def register(table: str) -> None:
-        bank.spark.catalog.createTable(f"{database}.{table}", path=qualified(bank.spark, bank.path(table)), source="parquet")
+        bank.spark.catalog.createTable(
+            f"{database}.{table}", path=qualified(bank.spark, bank.path(table)), source="parquet"
+        )
 
     concurrently(bank.spark, register, tables)
     return database

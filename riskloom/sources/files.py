@@ -9,6 +9,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Part files, markers, partition folders, and the two folders of a saved pipeline.
+_JOB_OUTPUT = re.compile(r"part-.*|_.*|\w+=.*|metadata|stages")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -40,6 +43,16 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` unless ``path`` is new, empty, or holds nothing but the output of a Spark job.
+
+    Spark's overwrite mode clears whatever it is pointed at. This keeps a mistyped path from costing other files.
+    """
+    foreign = [name for name in names_in(spark, path) if not _JOB_OUTPUT.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"{path} is not replaced because it holds more than earlier output, such as {foreign[0]}")
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes in all files under ``path``."""
     system, location = _locate(spark, path)

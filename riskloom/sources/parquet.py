@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from riskloom.schemas import quoted
-from riskloom.sources.files import literal
+from riskloom.sources.files import literal, require_replaceable
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> DataFrame:
     """Write ``df`` to ``path`` and return the stored table, so that later steps do not compute it again."""
+    if mode == "overwrite":
+        require_replaceable(df.sparkSession, path)
     df.write.mode(mode).partitionBy(*partition_by).parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(literal(path))
     return stored.selectExpr(*map(quoted, df.columns)) if partition_by else stored

@@ -52,7 +52,8 @@ class UpsertTable:
         """The current rows, optionally only those that satisfy ``where`` or whose key occurs in ``keys_in``.
 
         ``where`` is pushed into the scan, ahead of the choice of the newest row. It must therefore hold for a key's
-        newest row whenever it holds for an older one, as any condition on the key columns does.
+        newest row whenever it holds for an older one, as any condition on the key columns does. ``keys_in`` need not
+        have all key columns.
         """
         if not self.exists:
             raise FileNotFoundError(f"no table has been written at {self.path}")
@@ -62,7 +63,8 @@ class UpsertTable:
         if where is not None:
             rows = rows.where(where)
         if keys_in is not None:
-            rows = rows.join(keys_in.select(*self.keys).distinct(), self.keys, "left_semi")
+            given = [key for key in self.keys if key in keys_in.columns]
+            rows = rows.join(keys_in.select(*given).distinct(), given, "left_semi")
         if len(folders) > 1:
             rows = top_row(rows, self.keys, [F.desc(_VERSION)])
         return rows.where(f"NOT {DELETED}").select(*columns)

@@ -52,5 +52,5 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def reusable(df: DataFrame) -> DataFrame:
-    """``df`` for use more than once: materialized, unless its inputs are so small that computing it again is cheaper."""
+    """``df`` for use more than once: materialized, unless its inputs are so small that recomputing is cheaper."""
     return df if is_small(df) else materialize(df)

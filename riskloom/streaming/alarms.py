@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,6 @@ from riskloom.functions.predicates import not_empty, not_null
 from riskloom.operators.rows import stack, top_rows
 from riskloom.plans.scoring.scorecard import STANDARD_SCORECARD, Scorecard
 from riskloom.sources.upsert import UpsertTable
-from riskloom.sources.workspace import checkpoint
 from riskloom.streaming.feeds import Feed
 from riskloom.streaming.ledger import first_deliveries
 from riskloom.streaming.sinks import Target
@@ -20,7 +19,9 @@ from riskloom.streaming.sinks import Target
 _DAY = ["acct_nbr", "tx_date"]
 
 
-def raise_alarms(ledger: Feed, target: Target, scorecard: Scorecard = STANDARD_SCORECARD, limit: int = 100) -> StreamingQuery:
+def raise_alarms(
+    ledger: Feed, target: Target, scorecard: Scorecard = STANDARD_SCORECARD, limit: int = 100
+) -> StreamingQuery:
     """Keep each account's daily points and, from ``limit`` on, the transaction that reached it in journal order.
 
     A late row can move that trigger. It is always among the day's first few scoring transactions, as many as it takes
@@ -32,23 +33,27 @@ def raise_alarms(ledger: Feed, target: Target, scorecard: Scorecard = STANDARD_S
     enough = math.ceil(limit / cheapest)
 
     def merge(batch: DataFrame, days: UpsertTable) -> DataFrame:
-        scoring = checkpoint(batch)
-        totals = scoring.selectExpr(*_DAY, "points AS day_points")
+        earliest = top_rows(batch, _DAY, ["txn_id"], enough, "place")
+        parts = [
+            batch.selectExpr(*_DAY, "points AS day_points"),
+            earliest.selectExpr(*_DAY, "array(struct(txn_id, points)) AS earliest"),
+        ]
         if days.exists:
-            dates = [row.tx_date for row in scoring.select("tx_date").distinct().collect()]
-            stored = checkpoint(days.read(F.col("tx_date").isin(dates), keys_in=scoring))
-            scoring = stack([scoring, stored.selectExpr(*_DAY, "inline(first_scoring)")])
-            totals = stack([totals, stored.select(*_DAY, "day_points")])
-        first = top_rows(scoring, _DAY, ["txn_id"], enough, "place").selectExpr(*_DAY, "struct(txn_id, points) AS scoring")
-        merged = stack([first, totals]).groupBy(*_DAY).agg(
-            F.sum("day_points").alias("day_points"), F.sort_array(F.collect_list("scoring")).alias("first_scoring")
+            dates = [row.tx_date for row in batch.select("tx_date").distinct().collect()]
+            parts.append(days.read(F.col("tx_date").isin(dates), keys_in=batch))
+        merged = (
+            stack(parts)
+            .groupBy(*_DAY)
+            .agg(
+                F.sum("day_points").alias("day_points"),
+                F.expr(f"slice(sort_array(flatten(collect_list(earliest))), 1, {enough}) AS earliest"),
+            )
         )
-        until_limit = f"(sum, next) -> IF(sum.points >= {limit}, sum, named_struct('txn_id', next.txn_id, 'points', sum.points + next.points))"
-        trigger = f"aggregate(first_scoring, named_struct('txn_id', 0L, 'points', 0L), {until_limit})"
-        return merged.selectExpr("*", f"IF(day_points >= {limit}, {trigger}, NULL) AS trigger")
+        return merged.withColumn("trigger", F.when(F.col("day_points") >= limit, _first_to_reach(limit)))
 
     postings = ledger.stream().where(not_empty("acct_nbr") & not_null("tx_date"))
-    scored = postings.select("txn_id", *_DAY, "load_dt", scorecard.points().cast("bigint").alias("points")).where("points > 0")
+    points = scorecard.points().cast("bigint").alias("points")
+    scored = postings.select("txn_id", *_DAY, "load_dt", points).where("points > 0")
     return target.upsert(first_deliveries(ledger, scored).drop("load_dt"), _DAY, merge, "append")
 
 
@@ -56,3 +61,13 @@ def current_alarms(spark: SparkSession, table: str) -> DataFrame:
     """The days that have reached the limit so far."""
     days = UpsertTable(spark, table, _DAY).read(F.isnotnull("trigger.txn_id"))
     return days.selectExpr(*_DAY, "trigger.txn_id AS trigger_txn_id", "trigger.points AS trigger_points", "day_points")
+
+
+def _first_to_reach(limit: int) -> Column:
+    """The transaction among a day's ``earliest`` at which the running total reaches ``limit``, with that total."""
+
+    def add(so_far: Column, scoring: Column) -> Column:
+        added = F.struct(scoring["txn_id"].alias("txn_id"), (so_far["points"] + scoring["points"]).alias("points"))
+        return F.when(so_far["points"] >= limit, so_far).otherwise(added)
+
+    return F.aggregate("earliest", F.expr("struct(0L AS txn_id, 0L AS points)"), add)

@@ -29,7 +29,11 @@ class Feed:
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(ddl(self.fields))
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).option("maxFileAge", "36500d").parquet(self.folder)
+        return (
+            reader.option("maxFilesPerTrigger", self.files_per_batch)
+            .option("maxFileAge", "36500d")
+            .parquet(self.folder)
+        )
 
     def delivered(self) -> DataFrame:
         """What the folder holds now, as a batch table."""

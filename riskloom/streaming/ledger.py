@@ -36,7 +36,9 @@ def first_deliveries(ledger: Feed, rows: DataFrame, *also_by: str) -> DataFrame:
 def land_ledger(ledger: Feed, target: Target) -> StreamingQuery:
     """Append every transaction once to a table split by ``period``, its month as yyyymm or 0 if it has no date."""
     period = F.coalesce(period_of_day("tx_date"), F.lit(0))
-    return target.append(first_deliveries(ledger, ledger.stream()).withColumn("period", period), partition_by=["period"])
+    return target.append(
+        first_deliveries(ledger, ledger.stream()).withColumn("period", period), partition_by=["period"]
+    )
 
 
 def keep_features(ledger: Feed, target: Target) -> StreamingQuery:
@@ -56,10 +58,14 @@ def monitor_channels(ledger: Feed, target: Target) -> StreamingQuery:
             F.count_if(equals("own_trans_id", VIRTUAL_COUNTERPARTY)).alias("virtual_txns"),
         )
     )
-    return target.upsert(hours.selectExpr("unix_seconds(booked_at) DIV 3600 AS hour_number", "* EXCEPT (booked_at)"), HOURLY_KEYS)
+    return target.upsert(
+        hours.selectExpr("unix_seconds(booked_at) DIV 3600 AS hour_number", "* EXCEPT (booked_at)"), HOURLY_KEYS
+    )
 
 
-def flag_velocity(ledger: Feed, target: Target, payments: int = 5, hours: int = 24, every_hours: int = 6) -> StreamingQuery:
+def flag_velocity(
+    ledger: Feed, target: Target, payments: int = 5, hours: int = 24, every_hours: int = 6
+) -> StreamingQuery:
     """Flag each sliding window of ``hours`` in which an account made at least ``payments`` outgoing payments."""
     outgoing = _timed(ledger, ledger.stream().where(is_outgoing() & not_empty("acct_nbr")))
     windows = (
@@ -69,7 +75,9 @@ def flag_velocity(ledger: Feed, target: Target, payments: int = 5, hours: int =
         .agg(row_count().alias("out_txns"), total("tx_amt").alias("out_amt"))
         .where(F.col("out_txns") >= payments)
     )
-    flagged = windows.selectExpr("acct_nbr", "unix_seconds(window.start) DIV 3600 AS window_start", "out_txns", "out_amt")
+    flagged = windows.selectExpr(
+        "acct_nbr", "unix_seconds(window.start) DIV 3600 AS window_start", "out_txns", "out_amt"
+    )
     return target.upsert(flagged, VELOCITY_KEYS)
 
 
@@ -84,7 +92,9 @@ def raise_watchlist_hits(ledger: Feed, alerts: DataFrame, target: Target) -> Str
     matches = lookup(sides(ledger.stream()), watchlist, ["watched_acct"], "inner", like=sides(ledger.delivered()))
     # Copies are dropped after the join, so that the state holds only hits.
     hits = first_deliveries(ledger, matches.where("tx_date >= first_alert_dt"), "side")
-    return target.append(hits.selectExpr("txn_id", "side", "watched_acct", "tx_date - first_alert_dt AS days_since_alert", "tx_amt"))
+    return target.append(
+        hits.selectExpr("txn_id", "side", "watched_acct", "tx_date - first_alert_dt AS days_since_alert", "tx_amt")
+    )
 
 
 def _timed(ledger: Feed, rows: DataFrame) -> DataFrame:

@@ -19,14 +19,13 @@ from riskloom.streaming.sinks import Target
 MATCH_KEYS = ["request_id", "response_id"]
 
 
-def score_requests(requests: Feed, accounts: DataFrame, target: Target, scorer: Scorer = STANDARD_SCORECARD) -> StreamingQuery:
+def score_requests(
+    requests: Feed, accounts: DataFrame, target: Target, scorer: Scorer = STANDARD_SCORECARD
+) -> StreamingQuery:
     """Append each form's verdict as it is submitted, and whether the account master knows its pair."""
     known = reusable(accounts.selectExpr(*PAIR, "true AS known").distinct())
-
-    def verdicts(forms: DataFrame) -> DataFrame:
-        return scorer(forms).select("request_id", *PAIR, *VERDICT)
-
-    found = lookup(verdicts(requests.stream()), known, PAIR, like=requests.delivered())
+    verdicts = scorer(requests.stream()).select("request_id", *PAIR, *VERDICT)
+    found = lookup(verdicts, known, PAIR, like=requests.delivered())
     return target.append(found.selectExpr("request_id", "known IS NOT NULL AS known_account", *VERDICT))
 
 
@@ -39,14 +38,19 @@ def match_responses(requests: Feed, responses: Feed, target: Target, timeout_sec
     timeout = timeout_seconds * 1_000_000
     asked = requests.stream().select("request_id", F.timestamp_micros(epoch_micros("submitted_at")).alias("sent"))
     answered = responses.stream().select(
-        F.col("request_id").alias("answers"), "response_id", "status", F.timestamp_micros(epoch_micros("received_at")).alias("ended")
+        F.col("request_id").alias("answers"),
+        "response_id",
+        "status",
+        F.timestamp_micros(epoch_micros("received_at")).alias("ended"),
     )
     # Joining on the time slot as well spreads the calls of a request that is retried without end over many tasks.
-    waiting = requests.watermarked(asked, "sent").selectExpr(
-        "*", f"explode(sequence(unix_micros(sent) DIV {timeout}, (unix_micros(sent) + {timeout}) DIV {timeout})) AS open_slot"
-    )
+    open_slots = f"sequence(unix_micros(sent) DIV {timeout}, (unix_micros(sent) + {timeout}) DIV {timeout})"
+    waiting = requests.watermarked(asked, "sent").selectExpr("*", f"explode({open_slots}) AS open_slot")
     calls = responses.watermarked(answered, "ended").selectExpr("*", f"unix_micros(ended) DIV {timeout} AS slot")
-    in_time = F.expr(f"answers = request_id AND slot = open_slot AND ended >= sent AND ended <= sent + INTERVAL {timeout_seconds} SECONDS")
+    in_time = F.expr(
+        "answers = request_id AND slot = open_slot "
+        f"AND ended >= sent AND ended <= sent + INTERVAL {timeout_seconds} SECONDS"
+    )
     matches = waiting.join(calls, in_time).selectExpr(
         *MATCH_KEYS, "status", "(unix_micros(ended) - unix_micros(sent)) / 1000 AS wait_ms"
     )
@@ -55,6 +59,11 @@ def match_responses(requests: Feed, responses: Feed, target: Target, timeout_sec
 
 def _settle(events: DataFrame, _: UpsertTable) -> DataFrame:
     """Turn new requests and matches into changes: a match is kept once, and deletes its request's timeout row."""
-    as_timeout = "request_id, bigint(NULL), int(NULL), double(NULL), response_id IS NOT NULL"
-    changes = events.selectExpr(f"stack(2, request_id, response_id, status, wait_ms, false, {as_timeout})").toDF(*events.columns, DELETED)
-    return changes.groupBy(*events.columns).agg(F.isnull("response_id").alias("timed_out"), F.max(DELETED).alias(DELETED))
+    itself = "request_id, response_id, status, wait_ms, false"
+    timeout_row = "request_id, NULL, NULL, NULL, response_id IS NOT NULL"
+    return (
+        events.selectExpr(f"stack(2, {itself}, {timeout_row})")
+        .toDF(*events.columns, DELETED)
+        .groupBy(*events.columns)
+        .agg(F.isnull("response_id").alias("timed_out"), F.max(DELETED).alias(DELETED))
+    )

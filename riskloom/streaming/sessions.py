@@ -16,7 +16,6 @@ from riskloom.functions.predicates import not_empty, not_null
 from riskloom.operators.rows import stack
 from riskloom.plans.postings import is_incoming, is_outgoing
 from riskloom.sources.upsert import DELETED, UpsertTable
-from riskloom.sources.workspace import checkpoint
 from riskloom.streaming.feeds import Feed
 from riskloom.streaming.sinks import Target
 
@@ -28,11 +27,12 @@ def keep_sessions(ledger: Feed, target: Target, gap_hours: int = 2) -> Streaming
     """Keep every session, open ones too: a run of an account's postings at most ``gap_hours`` apart."""
 
     def merge(batch: DataFrame, sessions: UpsertTable) -> DataFrame:
-        pieces = checkpoint(_active_hours(batch)).withColumn("stored", F.lit(False))
-        low, high = pieces.agg(F.min("first_hour"), F.max("last_hour")).first()
-        if sessions.exists and low is not None:
-            nearby = sessions.read(F.expr(f"last_hour >= {low - gap_hours} AND first_hour <= {high + gap_hours}"))
-            pieces = stack([pieces, nearby.withColumn("stored", F.lit(True))])
+        pieces = _active_hours(batch).withColumn("stored", F.lit(False))
+        if sessions.exists:
+            low, high = (hour or 0 for hour in batch.agg(F.min("first_hour"), F.max("first_hour")).first())
+            nearby = F.expr(f"last_hour >= {low - gap_hours} AND first_hour <= {high + gap_hours}")
+            stored = sessions.read(nearby, keys_in=batch.select("acct_nbr"))
+            pieces = stack([pieces, stored.withColumn("stored", F.lit(True))])
         return _changed_sessions(pieces, gap_hours)
 
     postings = ledger.stream().select("acct_nbr", hour_number().alias("first_hour"), "drcr", "tx_amt")

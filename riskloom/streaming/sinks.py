@@ -13,12 +13,14 @@ from riskloom.sources.upsert import UpsertTable
 
 # State lies on the executors' disks, not in their heaps, and each batch saves only its changes to the checkpoint.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Given a batch and the table as the earlier batches left it, returns the rows to upsert.
+# Given a cached batch and the table as the earlier batches left it, returns the rows to upsert.
 Merge = Callable[[DataFrame, UpsertTable], DataFrame]
 
 
@@ -35,24 +37,35 @@ class Target:
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Append ``rows`` to a Parquet table. Spark's file sink hides the files of unfinished batches from readers."""
-        return self._start(rows.sparkSession, rows.writeStream.format("parquet").option("path", self.table).partitionBy(*partition_by))
+        return self._start(
+            rows.sparkSession, rows.writeStream.format("parquet").option("path", self.table).partitionBy(*partition_by)
+        )
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], merge: Merge | None = None, mode: str = "update") -> StreamingQuery:
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], merge: Merge | None = None, mode: str = "update"
+    ) -> StreamingQuery:
         """Upsert each batch, or what ``merge`` makes of it, into an ``UpsertTable``.
 
         The batch number is committed with the rows, so a batch that Spark repeats after a stop is not applied again.
         """
         spark = rows.sparkSession
-        if UpsertTable(spark, self.table, keys).exists and not files.exists(spark, self.checkpoint):
-            raise FileNotFoundError(f"the table {self.table} cannot be continued without its checkpoint {self.checkpoint}")
+        table = UpsertTable(spark, self.table, keys)
+        if table.exists and not files.exists(spark, self.checkpoint):
+            raise FileNotFoundError(
+                f"the table {self.table} cannot be continued without its checkpoint {self.checkpoint}"
+            )
 
         def write(batch: DataFrame, number: int) -> None:
-            table = UpsertTable(batch.sparkSession, self.table, keys)
             if number <= table.notes.get("batch", -1):
                 # The batch must still be computed, for the stream to save its state.
                 batch.write.format("noop").mode("append").save()
+            elif merge is None:
+                table.upsert(batch, batch=number)
             else:
-                table.upsert(batch if merge is None else merge(batch, table), batch=number)
+                try:
+                    table.upsert(merge(batch.persist(), table), batch=number)
+                finally:
+                    batch.unpersist()
 
         return self._start(spark, rows.writeStream.outputMode(mode).foreachBatch(write))
 

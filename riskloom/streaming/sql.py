@@ -20,7 +20,8 @@ STREAM_LEDGER_INGEST = f"SELECT *, coalesce({period('tx_date')}, 0) AS period FR
 STREAM_ACCOUNT_FEATURES = f"SELECT acct_nbr, cust_id, {FEATURES} FROM savings_txns WHERE {WHOLE_PAIR} GROUP BY 1, 2"
 
 STREAM_CHANNEL_HOURLY = f"""
-SELECT hour_number, coalesce(channel_code, 0) AS channel_code, count(*) AS txns, coalesce(sum(tx_amt), 0) AS txn_amt_sum,
+SELECT hour_number, coalesce(channel_code, 0) AS channel_code, count(*) AS txns,
+    coalesce(sum(tx_amt), 0) AS txn_amt_sum,
     count(*) FILTER (same_number_ip = 1 OR same_number_uuid = 1) AS shared_txns,
     count(*) FILTER (own_trans_id = 'ID99999') AS virtual_txns
 FROM {_TIMED} GROUP BY 1, 2"""

@@ -17,7 +17,28 @@ from tests.support import arrow_table
 NAN, INF = float("nan"), float("inf")
 HOT_PAIR = ("MERCHANT", "ID-M7")
 DAYS = [*range(20020, 20034), *range(20088, 20094)]
-HOURS = ["0", "3", "6", "7", "8", "10", "23", "06", "6.5", " 5", "4\t", "+3", "2e0", ".5", "24", "-1", "14:30", "", "０３", "1d"]
+HOURS = [
+    "0",
+    "3",
+    "6",
+    "7",
+    "8",
+    "10",
+    "23",
+    "06",
+    "6.5",
+    " 5",
+    "4\t",
+    "+3",
+    "2e0",
+    ".5",
+    "24",
+    "-1",
+    "14:30",
+    "",
+    "０３",
+    "1d",
+]
 BODIES = [
     '{"risk_label": null, "risk_score": 0.125, "explanation": null}',
     '{"explanation": "a \\"b\\"\\n\\u00e9", "risk_score": 0.615, "risk_label": 1, "meta": {"risk_score": 9}}',
@@ -59,13 +80,15 @@ def awkward_tables(seed=7):
         return rng.sample(rows, len(rows))
 
     def posting():
-        holder = pair()
+        holder = pair() if rng.random() < 0.99 else {"acct_nbr": "merchant ", "cust_id": "id-M7"}
         return {
             **holder,
             "tx_date": maybe(*DAYS) if holder["acct_nbr"] != "A7" else rng.choice([-1, 0, 1]),
             "tx_time": maybe(*HOURS),
             "drcr": maybe(1, 1, 1, 2, 2, 9),
-            "tx_amt": maybe(0.0, -50.0, 100.0, 9000.0, 10000.0, 11000.0, *([NAN, INF] if holder["cust_id"] is None else [])),
+            "tx_amt": maybe(
+                0.0, -50.0, 100.0, 9000.0, 10000.0, 11000.0, *([NAN, INF] if holder["cust_id"] is None else [])
+            ),
             "pb_bal": maybe(100.0, 200.0, 10100.0, NAN, -INF),
             "own_trans_acct": "BILLER" if rng.random() < 1 / 3 else maybe(pair()["acct_nbr"]),
             "own_trans_id": maybe("ID99999", "id99999", "", *[f"P{number}" for number in range(9)]),
@@ -81,13 +104,22 @@ def awkward_tables(seed=7):
         }
 
     def request(number):
-        form = {name: maybe("0", "0", "1", "1", " 1", "１", "") for name in SCORING_FIELDS if name.startswith(("same", "is_", "cancel"))}
-        typed = {name: value if value is None else (float if SCORING_FIELDS[name] == "double" else str)(value) for name, value in posting().items()}
+        form = {
+            name: maybe("0", "0", "1", "1", " 1", "１", "")
+            for name in SCORING_FIELDS
+            if name.startswith(("same", "is_", "cancel"))
+        }
+        typed = {
+            name: value if value is None else (float if SCORING_FIELDS[name] == "double" else str)(value)
+            for name, value in posting().items()
+        }
         return {
             **typed,
             **form,
             "request_id": number,
-            "submitted_at": datetime(1970, 1, 1) + timedelta(days=rng.choice(DAYS), seconds=rng.choice([0, 7200, 86399])),
+            "submitted_at": datetime(1970, 1, 1) + timedelta(
+                days=rng.choice(DAYS), seconds=rng.choice([0, 7200, 86399])
+            ),
             "drcr": maybe("1", "2", "D", " c ", "out"),
             "emp_no": maybe("E1", ' a,"b"\\ ', "two\nlines", "dos\r\nlines", "old\rmac", "N/A", "\t", "櫃檯 🖊", "#1"),
         }
@@ -105,17 +137,34 @@ def awkward_tables(seed=7):
             }
 
     forms = [request(number) for number in range(150)]
+    forms += [{**rng.choice(forms[:9]), "request_id": -10 - number} for number in range(30)]
     calls = [call for form in forms for call in responses(form)]
     txn_ids = rng.sample(range(-(2**61), 2**61), 900)
     return {
-        "savings_txns": with_copies([{"txn_id": txn_id, "load_dt": rng.choice(DAYS), **posting()} for txn_id in txn_ids]),
+        "savings_txns": with_copies(
+            [{"txn_id": txn_id, "load_dt": rng.choice(DAYS), **posting()} for txn_id in txn_ids]
+        ),
         "accounts": with_copies(
-            [{**pair(), "cancel_no_contact": maybe(0, 1), "is_digital": maybe(0, 1), "acct_open_dt": maybe(0, 900, 19000)} for _ in range(120)]
+            [
+                {
+                    **pair(),
+                    "cancel_no_contact": maybe(0, 1),
+                    "is_digital": maybe(0, 1),
+                    "acct_open_dt": maybe(0, 900, 19000),
+                }
+                for _ in range(120)
+            ]
         ),
         "account_alerts": with_copies([{**pair(), "data_dt": maybe(0, *DAYS)} for _ in range(20)]),
         "bank_customers": with_copies(
             [
-                {"cust_id": pair()["cust_id"], "aum_amt": maybe(0.0, 5e6, 1.5e7), "date_of_birth": maybe(30, 999), "yearlyincomelevel": maybe(20, 100), "cnty_cd": maybe(9, 30)}
+                {
+                    "cust_id": pair()["cust_id"],
+                    "aum_amt": maybe(0.0, 5e6, 1.5e7),
+                    "date_of_birth": maybe(30, 999),
+                    "yearlyincomelevel": maybe(20, 100),
+                    "cnty_cd": maybe(9, 30),
+                }
                 for _ in range(40)
             ]
         ),

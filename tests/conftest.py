@@ -27,7 +27,11 @@ def data_root() -> Path:
 def as_if_large(spark, monkeypatch):
     """Make every input count as large and every crowded key be found, so that the cluster's code paths run."""
     monkeypatch.setattr("riskloom.operators.skew.PROBE_FRACTION", 1.0)
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
     with settings(spark, large):
         yield
 

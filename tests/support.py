@@ -63,7 +63,9 @@ def csv_parts(folder):
 def arrow_table(fields, rows):
     """``rows`` are tuples, or dicts whose absent fields are null. ``fields`` is a schema string or a name-type map."""
     schema = to_arrow_schema(StructType.fromDDL(fields if isinstance(fields, str) else ddl(fields)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema
+    )
 
 
 def frame(spark, fields, rows):
@@ -93,7 +95,8 @@ def _same(left, right):
 def assert_rows(actual, expected):
     """The two hold the same rows equally often, in any order. Floats may differ in their last digits."""
     actual, expected = (
-        sorted(map(tuple, rows.collect() if hasattr(rows, "collect") else rows), key=_order) for rows in (actual, expected)
+        sorted(map(tuple, rows.collect() if hasattr(rows, "collect") else rows), key=_order)
+        for rows in (actual, expected)
     )
     for got, wanted in zip(actual, expected):
         if len(got) != len(wanted) or not all(map(_same, got, wanted)):

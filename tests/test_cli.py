@@ -20,7 +20,16 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
 
 def test_a_query_is_written_but_never_over_an_existing_folder(awkward_dir, tmp_path):
-    arguments = ["query", "--name", "heavy_counterparties", "--data", awkward_dir, "--output", str(tmp_path / "out"), "--csv"]
+    arguments = [
+        "query",
+        "--name",
+        "heavy_counterparties",
+        "--data",
+        awkward_dir,
+        "--output",
+        str(tmp_path / "out"),
+        "--csv",
+    ]
     cli.main(arguments)
     assert csv_parts(tmp_path / "out")[0][0] == ["own_trans_id", "estimated_txns", "total_txns"]
     with pytest.raises(Exception, match="already exists"):
@@ -29,7 +38,9 @@ def test_a_query_is_written_but_never_over_an_existing_folder(awkward_dir, tmp_p
 
 def test_scoring_with_rules_from_a_file(spark, awkward_dir, tmp_path):
     rules = tmp_path / "rules.json"
-    rules.write_text(json.dumps({"threshold": 40, "rules": [{"name": "large", "condition": "tx_amt >= 10000", "points": 40}]}))
+    rules.write_text(
+        json.dumps({"threshold": 40, "rules": [{"name": "large", "condition": "tx_amt >= 10000", "points": 40}]})
+    )
     cli.main(["score-ledger", "--data", awkward_dir, "--rules", str(rules), "--output", str(tmp_path / "scores")])
     verdicts = spark.read.parquet(str(tmp_path / "scores")).select("risk_label", "explanation").distinct()
     assert dict(verdicts.collect()) == {"high": "large", "low": ""}
@@ -39,6 +50,10 @@ def test_mistakes_end_with_a_plain_message(awkward_dir, tmp_path):
     with pytest.raises(SystemExit, match="no query 'nope'"):
         cli.main(["query", "--name", "nope", "--data", awkward_dir])
     (tmp_path / "a.csv").write_text("ACCT_NBR\nA1\n")
-    inputs = [part for name in ("accounts", "alerts", "customers", "ledger") for part in (f"--{name}", str(tmp_path / "a.csv"))]
+    inputs = [
+        part
+        for name in ("accounts", "alerts", "customers", "ledger")
+        for part in (f"--{name}", str(tmp_path / "a.csv"))
+    ]
     with pytest.raises(SystemExit, match=r"lacks the column\(s\) cust_id"):
         cli.main(["features-from-csv", *inputs, "--output", str(tmp_path / "out")])

@@ -3,26 +3,32 @@
 import csv
 import io
 import re
+import shutil
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from riskloom.operators.nulls import MISSING_MARKERS
+from riskloom.plans.audits.queries import resubmitted_ledger_files
 from riskloom.plans.ingest import ledger_files, queries
 from riskloom.plans.ingest.publishing import export_csv
-from riskloom.schemas import POSTING_FIELDS, SchemaError
+from riskloom.schemas import LEDGER_FILES, POSTING_FIELDS, SchemaError
 from riskloom.sources.catalog import new_database
 from riskloom.sources.csv import files_for, read_csv
 from tests.awkward import write_tables
-from tests.support import assert_rows, csv_parts, duck, frame
+from tests.support import assert_rows, csv_parts, duck, frame, largest_partition_share
 
 # Deliberately damaged files, made up for the tests.
 ODD_FILES = [
     "",
-    "﻿",
+    "\ufeff",
     "\r\n\n",
     "ACCT_NBR,DRCR",
-    '﻿\n"Drcr",acct_nbr,ACCT_NBR,"re,mark"\r\n2.0,A1,A2,x\r\n\r\n1\r\n1,A,B,C,D\r\n" 2 ","N/A"',
-    'EMP_NO,TX_AMT,TX_DATE\n"a ""b"",\r\n\nc",1.5E3,1e2\n\\,"1,250",1\n"",NaN,2147483648\n  ,-.5,2.5\n""\n \n,,\n"""",1,1\n',
+    *["TX_DATE\n" + "\n".join(map(str, range(ledger_files.RECORDS_PER_CHUNK + extra))) for extra in (0, 1)],
+    '\ufeff\n"Drcr",acct_nbr,ACCT_NBR,"re,mark"\r\n2.0,A1,A2,x\r\n\r\n1\r\n1,A,B,C,D\r\n" 2 ","N/A"',
+    'EMP_NO,TX_AMT,TX_DATE\n"a ""b"",\r\n\nc",1.5E3,1e2\n\\,"1,250",1\n"",NaN,2147483648\n'
+    '  ,-.5,2.5\n""\n \n,,\n"""",1,1\n',
     "big,mixed,,gone\n9223372036854775807,1,x\n9223372036854775808,\t+2 ,y\n",
     "ACCT_NBR,EMP_NO\n" + "A1," + '"' + 'long ""text"", ' * 20_000 + '"',
 ]
@@ -31,7 +37,9 @@ NUMBER = re.compile(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", re.ASCII)
 
 def records_of(text):
     csv.field_size_limit(10**7)
-    header, *records = [record for record in csv.reader(io.StringIO(text.removeprefix("﻿"), newline="")) if record] or [[]]
+    header, *records = (
+        [record for record in csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")) if record] or [[]]
+    )
     cleared = [[None if cell in MISSING_MARKERS else cell for cell in record] for record in records]
     return header, [record + [None] * (len(header) - len(record)) for record in cleared]
 
@@ -39,7 +47,9 @@ def records_of(text):
 def typed(cell, kind):
     if cell is None or kind == "string":
         return cell
-    if not NUMBER.fullmatch(cell) or (kind == "int" and not (float(cell).is_integer() and -(2**31) <= float(cell) < 2**31)):
+    if not NUMBER.fullmatch(cell) or (
+        kind == "int" and not (float(cell).is_integer() and -(2**31) <= float(cell) < 2**31)
+    ):
         raise ValueError(cell)
     return float(cell) if kind == "double" else int(float(cell))
 
@@ -62,13 +72,16 @@ def expected_columns(file_id, text):
         cells = [record[index] for record in records if len(record) == len(header)]
         kind = "string"
         if cells and all(cell is None or NUMBER.fullmatch(cell) for cell in cells):
-            whole = all(cell and re.fullmatch(r"\s*[+-]?\d+\s*", cell) and -(2**63) <= int(cell) < 2**63 for cell in cells)
+            whole = all(
+                cell and re.fullmatch(r"\s*[+-]?\d+\s*", cell) and -(2**63) <= int(cell) < 2**63 for cell in cells
+            )
             kind = "bigint" if whole else "double"
         yield file_id, index + 1, name, kind, cells.count(None)
 
 
 @pytest.mark.parametrize(
-    ("query", "expected"), [(queries.ledger_csv_ingest, expected_postings), (queries.csv_schema_inference, expected_columns)]
+    ("query", "expected"),
+    [(queries.ledger_csv_ingest, expected_postings), (queries.csv_schema_inference, expected_columns)],
 )
 def test_handed_in_files_are_read_like_python_reads_them(spark, data_root, tmp_path, query, expected):
     files = duck(data_root / "sf0.01").sql("FROM ledger_files").fetchall()
@@ -77,6 +90,19 @@ def test_handed_in_files_are_read_like_python_reads_them(spark, data_root, tmp_p
     assert_rows(found, [row for file_id, _, text in files for row in expected(file_id, text)])
 
 
+def test_one_huge_file_is_parsed_by_many_tasks(spark):
+    files = frame(spark, LEDGER_FILES, [(1, "huge.csv", "TX_DATE\n" + "\n".join(map(str, range(1, 40_001))))])
+    parsed = ledger_files.parse_postings(files).select("record_number", "tx_date")
+    assert largest_partition_share(parsed) < 1 / 3
+    assert sorted(parsed.collect()) == [(number, number) for number in range(1, 40_001)]
+
+
+def test_a_file_handed_in_again_is_found_whatever_its_line_ends(spark, tmp_path):
+    texts = ["A,B\n1,2\n3,4\n", "\ufeffA,B\r\n1,2\r\n\r\n3,4", "A,B\n1,2\n3,5\n", "A,B\n1,2\n3,4\n", "A,B", "A,B"]
+    folder = write_tables(tmp_path, {"ledger_files": [(index, "same.csv", text) for index, text in enumerate(texts)]})
+    assert_rows(resubmitted_ledger_files(spark, folder), [(1, 0, 2), (3, 0, 2)])
+
+
 def test_a_folder_is_loaded_once_and_broken_files_do_not_stop_it(spark, tmp_path):
     folder = tmp_path / "櫃檯 (1)"
     (folder / "desk").mkdir(parents=True)
@@ -89,32 +115,68 @@ def test_a_folder_is_loaded_once_and_broken_files_do_not_stop_it(spark, tmp_path
     tables = f"{database}.postings", f"{database}.quarantine"
 
     ledger_files.load_folder(spark, str(folder), *tables)
-    (folder / "desk" / "later.csv").write_text("drcr,acct_nbr\n2,A5")
+    (folder / "desk" / "later.csv").write_text("drcr,acct_nbr\n2,A5\nC,A6")
+    # As if a run had died while its files were being moved into place, before the catalog heard of them.
+    loaded = Path(urlparse(spark.table(tables[0]).inputFiles()[0]).path).parent
+    shutil.copytree(loaded, loaded.with_name("load_id=unfinished"))
     ledger_files.load_folder(spark, str(folder), *tables)
 
     assert_rows(spark.table(tables[0]).select("acct_nbr", "drcr"), [("A1", 1), ('"A3', 1), ("A4", 2), ("A5", 2)])
     rejected = spark.table(tables[1]).selectExpr("substring_index(file_name, '/', -2)", "record_number", "verdict")
     assert_rows(
         rejected,
-        [("櫃檯 (1)/a+b.csv", 2, "bad_number"), ("櫃檯 (1)/only bad.CSV", 1, "too_many_fields"), ("櫃檯 (1)/binary.csv", 1, "bad_number")],
+        [
+            ("櫃檯 (1)/a+b.csv", 2, "bad_number"),
+            ("櫃檯 (1)/only bad.CSV", 1, "too_many_fields"),
+            ("櫃檯 (1)/binary.csv", 1, "bad_number"),
+            ("desk/later.csv", 2, "bad_number"),
+        ],
     )
 
 
 def test_an_export_replaces_the_last_and_other_tools_can_read_it(spark, tmp_path):
-    texts = [" padded ", 'a,"b"', "back\\slash\\", "two\nlines", "dos\r\nlines", "mac\rline", "\n", '"', "N/A", "#x", "櫃檯 🖊"]
+    texts = [
+        " padded ",
+        'a,"b"',
+        "back\\slash\\",
+        "two\nlines",
+        "dos\r\nlines",
+        "mac\rline",
+        "\n",
+        '"',
+        "N/A",
+        "#x",
+        "櫃檯 🖊",
+    ]
     output = tmp_path / "匯出 [2024] (new)"
     export_csv(spark.range(100), str(output))
     rows = [(text, number * 1e7) for number, text in enumerate(texts)]
-    assert_rows(export_csv(frame(spark, "note string, amount double", [*rows, ("", None)]), str(output)), [*rows, (None, None)])
+    assert_rows(
+        export_csv(frame(spark, "note string, amount double", [*rows, ("", None)]), str(output)), [*rows, (None, None)]
+    )
     parts = csv_parts(output)
     assert len(parts) > 1 and all(part[0] == ["note", "amount"] for part in parts)
     assert sorted(record[0] for part in parts for record in part[1:]) == sorted([*texts, ""])
 
 
+def test_only_earlier_output_is_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            export_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_declared_types_are_applied_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("NOTE,AMT,CODE\n007,1.5E3,2.0\nx,-Infinity,D\n")
+    table = read_csv(spark, str(tmp_path), {"code": "int", "amt": "double"})
+    assert_rows(table, [("007", 1500.0, 2), ("x", float("-inf"), None)])
+
+
 @pytest.mark.parametrize("note", ["one line", "two\nlines"])
 def test_reading_infers_types_and_finds_line_breaks(spark, tmp_path, note):
     path = tmp_path / "(Train) 資料.csv"
-    path.write_text(f'﻿"ID",Amount,note.text,blank\n1,2.5,"{note}",\nNA,3,N/A,NULL\n', "utf-8")
+    path.write_text(f'\ufeff"ID",Amount,note.text,blank\n1,2.5,"{note}",\nNA,3,N/A,NULL\n', "utf-8")
     table = read_csv(spark, str(path))
     assert table.dtypes == [("ID", "bigint"), ("Amount", "double"), ("note.text", "string"), ("blank", "string")]
     assert_rows(table, [(1, 2.5, note, None), (None, 3.0, None, None)])

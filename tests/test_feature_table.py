@@ -107,8 +107,12 @@ def test_the_file_job_writes_key_order_over_earlier_output(spark, paths, tmp_pat
     (output / "part-00099.csv").write_text("old\n")
     table.run_file_job(spark, *paths, str(output))
     parts = csv_parts(output)
-    assert {(*part[0][:5], part[0][-1]) for part in parts} == {("ACCT_NBR", "CUST_ID", "IS_DIGITAL", "SEGMENT", "TXN_COUNT", "Y")}
-    assert [record for part in parts for record in part[1:]] == [["" if value is None else str(value) for value in row] for row in RAW]
+    assert {(*part[0][:5], part[0][-1]) for part in parts} == {
+        ("ACCT_NBR", "CUST_ID", "IS_DIGITAL", "SEGMENT", "TXN_COUNT", "Y")
+    }
+    assert [record for part in parts for record in part[1:]] == [
+        ["" if value is None else str(value) for value in row] for row in RAW
+    ]
 
 
 def test_the_file_job_names_a_missing_column(spark, paths, tmp_path):

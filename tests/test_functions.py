@@ -26,7 +26,16 @@ def test_only_ascii_decimals_are_numbers(spark):
 
 def test_integers_may_be_spelt_as_whole_decimals(spark):
     texts = ["2.0", "1.5E3", "2.5", "2147483647", "2147483648", "-2147483648", "9007199254740993", "1e999"]
-    assert evaluate(spark, "string", texts, F.expr(parsed_sql("x", "int"))) == [2, 1500, None, 2**31 - 1, None, -(2**31), None, None]
+    assert evaluate(spark, "string", texts, F.expr(parsed_sql("x", "int"))) == [
+        2,
+        1500,
+        None,
+        2**31 - 1,
+        None,
+        -(2**31),
+        None,
+        None,
+    ]
     assert evaluate(spark, "string", texts, F.expr(parsed_sql("x", "bigint")))[-2:] == [2**53 + 1, None]
 
 
@@ -53,7 +62,12 @@ def test_measures_over_only_nulls(spark):
 
 
 def test_both_ways_to_the_most_frequent_code_agree(spark):
-    groups = {"tie": [17, 3, 17, 3], "null wins": [None, None, 5], "null joins zero": [None, 0, -1, 4], "clear": [17, 17, 3]}
+    groups = {
+        "tie": [17, 3, 17, 3],
+        "null wins": [None, None, 5],
+        "null joins zero": [None, 0, -1, 4],
+        "clear": [17, 17, 3],
+    }
     rows = frame(spark, "name string, x int", [(name, code) for name, codes in groups.items() for code in codes])
     for codes in (None, [-1, 0, 3, 4, 5, 17, 99]):
         found = rows.groupBy("name").agg(most_frequent("x", codes), most_frequent("x", codes, null_as=0))

@@ -32,7 +32,9 @@ def test_components_follow_a_chain_of_a_thousand_links(spark):
 
 
 def test_a_cheaper_label_overtakes_over_a_longer_chain(spark):
-    arcs = frame(spark, "src int, dst int, cost int", [*[(n, n + 1, 1) for n in range(12)], (0, 11, 50), (12, 0, 1), (99, 0, 1)])
+    arcs = frame(
+        spark, "src int, dst int, cost int", [*[(n, n + 1, 1) for n in range(12)], (0, 11, 50), (12, 0, 1), (99, 0, 1)]
+    )
     seeds = frame(spark, "node int, label int", [(0, 0), (77, 5)])
     reached = spread_minimum(materialize(arcs), seeds, F.expr("label + cost"))
     assert_rows(reached.select("node", "label"), [*[(n, n) for n in range(13)], (77, 5)])
@@ -67,6 +69,10 @@ def test_triangles_equal_brute_force_around_two_hubs(spark, as_if_large):
     rng = random.Random(3)
     arcs = {arc for arc in permutations(range(14), 2) if rng.random() < 0.3}
     arcs |= {(0, 1), *[(1, leaf) for leaf in range(14, 40)], *[(leaf, 0) for leaf in range(14, 40)]}
-    expected = [(a, b, c, a + b + c) for a, b, c in permutations(range(40), 3) if a < min(b, c) and {(a, b), (b, c), (c, a)} <= arcs]
+    expected = [
+        (a, b, c, a + b + c)
+        for a, b, c in permutations(range(40), 3)
+        if a < min(b, c) and {(a, b), (b, c), (c, a)} <= arcs
+    ]
     found = directed_triangles(materialize(frame(spark, "src int, dst int", arcs).withColumn("value", F.col("src"))))
     assert_rows(found.selectExpr("a", "b", "c", "values[0] + values[1] + values[2]"), expected)

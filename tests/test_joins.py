@@ -5,9 +5,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import attach_features, lookup, outer_join
+from riskloom.operators.joins import attach_features, distinct_lookup, lookup, outer_join
 from riskloom.operators.rows import order_by_keys, project
-from riskloom.operators.skew import HotKeys, is_small
+from riskloom.operators.skew import HotKeys, is_small, per_key
 from riskloom.schemas import SchemaError
 from tests.support import assert_rows, frame, largest_partition_share, plan_of
 
@@ -17,7 +17,9 @@ KEYS = st.lists(st.sampled_from([None, "", "a", "a", "a", "b", "c"]), max_size=2
 @settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(left=KEYS, right=KEYS, null_safe=st.booleans())
 def test_salted_outer_join_equals_nested_loops(spark, as_if_large, left, right, null_safe):
-    matches = [(a, i, j) for i, a in enumerate(left) for j, b in enumerate(right) if a == b and (null_safe or a is not None)]
+    matches = [
+        (a, i, j) for i, a in enumerate(left) for j, b in enumerate(right) if a == b and (null_safe or a is not None)
+    ]
     orphans = [(a, i, None) for i, a in enumerate(left) if all(match[1] != i for match in matches)]
     orphans += [(b, None, j) for j, b in enumerate(right) if all(match[2] != j for match in matches)]
     tables = [frame(spark, "n int, k string", list(enumerate(keys))) for keys in (left, right)]
@@ -27,7 +29,9 @@ def test_salted_outer_join_equals_nested_loops(spark, as_if_large, left, right,
 
 
 def test_natural_join_uses_every_shared_name_in_any_case(spark):
-    left, right = frame(spark, "a int, B int, x int", [(1, 1, 5)]), frame(spark, "b int, A int, z int", [(1, 1, 6), (2, 1, 7)])
+    left, right = frame(spark, "a int, B int, x int", [(1, 1, 5)]), frame(
+        spark, "b int, A int, z int", [(1, 1, 6), (2, 1, 7)]
+    )
     assert_rows(outer_join(left, right), [(1, 1, 5, 6), (1, 2, None, 7)])
 
 
@@ -48,7 +52,36 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, as_if_large,
     assert largest_partition_share(facts.join(dimension, "k", "left")) > 1 / 3
     for balanced in (lookup(facts, dimension, ["k"]), outer_join(facts, dimension, ["k"]), order_by_keys(facts, ["k"])):
         assert largest_partition_share(balanced) < 1 / 4
-    assert_rows(lookup(facts, dimension, ["k"]).groupBy("count").count(), facts.join(dimension, "k", "left").groupBy("count").count())
+    assert_rows(
+        lookup(facts, dimension, ["k"]).groupBy("count").count(),
+        facts.join(dimension, "k", "left").groupBy("count").count(),
+    )
+
+
+def test_removing_copies_and_joining_shuffles_each_row_once(spark, as_if_large):
+    # A third of the rows share a key with a null in it, and another third are copies of one row.
+    facts = spark.range(30_000).selectExpr("IF(id % 3 = 1, 1, id) AS n")
+    facts = facts.selectExpr("n", "IF(n % 3 = 0, NULL, n) AS a", "0 AS b")
+    dimension = spark.range(20_000).selectExpr("nullif(id, 0) AS a", "0 AS b", "id AS found")
+    joined = distinct_lookup(facts, dimension, ["a", "b"])
+    assert plan_of(joined).count("Arguments: hashpartitioning") == 3
+    assert largest_partition_share(joined) < 1 / 4
+    keys = {n: None if n % 3 == 0 else n for n in range(30_000) if n == 1 or n % 3 != 1}
+    assert_rows(joined, [(a, 0, n, (a or 0) if (a or 0) < 20_000 else None) for n, a in keys.items()])
+
+
+def test_a_chain_of_groupings_costs_ordinary_keys_one_shuffle(spark, as_if_large):
+    rows = spark.range(1000).selectExpr("id % 900 AS n", "id % 100 AS k", "id % 3 AS day")
+    chained = per_key(rows, ["k"], lambda part: part.distinct().groupBy("k", "day").count().groupBy("k").max("count"))
+    assert plan_of(chained).count("Arguments: hashpartitioning") == 1
+    assert_rows(chained, [(k, 3) for k in range(100)])
+
+
+def test_a_retried_task_salts_its_rows_alike_in_whatever_order_it_reads_them(spark, as_if_large):
+    rows = spark.range(0, 500, 1, 4).withColumn("k", F.lit(0))
+    hot = HotKeys.of(rows, ["k"])
+    assert hot
+    assert_rows(hot.scatter(rows), hot.scatter(rows.sortWithinPartitions(F.desc("id"))))
 
 
 def test_evenly_spread_keys_are_not_hot(spark, as_if_large):

@@ -16,7 +16,8 @@ from tests.support import assert_rows, duck, frame
 
 def auc(rows):
     positives = rows.y.sum()
-    return (rows.risk_score.rank()[rows.y == 1].sum() - positives * (positives + 1) / 2) / (positives * (len(rows) - positives))
+    wins = rows.risk_score.rank()[rows.y == 1].sum() - positives * (positives + 1) / 2
+    return wins / (positives * (len(rows) - positives))
 
 
 def scaled_behaviours(folder):
@@ -37,7 +38,9 @@ def in_key_order(df):
 
 def ledger_of(spark, *inquiries):
     """One posting per pair, with both inquiry counts equal, so that only one direction varies."""
-    rows = [{"acct_nbr": f"A{index:02}", "cust_id": "C", "eb_check": n, "mb_check": n} for index, n in enumerate(inquiries)]
+    rows = [
+        {"acct_nbr": f"A{index:02}", "cust_id": "C", "eb_check": n, "mb_check": n} for index, n in enumerate(inquiries)
+    ]
     return frame(spark, LEDGER, rows)
 
 
@@ -58,7 +61,8 @@ def test_weights_minimise_the_penalised_loss(spark, folder):
 def test_anomaly_scores_are_mahalanobis_distances(spark, folder):
     _, x = scaled_behaviours(folder)
     expected = (x @ np.linalg.inv(np.cov(x.T)) * x).sum(1)
-    assert in_key_order(queries.account_anomaly_scores(spark, folder)).anomaly_score.to_numpy() == pytest.approx(expected)
+    found = in_key_order(queries.account_anomaly_scores(spark, folder))
+    assert found.anomaly_score.to_numpy() == pytest.approx(expected)
 
 
 def test_segments_are_tight_and_distances_are_from_their_means(spark, folder):
@@ -92,7 +96,9 @@ def test_cross_validation_ranks_unseen_customers_well(spark, data_root, tmp_path
 
     quality = spark.read.parquet(f"{tmp_path}/fold_quality").select("fold", "auc")
     assert_rows(quality, [(fold, auc(rows)) for fold, rows in scores.groupby("fold")])
-    final = PipelineModel.load(f"{tmp_path}/model").transform(table.drop("y", "fold")).join(table.select(*PAIR, "y"), PAIR)
+    final = (
+        PipelineModel.load(f"{tmp_path}/model").transform(table.drop("y", "fold")).join(table.select(*PAIR, "y"), PAIR)
+    )
     assert auc(final.select("y", "risk_score").toPandas()) > auc(scores)
 
 
@@ -132,11 +138,15 @@ def test_the_transaction_model_generalises_and_scores_junk_after_loading(spark,
 def test_the_surrogate_beats_the_mean_on_later_requests(spark, data_root):
     folder = str(data_root / "sf0.01")
     result = queries.remote_score_surrogate(spark, folder)
-    assert_rows(result.select("request_id", "logged_score").dropna(), duck(folder).sql(LATEST_REQUEST_SCORES).fetchall())
+    assert_rows(
+        result.select("request_id", "logged_score").dropna(), duck(folder).sql(LATEST_REQUEST_SCORES).fetchall()
+    )
     rows = result.toPandas()
     training, later = rows[~rows.held_out].logged_score.dropna(), rows[rows.held_out].dropna()
     assert rows.predicted_score.between(training.min(), training.max()).all()
-    assert ((later.predicted_score - later.logged_score) ** 2).mean() < 0.35 * ((training.mean() - later.logged_score) ** 2).mean()
+    assert ((later.predicted_score - later.logged_score) ** 2).mean() < 0.35 * (
+        (training.mean() - later.logged_score) ** 2
+    ).mean()
 
 
 def test_the_surrogate_estimates_whatever_the_fields_hold(spark, awkward_dir):

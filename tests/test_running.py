@@ -9,7 +9,9 @@ from tests.support import assert_rows, frame, largest_partition_share
 def test_cumulative_counts_carry_across_slices(spark, as_if_large):
     rng = random.Random(1)
     sizes = {"large": 300, None: 60, "single": 1, "small": 5}
-    rows = [(key, value, rng.randrange(4)) for key, size in sizes.items() for value in rng.sample(range(-500, 500), size)]
+    rows = [
+        (key, value, rng.randrange(4)) for key, size in sizes.items() for value in rng.sample(range(-500, 500), size)
+    ]
     expected = [
         (key, value, n, sum(m for k, v, m in rows if k == key and v < value), sum(m for k, _, m in rows if k == key))
         for key, value, n in rows
@@ -25,12 +27,19 @@ def test_one_group_of_all_rows_is_not_sorted_in_one_task(spark, as_if_large):
 
 def test_history_covers_earlier_rows_once_for_hot_and_ordinary_keys(spark, as_if_large):
     rng = random.Random(2)
-    rows = [("hot" if n % 2 else f"k{n % 41}", n, rng.choice([None, None, -3, 8]), rng.choice("ab")) for n in range(400)]
+    rows = [
+        ("hot" if n % 2 else f"k{n % 41}", n, rng.choice([None, None, -3, 8]), rng.choice("ab")) for n in range(400)
+    ]
 
     def expected(key, n, value, tag):
         earlier = [row for row in rows if row[0] == key and row[1] < n]
         values = [row[2] for row in earlier if row[2] is not None]
-        return key, n, value, tag, sum(values) if values else None, max(values, default=None), sum(row[3] == tag for row in earlier) or None
+        return (
+            key, n, value, tag, sum(values)
+            if values
+            else None, max(values, default=None), sum(row[3] == tag for row in earlier)
+            or None
+        )
 
     measures = {"sum": Running("sum", "v"), "max": Running("max", "v"), "tagged": Running("sum", "1", within=("tag",))}
     table = frame(spark, "k string, n int, v int, tag string", rows + rows[::3])

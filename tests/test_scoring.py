@@ -7,8 +7,6 @@ import random
 import urllib.error
 import urllib.response
 
-import pytest
-
 from riskloom.plans.scoring import queries, remote, reports, sql
 from riskloom.plans.scoring.custom import python_scorer
 from riskloom.plans.scoring.quality import calibrate
@@ -37,7 +35,12 @@ def test_only_one_strict_json_object_with_the_three_keys_is_a_verdict(spark):
     cases = {
         f' {{{rest}, "risk_score": 1e2}}\n': ("ok", "low", 100.0, "e"),
         f'{{"risk_score": "x", {rest}, "risk_score": 0.5}}': ("ok", "low", 0.5, "e"),
-        f'{{{rest}, "risk_score": 0.1234567890123456789, "risk_label": null}}': ("ok", None, 0.1234567890123456789, "e"),
+        f'{{{rest}, "risk_score": 0.1234567890123456789, "risk_label": null}}': (
+            "ok",
+            None,
+            0.1234567890123456789,
+            "e",
+        ),
         '{"risk_label": 1.0, "risk_score": 0, "explanation": {"why": [true]}}': ("ok", "1.0", 0.0, '{"why":[true]}'),
         f'{{"risk_score": 0.5, {rest}, "risk_score": "x"}}': FAILED,
         f'{{{rest}, "risk_score": true}}': FAILED,
@@ -100,7 +103,9 @@ def test_a_rerun_with_a_callers_rules_replaces_the_scores(spark, awkward_dir, tm
     scores = score_ledger(*inputs, card)
     assert scores.count() == transactions
     verdicts = scores.select("risk_label", "risk_score", "explanation").distinct()
-    assert_rows(verdicts, [("low", 0.0, ""), ("low", 0.1, "online"), ("low", 0.6, "rich"), ("high", 0.7, "rich,online")])
+    assert_rows(
+        verdicts, [("low", 0.0, ""), ("low", 0.1, "online"), ("low", 0.6, "rich"), ("high", 0.7, "rich,online")]
+    )
 
 
 def test_a_failing_python_scorer_spoils_only_its_own_record(spark):
@@ -109,8 +114,14 @@ def test_a_failing_python_scorer_spoils_only_its_own_record(spark):
             return {"risk_label": "low"}
         return {"risk_label": len(record), "risk_score": 1 / record["tx_amt"], "explanation": record["pb_bal"]}
 
-    forms = [{"request_id": 1, "tx_amt": 4.0}, {"request_id": 2, "tx_amt": 0.0}, {"request_id": 3, "emp_no": "no verdict"}]
-    scored = python_scorer(score)(frame(spark, REQUESTS, forms).coalesce(1)).drop("submitted_at", *SCORING_FIELDS).collect()
+    forms = [
+        {"request_id": 1, "tx_amt": 4.0},
+        {"request_id": 2, "tx_amt": 0.0},
+        {"request_id": 3, "emp_no": "no verdict"},
+    ]
+    scored = (
+        python_scorer(score)(frame(spark, REQUESTS, forms).coalesce(1)).drop("submitted_at", *SCORING_FIELDS).collect()
+    )
     assert tuple(scored[0]) == (1, "ok", "25", 0.25, None, None)
     assert [tuple(row[1:5]) for row in scored[1:]] == [FAILED, FAILED]
     assert "division by zero" in scored[1].error and scored[2].error == "'risk_score'"
@@ -177,8 +188,13 @@ def test_calibration_pools_across_partitions(spark, as_if_large):
     sizes = [rng.randint(1, 9) for _ in range(60)]
     counts = [(step / 60, size, sum(rng.random() < step / 80 for _ in range(size))) for step, size in enumerate(sizes)]
     counts += [(-math.inf, 3, 1), (math.inf, 40, 11)]
-    assert_rows(calibrate(frame(spark, "risk_score double, pairs long, alerted long", counts).repartition(7)), isotonic(counts))
+    assert_rows(
+        calibrate(frame(spark, "risk_score double, pairs long, alerted long", counts).repartition(7)), isotonic(counts)
+    )
 
 
 def test_calibration_of_the_logged_scores(spark, awkward_dir):
-    assert_rows(queries.score_calibration(spark, awkward_dir), isotonic(duck(awkward_dir).sql(sql.LATEST_SCORE_COUNTS).fetchall()))
+    assert_rows(
+        queries.score_calibration(spark, awkward_dir),
+        isotonic(duck(awkward_dir).sql(sql.LATEST_SCORE_COUNTS).fetchall()),
+    )

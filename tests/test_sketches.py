@@ -26,7 +26,9 @@ def test_distinct_counts_are_close(spark, data_root, awkward_dir, query, exact_s
 
 def test_quantiles_are_real_amounts_near_their_rank(spark, data_root, awkward_dir):
     for folder in (str(data_root / "sf0.1"), awkward_dir):
-        groups = {(channel, drcr): amounts for channel, drcr, amounts in duck(folder).sql(sql.SORTED_AMOUNTS).fetchall()}
+        groups = {
+            (channel, drcr): amounts for channel, drcr, amounts in duck(folder).sql(sql.SORTED_AMOUNTS).fetchall()
+        }
         rows = queries.approx_amount_quantiles(spark, folder).collect()
         assert {row[:2]: row.txns for row in rows} == {key: len(amounts) for key, amounts in groups.items()}
         for row in rows:

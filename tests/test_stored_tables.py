@@ -53,7 +53,9 @@ def test_the_feature_store_survives_stops_repeats_and_overlaps(spark, awkward_di
 def test_labels_do_not_depend_on_the_order_or_repetition_of_batches(spark, awkward_dir, tmp_path):
     bank, table = Bank(spark, awkward_dir), str(tmp_path)
     keyless = [(None, "C1", 5), ("A1", None, None)]
-    alerts = bank.alerts.dropna(subset=["acct_nbr", "cust_id"]).union(frame(spark, "a string, c string, d int", keyless))
+    alerts = bank.alerts.dropna(subset=["acct_nbr", "cust_id"]).union(
+        frame(spark, "a string, c string, d int", keyless)
+    )
     labels.create_labels(bank.accounts, table)
     with stop_at(COMMIT):
         labels.merge_alerts(alerts.dropna(), table)

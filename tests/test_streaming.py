@@ -47,7 +47,16 @@ def appended(spark, table):
 
 
 def posting(txn_id, hour, day=100, **more):
-    return {"txn_id": txn_id, "acct_nbr": "A", "tx_date": day, "tx_time": str(hour), "drcr": 1, "tx_amt": 1.0, "load_dt": day, **more}
+    return {
+        "txn_id": txn_id,
+        "acct_nbr": "A",
+        "tx_date": day,
+        "tx_time": str(hour),
+        "drcr": 1,
+        "tx_amt": 1.0,
+        "load_dt": day,
+        **more,
+    }
 
 
 @pytest.mark.parametrize(
@@ -55,15 +64,25 @@ def posting(txn_id, hour, day=100, **more):
     [
         pytest.param(ledger.land_ledger, None, appended, sql.STREAM_LEDGER_INGEST, id="landing"),
         pytest.param(ledger.keep_features, None, upserted(PAIR), sql.STREAM_ACCOUNT_FEATURES, id="features"),
-        pytest.param(ledger.monitor_channels, None, upserted(ledger.HOURLY_KEYS), sql.STREAM_CHANNEL_HOURLY, id="channels"),
-        pytest.param(ledger.flag_velocity, None, upserted(ledger.VELOCITY_KEYS), sql.STREAM_VELOCITY_WINDOWS, id="velocity"),
-        pytest.param(sessions.keep_sessions, None, upserted(sessions.SESSION_KEYS), sql.STREAM_ACTIVITY_SESSIONS, id="sessions"),
+        pytest.param(
+            ledger.monitor_channels, None, upserted(ledger.HOURLY_KEYS), sql.STREAM_CHANNEL_HOURLY, id="channels"
+        ),
+        pytest.param(
+            ledger.flag_velocity, None, upserted(ledger.VELOCITY_KEYS), sql.STREAM_VELOCITY_WINDOWS, id="velocity"
+        ),
+        pytest.param(
+            sessions.keep_sessions, None, upserted(sessions.SESSION_KEYS), sql.STREAM_ACTIVITY_SESSIONS, id="sessions"
+        ),
         pytest.param(alarms.raise_alarms, None, alarms.current_alarms, sql.STREAM_DAILY_RISK_ALARM, id="alarms"),
-        pytest.param(ledger.raise_watchlist_hits, "account_alerts", appended, sql.STREAM_WATCHLIST_HITS, id="watchlist"),
+        pytest.param(
+            ledger.raise_watchlist_hits, "account_alerts", appended, sql.STREAM_WATCHLIST_HITS, id="watchlist"
+        ),
         pytest.param(requests.score_requests, "accounts", appended, sql.STREAM_REQUEST_SCORING, id="scoring"),
     ],
 )
-def test_a_batch_repeated_after_a_stop_counts_once(spark, awkward_dir, tmp_path, target, job, static_table, read, expected):
+def test_a_batch_repeated_after_a_stop_counts_once(
+    spark, awkward_dir, tmp_path, target, job, static_table, read, expected
+):
     source = "score_requests" if job is requests.score_requests else "savings_txns"
     rows, inbox = awkward_tables()[source], Inbox(spark, tmp_path / "feed", TABLES[source])
     static = [Bank(spark, awkward_dir).read(static_table)] if static_table else []
@@ -114,7 +133,8 @@ def test_a_timeout_is_withdrawn_when_the_answer_is_read_later(spark, tmp_path, t
         return response_id, request_id, sent + timedelta(seconds=seconds), 500
 
     sent = datetime(2024, 11, 3, 1, 59, 30)
-    asked, answered = Inbox(spark, tmp_path / "asked", REQUESTS, max_delay), Inbox(spark, tmp_path / "answered", RESPONSES, max_delay)
+    asked = Inbox(spark, tmp_path / "asked", REQUESTS, max_delay)
+    answered = Inbox(spark, tmp_path / "answered", RESPONSES, max_delay)
     for new_requests, new_calls, expected in [
         ([1], [call(20, 2, 0)], [(1, None, None, None, True)]),
         (
@@ -129,7 +149,9 @@ def test_a_timeout_is_withdrawn_when_the_answer_is_read_later(spark, tmp_path, t
         assert_rows(upserted(requests.MATCH_KEYS)(spark, target.table), expected)
 
 
-@pytest.mark.parametrize("job", [ledger.land_ledger, ledger.monitor_channels, ledger.flag_velocity, alarms.raise_alarms])
+@pytest.mark.parametrize(
+    "job", [ledger.land_ledger, ledger.monitor_channels, ledger.flag_velocity, alarms.raise_alarms]
+)
 def test_a_promised_delay_lets_old_state_go(spark, tmp_path, target, job):
     inbox = Inbox(spark, tmp_path / "feed", LEDGER, max_delay="45 days")
     inbox.deliver([posting(1, 3, day=100), posting(2, 3, day=200)])

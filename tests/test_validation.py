@@ -10,11 +10,20 @@ from tests.support import assert_rows, frame
 
 def test_the_ledger_is_split_and_its_faults_are_counted(spark, tmp_path):
     good = {"txn_id": 1, "acct_nbr": "A", "cust_id": "C", "tx_date": 5, "tx_time": "23.9", "drcr": 2, "tx_amt": 0.0}
-    rows = [good, good, {**good, "txn_id": 2, "acct_nbr": "  ", "tx_time": "24"}, {**good, "txn_id": 3, "tx_time": None}]
+    rows = [
+        good,
+        good,
+        {**good, "txn_id": 2, "acct_nbr": "  ", "tx_time": "24"},
+        {**good, "txn_id": 3, "tx_time": None},
+    ]
     verdicts = validate_ledger(frame(spark, LEDGER, rows), str(tmp_path))
     assert_rows(verdicts, [(1, 2, "", True), (2, 1, "key,hour", False), (3, 1, "hour", False)])
-    assert_rows(spark.read.parquet(f"{tmp_path}/postings/status=accepted").select(*LEDGER), frame(spark, LEDGER, [good]))
-    assert_rows(spark.read.parquet(f"{tmp_path}/postings/status=quarantined").select(*LEDGER), frame(spark, LEDGER, rows[2:]))
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/postings/status=accepted").select(*LEDGER), frame(spark, LEDGER, [good])
+    )
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/postings/status=quarantined").select(*LEDGER), frame(spark, LEDGER, rows[2:])
+    )
     counts = dict(spark.read.parquet(f"{tmp_path}/rule_counts").collect())
     assert len(counts) == 8 and {rule: txns for rule, txns in counts.items() if txns} == {"key": 1, "hour": 2}
 
@@ -30,7 +39,15 @@ def test_a_wrong_ledger_schema_stops_the_job_before_it_writes(spark, tmp_path):
 
 def test_accepted_forms_are_tidied_and_the_others_kept_as_typed(spark, tmp_path):
     flags = dict.fromkeys(["same_number_ip", "same_number_uuid", "cancel_no_contact", "is_digital"], " 0")
-    good = {"request_id": 1, "acct_nbr": " A ", "cust_id": "C", "drcr": " c", "tx_amt": 5.0, "day_of_week": 6.0, **flags}
+    good = {
+        "request_id": 1,
+        "acct_nbr": " A ",
+        "cust_id": "C",
+        "drcr": " c",
+        "tx_amt": 5.0,
+        "day_of_week": 6.0,
+        **flags,
+    }
     validate_requests(frame(spark, REQUESTS, [good, {**good, "request_id": 2, "day_of_week": 2.5}]), str(tmp_path))
     assert_rows(spark.read.parquet(f"{tmp_path}/accepted").select("acct_nbr", "drcr", "is_digital"), [("A", 2, "0")])
     quarantined = spark.read.parquet(f"{tmp_path}/quarantine").select("acct_nbr", "drcr", "bad_fields")
