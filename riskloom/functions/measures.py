@@ -40,6 +40,12 @@ def count_where(condition: Column) -> Column:
     return F.sum(F.when(condition, 1))
 
 
+def counts_by_code(name: str, codes: Sequence[int]) -> Column:
+    """A map from each value of a column that occurs to its number of rows. ``codes`` lists all that can occur."""
+    entries = ", ".join(f"{code}, count_if({quoted(name)} = {code})" for code in sorted(codes))
+    return F.expr(f"map_filter(map({entries}), (code, occurrences) -> occurrences > 0)")
+
+
 def most_frequent(name: str, codes: Sequence[int] | None = None, null_as: int | None = None) -> Column:
     """The most frequent value of a column, the smallest on a tie. Nulls are skipped, or count as ``null_as``.
 

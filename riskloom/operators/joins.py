@@ -7,7 +7,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.skew import SALT, HotKeys, is_small
+from riskloom.operators.sizing import is_small
+from riskloom.operators.skew import SALT, HotKeys
 from riskloom.schemas import SchemaError, quoted, require_columns
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.rows import stack
-from riskloom.operators.skew import HotKeys, is_small
+from riskloom.operators.sizing import is_small
+from riskloom.operators.skew import HotKeys
 from riskloom.sources.workspace import checkpoint
 
 HOPS_PER_CHECKPOINT = 5

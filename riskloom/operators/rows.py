@@ -8,12 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.skew import is_small, largest_input, row_hash
+from riskloom.operators.skew import row_hash
 from riskloom.schemas import require_columns
 
-_WORTH_SPREADING = 512 * 1024
-_LEAST_SPLIT = 4 * 1024 * 1024
-
 
 def frequencies(df: DataFrame, keys: Sequence[str], code: str, count: str = "tx_count") -> DataFrame:
     """The number of rows for each key and value of ``code``."""
@@ -23,12 +20,12 @@ def frequencies(df: DataFrame, keys: Sequence[str], code: str, count: str = "tx_
 def known_codes(df: DataFrame, names: Sequence[str], at_most: int = 64) -> dict[str, list[int]]:
     """All values of those int columns among ``names`` that have few: together no more than ``at_most``.
 
-    Reads only these columns, and not even those of a small table or a stream. A column is either listed with every
-    value that it holds or not listed at all.
+    Reads only these columns. A column is either listed with every value that it holds or not listed at all, as none
+    of a stream is.
     """
     kinds = {name.lower(): kind for name, kind in df.dtypes}
     names = [name for name in names if kinds[name.lower()] == "int"]
-    if not names or df.isStreaming or is_small(df):
+    if not names or df.isStreaming:
         return {}
     values = df.select(F.posexplode(F.array(*names)).alias("position", "code")).where("code IS NOT NULL").distinct()
     found = values.orderBy("position").limit(at_most + 1).collect()
@@ -82,12 +79,6 @@ def in_batches(df: DataFrame, name: str, parts: int) -> list[DataFrame]:
     return [df.where(conditions[0] | F.isnull(name)), *map(df.where, conditions[1:])]
 
 
-def use_all_cores(df: DataFrame) -> DataFrame:
-    """Spread a scan that is too small to give every core a split, ahead of costly per-row work. Larger scans pass."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if _WORTH_SPREADING < largest_input(df) < cores * _LEAST_SPLIT else df
-
-
 def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is evaluated once per row.
 

@@ -15,28 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from riskloom.operators.sizing import is_small, shuffle_width
 from riskloom.schemas import quoted
 
 SALT = "_salt"
 PROBE_FRACTION = 0.01
 
 
-def largest_input(df: DataFrame) -> int:
-    """The size in bytes, as Spark knows it, of the largest table that ``df`` reads. Runs no job."""
-    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
-
-
-def is_small(df: DataFrame) -> bool:
-    """Whether every input of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return largest_input(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def shuffle_width(df: DataFrame) -> int:
-    """The number of partitions into which the session shuffles, before adaptive execution merges small ones."""
-    return df.sparkSession._jconf.numShufflePartitions()
-
-
 def row_hash(df: DataFrame) -> Column:
     """A number that spreads rows evenly, exact copies included.
 

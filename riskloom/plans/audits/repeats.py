@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.csv_text import split_records
 from riskloom.operators.joins import lookup
-from riskloom.operators.rows import computed_once, use_all_cores
+from riskloom.operators.rows import computed_once
+from riskloom.operators.sizing import use_all_cores
 from riskloom.schemas import SCORING_FIELDS
 from riskloom.sources.workspace import materialize
 

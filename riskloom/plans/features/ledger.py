@@ -97,9 +97,9 @@ def ledger_features(
 ) -> DataFrame:
     """One row per key with the features in ``names``, from one aggregation and one shuffle. Nulls are skipped.
 
-    Each task sums up its own rows first, so the largest account shuffles one row per task like any other. For a large
-    ledger the two code columns are read beforehand, to count codes in fixed-width counters. ``drawn_from`` names a
-    table that holds all of ``postings`` and is cheaper to read for that.
+    Each task sums up its own rows first, so the largest account shuffles one row per task like any other. The two
+    code columns are read beforehand, to count codes in fixed-width counters. ``drawn_from`` names a table that holds
+    all of ``postings`` and is cheaper to read for that.
     """
     coded = [name for name in CODE_FEATURES if name in names]
     measures = feature_measures(rules, known_codes(postings if drawn_from is None else drawn_from, coded))

@@ -6,11 +6,14 @@ that they come from.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.measures import count_where, row_count
+from riskloom.functions.measures import count_where, counts_by_code, row_count
 from riskloom.operators.nulls import fill_nulls
+from riskloom.operators.rows import frequencies, known_codes
 from riskloom.operators.skew import per_key
 from riskloom.plans.features.ledger import BANK_RULES, CODE_FEATURES, FEATURE_INPUTS, FEATURE_TYPES, FeatureRules
 from riskloom.schemas import PAIR
@@ -47,10 +50,11 @@ def merge_deliveries(
         return
 
     postings = fill_nulls(due.select("txn_id", *PAIR, *FEATURE_INPUTS, "load_dt"))
-    tallies = per_key(postings, PAIR, lambda rows: _added_up(_tallies(rows.distinct(), rules)))
+    codes = known_codes(postings, CODE_FEATURES)
+    tallies = per_key(postings, PAIR, lambda rows: _tallies(rows.distinct(), rules, codes))
     if store.exists:
         delivered = materialize(tallies)
-        tallies = _added_up(delivered.unionByName(store.read(keys_in=delivered).select(*delivered.columns)))
+        tallies = _added(delivered, store.read(keys_in=delivered))
     store.upsert(_with_features(tallies), load_days=sorted(merged_days + new_days))
 
 
@@ -59,28 +63,34 @@ def stored_features(spark: SparkSession, table: str) -> DataFrame:
     return UpsertTable(spark, table, PAIR).read().select(*PAIR, *FEATURE_TYPES, "last_load_dt")
 
 
-def _tallies(postings: DataFrame, rules: FeatureRules) -> DataFrame:
-    """Mergeable sums in the stored layout, one row per pair and combination of codes."""
-    sums = postings.groupBy(*PAIR, *CODE_FEATURES).agg(
+def _tallies(postings: DataFrame, rules: FeatureRules, codes: Mapping[str, list[int]]) -> DataFrame:
+    """Each pair's mergeable sums, in the stored layout. A column with too many codes to list is counted apart."""
+    listed = [name for name in CODE_FEATURES if codes.get(name)]
+    tallies = postings.groupBy(*PAIR).agg(
         row_count().alias("txn_count"),
         *[F.sum(name).alias(f"{name}_total") for name in _MEANS.values()],
         *[count_where(condition).alias(name) for name, condition in rules.counted().items()],
         F.max("load_dt").alias("last_load_dt"),
+        *[counts_by_code(name, codes[name]).alias(f"{name}_counts") for name in listed],
     )
-    counts = {f"{code}_counts": F.create_map(code, "txn_count") for code in CODE_FEATURES}
-    return sums.withColumns(counts).drop(*CODE_FEATURES)
-
-
-def _added_up(tallies: DataFrame) -> DataFrame:
-    def merged(name: str) -> Column:
+    for name in CODE_FEATURES:
+        if name not in listed:
+            counts = F.map_from_entries(F.collect_list(F.struct(name, "tx_count"))).alias(f"{name}_counts")
+            tallies = tallies.join(frequencies(postings, PAIR, name).groupBy(*PAIR).agg(counts), PAIR)
+    return tallies
+
+
+def _added(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    def merged(name: str) -> str:
+        new, old = f"delivered.{name}", f"stored.{name}"
+        if name == "last_load_dt":
+            return f"greatest({new}, {old})"
         if name.endswith("_counts"):
-            return F.expr(
-                f"aggregate(collect_list({name}), CAST(map() AS {tallies.schema[name].dataType.simpleString()}), "
-                "(sums, more) -> map_zip_with(sums, more, (code, a, b) -> nvl(a, 0) + nvl(b, 0)))"
-            )
-        return F.max(name) if name == "last_load_dt" else F.sum(name)
+            return f"coalesce(map_zip_with({new}, {old}, (code, a, b) -> coalesce(a + b, a, b)), {new})"
+        return f"coalesce({new} + {old}, {new}, {old})"
 
-    return tallies.groupBy(*PAIR).agg(*[merged(name).alias(name) for name in tallies.columns if name not in PAIR])
+    both = delivered.alias("delivered").join(stored.alias("stored"), PAIR, "left")
+    return both.selectExpr(*PAIR, *[f"{merged(name)} AS {name}" for name in delivered.columns if name not in PAIR])
 
 
 def _with_features(tallies: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import is_finite, number_sql
+from riskloom.functions.numbers import is_finite
 from riskloom.functions.predicates import not_null
 from riskloom.plans.masters import with_label
 from riskloom.plans.models.linear import ModelInputs, attribute_terms, holds, magnitude, save_pipeline
@@ -19,7 +19,8 @@ from riskloom.schemas import DIRECTION_SPELLINGS, EARLY_MORNING, OUTGOING, PAIR,
 from riskloom.sources.parquet import write_table
 from riskloom.sources.workspace import materialize
 
-_NUMBER = {name: number_sql(name) if kind == "string" else name for name, kind in SCORING_FIELDS.items()}
+# A plain cast is enough here, and much faster than the strict number test: each term has its own guard against junk.
+_NUMBER = {name: f"try_cast({name} AS DOUBLE)" for name in SCORING_FIELDS}
 
 # The keys and the posting day are left out: they would not carry over to other accounts and later months.
 INPUTS = ModelInputs(

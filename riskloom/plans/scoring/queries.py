@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators.rows import in_batches, use_all_cores
+from riskloom.operators.rows import in_batches
+from riskloom.operators.sizing import use_all_cores
 from riskloom.plans.scoring import custom, quality, records, reports, verdicts
 from riskloom.plans.scoring.responses import decode_responses
 from riskloom.plans.scoring.scorecard import STANDARD_SCORECARD, VERDICT, score_ledger

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import two_decimals
 from riskloom.operators.joins import lookup
-from riskloom.operators.rows import use_all_cores
+from riskloom.operators.sizing import use_all_cores
 from riskloom.plans.scoring.records import write_payloads
 from riskloom.plans.scoring.responses import CALL_ORDER, decode_responses, latest_calls
 from riskloom.session import side_by_side

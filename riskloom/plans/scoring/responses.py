@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.rows import computed_once, top_row, use_all_cores
+from riskloom.operators.rows import computed_once, top_row
+from riskloom.operators.sizing import use_all_cores
 
 CALL_ORDER = ["received_at", "response_id"]
 

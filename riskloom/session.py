@@ -1,9 +1,10 @@
-"""The Spark session of the command line and the tests. Library functions work with any session."""
+"""Building a Spark session, and helpers for running jobs in one. Library functions work with any session."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -23,9 +24,9 @@ SETTINGS = {
 }
 
 
-def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session whose master, memory and shuffle width come from ``spark-submit`` unless ``settings`` names them."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+def build_session(app_name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """A session whose master, memory and shuffle width come from ``spark-submit`` unless ``overrides`` names them."""
+    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
 
 
 def local_session(app_name: str, cores: int = 8, memory: str = "8g") -> SparkSession:
@@ -46,3 +47,19 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Resul
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` for all ``items`` side by side."""
     return side_by_side(spark, *[partial(job, item) for item in items])
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators.skew import is_small
+from riskloom.operators.sizing import is_small
 from riskloom.sources.files import make_temporary_folder
 from riskloom.sources.parquet import write_table
 

@@ -28,6 +28,7 @@ class Feed:
     max_delay: str | None = None
 
     def stream(self) -> DataFrame:
+        # By default Spark would skip a file that is dated more than a week before the newest.
         reader = self.spark.readStream.schema(ddl(self.fields))
         return (
             reader.option("maxFilesPerTrigger", self.files_per_batch)

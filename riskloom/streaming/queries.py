@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.operators.sizing import tasks_for
 from riskloom.schemas import LEDGER, PAIR, ddl
-from riskloom.session import side_by_side
+from riskloom.session import concurrently
 from riskloom.sources.bank import Bank
 from riskloom.sources.upsert import UpsertTable
 from riskloom.sources.workspace import new_path
@@ -18,78 +22,63 @@ def _ledger_feed(spark: SparkSession, data_dir: str) -> Feed:
     return replay(Bank(spark, data_dir), "savings_txns")
 
 
-def _request_feed(spark: SparkSession, data_dir: str) -> Feed:
-    return replay(Bank(spark, data_dir), "score_requests")
-
-
-def _new_target(spark: SparkSession, purpose: str) -> Target:
-    folder = new_path(spark, purpose)
-    return Target(f"{folder}/table", f"{folder}/checkpoint")
+def _caught_up(job: Callable[..., StreamingQuery], feed: Feed, *other_inputs: Feed | DataFrame) -> str:
+    """Run ``job`` into the shared workspace until it has read all of ``feed``, and return the path of its table."""
+    folder = new_path(feed.spark, job.__name__)
+    target = Target(f"{folder}/table", f"{folder}/checkpoint", partitions=tasks_for(feed.delivered()))
+    job(feed, *other_inputs, target).awaitTermination()
+    return target.table
 
 
 def stream_ledger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger landed by month, every transaction once."""
-    target = _new_target(spark, "landed-ledger")
-    ledger.land_ledger(_ledger_feed(spark, data_dir), target).awaitTermination()
-    return spark.read.schema(ddl({**LEDGER, "period": "int"})).parquet(target.table)
+    table = _caught_up(ledger.land_ledger, _ledger_feed(spark, data_dir))
+    return spark.read.schema(ddl({**LEDGER, "period": "int"})).parquet(table)
 
 
 def stream_account_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 13 features of each account, kept current batch by batch."""
-    target = _new_target(spark, "live-features")
-    ledger.keep_features(_ledger_feed(spark, data_dir), target).awaitTermination()
-    return UpsertTable(spark, target.table, PAIR).read()
+    table = _caught_up(ledger.keep_features, _ledger_feed(spark, data_dir))
+    return UpsertTable(spark, table, PAIR).read()
 
 
 def stream_channel_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's hourly volume."""
-    target = _new_target(spark, "channel-hours")
-    ledger.monitor_channels(_ledger_feed(spark, data_dir), target).awaitTermination()
-    return UpsertTable(spark, target.table, ledger.HOURLY_KEYS).read()
+    table = _caught_up(ledger.monitor_channels, _ledger_feed(spark, data_dir))
+    return UpsertTable(spark, table, ledger.HOURLY_KEYS).read()
 
 
 def stream_velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24-hour windows in which an account made five payments or more."""
-    target = _new_target(spark, "velocity")
-    ledger.flag_velocity(_ledger_feed(spark, data_dir), target).awaitTermination()
-    return UpsertTable(spark, target.table, ledger.VELOCITY_KEYS).read()
+    table = _caught_up(ledger.flag_velocity, _ledger_feed(spark, data_dir))
+    return UpsertTable(spark, table, ledger.VELOCITY_KEYS).read()
 
 
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's bursts of activity."""
-    target = _new_target(spark, "sessions")
-    sessions.keep_sessions(_ledger_feed(spark, data_dir), target).awaitTermination()
-    return UpsertTable(spark, target.table, sessions.SESSION_KEYS).read()
+    table = _caught_up(sessions.keep_sessions, _ledger_feed(spark, data_dir))
+    return UpsertTable(spark, table, sessions.SESSION_KEYS).read()
 
 
 def stream_watchlist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that touched an already reported account."""
-    target = _new_target(spark, "watchlist-hits")
-    ledger.raise_watchlist_hits(_ledger_feed(spark, data_dir), Bank(spark, data_dir).alerts, target).awaitTermination()
-    return spark.read.parquet(target.table)
+    table = _caught_up(ledger.raise_watchlist_hits, _ledger_feed(spark, data_dir), Bank(spark, data_dir).alerts)
+    return spark.read.parquet(table)
 
 
 def stream_daily_risk_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which an account's points reached 100."""
-    target = _new_target(spark, "alarms")
-    alarms.raise_alarms(_ledger_feed(spark, data_dir), target).awaitTermination()
-    return alarms.current_alarms(spark, target.table)
+    return alarms.current_alarms(spark, _caught_up(alarms.raise_alarms, _ledger_feed(spark, data_dir)))
 
 
 def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every form's verdict under the standard scorecard."""
-    target = _new_target(spark, "live-verdicts")
-    requests.score_requests(_request_feed(spark, data_dir), Bank(spark, data_dir).accounts, target).awaitTermination()
-    return spark.read.parquet(target.table)
+    bank = Bank(spark, data_dir)
+    return spark.read.parquet(_caught_up(requests.score_requests, replay(bank, "score_requests"), bank.accounts))
 
 
 def stream_request_response_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with its answers of the first minute, or as timed out."""
-    target = _new_target(spark, "matches")
-    feeds = side_by_side(
-        spark,
-        lambda: _request_feed(spark, data_dir),
-        lambda: replay(Bank(spark, data_dir), "score_responses"),
-    )
-    requests.match_responses(*feeds, target).awaitTermination()
-    return UpsertTable(spark, target.table, requests.MATCH_KEYS).read()
+    bank = Bank(spark, data_dir)
+    feeds = concurrently(spark, lambda log: replay(bank, log), ["score_requests", "score_responses"])
+    return UpsertTable(spark, _caught_up(requests.match_responses, *feeds), requests.MATCH_KEYS).read()

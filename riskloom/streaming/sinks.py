@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from riskloom.session import settings
 from riskloom.sources import files
 from riskloom.sources.upsert import UpsertTable
 
@@ -29,11 +30,13 @@ class Target:
     """A job's table and checkpoint folder, both on shared storage. They belong together and are kept together.
 
     With ``every``, such as '1 minute', the job keeps running. Without, it stops once it has caught up.
+    ``partitions`` replaces the session's shuffle width; the state keeps the width of the job's first start.
     """
 
     table: str
     checkpoint: str
     every: str | None = None
+    partitions: int | None = None
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Append ``rows`` to a Parquet table. Spark's file sink hides the files of unfinished batches from readers."""
@@ -71,12 +74,9 @@ class Target:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"availableNow": True} if self.every is None else {"processingTime": self.every}
-        # A query copies the session's settings when it starts. What the caller has set stays as it is.
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
-        try:
+        # A query copies the session's settings when it starts. The caller's choice of state store is kept.
+        own = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+        if self.partitions is not None:
+            own["spark.sql.shuffle.partitions"] = str(self.partitions)
+        with settings(spark, own):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-        finally:
-            for name in unset:
-                spark.conf.unset(name)

@@ -5,9 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from riskloom.session import local_session
+from riskloom.session import local_session, settings
 from tests.awkward import awkward_tables, write_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")

@@ -74,7 +74,7 @@ def test_both_ways_to_the_most_frequent_code_agree(spark):
         assert_rows(found, [("tie", 3, 3), ("null wins", 5, 0), ("null joins zero", -1, 0), ("clear", 17, 17)])
 
 
-def test_codes_are_listed_completely_or_not_at_all(spark, as_if_large):
+def test_codes_are_listed_completely_or_not_at_all(spark):
     rows = spark.range(50).selectExpr("int(id % 3) AS few", "int(id) AS many", "string(id % 2) AS text")
     found = known_codes(rows, ["few", "text", "many"], at_most=10)
     assert {name: sorted(codes) for name, codes in found.items()} == {"few": [0, 1, 2]}

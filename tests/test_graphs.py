@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations, permutations
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators.clustering import communities, connected_components
@@ -47,8 +48,11 @@ def test_a_hub_does_not_fuse_the_cliques_around_it(spark, as_if_large):
     assert [[node for node in group if node != 100] for group in found if group != [100]] == cliques
 
 
-def test_bank_communities_are_modular_connected_and_named_by_their_least_member(spark, data_root):
-    folder = str(data_root / "sf0.01")
+@pytest.mark.parametrize(("tables", "least_modularity"), [("bank", 0.85), ("randomly linked", 0.1)])
+def test_communities_are_modular_connected_and_named_by_their_least_member(
+    spark, data_root, awkward_dir, tables, least_modularity
+):
+    folder = str(data_root / "sf0.01") if tables == "bank" else awkward_dir
     rows = queries.transfer_communities(spark, folder).collect()
     arcs = duck(folder).sql(sql.INTERNAL_LINKS).fetchall()
     community = {row.acct_nbr: row.community_id for row in rows}
@@ -56,7 +60,8 @@ def test_bank_communities_are_modular_connected_and_named_by_their_least_member(
 
     inside = [(src, dst) for src, dst in arcs if community[src] == community[dst]]
     volumes = Counter(community[src] for src, _ in arcs)
-    assert len(inside) / len(arcs) - sum((volume / len(arcs)) ** 2 for volume in volumes.values()) > 0.85
+    modularity = len(inside) / len(arcs) - sum((volume / len(arcs)) ** 2 for volume in volumes.values())
+    assert modularity > least_modularity
 
     least = {account: account for account in community}
     while any(least[src] < least[dst] for src, dst in inside):

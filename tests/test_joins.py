@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.joins import attach_features, distinct_lookup, lookup, outer_join
 from riskloom.operators.rows import order_by_keys, project
-from riskloom.operators.skew import HotKeys, is_small, per_key
+from riskloom.operators.sizing import is_small
+from riskloom.operators.skew import HotKeys, per_key
 from riskloom.schemas import SchemaError
 from tests.support import assert_rows, frame, largest_partition_share, plan_of
 

@@ -11,6 +11,7 @@ from riskloom.plans.scoring.sql import LATEST_REQUEST_SCORES
 from riskloom.plans.sql import FIRST_ALERTS, WHOLE_PAIR
 from riskloom.schemas import ALERTS, LEDGER, PAIR, SCORING_FIELDS
 from riskloom.sources.bank import EXTRACTS, Bank
+from tests.awkward import awkward_tables, write_tables
 from tests.support import assert_rows, duck, frame
 
 
@@ -151,3 +152,18 @@ def test_the_surrogate_beats_the_mean_on_later_requests(spark, data_root):
 
 def test_the_surrogate_estimates_whatever_the_fields_hold(spark, awkward_dir):
     assert queries.remote_score_surrogate(spark, awkward_dir).toPandas().predicted_score.between(-0.025, 1).all()
+
+
+def test_the_models_train_on_hostile_tables(spark, awkward_dir):
+    transactions = duck(awkward_dir).sql(f"SELECT DISTINCT txn_id FROM savings_txns WHERE {WHOLE_PAIR}").fetchall()
+    scored = queries.transaction_risk_model(spark, awkward_dir).where(
+        "risk_score BETWEEN 0 AND 1 AND explanation <> ''"
+    )
+    assert_rows(scored.select("txn_id"), transactions)
+    ranking = queries.alert_feature_importance(spark, awkward_dir).toPandas()
+    assert np.isfinite(ranking[["log_loss_increase", "weight"]]).all(axis=None)
+
+
+def test_without_any_alert_no_account_is_at_risk(spark, tmp_path):
+    folder = write_tables(tmp_path, {**awkward_tables(), "account_alerts": []})
+    assert_rows(queries.alert_model_cross_validation(spark, folder).select("y", "risk_score").distinct(), [(0, 0.0)])

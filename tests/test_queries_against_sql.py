@@ -6,7 +6,8 @@ import importlib.util
 import pytest
 
 from riskloom.cli import named_queries
-from tests.support import assert_matches_sql, settings
+from riskloom.session import settings
+from tests.support import assert_matches_sql
 
 
 def stated_queries():

@@ -5,14 +5,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.plans.features import labels, monthly, store
+from riskloom.plans.features import labels, monthly, steps, store
 from riskloom.plans.features import sql as feature_sql
 from riskloom.plans.scoring import sql as scoring_sql
 from riskloom.plans.scoring import verdicts
+from riskloom.session import settings
 from riskloom.sources import workspace
 from riskloom.sources.bank import Bank
 from riskloom.sources.upsert import DELETED, UpsertTable
-from tests.support import assert_matches_sql, assert_rows, frame, settings, stop_at
+from tests.awkward import awkward_tables, write_tables
+from tests.support import assert_matches_sql, assert_rows, frame, stop_at
 
 COMMIT = "riskloom.sources.files.create_json"
 
@@ -50,6 +52,19 @@ def test_the_feature_store_survives_stops_repeats_and_overlaps(spark, awkward_di
     assert_matches_sql(store.stored_features(spark, table), feature_sql.FEATURE_STORE_UPSERT, awkward_dir)
 
 
+def test_features_do_not_depend_on_codes_being_few(spark, tmp_path):
+    # The first delivery has few transaction types and the second one hundreds.
+    postings = [
+        {**row, "trn_code": row["txn_id"] % (3 if row["load_dt"] <= 20022 else 300)}
+        for row in awkward_tables()["savings_txns"]
+    ]
+    folder, table = write_tables(tmp_path, {"savings_txns": postings}), str(tmp_path / "store")
+    for first, last in [(0, 20022), (20023, 30000)]:
+        store.merge_deliveries(Bank(spark, folder).ledger, table, first, last)
+    assert_matches_sql(store.stored_features(spark, table), feature_sql.FEATURE_STORE_UPSERT, folder)
+    assert_matches_sql(steps.transaction_features(spark, folder), feature_sql.TRANSACTION_FEATURES, folder)
+
+
 def test_labels_do_not_depend_on_the_order_or_repetition_of_batches(spark, awkward_dir, tmp_path):
     bank, table = Bank(spark, awkward_dir), str(tmp_path)
     keyless = [(None, "C1", 5), ("A1", None, None)]

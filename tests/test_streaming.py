@@ -7,13 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.schemas import LEDGER, PAIR, REQUESTS, RESPONSES
+from riskloom.session import settings
 from riskloom.sources.bank import TABLES, Bank
 from riskloom.sources.upsert import UpsertTable
 from riskloom.streaming import alarms, ledger, requests, sessions, sql
 from riskloom.streaming.feeds import Feed
 from riskloom.streaming.sinks import Target
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, assert_rows, settings, stop_at
+from tests.support import arrow_table, assert_matches_sql, assert_rows, stop_at
 
 
 class Inbox:
