@@ -8,6 +8,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import schemas
@@ -313,5 +314,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     try:
         COMMANDS[name](build_session(options.get("job_name") or f"riskloom {name}"), **options)
-    except schemas.SchemaError as error:
+    except (schemas.SchemaError, AnalysisException, FileExistsError, FileNotFoundError) as error:
         raise SystemExit(f"riskloom {name}: {error}") from error

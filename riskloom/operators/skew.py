@@ -13,21 +13,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import BinaryType, IntegralType, StringType
 
 from riskloom.operators.sizing import is_small, shuffle_width
 from riskloom.schemas import quoted
 
 SALT = "_salt"
 PROBE_FRACTION = 0.01
+_EXACT_TYPES = (IntegralType, StringType, BinaryType)
 
 
 def row_hash(df: DataFrame) -> Column:
     """A number that spreads rows evenly, exact copies included.
 
-    It depends on a row's values and input partition but not on the order of rows, so a retried task repeats it.
+    A retried task must repeat it. It therefore depends on a row's values and input partition but not on the order of
+    rows, nor on floating-point columns, whose last digits can vary when a sum is computed again.
     """
-    values = [quoted(field.name) for field in df.schema.fields if isinstance(field.dataType, AtomicType)]
+    values = [quoted(field.name) for field in df.schema.fields if isinstance(field.dataType, _EXACT_TYPES)]
     return F.expr(f"xxhash64({', '.join([*values, 'spark_partition_id()'])})")
 
 

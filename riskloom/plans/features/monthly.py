@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from riskloom.functions.calendar import period_of_day
 from riskloom.functions.predicates import not_null
 from riskloom.operators.nulls import fill_nulls
-from riskloom.plans.features.ledger import FEATURE_INPUTS, ledger_features
+from riskloom.plans.features.ledger import FEATURE_INPUTS, FEATURE_TYPES, ledger_features
 from riskloom.plans.masters import with_label
-from riskloom.schemas import PAIR
+from riskloom.schemas import PAIR, ddl
 from riskloom.sources import files
+from riskloom.sources.parquet import write_table
 
 _KEYS = ["period", *PAIR]
+_COLUMNS = {"period": "int", **dict.fromkeys(PAIR, "string"), **FEATURE_TYPES, "y": "int"}
 
 
 def monthly_features(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -31,28 +33,39 @@ def monthly_features(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
 
 
 def backfill(
-    ledger: DataFrame, alerts: DataFrame, table: str, periods: Sequence[int] | None = None, rebuild: bool = False
+    ledger: DataFrame,
+    alerts: DataFrame,
+    table: str,
+    periods: Sequence[int] | None = None,
+    rebuild: bool = False,
+    periods_per_pass: int = 3,
 ) -> DataFrame:
-    """Build ``periods`` (yyyymm; all by default) into ``table`` in one pass, and return the whole stored table.
+    """Build ``periods`` (yyyymm; all by default) into ``table``, a few per pass, and return the whole stored table.
 
     A period is finished once its folder holds a marker. Finished periods are skipped, so a restart builds only the
     rest; with ``rebuild`` they are replaced. Periods that are not built are never touched.
     """
     spark = ledger.sparkSession
-    skipped = (
-        [] if rebuild else [period for period in _stored(spark, table) if files.exists(spark, _marker(table, period))]
-    )
-    due = ledger if periods is None else ledger.where(_booked_in(periods))
-    features = monthly_features(due.where(~_booked_in(skipped)), alerts)
+    if periods is None:
+        booked = ledger.select(period_of_day("tx_date")).dropna().distinct().collect()
+        periods = [*(row[0] for row in booked), *_stored(spark, table)]
+    due = [period for period in sorted(set(periods)) if rebuild or not files.exists(spark, _marker(table, period))]
+    for start in range(0, len(due), periods_per_pass):
+        chosen = due[start : start + periods_per_pass]
+        _replace(table, chosen, monthly_features(ledger.where(_booked_in(chosen)), alerts))
+    if not files.exists(spark, table):
+        return spark.createDataFrame([], ddl(_COLUMNS))
+    return spark.read.schema(ddl(_COLUMNS)).parquet(files.literal(table)).select(*_COLUMNS)
+
+
+def _replace(table: str, periods: Sequence[int], features: DataFrame) -> None:
+    spark = features.sparkSession
     features.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(table)
-    for period in _stored(spark, table):
-        if period in skipped or (periods is not None and period not in periods):
-            continue
+    for period in sorted({*periods} & {*_stored(spark, table)}):
         if files.exists(spark, _marker(table, period)):
             # The old marker outlived the write, so the period has no postings any more.
-            features.drop("period").limit(0).write.mode("overwrite").parquet(f"{table}/period={period}")
+            write_table(features.drop("period").where("false"), f"{table}/period={period}")
         files.create_json(spark, _marker(table, period), {"period": period})
-    return spark.read.schema(features.schema).parquet(files.literal(table)).select(*features.columns)
 
 
 def _booked_in(periods: Sequence[int]) -> Column:
@@ -63,7 +76,7 @@ def _booked_in(periods: Sequence[int]) -> Column:
 
     months = [period // 100 * 12 + period % 100 - 1 for period in periods]
     ranges = [F.col("tx_date").between(first_day(month), first_day(month + 1) - 1) for month in months]
-    return reduce(or_, ranges, F.lit(False))
+    return reduce(or_, ranges)
 
 
 def _stored(spark: SparkSession, table: str) -> list[int]:

@@ -39,7 +39,7 @@ def labelled_features(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
 
 def contrast_by_label(table: DataFrame) -> DataFrame:
     """For each feature of ``table`` and value of ``y``: count, mean, standard deviation, range and exact median."""
-    values, group = _long(checkpoint(table)), ["feature", "y"]
+    values, group = _long(table), ["feature", "y"]
     moments = values.groupBy(*group).agg(
         F.count("*").alias("pairs"),
         F.avg("value").alias("mean_value"),
@@ -69,7 +69,8 @@ def information_values(table: DataFrame, bins: int = 10) -> DataFrame:
 
     Equal values share a bin. Half a count is added to each class of a bin, so that a pure bin stays finite.
     """
-    histogram = _long(table).groupBy("feature", "value").agg(F.count("*").alias("count"), F.sum("y").alias("alerted"))
+    values = _long(table)
+    histogram = values.groupBy("feature", "value").agg(F.count("*").alias("count"), F.sum("y").alias("alerted"))
     binned = (
         cumulative_counts(histogram, ["feature"], "value", ["count"])
         .groupBy("feature", F.expr(f"int({bins} * count_below DIV count_total)").alias("bin"))
@@ -86,4 +87,5 @@ def information_values(table: DataFrame, bins: int = 10) -> DataFrame:
 
 
 def _long(table: DataFrame) -> DataFrame:
-    return table.unpivot("y", None, "feature", "value")
+    """One row per pair and feature. Computed values are about to be shuffled by, so they are fixed first."""
+    return checkpoint(table).unpivot("y", None, "feature", "value")

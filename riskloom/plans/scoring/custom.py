@@ -1,4 +1,4 @@
-"""Scoring with a caller's own Python code."""
+"""Scoring with a caller's own Python code or Spark ML classifier."""
 
 from __future__ import annotations
 
@@ -6,12 +6,14 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml import Transformer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DoubleType, StringType, StructType
 
-from riskloom.plans.scoring.scorecard import Scorer
+from riskloom.plans.scoring.scorecard import VERDICT, Scorer
 from riskloom.schemas import SCORING_FIELDS
 
 # Takes the 25 fields by name, with None for null, and returns risk_label, risk_score and explanation by name.
@@ -60,6 +62,20 @@ def python_scorer(score_record: RecordScorer) -> Scorer:
     return scorer
 
 
+def model_scorer(model: Transformer, explanation: Column, threshold: float = 0.5) -> Scorer:
+    """A scorer from a fitted Spark ML pipeline that ends in a binary classifier: its chance of class 1 is the score.
+
+    ``explanation`` may use the records' columns and those that the pipeline adds.
+    """
+
+    def scorer(records: DataFrame) -> DataFrame:
+        score = vector_to_array("probability")[1]
+        verdict = F.when(score >= threshold, "high").otherwise("low"), score, explanation
+        return model.transform(records).withColumns(dict(zip(VERDICT, verdict))).select(*records.columns, *VERDICT)
+
+    return scorer
+
+
 def flag_share(
     flags: Sequence[str] = ("same_number_ip", "same_number_uuid", "cancel_no_contact", "is_digital"),
 ) -> RecordScorer:

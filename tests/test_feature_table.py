@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.operators.nulls import missing_to_null
 from riskloom.plans.features import table
 from riskloom.plans.features.ledger import FeatureRules
 from riskloom.schemas import SchemaError
@@ -93,6 +94,13 @@ def test_the_codes_behind_the_counts_can_be_changed(extracts):
     assert (row.virtual_id, row.drcr_out, row.drcr_in, row.tx_time) == (1, 1, 1, 2)
 
 
+def test_without_missing_values_the_profiles_agree_however_the_rows_are_partitioned(spark, data_root):
+    bank = Bank(spark, str(data_root / "sf0.001"))
+    complete = [missing_to_null(bank.read(name)).dropna() for name in EXTRACTS]
+    scattered = [rows.repartition(5) for rows in complete]
+    assert_rows(table.feature_table(*complete, "raw"), table.feature_table(*scattered, "filled"))
+
+
 def test_the_plan_reads_twelve_ledger_columns_once_and_joins_three_times(spark, data_root):
     plan = plan_of(table.feature_table(*map(Bank(spark, str(data_root / "sf0.001")).read, EXTRACTS)))
     (ledger_columns,) = re.findall(r"savings_txns.parquet\]\nReadSchema: struct<(.*)>", plan)

@@ -7,8 +7,13 @@ import random
 import urllib.error
 import urllib.response
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
+
 from riskloom.plans.scoring import queries, remote, reports, sql
-from riskloom.plans.scoring.custom import python_scorer
+from riskloom.plans.scoring.custom import model_scorer, python_scorer
 from riskloom.plans.scoring.quality import calibrate
 from riskloom.plans.scoring.responses import decode_responses, usable_scores
 from riskloom.plans.scoring.scorecard import Rule, Scorecard, score_ledger
@@ -127,6 +132,14 @@ def test_a_failing_python_scorer_spoils_only_its_own_record(spark):
     assert "division by zero" in scored[1].error and scored[2].error == "'risk_score'"
 
 
+def test_a_fitted_classifier_can_stand_in_for_a_scorecard(spark):
+    history = spark.range(40).selectExpr("double(id) AS tx_amt", "double(id >= 20) AS label")
+    stages = [VectorAssembler(inputCols=["tx_amt"], outputCol="features"), DecisionTreeClassifier(maxBins=64)]
+    scorer = model_scorer(Pipeline(stages=stages).fit(history), F.lit("amount"))
+    forms = frame(spark, "request_id long, tx_amt double", [(1, 3.0), (2, 30.0)])
+    assert_rows(scorer(forms), [(1, 3.0, "low", 0.0, "amount"), (2, 30.0, "high", 1.0, "amount")])
+
+
 def test_remote_calls_are_retried_and_a_rerun_sends_only_failures(spark, tmp_path):
     def flaky_service():
         seen = set()
@@ -154,7 +167,7 @@ def test_remote_calls_are_retried_and_a_rerun_sends_only_failures(spark, tmp_pat
         first.select("request_id", "outcome", "attempts"),
         [(0, "ok", 1), (1, "ok", 2), (2, "exception", 3), (3, "status_error", 1), (4, "exception", 0)],
     )
-    second = remote.score_remotely(requests, healthy_service, str(tmp_path), policy)
+    second = remote.score_remotely(requests, healthy_service, str(tmp_path), policy, commits=2)
     assert_rows(second.select("request_id", "risk_label"), enumerate(["first", "first", "second", "second", None]))
 
 
