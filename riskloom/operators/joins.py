@@ -21,16 +21,15 @@ def lookup(
     keys of ``facts`` salted. ``like`` names a cheaper table in which to look for these keys, for facts that are a
     stream or costly to compute twice.
     """
-    if how not in ("left", "inner"):
-        raise ValueError(f"a lookup is 'left' or 'inner', not {how!r}")
+    _require_lookup_kind(how)
     if is_small(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
     hot = HotKeys.unless_small(facts if like is None else like, on)
     return hot.scatter(facts).join(hot.replicate(dimension), hot.salted(), how).drop(SALT)
 
 
-def distinct_lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The distinct rows of ``facts``, left joined to a ``dimension`` that has one row per key. Null matches null.
+def distinct_lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """The distinct rows of ``facts``, joined to a ``dimension`` that has one row per key. Null matches null.
 
     Each row is shuffled once. For ordinary keys, one shuffle serves both the removal of copies and the join. Rows with
     hot keys are shuffled by all their columns, and the few dimension rows that they need are broadcast.
@@ -39,19 +38,28 @@ def distinct_lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str]) -
     def keyed(table: DataFrame) -> DataFrame:
         return table.withColumn("_key", F.struct(*on)).drop(*on)
 
+    def with_broadcast(rows: DataFrame, few: DataFrame) -> DataFrame:
+        if how == "inner":
+            return keyed(rows).join(F.broadcast(keyed(few)), "_key").distinct()
+        return keyed(rows.distinct()).join(F.broadcast(keyed(few)), "_key", how)
+
+    _require_lookup_kind(how)
     if is_small(dimension):
-        joined = keyed(facts.distinct()).join(F.broadcast(keyed(dimension)), "_key", "left")
+        joined = with_broadcast(facts, dimension)
     else:
         hot = HotKeys.unless_small(facts, on)
         (ordinary, crowded), (_, hot_dimension) = hot.split(facts), hot.split(dimension)
-        joined = keyed(ordinary).repartition("_key").distinct().join(keyed(dimension), "_key", "left")
+        joined = keyed(ordinary).repartition("_key").distinct().join(keyed(dimension), "_key", how)
         if hot:
-            joined = joined.unionByName(
-                keyed(crowded.distinct()).join(F.broadcast(keyed(hot_dimension)), "_key", "left")
-            )
+            joined = joined.unionByName(with_broadcast(crowded, hot_dimension))
     return joined.select("_key.*", "*").drop("_key")
 
 
+def _require_lookup_kind(how: str) -> None:
+    if how not in ("left", "inner"):
+        raise ValueError(f"a lookup is 'left' or 'inner', not {how!r}")
+
+
 def shared_columns(left: DataFrame, right: DataFrame) -> list[str]:
     """The column names that both tables have, in the left table's order and spelling. Case does not matter."""
     names = {name.lower() for name in right.columns}

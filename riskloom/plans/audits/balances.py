@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import is_finite
 from riskloom.functions.predicates import not_empty, not_null
 from riskloom.operators.running import Running, with_history
+from riskloom.operators.skew import per_key
 from riskloom.plans.masters import between_own_accounts
 from riskloom.plans.postings import is_incoming, is_outgoing, moves_money
 from riskloom.schemas import BOOKING_ORDER
+from riskloom.sources.workspace import reusable
 
 
 def find_balance_breaks(ledger: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -54,5 +56,8 @@ def find_one_sided_transfers(ledger: DataFrame, accounts: DataFrame) -> DataFram
     )
     transfer = ["payer", "payee", "tx_date", "tx_amt"]
     sides = F.count_if(is_outgoing()).alias("out_txns"), F.count_if(is_incoming()).alias("in_txns")
-    inside = between_own_accounts(legs.where("payer <> payee"), accounts, ["payee", "payer"])
-    return inside.distinct().groupBy(*transfer).agg(*sides).where("out_txns <> in_txns")
+    counted = per_key(
+        legs.where("payer <> payee"), transfer, lambda rows: rows.distinct().groupBy(*transfer).agg(*sides)
+    )
+    uneven = reusable(counted.where("out_txns <> in_txns"))
+    return between_own_accounts(uneven, accounts, ["payee", "payer"]).select(*uneven.columns)

@@ -11,7 +11,7 @@ from riskloom.functions.predicates import not_null
 from riskloom.operators.joins import distinct_lookup, lookup
 from riskloom.operators.rows import stack
 from riskloom.plans.masters import account_attributes, customer_attributes, first_alerts, with_label
-from riskloom.plans.postings import each_once, is_incoming, is_outgoing
+from riskloom.plans.postings import is_incoming, is_outgoing
 from riskloom.schemas import PAIR
 
 _DIMENSIONS = ("is_digital", "cancel_no_contact", "yearlyincomelevel", "cnty_cd")
@@ -79,10 +79,9 @@ def days_around_alert(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     """The activity of all reported pairs by days before (negative) and after their first report."""
     measured = ("drcr", "tx_amt", "same_number_ip", "same_number_uuid")
     dated = ledger.where(not_null(*PAIR, "tx_date")).select("txn_id", *PAIR, "tx_date", *measured)
-    reported = lookup(dated, first_alerts(alerts), PAIR, "inner")
     return (
-        each_once(reported, *PAIR, F.expr("tx_date - first_alert_dt AS day_offset"), *measured)
-        .groupBy("day_offset")
+        distinct_lookup(dated, first_alerts(alerts), PAIR, "inner")
+        .groupBy(F.expr("tx_date - first_alert_dt").alias("day_offset"))
         .agg(
             F.count_distinct(*PAIR).alias("active_pairs"),
             row_count().alias("txns"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import two_decimals
-from riskloom.operators.joins import lookup
+from riskloom.operators.joins import distinct_lookup
 from riskloom.operators.sizing import use_all_cores
 from riskloom.plans.scoring.records import write_payloads
 from riskloom.plans.scoring.responses import CALL_ORDER, decode_responses, latest_calls
@@ -102,7 +102,7 @@ def retry_backlog(requests: DataFrame, responses: DataFrame) -> DataFrame:
 def orphan_responses(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """The calls whose request is not in the log, each once. Only ids are compared, so few bodies are moved."""
     unknown = responses.select("request_id").distinct().join(requests, "request_id", "left_anti")
-    return lookup(responses, reusable(unknown), ["request_id"], "inner").select(*responses.columns).distinct()
+    return distinct_lookup(responses, reusable(unknown), ["request_id"], "inner").select(*responses.columns)
 
 
 def route_failures(requests: DataFrame, responses: DataFrame, output: str) -> DataFrame:

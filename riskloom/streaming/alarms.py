@@ -51,7 +51,7 @@ def raise_alarms(
         )
         return merged.withColumn("trigger", F.when(F.col("day_points") >= limit, _first_to_reach(limit)))
 
-    postings = ledger.stream().where(not_empty("acct_nbr") & not_null("tx_date"))
+    postings = ledger.thinned("txn_id").where(not_empty("acct_nbr") & not_null("tx_date"))
     points = scorecard.points().cast("bigint").alias("points")
     scored = postings.select("txn_id", *_DAY, "load_dt", points).where("points > 0")
     return target.upsert(first_deliveries(ledger, scored).drop("load_dt"), _DAY, merge, "append")

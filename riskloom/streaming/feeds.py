@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.operators.skew import HotKeys
 from riskloom.schemas import ddl
 from riskloom.sources.bank import TABLES, Bank
 from riskloom.sources.workspace import new_path
@@ -36,6 +39,21 @@ class Feed:
             .parquet(self.folder)
         )
 
+    def thinned(self, row_id: str) -> DataFrame:
+        """The stream for a job that counts each ``row_id`` once.
+
+        Spark sends all copies of a row to the one task that holds its state. If the folder is flooded with copies of
+        some row, each reading task therefore first drops those that reach it together. The job drops the rest.
+        """
+
+        def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.take(np.unique(batch.column(row_id).to_numpy(), return_index=True)[1])
+
+        rows = self.stream()
+        flooded = HotKeys.unless_small(self.delivered(), [row_id])
+        return rows.mapInArrow(first_of_each, rows.schema) if flooded else rows
+
     def delivered(self) -> DataFrame:
         """What the folder holds now, as a batch table."""
         return self.spark.read.schema(ddl(self.fields)).parquet(self.folder)

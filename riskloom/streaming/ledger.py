@@ -37,7 +37,7 @@ def land_ledger(ledger: Feed, target: Target) -> StreamingQuery:
     """Append every transaction once to a table split by ``period``, its month as yyyymm or 0 if it has no date."""
     period = F.coalesce(period_of_day("tx_date"), F.lit(0))
     return target.append(
-        first_deliveries(ledger, ledger.stream()).withColumn("period", period), partition_by=["period"]
+        first_deliveries(ledger, ledger.thinned("txn_id")).withColumn("period", period), partition_by=["period"]
     )
 
 
@@ -67,7 +67,7 @@ def flag_velocity(
     ledger: Feed, target: Target, payments: int = 5, hours: int = 24, every_hours: int = 6
 ) -> StreamingQuery:
     """Flag each sliding window of ``hours`` in which an account made at least ``payments`` outgoing payments."""
-    outgoing = _timed(ledger, ledger.stream().where(is_outgoing() & not_empty("acct_nbr")))
+    outgoing = _timed(ledger, ledger.thinned("txn_id").where(is_outgoing() & not_empty("acct_nbr")))
     windows = (
         outgoing.select("txn_id", "booked_at", "acct_nbr", "tx_amt")
         .dropDuplicates(["txn_id", "booked_at"])
@@ -89,7 +89,9 @@ def raise_watchlist_hits(ledger: Feed, alerts: DataFrame, target: Target) -> Str
         return postings.selectExpr("txn_id", "tx_date", "load_dt", "tx_amt", both).where(not_empty("watched_acct"))
 
     watchlist = reusable(reported_accounts(alerts).withColumnRenamed("acct_nbr", "watched_acct"))
-    matches = lookup(sides(ledger.stream()), watchlist, ["watched_acct"], "inner", like=sides(ledger.delivered()))
+    matches = lookup(
+        sides(ledger.thinned("txn_id")), watchlist, ["watched_acct"], "inner", like=sides(ledger.delivered())
+    )
     # Copies are dropped after the join, so that the state holds only hits.
     hits = first_deliveries(ledger, matches.where("tx_date >= first_alert_dt"), "side")
     return target.append(

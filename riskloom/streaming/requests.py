@@ -37,7 +37,7 @@ def match_responses(requests: Feed, responses: Feed, target: Target, timeout_sec
     """
     timeout = timeout_seconds * 1_000_000
     asked = requests.stream().select("request_id", F.timestamp_micros(epoch_micros("submitted_at")).alias("sent"))
-    answered = responses.stream().select(
+    answered = responses.thinned("response_id").select(
         F.col("request_id").alias("answers"),
         "response_id",
         "status",

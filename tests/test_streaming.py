@@ -160,3 +160,12 @@ def test_a_promised_delay_lets_old_state_go(spark, tmp_path, target, job):
     query.awaitTermination()
     removed = [operator.numRowsRemoved for operator in query.lastProgress.stateOperators]
     assert removed and all(removed)
+
+
+def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark, tmp_path, target, as_if_large):
+    inbox = Inbox(spark, tmp_path / "feed", LEDGER)
+    inbox.deliver([posting(txn_id % 2 * txn_id, 3) for txn_id in range(4000)])
+    query = ledger.land_ledger(inbox.feed, target)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+    assert_rows(appended(spark, target.table).select("txn_id"), [(txn_id,) for txn_id in (0, *range(1, 4000, 2))])
