@@ -1,3 +1 @@
 """Account-risk features, scoring and monitoring for a retail bank, as PySpark jobs."""
-
-__version__ = "0.1.0"

@@ -22,6 +22,7 @@ from riskloom.session import build_session
 from riskloom.sources.bank import EXTRACTS, Bank
 from riskloom.sources.csv import write_csv
 from riskloom.sources.parquet import write_table
+from riskloom.sources.upsert import UpsertTable
 from riskloom.streaming import alarms, sessions
 from riskloom.streaming import ledger as ledger_streams
 from riskloom.streaming import requests as request_streams
@@ -79,13 +80,7 @@ def _scorer(rules: str | None, model: str | None) -> scorecard.Scorer:
     return scorecard.Scorecard.from_json(Path(rules).read_text("utf-8")) if rules else scorecard.STANDARD_SCORECARD
 
 
-@command
-def query(spark: SparkSession, name: str, data: str, output: str | None = None, csv: bool = False) -> None:
-    """Run a query from `riskloom list` on a folder of the bank's tables; write its result, or show the first rows."""
-    queries = named_queries()
-    if name not in queries:
-        raise SystemExit(f"there is no query {name!r}; `riskloom list` names them all")
-    result = queries[name](spark, data)
+def _deliver(result: DataFrame, output: str | None, csv: bool) -> None:
     if output is None:
         result.show()
     elif csv:
@@ -94,6 +89,21 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None,
         write_table(result, output, mode="error")
 
 
+@command
+def query(spark: SparkSession, name: str, data: str, output: str | None = None, csv: bool = False) -> None:
+    """Run a query from `riskloom list` on a folder of the bank's tables; write its result, or show the first rows."""
+    queries = named_queries()
+    if name not in queries:
+        raise SystemExit(f"there is no query {name!r}; `riskloom list` names them all")
+    _deliver(queries[name](spark, data), output, csv)
+
+
+@command
+def read_stored(spark: SparkSession, path: str, output: str | None = None, csv: bool = False) -> None:
+    """Write the current rows of a table that merges or a stream keep up to date, or show the first of them."""
+    _deliver(UpsertTable(spark, path).read(), output, csv)
+
+
 @command
 def features_from_catalog(
     spark: SparkSession,
@@ -158,6 +168,12 @@ def load_ledger_files(spark: SparkSession, folder: str, into: str, quarantine: s
     ledger_files.load_folder(spark, folder, into, quarantine)
 
 
+@command
+def infer_ledger_files(spark: SparkSession, folder: str, output: str | None = None, csv: bool = False) -> None:
+    """Infer the columns and types of each CSV file below a folder; write them, or show the first."""
+    _deliver(ledger_files.infer_schemas(ledger_files.read_folder(spark, folder)), output, csv)
+
+
 @command
 def validate_ledger(spark: SparkSession, data: str, output: str) -> None:
     """Split the ledger into accepted and quarantined transactions, and count the faults."""

@@ -23,7 +23,7 @@ def ledger_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and inferred types of each handed-in file."""
-    return ledger_files.infer_schemas(Bank(spark, data_dir).ledger_files)
+    return ledger_files.infer_schemas(Bank(spark, data_dir).ledger_files).drop("file_name")
 
 
 def ledger_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.operators.rows import top_row
+from riskloom.schemas import SchemaError
 from riskloom.sources import files
 
 DELETED = "_deleted"
@@ -23,16 +24,24 @@ _VERSION = "_version"
 
 
 class UpsertTable:
-    """The table at ``path`` as of the moment it is opened, plus the upserts made through this object."""
+    """The table at ``path`` as of the moment it is opened, plus the upserts made through this object.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_from: int = 16):
-        self.spark, self.path, self.keys, self.compact_from = spark, path.rstrip("/"), list(keys), compact_from
+    Only the first writer has to name the ``keys``. Anyone who names other keys later has the wrong table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), compact_from: int = 16):
+        self.spark, self.path, self.compact_from = spark, path.rstrip("/"), compact_from
         manifests = files.names_in(spark, f"{self.path}/manifests")
         self._manifest: dict[str, Any] = (
             files.read_json(spark, f"{self.path}/manifests/{manifests[-1]}")
             if manifests
-            else {"version": 0, "layers": [], "notes": {}}
+            else {"version": 0, "keys": list(keys), "layers": [], "notes": {}}
         )
+        self.keys: list[str] = self._manifest["keys"]
+        if not self.keys:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        if keys and list(keys) != self.keys:
+            raise SchemaError(f"the table at {self.path} is keyed by {self.keys}, not by {list(keys)}")
 
     @property
     def version(self) -> int:
@@ -99,6 +108,7 @@ class UpsertTable:
         layer = {"folder": folder, "bytes": files.size_of(self.spark, f"{self.path}/data/{folder}")}
         manifest = {
             "version": version,
+            "keys": self.keys,
             "layers": [*kept_layers, layer],
             "schema": rows.schema.jsonValue(),
             "notes": {**self.notes, **notes},

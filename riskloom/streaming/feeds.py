@@ -74,4 +74,4 @@ def replay(bank: Bank, table: str, batches: int = 3) -> Feed:
         feed = replace(feed, folder=new_path(bank.spark, f"{table}-feed"))
         files = max(batches, bank.spark.sparkContext.defaultParallelism)
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(feed.folder)
-    return replace(feed, files_per_batch=math.ceil(len(feed.delivered().inputFiles()) / batches))
+    return replace(feed, files_per_batch=max(1, round(len(feed.delivered().inputFiles()) / batches)))

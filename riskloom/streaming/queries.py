@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.operators.sizing import tasks_for
-from riskloom.schemas import LEDGER, PAIR, ddl
+from riskloom.schemas import LEDGER, ddl
 from riskloom.session import concurrently
 from riskloom.sources.bank import Bank
 from riskloom.sources.upsert import UpsertTable
@@ -39,25 +39,25 @@ def stream_ledger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_account_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 13 features of each account, kept current batch by batch."""
     table = _caught_up(ledger.keep_features, _ledger_feed(spark, data_dir))
-    return UpsertTable(spark, table, PAIR).read()
+    return UpsertTable(spark, table).read()
 
 
 def stream_channel_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's hourly volume."""
     table = _caught_up(ledger.monitor_channels, _ledger_feed(spark, data_dir))
-    return UpsertTable(spark, table, ledger.HOURLY_KEYS).read()
+    return UpsertTable(spark, table).read()
 
 
 def stream_velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24-hour windows in which an account made five payments or more."""
     table = _caught_up(ledger.flag_velocity, _ledger_feed(spark, data_dir))
-    return UpsertTable(spark, table, ledger.VELOCITY_KEYS).read()
+    return UpsertTable(spark, table).read()
 
 
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's bursts of activity."""
     table = _caught_up(sessions.keep_sessions, _ledger_feed(spark, data_dir))
-    return UpsertTable(spark, table, sessions.SESSION_KEYS).read()
+    return UpsertTable(spark, table).read()
 
 
 def stream_watchlist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,4 +81,4 @@ def stream_request_response_match(spark: SparkSession, data_dir: str) -> DataFra
     """Every request with its answers of the first minute, or as timed out."""
     bank = Bank(spark, data_dir)
     feeds = concurrently(spark, lambda log: replay(bank, log), ["score_requests", "score_responses"])
-    return UpsertTable(spark, _caught_up(requests.match_responses, *feeds), requests.MATCH_KEYS).read()
+    return UpsertTable(spark, _caught_up(requests.match_responses, *feeds)).read()

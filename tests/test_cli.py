@@ -1,12 +1,55 @@
 """The command line."""
 
 import json
+import shlex
 
 import pytest
 
 from riskloom import cli
+from riskloom.sources.bank import EXTRACTS, Bank
+from riskloom.sources.catalog import register_tables
+from riskloom.sources.csv import write_csv
+from riskloom.sources.upsert import UpsertTable
 from tests.support import csv_parts
 
+STREAM = "--output {out} --checkpoint {out}-checkpoint"
+JOBS = {
+    "features-from-catalog": "--job-name nightly --database {database} --accounts accounts --alerts account_alerts "
+    "--customers bank_customers --ledger savings_txns --output {out}",
+    "features-from-csv": "--accounts {csv}/accounts --alerts {csv}/account_alerts --customers {csv}/bank_customers "
+    "--ledger {csv}/savings_txns --output {out}",
+    "merge-deliveries": "--data {data} --output {out} --first-load-dt 20020 --last-load-dt 20030",
+    "backfill-months": "--data {data} --output {out} --periods 202410,202411 --rebuild",
+    "merge-alerts": "--data {data} --batch {data}/account_alerts.parquet --output {out}",
+    "merge-responses": "--data {data} --batch {data}/score_responses.parquet --output {out}",
+    "merge-sketches": "--batch {data}/savings_txns.parquet --output {out}",
+    "infer-ledger-files": "--folder {csv} --output {out}",
+    "validate-ledger": "--data {data} --output {out}",
+    "validate-requests": "--data {data} --output {out}",
+    "publish-ledger": "--data {data} --output {out}",
+    "write-reports": "--data {data} --output {out}",
+    "route-failures": "--data {data} --output {out}",
+    "score-remotely": "--data {data} --url https://model.example --output {out} --commits 2",
+    "train-account-model": "--data {data} --output {out}",
+    "train-transaction-model": "--data {data} --output {out}",
+    "train-surrogate": "--data {data} --output {out} --held-out-from 2024-12-01",
+    "stream-ledger": "--job channels --feed {feeds}/savings_txns --max-delay '60 days' " + STREAM,
+    "stream-watchlist": "--data {data} --feed {feeds}/savings_txns " + STREAM,
+    "stream-scoring": "--data {data} --feed {feeds}/score_requests " + STREAM,
+    "stream-matching": "--requests {feeds}/score_requests --responses {feeds}/score_responses " + STREAM,
+}
+
+
+@pytest.fixture(scope="module")
+def inputs(spark, awkward_dir, tmp_path_factory):
+    bank, folder = Bank(spark, awkward_dir), tmp_path_factory.mktemp("inputs")
+    for table in EXTRACTS:
+        write_csv(bank.read(table), f"{folder}/csv/{table}")
+    for table in ("savings_txns", "score_requests", "score_responses"):
+        bank.read(table).write.parquet(f"{folder}/feeds/{table}")
+    database = register_tables(bank, EXTRACTS)
+    return {"data": awkward_dir, "csv": folder / "csv", "feeds": folder / "feeds", "database": database}
+
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
@@ -19,6 +62,28 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert described.keys() == cli.named_queries().keys()
 
 
+@pytest.mark.parametrize("job", JOBS)
+def test_a_job_runs_and_writes_its_output(inputs, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(cli.remote, "http_transport", lambda url: lambda body: (400, "made up for the test"))
+    cli.main([job, *[part.format(out=tmp_path / "out", **inputs) for part in shlex.split(JOBS[job])]])
+    assert any((tmp_path / "out").rglob("part-*"))
+
+
+def test_csv_files_are_loaded_into_the_catalog(spark, inputs):
+    into, quarantine = (f"{inputs['database']}.{name}" for name in ("postings", "quarantine"))
+    folder = f"{inputs['csv']}/savings_txns"
+    cli.main(["load-ledger-files", "--folder", folder, "--into", into, "--quarantine", quarantine])
+    assert spark.table(into).count() + spark.table(quarantine).count() == Bank(spark, inputs["data"]).ledger.count()
+
+
+def test_a_stored_table_is_shown_without_naming_its_keys(spark, tmp_path, capsys):
+    for state in ("stale", "current"):
+        UpsertTable(spark, str(tmp_path), ["id"]).upsert(spark.sql(f"SELECT 1 AS id, '{state}' AS state"))
+    cli.main(["read-stored", "--path", str(tmp_path)])
+    shown = capsys.readouterr().out
+    assert "current" in shown and "stale" not in shown
+
+
 def test_a_query_is_written_but_never_over_an_existing_folder(awkward_dir, tmp_path):
     arguments = [
         "query",
@@ -32,7 +97,7 @@ def test_a_query_is_written_but_never_over_an_existing_folder(awkward_dir, tmp_p
     ]
     cli.main(arguments)
     assert csv_parts(tmp_path / "out")[0][0] == ["own_trans_id", "estimated_txns", "total_txns"]
-    with pytest.raises(Exception, match="already exists"):
+    with pytest.raises(SystemExit, match="already exists"):
         cli.main(arguments)
 
 

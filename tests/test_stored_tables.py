@@ -9,6 +9,7 @@ from riskloom.plans.features import labels, monthly, steps, store
 from riskloom.plans.features import sql as feature_sql
 from riskloom.plans.scoring import sql as scoring_sql
 from riskloom.plans.scoring import verdicts
+from riskloom.schemas import SchemaError
 from riskloom.session import settings
 from riskloom.sources import workspace
 from riskloom.sources.bank import Bank
@@ -35,6 +36,8 @@ def test_upserts_replace_insert_delete_and_compact(spark, tmp_path):
     assert_rows(earlier_reader.read(), [("a", 2), ("c", 2), (None, 2)])
     with pytest.raises(FileExistsError):
         earlier_reader.upsert(changes(("z", 9)))
+    with pytest.raises(SchemaError, match="keyed by"):
+        UpsertTable(spark, str(tmp_path), ["v"])
 
 
 def test_the_feature_store_survives_stops_repeats_and_overlaps(spark, awkward_dir, tmp_path):
@@ -48,7 +51,7 @@ def test_the_feature_store_survives_stops_repeats_and_overlaps(spark, awkward_di
 
     store.merge_deliveries(ledger, table, 20023, 30000)
     store.merge_deliveries(ledger, table, 0, 30000)
-    assert UpsertTable(spark, table, []).version == 2
+    assert UpsertTable(spark, table).version == 2
     assert_matches_sql(store.stored_features(spark, table), feature_sql.FEATURE_STORE_UPSERT, awkward_dir)
 
 

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from riskloom.schemas import LEDGER, PAIR, REQUESTS, RESPONSES
+from riskloom.schemas import LEDGER, REQUESTS, RESPONSES
 from riskloom.session import settings
 from riskloom.sources.bank import TABLES, Bank
 from riskloom.sources.upsert import UpsertTable
@@ -39,8 +39,8 @@ def target(tmp_path):
     return Target(str(tmp_path / "table"), str(tmp_path / "checkpoint"))
 
 
-def upserted(keys):
-    return lambda spark, table: UpsertTable(spark, table, keys).read()
+def upserted(spark, table):
+    return UpsertTable(spark, table).read()
 
 
 def appended(spark, table):
@@ -64,16 +64,10 @@ def posting(txn_id, hour, day=100, **more):
     ("job", "static_table", "read", "expected"),
     [
         pytest.param(ledger.land_ledger, None, appended, sql.STREAM_LEDGER_INGEST, id="landing"),
-        pytest.param(ledger.keep_features, None, upserted(PAIR), sql.STREAM_ACCOUNT_FEATURES, id="features"),
-        pytest.param(
-            ledger.monitor_channels, None, upserted(ledger.HOURLY_KEYS), sql.STREAM_CHANNEL_HOURLY, id="channels"
-        ),
-        pytest.param(
-            ledger.flag_velocity, None, upserted(ledger.VELOCITY_KEYS), sql.STREAM_VELOCITY_WINDOWS, id="velocity"
-        ),
-        pytest.param(
-            sessions.keep_sessions, None, upserted(sessions.SESSION_KEYS), sql.STREAM_ACTIVITY_SESSIONS, id="sessions"
-        ),
+        pytest.param(ledger.keep_features, None, upserted, sql.STREAM_ACCOUNT_FEATURES, id="features"),
+        pytest.param(ledger.monitor_channels, None, upserted, sql.STREAM_CHANNEL_HOURLY, id="channels"),
+        pytest.param(ledger.flag_velocity, None, upserted, sql.STREAM_VELOCITY_WINDOWS, id="velocity"),
+        pytest.param(sessions.keep_sessions, None, upserted, sql.STREAM_ACTIVITY_SESSIONS, id="sessions"),
         pytest.param(alarms.raise_alarms, None, alarms.current_alarms, sql.STREAM_DAILY_RISK_ALARM, id="alarms"),
         pytest.param(
             ledger.raise_watchlist_hits, "account_alerts", appended, sql.STREAM_WATCHLIST_HITS, id="watchlist"
@@ -99,7 +93,7 @@ def test_a_batch_repeated_after_a_stop_counts_once(
 
 def test_a_late_row_joins_two_sessions_even_after_a_failed_write(spark, tmp_path, target):
     def current():
-        return upserted(sessions.SESSION_KEYS)(spark, target.table).select("first_hour", "last_hour", "txns")
+        return upserted(spark, target.table).select("first_hour", "last_hour", "txns")
 
     inbox = Inbox(spark, tmp_path / "feed", LEDGER)
     inbox.deliver([posting(1, 22), posting(2, 2, day=101), posting(3, 5, day=101)])
@@ -147,7 +141,7 @@ def test_a_timeout_is_withdrawn_when_the_answer_is_read_later(spark, tmp_path, t
         asked.deliver([(request_id, sent) for request_id in new_requests])
         answered.deliver(new_calls)
         requests.match_responses(asked.feed, answered.feed, target).awaitTermination()
-        assert_rows(upserted(requests.MATCH_KEYS)(spark, target.table), expected)
+        assert_rows(upserted(spark, target.table), expected)
 
 
 @pytest.mark.parametrize(
