@@ -6,32 +6,45 @@ arbitrary name that the nodes of one group share. Each pass is written to shared
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import lookup
-from riskloom.operators.propagation import spread_minimum
+from riskloom.operators.skew import HotKeys
 from riskloom.sources.workspace import materialize, reusable
 
+# A graph that has shrunk to so few arcs is passed over in one task, which spares every shuffle.
+ARCS_PER_TASK = 200_000
+
 
 def connected_components(arcs: DataFrame) -> DataFrame:
     """The groups of nodes that chains of links connect.
 
-    In each pass every node joins the node with the least hash within a few hops. The hashes are drawn anew each
-    time, so a chain shrinks by a constant factor per pass whatever its nodes are called.
+    In each pass every node joins the node with the least hash within two hops, so a hub and all its neighbours merge
+    at once. The hashes are drawn anew each time, so a chain shrinks by a constant factor per pass whatever its nodes
+    are called.
     """
     passes: list[DataFrame] = []
-    while True:
-        seeds = (
-            arcs.selectExpr("src AS node")
-            .distinct()
-            .selectExpr("node", f"struct(xxhash64(node, {len(passes)}), node) AS label")
-        )
-        nearest = spread_minimum(arcs, seeds, F.col("label"), until_settled=False)
-        passes.append(materialize(nearest.selectExpr("node", "label.node AS group")))
-        arcs = materialize(_regrouped(arcs, passes[-1]).where("src <> dst").distinct())
-        if arcs.isEmpty():
-            return _followed(passes[0], passes[1:])
+    while (arc_count := arcs.count()) or not passes:
+        join = _join_in_one_task if arc_count <= ARCS_PER_TASK else partial(lookup, like=HotKeys.of(arcs, ["src"]))
+        arcs = arcs.coalesce(1) if arc_count <= ARCS_PER_TASK else arcs
+        drawn = (f"named_struct('hash', xxhash64({end}, {len(passes)}), 'node', {end})" for end in ("src", "dst"))
+        nearest = arcs.groupBy("src").agg(F.expr(f"min(least({', '.join(drawn)})) AS label"))
+        moves = join(arcs, nearest, ["src"]).groupBy("dst").agg(F.min("label")["node"]).toDF("node", "group")
+        passes.append(materialize(moves))
+        for end in ("src", "dst"):
+            arcs = join(arcs, passes[-1].toDF(end, f"{end}_group"), [end])
+        arcs = materialize(arcs.selectExpr("src_group AS src", "dst_group AS dst").where("src <> dst").distinct())
+    groups = passes.pop()
+    for earlier in reversed(passes):
+        groups = _moved(earlier, "group", groups)
+    return reusable(groups) if passes else groups
+
+
+def _join_in_one_task(arcs: DataFrame, nodes: DataFrame, on: list[str]) -> DataFrame:
+    return arcs.join(nodes.coalesce(1).hint("shuffle_hash"), on)
 
 
 def communities(arcs: DataFrame, tolerance: float = 0.01) -> DataFrame:

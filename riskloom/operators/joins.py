@@ -13,18 +13,22 @@ from riskloom.schemas import SchemaError, quoted, require_columns
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left", like: DataFrame | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    like: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has one row per key. Null matches nothing.
 
     A dimension within the session's broadcast limit is broadcast. Beyond it both sides are shuffled, with the hot
     keys of ``facts`` salted. ``like`` names a cheaper table in which to look for these keys, for facts that are a
-    stream or costly to compute twice.
+    stream or costly to compute twice; or it gives the hot keys themselves, whatever their columns were called.
     """
     _require_lookup_kind(how)
     if is_small(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
-    hot = HotKeys.unless_small(facts if like is None else like, on)
+    hot = _hot_keys(facts if like is None else like, on)
     return hot.scatter(facts).join(hot.replicate(dimension), hot.salted(), how).drop(SALT)
 
 
@@ -55,6 +59,10 @@ def distinct_lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], h
     return joined.select("_key.*", "*").drop("_key")
 
 
+def _hot_keys(like: DataFrame | HotKeys, keys: Sequence[str]) -> HotKeys:
+    return HotKeys(keys, like.table) if isinstance(like, HotKeys) else HotKeys.unless_small(like, keys)
+
+
 def _require_lookup_kind(how: str) -> None:
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup is 'left' or 'inner', not {how!r}")

@@ -47,12 +47,15 @@ class HotKeys:
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Estimate the hot keys of ``df`` from a probe of its key columns."""
-        slots = 2 * shuffle_width(df)
         probe = df.select(*map(quoted, keys)).toDF(*_hot_names(keys)).sample(PROBE_FRACTION, seed=0)
-        counts = probe.groupBy(*probe.columns).count()
-        ways = F.ceil(F.col("count") * slots / counts.agg(F.sum("count")).scalar()).cast("int")
-        found = counts.select(*probe.columns, ways.alias("_ways")).where("_ways > 1").toArrow()
-        return cls(keys, df.sparkSession.createDataFrame(found) if found.num_rows else None)
+        return cls(keys, cls.counted(probe.groupBy(*probe.columns).count(), probe.columns).table)
+
+    @classmethod
+    def counted(cls, counts: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """The hot keys by a table that has each key once, with its ``count``."""
+        ways = F.ceil(F.col("count") * 2 * shuffle_width(counts) / counts.agg(F.sum("count")).scalar()).cast("int")
+        found = counts.select(*map(quoted, keys), ways).toDF(*_hot_names(keys), "_ways").where("_ways > 1").toArrow()
+        return cls(keys, counts.sparkSession.createDataFrame(found) if found.num_rows else None)
 
     @classmethod
     def unless_small(cls, df: DataFrame, keys: Sequence[str]) -> HotKeys:
