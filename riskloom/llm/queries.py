@@ -6,9 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import credentials, warc
+from riskloom.llm.decontamination import Decontaminator
+from riskloom.llm.language_model import train_and_score
+from riskloom.llm.line_dedup import FuzzyLines
 from riskloom.llm.line_quality import LineField
 from riskloom.llm.mixing import Mixture, mix_sources
+from riskloom.llm.near_dedup import NearDuplicates
 from riskloom.llm.quality_rules import QualityRules
+from riskloom.llm.suffix_dedup import remove_repeats
 from riskloom.llm.tables import Corpus, in_fold
 from riskloom.sources.workspace import new_path
 
@@ -54,6 +59,28 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 100 bytes that came earlier, and a digest of the rest."""
+    return remove_repeats(Corpus(spark, sf_dir).documents, min_bytes=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at a similarity of 0.85 between shingles of five words."""
+    return NearDuplicates(percent=85).components(Corpus(spark, sf_dir).documents)
+
+
+def fuzzy_line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the lines that equal or resemble earlier ones."""
+    rewritten = FuzzyLines().rewrite(Corpus(spark, sf_dir).documents)
+    return rewritten.select("doc_id", "n_lines", F.size("removed").cast("long").alias("n_removed"), "text")
+
+
 def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each page's record, as read back through the index of the archive that all pages were written to."""
     folder = new_path(spark, "archive")
@@ -68,6 +95,24 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     return QualityRules.fit(corpus.documents, corpus.labels).judge(corpus.documents)
 
 
+def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document leaks benchmark items, how many, and the greatest share of one that it has."""
+    corpus = Corpus(spark, sf_dir)
+    leaks = Decontaminator().leaks(corpus.documents, corpus.benchmark)
+    found = leaks.groupBy("doc_id").agg(F.countDistinct("item_id").alias("items"), F.max("common_share").alias("share"))
+    return corpus.documents.join(found, "doc_id", "left").selectExpr(
+        "doc_id", "share IS NOT NULL AS contaminated", "nvl(items, 0) AS n_items", "nvl(share, 0) AS common_share"
+    )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under a unigram and a hidden Markov model. A seventh is held out."""
+    _, scores = train_and_score(Corpus(spark, sf_dir).documents, training=~in_fold(7, 2))
+    return scores.selectExpr(
+        "doc_id", "NOT training AS held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def line_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality by the labels of its lines. A fifth of the documents is held out of the training."""
     corpus, held_out = Corpus(spark, sf_dir), in_fold(5, 0)

@@ -23,6 +23,14 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def padded(values: np.ndarray, lengths: np.ndarray, new_lengths: np.ndarray) -> np.ndarray:
+    """Each sequence filled up with zeros to its new length."""
+    offsets = offsets_of(new_lengths)
+    result = np.zeros(offsets[-1], values.dtype)
+    result[ranges(offsets[:-1], lengths)] = values
+    return result
+
+
 def sums(values: np.ndarray, offsets: np.ndarray, dtype: type = np.int64) -> np.ndarray:
     """The sum of each sequence; 0 for an empty one."""
     filled = offsets[1:] > offsets[:-1]

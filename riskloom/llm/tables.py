@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +15,8 @@ from riskloom.session import settings
 from riskloom.sources.files import literal
 from riskloom.sources.workspace import new_path
 
+_SUMS_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -48,6 +54,25 @@ def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *more)
 
 
+def content_digest() -> Column:
+    """128 bits of the SHA-256 of ``text``, by which exact copies are known."""
+    return F.unhex(F.substring(F.sha2("text", 256), 1, 32)).alias("content")
+
+
+def one_per_id(docs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` but null once, with its ``text``; of different texts, that with the least ``content_digest``.
+
+    The result is partitioned by ``doc_id``, so a join or a grouping on it needs no second shuffle of the texts.
+    """
+    texts = texts_of(docs).where("doc_id IS NOT NULL").repartition("doc_id")
+    return texts.groupBy("doc_id").agg(F.min(F.struct(content_digest(), "text"))["text"].alias("text"))
+
+
+def without_id(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the rows that ``one_per_id`` leaves out."""
+    return texts_of(docs).where("doc_id IS NULL")
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, as text, leaves the remainder ``fold``. False without an id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -66,6 +91,36 @@ def stored(df: DataFrame, large_rows: bool = False) -> DataFrame:
     return spark.read.schema(df.schema).parquet(literal(path))
 
 
+def summed(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], zeros: np.ndarray) -> np.ndarray:
+    """An array like ``zeros`` to which ``add`` has added every batch of ``rows``.
+
+    Each task gives one array, and these are summed in a tree, so that neither a task nor the caller gets many.
+    """
+    shape, dtype = zeros.shape, zeros.dtype
+
+    def summing(step: Callable[[np.ndarray, pa.RecordBatch], None]):
+        def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(shape, dtype)
+            for batch in batches:
+                step(total, batch)
+            if total.any():
+                yield pa.record_batch({"total": [total.tobytes()]})
+
+        return sum_task
+
+    def merge(total: np.ndarray, partials: pa.RecordBatch | pa.Table) -> None:
+        for partial in partials["total"]:
+            total += np.frombuffer(partial.as_buffer(), dtype).reshape(shape)
+
+    partials, tasks = rows.mapInArrow(summing(add), "total binary"), rows.rdd.getNumPartitions()
+    while tasks > _SUMS_PER_TASK:
+        tasks = math.ceil(tasks / _SUMS_PER_TASK)
+        partials = partials.repartition(tasks).mapInArrow(summing(merge), "total binary")
+    result = zeros.copy()
+    merge(result, partials.toArrow())
+    return result
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, at_most: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of the ``at_most`` labelled documents whose ids have the least hashes.
 

@@ -21,10 +21,10 @@ _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows in portions with about ``size`` bytes of ``column``, which bounds a task's memory. No text is cut."""
+def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows in portions with about ``CHUNK_BYTES`` of ``column``, which bounds a task's memory. No text is cut."""
     for batch in batches:
-        for rows in ragged.portions(pc.binary_length(batch[column]).to_numpy() + 1, size):
+        for rows in ragged.portions(pc.binary_length(batch[column]).to_numpy() + 1, CHUNK_BYTES):
             yield batch[rows]
 
 
@@ -70,14 +70,18 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """For each position, the eight bytes from there on as one integer. Zeros follow the end."""
+    return np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+
+
 def hash_texts(texts: pa.Array) -> np.ndarray:
     """A 64-bit hash of each whole text, the same in every task."""
     data, offsets = raw_bytes(texts)
     lengths = np.diff(offsets)
     pieces = (lengths + 7) // 8
     skipped = 8 * ragged.ranges(0, pieces)
-    eight_bytes_from = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
-    values = eight_bytes_from[np.repeat(offsets[:-1], pieces) + skipped]
+    values = eight_bytes(data)[np.repeat(offsets[:-1], pieces) + skipped]
     values &= _LOW_BYTES[np.minimum(np.repeat(lengths, pieces) - skipped, 8)]
     mixed = scramble(values ^ scramble(skipped))
     return scramble(ragged.sums(mixed, ragged.offsets_of(pieces), np.uint64) + lengths.astype(np.uint64))
