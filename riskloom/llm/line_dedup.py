@@ -5,7 +5,7 @@ first occurrence. Two of those are linked if their SimHashes agree in a whole bl
 enough. Of each connected group only the earliest occurrence in the corpus stays.
 
 The members of a block's bucket are compared with its most frequent line. Those that match it are connected through it
-and need not meet; only the others are compared with the rest of their bucket. No link that could join two groups is lost.
+and need not meet; only the others are compared with the rest of their bucket. So no link between two groups is lost.
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ from riskloom.operators.joins import lookup
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
-# One sum counts the votes for four bits, in lanes of 16 bits. A lane's bit 14 then tells whether they are a majority.
-_LANES = 0x0001_0001_0001_0001
-_MAJORITY_BIT = 14
-_WORDS_PER_SIMHASH = (1 << _MAJORITY_BIT) - 1
+# One sum counts the votes for eight bits, one in each byte. With a head start, a majority then sets the byte's bit 6.
+_LANES = 0x0101_0101_0101_0101
+_MAJORITY_BIT = 6
+_MOST_VOTES = 127
 
 
 def words_of(line: Column) -> Column:
@@ -37,53 +37,59 @@ class FuzzyLines:
     """Links lines whose normal forms differ by an edit distance of at most ``100 - percent`` percent of the longer.
 
     A SimHash has ``hashes`` times 64 bits, voted on by the line's distinct words, and is cut into blocks of 32. By the
-    pigeonhole principle, lines that differ in fewer bits than there are blocks always share one. Lines further apart do
-    with falling odds, and are compared if they differ in at most a quarter of the bits. A line with more distinct words
-    than the counters hold gets one SimHash for each share of them.
+    pigeonhole principle, SimHashes that differ in fewer bits than there are blocks always share one. Those further
+    apart do with falling odds, and count if they differ in at most a quarter of the bits. A line of more than 127
+    distinct words gets one SimHash for each equal share of them, so lines of any length are read whole.
 
-    Lines end at line feeds, and are ordered by ``doc_id`` and then by number. A line without a word always stays. A null
-    text stays null. Repeated rows are one document and all get its result; of different texts under one id, one takes
-    part (see ``one_per_id``) and the others stay as they are, as does a row without an id.
+    Lines end at line feeds, and are ordered by ``doc_id`` and then by number. A line without a word always stays. A
+    null text stays null. Repeated rows are one document and all get its result; of different texts under one id, one
+    takes part (see ``one_per_id``) and the others stay as they are, as does a row without an id.
     """
 
     percent: int = 80
     hashes: int = 3
 
     def rewrite(self, docs: DataFrame) -> DataFrame:
-        """Each row's ``doc_id``, its ``n_lines``, the numbers from 0 of the ``removed`` ones, and the ``text`` left."""
+        """Each row's ``doc_id``, ``n_lines``, the numbers from 0 of the ``removed`` ones, and the ``text`` left."""
         rows = self._with_removed(docs.select(F.col("doc_id").cast("long"), "text"))
         n_lines = F.coalesce(F.array_size(F.split("row.text", "\n")), F.lit(0)).cast("long")
         return rows.select("row.doc_id", n_lines.alias("n_lines"), "removed", _remaining_text().alias("text"))
 
     def keep(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with all its columns and the ``text`` that is left. A document that loses all but blank lines goes."""
-        rows = self._with_removed(docs).select("removed", F.col("row").withField("text", _remaining_text()).alias("row"))
+        """``docs`` with all its columns and the ``text`` left. A document that loses all but blank lines goes."""
+        rows = self._with_removed(docs).withColumn("row", F.col("row").withField("text", _remaining_text()))
         return rows.where((F.size("removed") == 0) | F.col("row.text").rlike(r"\S")).select("row.*")
 
     def simhashes(self, docs: DataFrame) -> DataFrame:
-        """Each line with a word: ``doc_id``, ``number``, two hashes that identify its normal form, and its SimHash."""
-        lines = one_per_id(docs).withColumn("version", F.xxhash64("text"))
-        lines = lines.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        lines = lines.withColumn("words", words_of(F.col("line")))
+        """Each SimHash with its line's ``doc_id`` and ``number``, and hashes of the text and of the normal form."""
         line = ["doc_id", "version", "number", "form_0", "form_1"]
-        words = (
-            lines.withColumns({f"form_{seed}": F.xxhash64(F.lit(seed), "words") for seed in (0, 1)})
-            .select(*line, F.posexplode(F.array_distinct("words")).alias("index", "word"))
-            .withColumn("hash", F.xxhash64("word"))
-            .selectExpr(
-                *line,
-                f"index div {_WORDS_PER_SIMHASH} AS share",
-                *(f"xxhash64({seed}, hash) AS hash_{seed}" for seed in range(self.hashes)),
-            )
+        votes = (
+            one_per_id(docs)
+            .withColumn("version", F.xxhash64("text"))
+            .select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+            .withColumn("words", words_of(F.col("line")))
+            .withColumns({f"form_{seed}": F.xxhash64(F.lit(seed), "words") for seed in (0, 1)})
+            .select(*line, F.array_distinct("words").alias("words"))
+            # An inner explode would make Spark infer a filter that normalises every line a second time.
+            .select(*line, F.size("words").alias("voters"), F.posexplode_outer("words").alias("index", "word"))
+            .where("index IS NOT NULL")
+            .selectExpr(*line, f"index * ceil(voters / {_MOST_VOTES}) div voters AS share", "xxhash64(word) AS hash")
+            .withColumns({f"hash_{seed}": F.xxhash64(F.lit(seed), "hash") for seed in range(self.hashes)})
+        )
+        tallies = votes.groupBy(*line, "share").agg(
+            F.expr(f"({1 << _MAJORITY_BIT} - count(*) div 2 - 1) * {_LANES} AS head_start"),
+            *(
+                F.expr(f"sum(shiftright(hash_{seed}, {bit}) & {_LANES}) AS votes_{seed}_{bit}")
+                for seed in range(self.hashes)
+                for bit in range(8)
+            ),
         )
-        head_start = f"({1 << _MAJORITY_BIT} - count(*) div 2 - 1) * {_LANES}"
 
-        def simhash(seed: int) -> Column:
-            votes = (f"sum(shiftright(hash_{seed}, {bit}) & {_LANES})" for bit in range(16))
-            bits = (f"shiftright({vote} + {head_start}, {_MAJORITY_BIT}) & {_LANES}" for vote in votes)
-            return F.expr(" | ".join(f"shiftleft({won}, {bit})" for bit, won in enumerate(bits))).alias(f"simhash_{seed}")
+        def simhash(seed: int) -> str:
+            won = (f"shiftright(votes_{seed}_{bit} + head_start, {_MAJORITY_BIT}) & {_LANES}" for bit in range(8))
+            return " | ".join(f"shiftleft({lanes}, {bit})" for bit, lanes in enumerate(won)) + f" AS simhash_{seed}"
 
-        return words.groupBy(*line, "share").agg(*map(simhash, range(self.hashes))).drop("share")
+        return tallies.selectExpr(*line, *map(simhash, range(self.hashes)))
 
     def _with_removed(self, docs: DataFrame) -> DataFrame:
         """Each row of ``docs`` as the struct ``row``, with the sorted numbers of its ``removed`` lines."""
@@ -91,24 +97,24 @@ class FuzzyLines:
         simhash = [f"simhash_{seed}" for seed in range(self.hashes)]
         forms = stored(
             lines.groupBy("form_0", "form_1", *simhash)
-            .agg(F.min(F.struct("doc_id", "number", "version")).alias("line"), F.count("*").alias("occurrences"))
-            .select("line", "occurrences", *simhash)
+            .agg(F.min(F.struct("doc_id", "number", "version")).alias("first"), F.count("*").alias("occurrences"))
+            .select("first.*", "occurrences", F.array(*simhash).alias("simhash"))
         )
-        repeats = lines.join(forms.select("line.doc_id", "line.number"), ["doc_id", "number"], "left_anti")
+        repeats = lines.join(forms, ["doc_id", "number"], "left_anti")
         variants = least_connected(self._links(forms, docs)).where("node <> least").select("node.*")
-        removals = (
+        removals = stored(
             variants.unionByName(repeats.select(*variants.columns))
             .groupBy("doc_id", "version")
             .agg(F.sort_array(F.collect_set("number")).alias("removed"))
         )
         rows = texts_of(docs, F.struct("*").alias("row")).select("doc_id", F.xxhash64("text").alias("version"), "row")
-        return rows.join(stored(removals), ["doc_id", "version"], "left").selectExpr("row", "nvl(removed, array()) removed")
+        return rows.join(removals, ["doc_id", "version"], "left").selectExpr("row", "nvl(removed, array()) AS removed")
 
     def _links(self, forms: DataFrame, docs: DataFrame) -> DataFrame:
         """Links (``src``, ``dst``) between first occurrences, enough to connect all that are linked."""
-        blocks = [f"shiftrightunsigned(simhash_{seed}, {shift})" for seed in range(self.hashes) for shift in (0, 32)]
+        blocks = [f"shiftright(simhash[{seed}], {shift})" for seed in range(self.hashes) for shift in (0, 32)]
         buckets = ", ".join(f"{number << 32}L + ({block} & {2**32 - 1})" for number, block in enumerate(blocks))
-        entries = forms.selectExpr(f"explode(array({buckets})) AS bucket", "line.doc_id", "line.number")
+        entries = forms.selectExpr(f"explode(array({buckets})) AS bucket", "doc_id", "number")
         members = stored(with_shared_counts(entries, "bucket").selectExpr("bucket", "struct(doc_id, number) AS place"))
         details = stored(_details(members, forms, docs))
         ranked = members.join(details.select("place", "occurrences"), "place")
@@ -119,7 +125,7 @@ class FuzzyLines:
         strays = spokes.join(linked, ["src", "dst"], "left_anti").select("bucket", "src")
         others = strays.join(spokes.selectExpr("bucket", "src AS dst"), "bucket").where("src <> dst")
         further = self._verified(others.selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst"), details)
-        return linked.unionByName(stored(further)).selectExpr("src_line AS src", "dst_line AS dst")
+        return linked.unionByName(further).selectExpr("src_line AS src", "dst_line AS dst")
 
     def _verified(self, pairs: DataFrame, details: DataFrame) -> DataFrame:
         """Those ``pairs`` that are close by Hamming and by edit distance.
@@ -127,12 +133,13 @@ class FuzzyLines:
         The edit distance takes time with the square of the length. It is spared where replacing the words that differ,
         place by place, is already cheap enough.
         """
-        hamming = " + ".join(f"bit_count(src_simhash_{seed} ^ dst_simhash_{seed})" for seed in range(self.hashes))
+        hamming = " + ".join(f"bit_count(a[{seed}] ^ b[{seed}])" for seed in range(self.hashes))
         allowed = f"int(greatest(src_length, dst_length) * {100 - self.percent}L div 100)"
         replacement = "if(a <=> b, 0, greatest(length(a), length(b)) + int(a IS NULL OR b IS NULL))"
         costs = f"zip_with(split(src_form, ' '), split(dst_form, ' '), (a, b) -> {replacement})"
         close = f"""
-            CASE WHEN {hamming} > {16 * self.hashes} OR abs(src_length - dst_length) > {allowed} THEN false
+            CASE WHEN abs(src_length - dst_length) > {allowed} THEN false
+                 WHEN forall(src_simhashes, a -> forall(dst_simhashes, b -> {hamming} > {16 * self.hashes})) THEN false
                  WHEN aggregate({costs}, 0, (total, cost) -> total + cost) <= {allowed} THEN true
                  ELSE levenshtein(src_form, dst_form, {allowed}) >= 0 END"""
         compared = with_both_ends(pairs.select("src", "dst").distinct(), details.drop("occurrences"))
@@ -140,17 +147,23 @@ class FuzzyLines:
 
 
 def _details(members: DataFrame, forms: DataFrame, docs: DataFrame) -> DataFrame:
-    """Each ``place`` among ``members`` with its normal ``form`` as text, its ``length`` and its row of ``forms``."""
-    wanted = members.groupBy("place.doc_id").agg(F.collect_set("place.number").alias("numbers"))
-    texts = (
+    """Each ``place`` among ``members`` with all that a comparison needs. Only these lines are shuffled as text."""
+    wanted = (
+        forms.join(members.select("place.*"), ["doc_id", "number"], "left_semi")
+        .groupBy("doc_id", "number", "version", "occurrences")
+        .agg(F.collect_list("simhash").alias("simhashes"))
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("number", "version", "occurrences", "simhashes")).alias("wanted"))
+    )
+    return (
         one_per_id(docs)
         .join(wanted, "doc_id")
         .withColumn("lines", F.split("text", "\n"))
-        .select("doc_id", "lines", F.explode("numbers").alias("number"))
-        .select("doc_id", "number", F.array_join(words_of(F.expr("lines[number]")), " ").alias("form"))
+        .select("doc_id", "lines", F.inline("wanted"))
+        .withColumn("form", F.array_join(words_of(F.expr("lines[number]")), " "))
+        .withColumns({"place": F.struct("doc_id", "number"), "line": F.struct("doc_id", "number", "version")})
+        .select("place", "line", "occurrences", "simhashes", "form", F.length("form").alias("length"))
     )
-    described = texts.join(forms.select("line.doc_id", "line.number", "*"), ["doc_id", "number"])
-    return described.selectExpr("struct(doc_id, number) AS place", "form", "length(form) AS length", *forms.columns)
 
 
 def _remaining_text() -> Column:

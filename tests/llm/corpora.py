@@ -56,7 +56,7 @@ def odd_rows(first_id=9000):
     repeated = writer.text(3)
     texts = [None, None, "", " \t\r\n\x0b\x0c", "\n\n", "one", "İ ǅ 𝒳😀 日本語 x\x00y  ", "x" * 3000]
     return [
-        *enumerate([*texts, writer.text(900, 100)], first_id),
+        *enumerate([*texts, writer.text(300, 300)], first_id),
         (first_id + 50, repeated),
         (first_id + 50, repeated),
         (-7, writer.text(2)),

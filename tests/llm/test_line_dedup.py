@@ -2,7 +2,9 @@
 
 import itertools
 import re
+from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from riskloom.llm.line_dedup import FuzzyLines
@@ -15,31 +17,36 @@ def normal_form(line):
 
 
 def edit_distance(left, right):
-    above = list(range(len(right) + 1))
-    for row, a in enumerate(left, 1):
-        costs = [row]
-        for column, b in enumerate(right):
-            costs.append(min(costs[-1] + 1, above[column + 1] + 1, above[column] + (a != b)))
-        above = costs
-    return above[-1]
+    columns, others = np.arange(len(right) + 1), np.array([*map(ord, right)])
+    costs = columns
+    for row, character in enumerate(left, 1):
+        costs = np.append(row, np.minimum(costs[1:] + 1, costs[:-1] + (others != ord(character))))
+        costs = np.minimum.accumulate(costs - columns) + columns
+    return costs[-1]
+
+
+def are_candidates(simhashes):
+    blocks = [(x ^ y) >> shift & 0xFFFFFFFF for x, y in zip(*simhashes) for shift in (0, 32)]
+    return 0 in blocks and sum(map(int.bit_count, blocks)) <= 48
 
 
 def brute_force(rows, simhashes):
-    """The removed line numbers by ``doc_id``, given each line's SimHash."""
-    texts = dict(rows)
+    """The removed line numbers by ``doc_id``, given each line's SimHashes."""
     lines = sorted((row.doc_id, row.number, *row[-3:]) for row in simhashes)
-    firsts = {}
+    firsts, hashes = {}, defaultdict(list)
     for doc_id, number, *simhash in lines:
-        firsts.setdefault(normal_form(texts[doc_id].split("\n")[number]), ((doc_id, number), simhash))
-    least = {place: place for place, _ in firsts.values()}
-    for (left, (a, left_hash)), (right, (b, right_hash)) in itertools.combinations(firsts.items(), 2):
-        blocks = [(x ^ y) >> shift & 0xFFFFFFFF for x, y in zip(left_hash, right_hash) for shift in (0, 32)]
-        if 0 in blocks and sum(map(int.bit_count, blocks)) <= 48 and least[a] != least[b]:
+        hashes[doc_id, number].append(simhash)
+    split = {doc_id: (text or "").split("\n") for doc_id, text in rows if doc_id is not None}
+    for doc_id, number in hashes:
+        firsts.setdefault(normal_form(split[doc_id][number]), (doc_id, number))
+    least = {place: place for place in firsts.values()}
+    for (left, a), (right, b) in itertools.combinations(firsts.items(), 2):
+        if least[a] != least[b] and any(map(are_candidates, itertools.product(hashes[a], hashes[b]))):
             if 5 * edit_distance(left, right) <= max(len(left), len(right)):
                 low, high = sorted((least[a], least[b]))
                 least = {place: low if group == high else group for place, group in least.items()}
     removed = {line[:2] for line in lines} - set(least.values())
-    return {doc_id: sorted(number for owner, number in removed if owner == doc_id) for doc_id in texts}
+    return {doc_id: sorted(number for owner, number in removed if owner == doc_id) for doc_id, _ in rows}
 
 
 def assert_exact(spark, rows):
@@ -81,7 +88,7 @@ def test_lines_that_do_not_match_their_hub_still_meet(spark, as_if_large):
 
 
 def test_each_bit_of_a_simhash_is_the_majority_of_the_distinct_words(spark):
-    line = Writer().line(300)
+    line = Writer().line(127)
     distinct = frame(spark, "word string", [(word,) for word in set(normal_form(line).split())])
     hashes = distinct.select(*(F.xxhash64(F.lit(seed), F.xxhash64("word")) for seed in range(3))).collect()
     simhashes = FuzzyLines().simhashes(documents(spark, [(1, line)]))
