@@ -2,7 +2,7 @@
 
 Every document is read as passages that overlap by half, and every benchmark item as pieces of the same length. A
 passage whose cosine with a piece in the latent space is high enough is a candidate. The item is then aligned with the
-words around the passage, by their longest common subsequence and their longest common run, and its answer is looked for.
+words around the passage, by their longest common subsequence and run, and its answer is looked for.
 
 The corpus is scanned once per block of items and never shuffled.
 """

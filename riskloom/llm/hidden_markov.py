@@ -63,7 +63,7 @@ class HiddenMarkov:
         return ragged.sums(by_symbol, ragged.offsets_of(lengths), float)
 
     def _forward(self, forward: np.ndarray, chains: Lockstep) -> tuple[np.ndarray, np.ndarray]:
-        """Turn emission probabilities, in place, into forward ones that are scaled to sum to one; give the scales too."""
+        """Turn emission probabilities, in place, into forward ones scaled to sum to one; give the scales too."""
         scale, ones = np.empty((len(forward), 1)), np.ones((len(self.initial), 1))
         for before, now in [(None, chains.first), *chains.steps]:
             current = forward[now]

@@ -99,7 +99,8 @@ class Vocabulary:
 
     def _with_symbols(self, tokens: DataFrame) -> DataFrame:
         shared = F.expr(f"int(pmod(xxhash64(left(token, 1), right(token, 1)), {self.shared_symbols}))")
-        return tokens.join(F.broadcast(self.frequent), "token", "left").withColumn("symbol", F.coalesce("symbol", shared))
+        joined = tokens.join(F.broadcast(self.frequent), "token", "left")
+        return joined.withColumn("symbol", F.coalesce("symbol", shared))
 
 
 @dataclass(frozen=True)

@@ -88,7 +88,7 @@ def singular_vectors(
 
 
 def _orthonormal(columns: np.ndarray, duals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``columns`` times the inverse root of ``duals.T @ columns``, and the roots of that matrix's falling eigenvalues."""
+    """``columns`` times the inverse root of ``duals.T @ columns``, and the roots of its falling eigenvalues."""
     values, vectors = np.linalg.eigh(duals.T @ columns)
     kept = np.flatnonzero(values > 1e-6 * values.max(initial=0))[::-1]
     return columns @ (vectors[:, kept] / np.sqrt(values[kept])), np.sqrt(values[kept])

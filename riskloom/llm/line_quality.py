@@ -100,9 +100,10 @@ class LineField:
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunks(batches):
                 lines = _Lines.of(chunk["text"])
-                offsets = ragged.offsets_of(lines.counts)
-                good, *_ = self.forward_backward(_with_neighbours(lines.features, lines.counts), Lockstep.of(lines.counts))
-                score = ragged.sums(good * lines.sizes, offsets, float) / np.maximum(ragged.sums(lines.sizes, offsets), 1)
+                offsets, chains = ragged.offsets_of(lines.counts), Lockstep.of(lines.counts)
+                good, *_ = self.forward_backward(_with_neighbours(lines.features, lines.counts), chains)
+                length = np.maximum(ragged.sums(lines.sizes, offsets), 1)
+                score = ragged.sums(good * lines.sizes, offsets, float) / length
                 bad = np.flatnonzero(good < 0.5)
                 bad_lines = pa.ListArray.from_arrays(np.searchsorted(bad, offsets), lines.numbers[bad].astype(np.int32))
                 yield pa.record_batch(

@@ -14,7 +14,7 @@ from riskloom.operators.skew import HotKeys
 
 
 def with_shared_counts(entries: DataFrame, key: str) -> DataFrame:
-    """The ``entries`` whose ``key`` occurs more than once, with its ``count``. The counts also tell which keys to salt."""
+    """The ``entries`` whose ``key`` occurs more than once, with its ``count``. The counts tell what to salt."""
     shared = stored(entries.groupBy(key).count().where("count > 1"))
     return lookup(entries, shared, [key], "inner", like=None if is_small(shared) else HotKeys.counted(shared, [key]))
 

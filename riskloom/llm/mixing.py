@@ -52,7 +52,7 @@ class Mixture:
         return Fraction(str(self.weights.get(node, self.weights.get(anywhere, 1))))
 
     def allot(self, supply: Mapping[Node, int], budget: int) -> dict[Node, int]:
-        """Each usable leaf's share of ``budget``, given its tokens. The shares add up to it unless all are exhausted."""
+        """Each usable leaf's share of ``budget``, given its tokens. They add up to it unless all are exhausted."""
         capacity = {
             leaf: tokens * self.max_epochs
             for leaf, tokens in sorted(supply.items(), key=repr)
@@ -103,8 +103,8 @@ def mix_sources(
     """
     tokens = F.regexp_count(F.col("text").cast("string"), F.lit(WORD)) if tokens is None else tokens
     lang, source = (F.col(name).cast("string") for name in ("lang", "source"))
-    domains = F.create_map(*(F.lit(name) for pair in mixture.domains.items() for name in pair)).cast("map<string, string>")
-    domain = F.coalesce(F.try_element_at(domains, source), F.lit(mixture.other_domain))
+    domains = F.create_map(*(F.lit(name) for pair in mixture.domains.items() for name in pair))
+    domain = F.coalesce(F.try_element_at(domains.cast("map<string, string>"), source), F.lit(mixture.other_domain))
     sized = stored(
         docs.select(F.col("doc_id").cast("long"), domain, lang, source, tokens.cast("long"))
         .toDF("doc_id", *LEVELS, "n_tokens")

@@ -57,7 +57,7 @@ class NearDuplicates:
         return SetSketch(self.bands * self.band_registers)
 
     def components(self, docs: DataFrame) -> DataFrame:
-        """Each ``doc_id`` with ``n_shingles``, the least id connected to it (``component_id``), and if that is ``kept``."""
+        """Each ``doc_id`` with ``n_shingles``, the least connected id as ``component_id``, and if it is ``kept``."""
         sketched = stored(self._sketches(docs))
         documents = _least(sketched.where("doc_id IS NOT NULL"), "doc_id", "content", "n_shingles", "registers")
         originals = stored(_least(documents.where("n_shingles > 0"), "content", "doc_id", "n_shingles", "registers"))
@@ -101,8 +101,8 @@ class NearDuplicates:
         members = stored(self._bucket_members(originals))
         texts = stored(one_per_id(docs).join(members.select("doc_id").distinct(), "doc_id"))
         small = members.where(F.col("count") <= self.small_bucket)
-        neighbours = small.selectExpr("bucket", "doc_id AS src").join(small.selectExpr("bucket", "doc_id AS dst"), "bucket")
-        candidates = neighbours.where("src < dst").select("src", "dst")
+        sources, targets = (small.selectExpr("bucket", f"doc_id AS {end}") for end in ("src", "dst"))
+        candidates = sources.join(targets, "bucket").where("src < dst").select("src", "dst")
         crowded = members.where(F.col("count") > self.small_bucket)
         if crowded.isEmpty():
             return least_connected(self._confirmed(candidates, originals, texts))
@@ -117,8 +117,8 @@ class NearDuplicates:
         """``bucket``, ``doc_id`` and the ``count`` of members, for the buckets that have more than one."""
         width = 2 * self.band_registers
         bands = originals.selectExpr("doc_id", "registers", f"explode(sequence(0, {self.bands - 1})) AS band")
-        entries = bands.selectExpr(f"xxhash64(band, substring(registers, band * {width} + 1, {width})) AS bucket", "doc_id")
-        return with_shared_counts(entries, "bucket")
+        bucket = f"xxhash64(band, substring(registers, band * {width} + 1, {width})) AS bucket"
+        return with_shared_counts(bands.selectExpr(bucket, "doc_id"), "bucket")
 
     def _confirmed(self, pairs: DataFrame, originals: DataFrame, texts: DataFrame) -> DataFrame:
         """Those ``pairs`` that their registers do not rule out and their full sets confirm, as a stored table."""
@@ -162,11 +162,11 @@ class NearDuplicates:
                 yield chunk.select(["doc_id"]).append_column("shingles", shingles)
 
         listed = texts.mapInArrow(list_shingles, "doc_id long, shingles array<long>")
-        entries = listed.withColumn("size", F.size("shingles")).selectExpr("doc_id", "size", "explode(shingles) shingle")
+        entries = listed.withColumn("size", F.size("shingles")).withColumn("shingle", F.explode("shingles"))
         document = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
         whole = document.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return (
-            with_shared_counts(entries, "shingle")
+            with_shared_counts(entries.drop("shingles"), "shingle")
             .withColumns({"rest": F.row_number().over(document), "typical": F.sum("count").over(whole) / F.col("size")})
             .where(f"100L * rest >= {self.percent}L * size")
             .withColumn("reach", F.expr(f"rest * {100 + self.percent}L div {self.percent} - size"))
@@ -191,9 +191,9 @@ def _open_pairs(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
     grouped = prefixes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     entries = stored(grouped.selectExpr("shingle", "doc_id", "nvl(least, doc_id) AS group", "size", "reach"))
     smaller = entries.where("size <= reach").toDF("shingle", "dst", "dst_group", "dst_size", "dst_reach")
-    summed = smaller.groupBy("shingle", "dst_group").agg(F.min("dst_size").alias("low"), F.max("dst_reach").alias("high"))
+    bounds = F.min("dst_size").alias("low"), F.max("dst_reach").alias("high")
     return (
-        entries.join(stored(summed), "shingle")
+        entries.join(stored(smaller.groupBy("shingle", "dst_group").agg(*bounds)), "shingle")
         .where("group <> dst_group AND size BETWEEN low AND high AND low <= reach")
         .join(smaller, ["shingle", "dst_group"])
         .where("size BETWEEN dst_size AND dst_reach AND dst_size <= reach")

@@ -83,7 +83,8 @@ class QualityRules:
                 yield chunk.select(["doc_id", "label"]).append_column("features", features)
 
         sample = labelled_sample(docs, labels, sample_size)
-        table = sample.mapInArrow(describe, "doc_id long, label int, features array<double>").toArrow().sort_by("doc_id")
+        table = sample.mapInArrow(describe, "doc_id long, label int, features array<double>").toArrow()
+        table = table.sort_by("doc_id")
         rows = pc.list_flatten(table["features"]).to_numpy().reshape(-1, len(FEATURES))
         return cls(booster.fit(rows, table["label"].to_numpy(), [direction for *_, direction in FEATURES]))
 
@@ -106,7 +107,8 @@ class QualityRules:
 
         @F.arrow_udf(_VERDICT)
         def quality_verdict(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([judge_chunk(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})])])
+            batch = pa.record_batch({"text": texts})
+            return pa.concat_arrays([judge_chunk(chunk["text"]) for chunk in chunks([batch])])
 
         return quality_verdict(F.coalesce(F.col("text").cast("string"), F.lit("")))
 

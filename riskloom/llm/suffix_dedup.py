@@ -1,9 +1,9 @@
 """Removing repeated substrings by distributed prefix doubling over the suffixes of all documents.
 
 A suffix's rank at some length is the first position in the corpus at which its prefix of that length occurs. The first
-ranks come from the bytes themselves. Each round then pairs the rank at a position with the rank a growing offset further
-on, has Spark sort the pairs, and ranks them anew, until the prefixes reach the threshold or all are unique. What is then
-not its own rank starts a repeat. Equality of prefixes rests on bytes and ranks only; hashes just divide the work.
+ranks come from the bytes themselves. Each pass then pairs the rank at a position with the rank a growing offset
+further on, has Spark sort the pairs, and ranks them anew, until the prefixes reach the threshold or all are unique.
+What is then not its own rank starts a repeat. Prefixes are compared by bytes and ranks; hashes only divide the work.
 
 Three things keep this far below one row per byte, and none changes the result:
 

@@ -1,7 +1,7 @@
 """WARC archives with an index, so that a selection of records is read without scanning the archives.
 
 An archive folder holds ``records/*.warc.gz``, with one gzip member per record, and the Parquet table ``index``. Tasks
-open the files through ``pyarrow.fs``, so the folder must be on a file system that PyArrow knows and all executors share.
+open the files through ``pyarrow.fs``, so the folder must be on a shared file system that PyArrow knows.
 The index is committed by Spark, and so names only the files of tasks that succeeded.
 """
 
@@ -115,8 +115,9 @@ def read_pages(selection: DataFrame, folder: str) -> DataFrame:
     """``page_id``, ``url`` and ``html`` for rows of the index. Each payload is read once, however often revisited."""
     wanted = selection.select("page_id", "url", "payload_digest")
     responses = read_index(selection.sparkSession, folder).where("record_type = 'response'")
-    needed = responses.dropDuplicates(["payload_digest"]).join(wanted.select("payload_digest").distinct(), "payload_digest")
-    payloads = stored(read_records(needed, folder).select("payload_digest", F.col("payload").cast("string").alias("html")))
+    digests = wanted.select("payload_digest").distinct()
+    needed = responses.dropDuplicates(["payload_digest"]).join(digests, "payload_digest")
+    payloads = stored(read_records(needed, folder).selectExpr("payload_digest", "string(payload) AS html"))
     return lookup(wanted, payloads, ["payload_digest"]).select("page_id", "url", "html")
 
 

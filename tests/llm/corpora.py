@@ -25,8 +25,8 @@ class Writer:
     """Invents prose from a vocabulary of its own, in which some words are much more frequent than others."""
 
     def __init__(self, seed=0, letters="abcdefghijklmnopqrstuvwxyzéß", vocabulary=5000):
-        self.random = random.Random(seed)
-        self.vocabulary = ["".join(self.random.choices(letters, k=self.random.randint(2, 9))) for _ in range(vocabulary)]
+        self.random = dice = random.Random(seed)
+        self.vocabulary = ["".join(dice.choices(letters, k=dice.randint(2, 9))) for _ in range(vocabulary)]
 
     def words(self, count):
         return [self.vocabulary[int(len(self.vocabulary) * self.random.random() ** 3)] for _ in range(count)]

@@ -56,7 +56,8 @@ def test_weak_parts_count_only_beside_a_complementary_one(spark):
 
 def test_dense_and_odd_texts_equal_a_comparison_of_all_parts(spark, as_if_large):
     dice = random.Random(0)
-    pieces = [ACCESS, RANDOM, "login=nobody", "pwd=madeup", "ftp://h.example", "token=", "é😀", "\n", "\n\n", " ", " " * 90]
+    pieces = [ACCESS, RANDOM, "login=nobody", "pwd=madeup", "ftp://h.example", "token=", "é😀"]
+    pieces += ["\n", "\n\n", " ", " " * 90]
     rows = [(doc_id, "".join(dice.choices(pieces, k=doc_id))) for doc_id in range(120)]
     rows += [*odd_rows(), (500, "word " * 100_000 + ACCESS), (501, "ab12" * 50_000), rows[-1], (None, ACCESS)]
     found = [(doc_id, list(map(tuple, spans))) for doc_id, spans in find_secrets(documents(spark, rows)).collect()]

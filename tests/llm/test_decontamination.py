@@ -42,7 +42,8 @@ def test_retrieval_finds_nine_tenths_of_the_paraphrases_that_a_full_comparison_f
         for doc_id, text in enumerate(plain[1])
         if common_lengths(item, text)[0] >= 0.65 * len(item)
     }
-    leaks = Decontaminator().leaks(documents(spark, list(enumerate(texts))), frame(spark, ITEMS, list(enumerate(items))))
+    docs = documents(spark, list(enumerate(texts)))
+    leaks = Decontaminator().leaks(docs, frame(spark, ITEMS, list(enumerate(items))))
     found = {(row.doc_id, row.item_id) for row in leaks.collect()}
     assert found <= expected and len(expected) == 60 and len(found) >= 54
 

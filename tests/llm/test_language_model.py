@@ -66,7 +66,7 @@ def test_the_recursions_equal_sums_over_all_paths():
     for symbols in sequences:
         paths = [np.array(path) for path in itertools.product(range(3), repeat=len(symbols))]
         weights = [
-            chain.initial[path[0]] * chain.transitions[path[:-1], path[1:]].prod() * chain.emissions[symbols, path].prod()
+            np.prod([chain.initial[path[0]], *chain.transitions[path[:-1], path[1:]], *chain.emissions[symbols, path]])
             for path in paths
         ]
         likelihoods.append(math.log10(sum(weights)))
