@@ -14,10 +14,11 @@ from riskloom.operators.rows import top_rows
 from riskloom.plans.masters import first_alerts
 from riskloom.plans.scoring.responses import CALL_ORDER, usable_scores
 from riskloom.schemas import PAIR
-from riskloom.sources.files import literal
+from riskloom.sources.files import literal, size_of
 from riskloom.sources.parquet import write_table
-from riskloom.sources.upsert import UpsertTable
+from riskloom.sources.upsert import UpsertTable, settled_layers
 
+MERGE_CALLS_FROM = 16
 _IDS = ("response_id", "request_id")
 
 
@@ -35,10 +36,9 @@ def merge_responses(requests: DataFrame, responses: DataFrame, table: str) -> No
     same_calls, same_requests = (F.col(name).between(*span[name]) for name in _IDS)
     calls = usable_scores(responses).distinct()
     if counted:
-        earlier = spark.read.schema("response_id bigint").parquet(*[literal(f"{table}/{folder}") for folder in counted])
-        calls = calls.join(earlier.where(same_calls), "response_id", "left_anti")
+        calls = calls.join(_counted_ids(verdicts, counted).where(same_calls), "response_id", "left_anti")
     owners = requests.where(same_requests & not_null(*PAIR)).select("request_id", *PAIR)
-    folder = f"calls/{uuid.uuid4().hex[:12]}"
+    folder = _new_folder()
     calls = write_table(
         lookup(calls, owners, ["request_id"], "inner", like=responses), f"{table}/{folder}", mode="error"
     )
@@ -52,7 +52,27 @@ def merge_responses(requests: DataFrame, responses: DataFrame, table: str) -> No
         F.max("max_score").alias("max_score"),
         F.sum("scored_calls").alias("scored_calls"),
     )
-    verdicts.upsert(merged, counted_calls=[*counted, folder])
+    verdicts.upsert(merged, counted_calls=_merged_folders(verdicts, [*counted, folder]))
+
+
+def _counted_ids(verdicts: UpsertTable, folders: list[str]) -> DataFrame:
+    paths = [literal(f"{verdicts.path}/{folder}") for folder in folders]
+    return verdicts.spark.read.schema("response_id bigint").parquet(*paths)
+
+
+def _merged_folders(verdicts: UpsertTable, folders: list[str]) -> list[str]:
+    """``folders`` of counted calls, with the newest merged into one by the rule that bounds the table's layers."""
+    sizes = [size_of(verdicts.spark, f"{verdicts.path}/{folder}") for folder in folders]
+    settled = settled_layers(sizes, MERGE_CALLS_FROM)
+    if settled == len(folders):
+        return folders
+    merged = _new_folder()
+    _counted_ids(verdicts, folders[settled:]).orderBy("response_id").write.parquet(f"{verdicts.path}/{merged}")
+    return [*folders[:settled], merged]
+
+
+def _new_folder() -> str:
+    return f"calls/{uuid.uuid4().hex[:12]}"
 
 
 def current_verdicts(spark: SparkSession, table: str) -> DataFrame:

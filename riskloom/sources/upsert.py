@@ -3,10 +3,14 @@
 An upsert writes only the changed rows, into a folder of their own, and then creates a small manifest that lists the
 folders making up the table. Readers follow the newest manifest and take each key's newest row, so they never see
 half a write. There must be one writer at a time; a second one fails instead of losing the first one's rows.
+
+Small layers are merged among themselves, so their number stays bounded and a large base is seldom rewritten. A large
+layer is partitioned by a hash of the first key, so a merge opens only the partitions that hold its keys.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
@@ -18,9 +22,22 @@ from pyspark.sql.types import StructType
 from riskloom.operators.rows import top_row
 from riskloom.schemas import SchemaError
 from riskloom.sources import files
+from riskloom.sources.parquet import write_table
 
 DELETED = "_deleted"
 _VERSION = "_version"
+_PARTITION = "key_partition"
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def settled_layers(sizes: Sequence[int], merge_from: int) -> int:
+    """How many of the layers with these sizes, oldest first, stay as they are; the others are to be merged.
+
+    Below ``merge_from`` layers all stay. Otherwise merging starts at the oldest layer that the later ones outweigh.
+    Each row is thus rewritten a logarithmic number of times, and as few layers stay.
+    """
+    outweighed = (index for index, size in enumerate(sizes[:-1]) if size <= sum(sizes[index + 1 :]))
+    return next(outweighed, len(sizes)) if len(sizes) >= merge_from else len(sizes)
 
 
 class UpsertTable:
@@ -66,46 +83,84 @@ class UpsertTable:
         """
         if not self.exists:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        folders = [files.literal(f"{self.path}/data/{layer['folder']}") for layer in self._manifest["layers"]]
-        rows = self.spark.read.schema(StructType.fromJson(self._manifest["schema"])).parquet(*folders)
-        columns = [name for name in rows.columns if name not in (_VERSION, DELETED)]
+        layers = self._manifest["layers"]
+        rows = self._scan(self._folders(layers, keys_in))
         if where is not None:
             rows = rows.where(where)
         if keys_in is not None:
             given = [key for key in self.keys if key in keys_in.columns]
             rows = rows.join(keys_in.select(*given).distinct(), given, "left_semi")
-        if len(folders) > 1:
-            rows = top_row(rows, self.keys, [F.desc(_VERSION)])
-        return rows.where(f"NOT {DELETED}").select(*columns)
+        return (self._newest(rows) if len(layers) > 1 else rows).where(f"NOT {DELETED}").drop(_VERSION, DELETED)
 
     def upsert(self, changes: DataFrame, **notes: Any) -> None:
         """Insert or replace ``changes``, which has one row per key, and record ``notes`` in the same step.
 
-        A row whose optional ``DELETED`` column is true removes its key. Once there are ``compact_from`` layers and the
-        later ones outweigh the first, they are merged; rewriting thus costs a constant factor on what is upserted.
+        A row whose optional ``DELETED`` column is true removes its key. Once there are ``compact_from`` layers, the
+        newest are merged as ``settled_layers`` says.
         """
         self._commit(changes, self._manifest["layers"], notes)
-        first, *later = self._manifest["layers"]
-        if len(later) + 1 >= self.compact_from and sum(layer["bytes"] for layer in later) >= first["bytes"]:
+        layers = self._manifest["layers"]
+        settled = settled_layers([layer["bytes"] for layer in layers], self.compact_from)
+        if settled == 0:
             self.compact()
+        elif settled < len(layers):
+            # Deletions are carried along, since they may hide rows of the settled layers.
+            self._commit(self._newest(self._scan(self._folders(layers[settled:]))), layers[:settled], {})
 
     def compact(self) -> None:
         """Rewrite the current rows as one layer, which is read without a shuffle."""
         self._commit(self.read(), [], {})
 
+    @property
+    def layer_count(self) -> int:
+        return len(self._manifest["layers"])
+
     def unused_folders(self) -> list[str]:
         """Folders left by compaction or by a stopped write, for retention to remove once no reader needs them."""
         used = {layer["folder"] for layer in self._manifest["layers"]}
         data = f"{self.path}/data"
         return [f"{data}/{name}" for name in files.names_in(self.spark, data) if name not in used]
 
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        paths = [files.literal(f"{self.path}/data/{folder}") for folder in folders]
+        return self.spark.read.schema(StructType.fromJson(self._manifest["schema"])).parquet(*paths)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return top_row(rows, self.keys, [F.desc(_VERSION)])
+
+    def _folders(self, layers: Sequence[dict], keys_in: DataFrame | None = None) -> list[str]:
+        """The folders of ``layers`` that can hold ``keys_in``. At most one number per partition is collected."""
+        finest, wanted = max(layer.get("partitions", 1) for layer in layers), None
+        if finest > 1 and keys_in is not None and self.keys[0] in keys_in.columns:
+            key = F.col(self.keys[0]).cast(StructType.fromJson(self._manifest["schema"])[self.keys[0]].dataType)
+            wanted = [row[0] for row in keys_in.select(_partition_of(key, finest)).distinct().collect()]
+        folders = [layer["folder"] for layer in layers if "partitions" not in layer]
+        for layer in (layer for layer in layers if "partitions" in layer):
+            numbers = {number % layer["partitions"] for number in (range(finest) if wanted is None else wanted)}
+            folders += [f"{layer['folder']}/{_PARTITION}={number}" for number in numbers - {*layer["empty"]}]
+        return folders
+
+    def _write_layer(self, rows: DataFrame, version: int, partitions: int = 1) -> dict:
+        """A layer's size is known only once it is written. One that turns out large is written again, partitioned."""
+        folder = f"{version:010d}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.path}/data/{folder}"
+        if partitions > 1:
+            placed = rows.withColumn(_PARTITION, _partition_of(F.col(self.keys[0]), partitions))
+            placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
+            written, size = set(files.names_in(self.spark, path)), files.size_of(self.spark, path)
+            empty = [number for number in range(partitions) if f"{_PARTITION}={number}" not in written]
+            return {"folder": folder, "bytes": size, "partitions": partitions, "empty": empty}
+        stored, size = write_table(rows, path, mode="error"), files.size_of(self.spark, path)
+        if size > PARTITION_BYTES:
+            # Powers of two nest, so one set of numbers prunes all layers.
+            return self._write_layer(stored, version, 2 ** math.ceil(math.log2(size / PARTITION_BYTES)))
+        return {"folder": folder, "bytes": size}
+
     def _commit(self, rows: DataFrame, kept_layers: list[dict], notes: Mapping[str, Any]) -> None:
         version = self.version + 1
-        folder = f"{version:010d}-{uuid.uuid4().hex[:12]}"
         deleted = F.coalesce(DELETED, F.lit(False)) if DELETED in rows.columns else F.lit(False)
         rows = rows.withColumns({DELETED: deleted, _VERSION: F.lit(version)})
-        rows.write.parquet(f"{self.path}/data/{folder}")
-        layer = {"folder": folder, "bytes": files.size_of(self.spark, f"{self.path}/data/{folder}")}
+        layer = self._write_layer(rows, version)
         manifest = {
             "version": version,
             "keys": self.keys,
@@ -115,3 +170,7 @@ class UpsertTable:
         }
         files.create_json(self.spark, f"{self.path}/manifests/{version:010d}.json", manifest)
         self._manifest = manifest
+
+
+def _partition_of(key: Column, partitions: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(partitions))
