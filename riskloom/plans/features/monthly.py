@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
-from functools import reduce
-from operator import or_
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from riskloom.plans.masters import with_label
 from riskloom.schemas import PAIR, ddl
 from riskloom.sources import files
 from riskloom.sources.parquet import write_table
+from riskloom.sources.workspace import new_path
 
 _KEYS = ["period", *PAIR]
 _COLUMNS = {"period": "int", **dict.fromkeys(PAIR, "string"), **FEATURE_TYPES, "y": "int"}
@@ -38,21 +37,26 @@ def backfill(
     table: str,
     periods: Sequence[int] | None = None,
     rebuild: bool = False,
-    periods_per_pass: int = 3,
+    periods_per_commit: int = 3,
 ) -> DataFrame:
-    """Build ``periods`` (yyyymm; all by default) into ``table``, a few per pass, and return the whole stored table.
+    """Build ``periods`` (yyyymm; all by default) into ``table`` and return the whole stored table.
 
-    A period is finished once its folder holds a marker. Finished periods are skipped, so a restart builds only the
-    rest; with ``rebuild`` they are replaced. Periods that are not built are never touched.
+    All due periods are aggregated at once, so the number of scans does not grow with them, and then committed a few
+    at a time. A period is finished once its folder holds a marker. Finished periods are skipped, so a restart builds
+    only the rest; with ``rebuild`` they are replaced. Periods that are not built are never touched.
     """
     spark = ledger.sparkSession
     if periods is None:
         booked = ledger.select(period_of_day("tx_date")).dropna().distinct().collect()
         periods = [*(row[0] for row in booked), *_stored(spark, table)]
     due = [period for period in sorted(set(periods)) if rebuild or not files.exists(spark, _marker(table, period))]
-    for start in range(0, len(due), periods_per_pass):
-        chosen = due[start : start + periods_per_pass]
-        _replace(table, chosen, monthly_features(ledger.where(_booked_in(chosen)), alerts))
+    if due:
+        features = monthly_features(ledger.where(_booked_in(due)), alerts)
+        if len(due) > periods_per_commit:
+            features = write_table(features, new_path(spark, "periods"), partition_by=["period"], mode="error")
+        for start in range(0, len(due), periods_per_commit):
+            chosen = due[start : start + periods_per_commit]
+            _replace(table, chosen, features.where(F.col("period").isin(chosen)))
     if not files.exists(spark, table):
         return spark.createDataFrame([], ddl(_COLUMNS))
     return spark.read.schema(ddl(_COLUMNS)).parquet(files.literal(table)).select(*_COLUMNS)
@@ -69,14 +73,14 @@ def _replace(table: str, periods: Sequence[int], features: DataFrame) -> None:
 
 
 def _booked_in(periods: Sequence[int]) -> Column:
-    """As ranges of ``tx_date``, which reach the scan, unlike a test on the computed month."""
+    """With a range of ``tx_date``, which reaches the scan, unlike a test on the computed month. Any year will do."""
 
-    def first_day(months: int) -> int:
-        return (date(months // 12, months % 12 + 1, 1) - date(1970, 1, 1)).days
+    def first_day(period: int) -> int:
+        month = np.datetime64((period // 100 - 1970) * 12 + period % 100 - 1, "M")
+        return int(month.astype("datetime64[D]").astype(np.int64))
 
-    months = [period // 100 * 12 + period % 100 - 1 for period in periods]
-    ranges = [F.col("tx_date").between(first_day(month), first_day(month + 1) - 1) for month in months]
-    return reduce(or_, ranges)
+    in_range = F.col("tx_date").between(first_day(min(periods)), first_day(max(periods) + 1) - 1)
+    return in_range & period_of_day("tx_date").isin(*periods)
 
 
 def _stored(spark: SparkSession, table: str) -> list[int]:

@@ -9,7 +9,7 @@ from riskloom.plans.features import labels, monthly, steps, store
 from riskloom.plans.features import sql as feature_sql
 from riskloom.plans.scoring import sql as scoring_sql
 from riskloom.plans.scoring import verdicts
-from riskloom.schemas import SchemaError
+from riskloom.schemas import ALERTS, LEDGER, SchemaError
 from riskloom.session import settings
 from riskloom.sources import workspace
 from riskloom.sources.bank import Bank
@@ -40,6 +40,29 @@ def test_upserts_replace_insert_delete_and_compact(spark, tmp_path):
         UpsertTable(spark, str(tmp_path), ["v"])
 
 
+def test_small_upserts_on_a_large_base_leave_few_layers_and_open_few_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("riskloom.sources.upsert.PARTITION_BYTES", 100_000)
+    table = UpsertTable(spark, str(tmp_path), ["k"], compact_from=8)
+    table.upsert(spark.range(50_000).selectExpr("id AS k", "xxhash64(id) AS v"))
+    base = set(table.read().inputFiles())
+    for step in range(50):
+        table.upsert(spark.sql(f"SELECT {step}L AS k, 0L AS v, {step == 3} AS {DELETED}"))
+        assert table.layer_count <= 8
+    assert base <= set(table.read().inputFiles()) and table.read().count() == 49_999
+    few = table.read(keys_in=frame(spark, "k int", [(2,), (3,), (777,)]))
+    assert len(base & set(few.inputFiles())) <= 3 < len(base)
+    assert_rows(few.selectExpr("k", "v = 0"), [(2, True), (777, False)])
+
+
+def test_the_folders_of_counted_calls_are_merged(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(verdicts, "MERGE_CALLS_FROM", 3)
+    bank, table = Bank(spark, awkward_dir), str(tmp_path)
+    for remainder in (0, 1, 2, 0):
+        verdicts.merge_responses(bank.requests, bank.responses.where(f"pmod(response_id, 3) = {remainder}"), table)
+    assert len(UpsertTable(spark, table).notes["counted_calls"]) < 3
+    assert_matches_sql(verdicts.current_verdicts(spark, table), scoring_sql.LATEST_SCORE_UPSERT, awkward_dir)
+
+
 def test_the_feature_store_survives_stops_repeats_and_overlaps(spark, awkward_dir, tmp_path):
     ledger, table = Bank(spark, awkward_dir).ledger, str(tmp_path)
     # The first range reaches past what has been delivered, which must not mark those days as merged.
@@ -117,6 +140,13 @@ def test_a_backfill_builds_only_what_is_unfinished_or_asked_for(spark, awkward_d
     assert emptied.where("period = 202410").isEmpty() and parts(202411) == november
 
 
+def test_a_stray_day_gets_a_period_of_its_own(spark, tmp_path):
+    days = {20030: 202411, 20241103: 5738804, -1: 196912, -800_000: -22091}
+    ledger = frame(spark, LEDGER, [{"acct_nbr": "A", "tx_date": day} for day in days])
+    stored = monthly.backfill(ledger, frame(spark, ALERTS, []), str(tmp_path))
+    assert_rows(stored.select("period", "txn_count"), [(period, 1) for period in days.values()])
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
