@@ -81,6 +81,13 @@ def create_json(spark: SparkSession, path: str, value: Any) -> None:
         raise FileExistsError(path)
 
 
+def publish_folder(spark: SparkSession, draft: str, path: str) -> None:
+    """Give the finished folder ``draft`` its name. Raises ``FileExistsError`` rather than replace anything."""
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a folder with a new name in ``parent``. That folder, and only that, is removed when Spark exits."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

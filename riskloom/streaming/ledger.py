@@ -82,21 +82,23 @@ def flag_velocity(
 
 
 def raise_watchlist_hits(ledger: Feed, alerts: DataFrame, target: Target) -> StreamingQuery:
-    """Append a hit for each side of a transaction whose account had been reported by the day of the posting."""
+    """Append a hit for each side of a transaction whose account had been reported by the day of the posting.
 
-    def sides(postings: DataFrame) -> DataFrame:
+    Each batch is searched for its own hot accounts, so a merchant that turns up later is split like any other.
+    """
+    watchlist = reusable(reported_accounts(alerts).withColumnRenamed("acct_nbr", "watched_acct"))
+
+    def hits(postings: DataFrame) -> DataFrame:
         both = "stack(2, 'holder', acct_nbr, 'counterparty', own_trans_acct) AS (side, watched_acct)"
-        return postings.selectExpr("txn_id", "tx_date", "load_dt", "tx_amt", both).where(not_empty("watched_acct"))
+        sides = postings.selectExpr("txn_id", "tx_date", "tx_amt", both).where(not_empty("watched_acct"))
+        return (
+            lookup(sides, watchlist, ["watched_acct"], "inner")
+            .where("tx_date >= first_alert_dt")
+            .selectExpr("txn_id", "side", "watched_acct", "tx_date - first_alert_dt AS days_since_alert", "tx_amt")
+        )
 
-    watchlist = reusable(reported_accounts(alerts).withColumnRenamed("acct_nbr", "watched_acct"))
-    matches = lookup(
-        sides(ledger.thinned("txn_id")), watchlist, ["watched_acct"], "inner", like=sides(ledger.delivered())
-    )
-    # Copies are dropped after the join, so that the state holds only hits.
-    hits = first_deliveries(ledger, matches.where("tx_date >= first_alert_dt"), "side")
-    return target.append(
-        hits.selectExpr("txn_id", "side", "watched_acct", "tx_date - first_alert_dt AS days_since_alert", "tx_amt")
-    )
+    needed = ledger.thinned("txn_id").select("txn_id", "tx_date", "load_dt", "tx_amt", "acct_nbr", "own_trans_acct")
+    return target.append_batches(first_deliveries(ledger, needed), hits)
 
 
 def _timed(ledger: Feed, rows: DataFrame) -> DataFrame:

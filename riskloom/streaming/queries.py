@@ -15,7 +15,7 @@ from riskloom.sources.upsert import UpsertTable
 from riskloom.sources.workspace import new_path
 from riskloom.streaming import alarms, ledger, requests, sessions
 from riskloom.streaming.feeds import Feed, replay
-from riskloom.streaming.sinks import Target
+from riskloom.streaming.sinks import BATCH, Target
 
 
 def _ledger_feed(spark: SparkSession, data_dir: str) -> Feed:
@@ -63,7 +63,7 @@ def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_watchlist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that touched an already reported account."""
     table = _caught_up(ledger.raise_watchlist_hits, _ledger_feed(spark, data_dir), Bank(spark, data_dir).alerts)
-    return spark.read.parquet(table)
+    return spark.read.parquet(table).drop(BATCH)
 
 
 def stream_daily_risk_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,8 @@ def stream_daily_risk_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every form's verdict under the standard scorecard."""
     bank = Bank(spark, data_dir)
-    return spark.read.parquet(_caught_up(requests.score_requests, replay(bank, "score_requests"), bank.accounts))
+    table = _caught_up(requests.score_requests, replay(bank, "score_requests"), bank.accounts)
+    return spark.read.parquet(table).drop(BATCH)
 
 
 def stream_request_response_match(spark: SparkSession, data_dir: str) -> DataFrame:

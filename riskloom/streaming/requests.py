@@ -24,9 +24,12 @@ def score_requests(
 ) -> StreamingQuery:
     """Append each form's verdict as it is submitted, and whether the account master knows its pair."""
     known = reusable(accounts.selectExpr(*PAIR, "true AS known").distinct())
-    verdicts = scorer(requests.stream()).select("request_id", *PAIR, *VERDICT)
-    found = lookup(verdicts, known, PAIR, like=requests.delivered())
-    return target.append(found.selectExpr("request_id", "known IS NOT NULL AS known_account", *VERDICT))
+
+    def scored(forms: DataFrame) -> DataFrame:
+        found = lookup(scorer(forms).select("request_id", *PAIR, *VERDICT), known, PAIR, like=forms)
+        return found.selectExpr("request_id", "known IS NOT NULL AS known_account", *VERDICT)
+
+    return target.append_batches(requests.stream(), scored)
 
 
 def match_responses(requests: Feed, responses: Feed, target: Target, timeout_seconds: int = 60) -> StreamingQuery:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+BATCH = "batch"
+
 # Given a cached batch and the table as the earlier batches left it, returns the rows to upsert.
 Merge = Callable[[DataFrame, UpsertTable], DataFrame]
 
@@ -44,6 +47,28 @@ class Target:
             rows.sparkSession, rows.writeStream.format("parquet").option("path", self.table).partitionBy(*partition_by)
         )
 
+    def append_batches(self, rows: DataFrame, finish: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+        """Append what ``finish`` makes of each cached batch to a Parquet table, as the partition ``BATCH``.
+
+        Unlike a step of the stream, whose plan is fixed at its start, ``finish`` can look at the batch, for instance
+        for its hot keys. A partition gets its name only when it is whole, and a repeated batch is not written again.
+        """
+        spark = rows.sparkSession
+        self._require_checkpoint(spark, bool(files.names_in(spark, self.table)))
+
+        def write(batch: DataFrame, number: int) -> None:
+            partition, draft = f"{self.table}/{BATCH}={number}", f"{self.table}/.{uuid.uuid4().hex}"
+            try:
+                # Every batch must be computed in full, for the stream to save its state.
+                batch.persist().count()
+                if not files.exists(spark, partition):
+                    finish(batch).write.parquet(draft)
+                    files.publish_folder(spark, draft, partition)
+            finally:
+                batch.unpersist()
+
+        return self._start(spark, rows.writeStream.foreachBatch(write))
+
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], merge: Merge | None = None, mode: str = "update"
     ) -> StreamingQuery:
@@ -53,10 +78,7 @@ class Target:
         """
         spark = rows.sparkSession
         table = UpsertTable(spark, self.table, keys)
-        if table.exists and not files.exists(spark, self.checkpoint):
-            raise FileNotFoundError(
-                f"the table {self.table} cannot be continued without its checkpoint {self.checkpoint}"
-            )
+        self._require_checkpoint(spark, table.exists)
 
         def write(batch: DataFrame, number: int) -> None:
             if number <= table.notes.get("batch", -1):
@@ -72,6 +94,12 @@ class Target:
 
         return self._start(spark, rows.writeStream.outputMode(mode).foreachBatch(write))
 
+    def _require_checkpoint(self, spark: SparkSession, has_rows: bool) -> None:
+        if has_rows and not files.exists(spark, self.checkpoint):
+            raise FileNotFoundError(
+                f"the table {self.table} cannot be continued without its checkpoint {self.checkpoint}"
+            )
+
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"availableNow": True} if self.every is None else {"processingTime": self.every}
         # A query copies the session's settings when it starts. The caller's choice of state store is kept.

@@ -6,15 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from riskloom.schemas import LEDGER, REQUESTS, RESPONSES
+from riskloom.schemas import ALERTS, LEDGER, REQUESTS, RESPONSES
 from riskloom.session import settings
 from riskloom.sources.bank import TABLES, Bank
 from riskloom.sources.upsert import UpsertTable
 from riskloom.streaming import alarms, ledger, requests, sessions, sql
 from riskloom.streaming.feeds import Feed
-from riskloom.streaming.sinks import Target
+from riskloom.streaming.sinks import BATCH, Target
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, assert_rows, stop_at
+from tests.support import arrow_table, assert_matches_sql, assert_rows, frame, stop_at
 
 
 class Inbox:
@@ -44,7 +44,7 @@ def upserted(spark, table):
 
 
 def appended(spark, table):
-    return spark.read.parquet(table)
+    return spark.read.parquet(table).drop(BATCH)
 
 
 def posting(txn_id, hour, day=100, **more):
@@ -91,6 +91,20 @@ def test_a_batch_repeated_after_a_stop_counts_once(
     assert_matches_sql(read(spark, target.table), expected, awkward_dir)
 
 
+def test_a_stream_that_starts_empty_spreads_a_merchant_that_arrives_later(spark, tmp_path, as_if_large):
+    inbox, alerts = Inbox(spark, tmp_path / "feed", LEDGER), frame(spark, ALERTS, [("A", "C", 1)])
+    target = Target(str(tmp_path / "table"), str(tmp_path / "checkpoint"), every="1 second", partitions=6)
+    running = ledger.raise_watchlist_hits(inbox.feed, alerts, target)
+    try:
+        pq.write_table(arrow_table(LEDGER, [posting(txn_id, 1) for txn_id in range(6000)]), inbox.folder / ".draft")
+        (inbox.folder / ".draft").rename(inbox.folder / "0.parquet")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    by_task = [pq.read_metadata(part).num_rows for part in (tmp_path / "table").glob("*/part-*")]
+    assert sum(by_task) == 6000 and max(by_task) < 3000
+
+
 def test_a_late_row_joins_two_sessions_even_after_a_failed_write(spark, tmp_path, target):
     def current():
         return upserted(spark, target.table).select("first_hour", "last_hour", "txns")
