@@ -1,7 +1,6 @@
 """Passing values along the arcs of a graph, one join and one aggregation per hop.
 
-Arcs are rows with ``src`` and ``dst``. Every node also gets an arc to itself, over which it keeps its own value. A hop
-then uses the state only once, so several hops chain into one plan, and a checkpoint is needed only every few.
+Arcs are rows with ``src`` and ``dst``.
 """
 
 from __future__ import annotations
@@ -12,12 +11,14 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.joins import lookup
 from riskloom.operators.rows import stack
 from riskloom.operators.sizing import is_small
 from riskloom.operators.skew import HotKeys
-from riskloom.sources.workspace import checkpoint
+from riskloom.sources.workspace import checkpoint, materialize
 
 HOPS_PER_CHECKPOINT = 5
+FRONTIERS_PER_MERGE = 8
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -26,33 +27,28 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.where("src <> dst").selectExpr(arcs).distinct()
 
 
-def spread_minimum(arcs: DataFrame, seeds: DataFrame, offer: Column, until_settled: bool = True) -> DataFrame:
+def spread_minimum(arcs: DataFrame, seeds: DataFrame, offer: Column) -> DataFrame:
     """The least ``label`` that reaches each ``node`` from ``seeds``, over chains of any length.
 
     ``offer`` is what an arc passes on, given the arc's columns and the ``label`` of its source; null passes nothing.
-    A smaller label must never make a greater offer. Only nodes whose label has just fallen make offers; they are
-    marked ``fresh``, and some may be left if ``until_settled`` is off. ``arcs`` should be a stored table.
+    A smaller label must never make a greater offer. ``arcs`` should be a stored table.
+
+    A hop sends only the frontier: the nodes whose label has just fallen. Frontiers and offers are stored, so their
+    sizes are known, and once they are small they are broadcast and neither arcs nor settled nodes are shuffled.
     """
-    state = seeds.selectExpr("node", "label", "true AS fresh")
-    nodes = stack([arcs.selectExpr("dst AS node"), seeds.select("node")]).distinct()
-    held = F.expr("min(label) FILTER (WHERE src = dst) AS held")
-    offered = F.min(F.when(F.expr("src <> dst"), offer)).alias("offered")
-    with _sender(arcs, nodes) as send:
-        while True:
-            for _ in range(HOPS_PER_CHECKPOINT):
-                state = (
-                    send(state)
-                    .where("fresh OR src = dst")
-                    .groupBy("dst")
-                    .agg(held, offered)
-                    .where("held IS NOT NULL OR offered IS NOT NULL")
-                    .selectExpr(
-                        "dst AS node", "least(held, offered) AS label", "nvl(offered < held, held IS NULL) AS fresh"
-                    )
-                )
-            state = checkpoint(state)
-            if not until_settled or state.where("fresh").isEmpty():
-                return state
+
+    def least(labels: DataFrame) -> DataFrame:
+        return labels.groupBy("node").agg(F.min("label").alias("label"))
+
+    hot, reached = HotKeys.unless_small(arcs, ["src"]), [materialize(least(seeds))]
+    while not (frontier := reached[-1]).isEmpty():
+        sent = lookup(arcs, frontier.toDF("src", "label"), ["src"], "inner", like=hot)
+        offers = materialize(least(sent.select("dst", offer).toDF("node", "label").dropna()))
+        if len(reached) > FRONTIERS_PER_MERGE:
+            reached = [materialize(least(stack(reached)))]
+        held = stack(reached).join(offers, "node", "left_semi").toDF("holder", "held")
+        reached.append(materialize(offers.join(held, F.expr("node = holder AND held <= label"), "left_anti")))
+    return least(stack(reached))
 
 
 def personalized_pagerank(arcs: DataFrame, sources: DataFrame, damping: float, steps: int) -> DataFrame:
@@ -82,6 +78,9 @@ def personalized_pagerank(arcs: DataFrame, sources: DataFrame, damping: float, s
 def _sender(arcs: DataFrame, nodes: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yields a function that joins a table with one row per ``node`` to the arcs that leave these nodes.
 
+    Every node also gets an arc to itself, over which it keeps its own values. A step then uses the state only once, so
+    several steps chain into one plan.
+
     A graph too large to broadcast is salted, partitioned and sorted once and then cached, so a hop shuffles only the
     nodes and no hub's arcs lie in one task. Cached partitions that are lost are rebuilt from the stored arcs.
     """

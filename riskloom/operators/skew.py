@@ -53,7 +53,8 @@ class HotKeys:
     @classmethod
     def counted(cls, counts: DataFrame, keys: Sequence[str]) -> HotKeys:
         """The hot keys by a table that has each key once, with its ``count``."""
-        ways = F.ceil(F.col("count") * 2 * shuffle_width(counts) / counts.agg(F.sum("count")).scalar()).cast("int")
+        total = counts.agg(F.sum("count")).scalar()
+        ways = F.ceil(F.try_divide(F.col("count") * 2.0 * shuffle_width(counts), total)).cast("int")
         found = counts.select(*map(quoted, keys), ways).toDF(*_hot_names(keys), "_ways").where("_ways > 1").toArrow()
         return cls(keys, counts.sparkSession.createDataFrame(found) if found.num_rows else None)
 
@@ -65,11 +66,11 @@ class HotKeys:
     def __bool__(self) -> bool:
         return self.table is not None
 
-    def scatter(self, df: DataFrame, salt: str = SALT) -> DataFrame:
-        """Add ``salt``: one of the key's ways for a row with a hot key, else 0."""
+    def scatter(self, df: DataFrame, salt: str = SALT, by: Column | None = None) -> DataFrame:
+        """Add ``salt``: for a row with a hot key, one of the key's ways, chosen ``by`` a hash; else 0."""
         if not self:
             return df
-        share = F.coalesce(F.pmod(row_hash(df), F.col("_ways")).cast("int"), F.lit(0))
+        share = F.coalesce(F.pmod(row_hash(df) if by is None else by, F.col("_ways")).cast("int"), F.lit(0))
         return self._with_ways(df, null_safe=True).withColumn(salt, share).drop("_ways")
 
     def replicate(self, df: DataFrame, salt: str = SALT, null_safe: bool = False, flag: str | None = None) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import lookup
+from riskloom.operators.sizing import is_small
+from riskloom.operators.skew import SALT, HotKeys
 from riskloom.sources.workspace import materialize, reusable
 
 
@@ -23,12 +25,19 @@ def directed_triangles(arcs: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
         ranked = lookup(ranked, passable.toDF(end, f"{end}_degree"), [end], "inner", like=arcs)
     upward = "src_degree < dst_degree OR (src_degree = dst_degree AND src < dst) AS upward"
-    ranked = materialize(ranked.selectExpr("src", "dst", "value", upward))
+    ranked = materialize(ranked.selectExpr("src", "dst", "value", upward, "least(src_degree, dst_degree) AS count"))
 
     leaving = ranked.where("upward").selectExpr("src AS start", "dst AS src", "value AS first")
     returning = ranked.where("NOT upward").selectExpr("dst AS start", "src AS dst", "value AS last")
-    open_cycles = leaving.join(returning, "start").where("src <> dst")
-    cycles = lookup(open_cycles, ranked.drop("upward"), ["src", "dst"], "inner")
+    busy, popular = HotKeys(["start"]), HotKeys(["src", "dst"])
+    if not is_small(ranked):
+        # Both are judged by degrees, so that the wedges are made only once. A node makes the product of its two kinds
+        # of arcs, and an arc closes at most as many as the lesser degree of its ends.
+        starts = ranked.groupBy(F.expr("IF(upward, src, dst) AS start"))
+        busy = HotKeys.counted(starts.agg(F.expr("count_if(upward) * count_if(NOT upward) AS count")), ["start"])
+        popular = HotKeys.counted(ranked, ["src", "dst"])
+    open_cycles = busy.scatter(leaving).join(busy.replicate(returning), busy.salted()).drop(SALT).where("src <> dst")
+    cycles = lookup(open_cycles, ranked.select("src", "dst", "value"), ["src", "dst"], "inner", like=popular)
     rotations = ", ".join(
         f"named_struct('a', {a}, 'b', {b}, 'c', {c})"
         for a, b, c in (("start", "src", "dst"), ("src", "dst", "start"), ("dst", "start", "src"))

@@ -32,6 +32,12 @@ def test_components_follow_a_chain_of_a_thousand_links(spark):
     assert found == [list(range(1001)), list(range(2000, 2100)), [3000, 3001]]
 
 
+def test_components_of_a_graph_too_large_for_one_task(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("riskloom.operators.clustering.ARCS_PER_TASK", 20)
+    chain, star = [(n, n + 1) for n in range(60)], [(100, leaf) for leaf in range(101, 300)]
+    assert groups_of(connected_components(undirected(spark, chain + star))) == [list(range(61)), list(range(100, 300))]
+
+
 def test_a_cheaper_label_overtakes_over_a_longer_chain(spark):
     arcs = frame(
         spark, "src int, dst int, cost int", [*[(n, n + 1, 1) for n in range(12)], (0, 11, 50), (12, 0, 1), (99, 0, 1)]
