@@ -36,7 +36,11 @@ INPUTS = ModelInputs(
         **{name: holds(f"{_NUMBER[name]} = 1") for name in ("same_number_ip", "same_number_uuid")},
         **attribute_terms(_NUMBER),
     },
-    codes={name: _NUMBER[name] for name in ("channel_code", "trn_code", "day_of_week", "cnty_cd")},
+    # A code that is a number counts by its value, so '17' and '17.0' are one code. Any other counts as written.
+    codes={
+        name: f"nvl(string({_NUMBER[name]}), trim({name}))"
+        for name in ("channel_code", "trn_code", "branch_no", "day_of_week", "cnty_cd")
+    },
 )
 
 
@@ -78,7 +82,7 @@ def model_ledger(
     the label belongs to the pair; otherwise one merchant would outvote all other accounts.
     """
     postings = ledger.where(not_null(*PAIR))
-    pairs = with_label(postings.groupBy(*PAIR).agg(F.expr("1 / count(*) AS weight")), alerts)
+    pairs = with_label(postings.groupBy(*PAIR).count().withColumn("weight", 1 / F.col("count")), alerts)
     records = ledger_records(postings, accounts, customers, pairs)
     records = materialize(records.withColumn("held_out", F.expr("right(cust_id, 1) IN ('0', '1')")))
     train_transaction_model(records.where("NOT held_out"), f"{output}/model")
