@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import schemas
-from riskloom.plans.features import labels, monthly, store, table
+from riskloom.plans.features import labels, monthly, store, table, untyped
 from riskloom.plans.ingest import ledger_files, publishing, validation
 from riskloom.plans.models import accounts as account_model
 from riskloom.plans.models import records as record_models
@@ -114,9 +114,10 @@ def features_from_catalog(
     customers: str,
     ledger: str,
     output: str,
+    many_files: bool = False,
 ) -> None:
-    """Build the feature table from four catalog tables, with nulls filled, and write it as CSV."""
-    table.run_catalog_job(spark, job_name, database, accounts, alerts, customers, ledger, output)
+    """Build the feature table from four catalog tables, with nulls filled, and write it as one CSV file or many."""
+    table.run_catalog_job(spark, job_name, database, accounts, alerts, customers, ledger, output, not many_files)
 
 
 @command
@@ -127,6 +128,14 @@ def features_from_csv(
     table.run_file_job(spark, accounts, alerts, customers, ledger, output)
 
 
+@command
+def features_from_ledger_files(
+    spark: SparkSession, folder: str, output: str, codes: str = "channel_code,trn_code"
+) -> None:
+    """Build the ledger features from CSV files without a schema; write them with the types and the bad cells."""
+    untyped.run_untyped_job(spark, [folder], codes.split(","), output)
+
+
 @command
 def merge_deliveries(spark: SparkSession, data: str, output: str, first_load_dt: int, last_load_dt: int) -> None:
     """Merge a range of ledger deliveries into the feature store."""
@@ -203,11 +212,18 @@ def score_ledger(
 
 @command
 def score_remotely(
-    spark: SparkSession, data: str, url: str, output: str, tasks: int = 8, threads: int = 4, commits: int = 10
+    spark: SparkSession,
+    data: str,
+    url: str,
+    output: str,
+    tasks: int = 8,
+    threads: int = 4,
+    commits: int = 10,
+    resend_failures: bool = False,
 ) -> None:
-    """Send the requests that have no verdict yet to the remote model, and store the outcomes."""
-    policy = remote.CallPolicy(tasks, threads)
-    remote.score_remotely(Bank(spark, data).requests, remote.http_transport(url), output, policy, commits)
+    """Send the requests that were not sent yet to the remote model, log every call, and write the reports."""
+    service = remote.remote_service(remote.http_transport(url), remote.CallPolicy(tasks, threads))
+    remote.call_and_report(Bank(spark, data).requests, service, output, resend_failures, commits)
 
 
 @command

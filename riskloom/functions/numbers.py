@@ -55,9 +55,16 @@ def is_finite(name: str) -> Column:
 
 
 def two_decimals(name: str) -> Column:
-    """The column ``name`` with two decimals, its exact binary value rounded half to even: 0.615 prints as 0.61."""
+    """The column ``name`` with two decimals, its exact binary value rounded half to even: 0.615 prints as 0.61.
+
+    Java prints no more digits than tell a double from its neighbours, so a large value is printed as its whole part
+    and its fraction. From 2^63 on, the digits after the 17th are zeros.
+    """
     value = quoted(name)
+    fraction = f"CAST(format_number({value} % 1, '0.00') AS DECIMAL(3, 2))"
+    in_parts = f"string(CAST(bigint({value}) AS DECIMAL(19)) + {fraction})"
     return F.expr(
-        f"CASE WHEN {finite_sql(value)} THEN format_number({value}, '0.00') "
+        f"CASE WHEN abs({value}) > 1e9 AND abs({value}) < {2**63}D THEN {in_parts} "
+        f"WHEN {finite_sql(value)} THEN format_number({value}, '0.00') "
         f"WHEN isnan({value}) THEN 'nan' WHEN {value} > 0 THEN 'inf' WHEN {value} < 0 THEN '-inf' END"
     )

@@ -59,6 +59,23 @@ def distinct_lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], h
     return joined.select("_key.*", "*").drop("_key")
 
 
+def lookup_once_per_id(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], row_id: str, counts: DataFrame
+) -> DataFrame:
+    """Like a left ``distinct_lookup``, but in one scan of ``facts``, given each key's ``count`` in ``counts``.
+
+    A hot key is salted by ``row_id``, so the copies of a row still meet in the shuffle that serves the join.
+    """
+    if is_small(dimension):
+        return distinct_lookup(facts, dimension, on)
+    hot = HotKeys.counted(counts, on)
+    facts, dimension = (
+        table.withColumn("_key", F.struct(*hot.salted())).drop(*hot.salted())
+        for table in (hot.scatter(facts, by=F.xxhash64(row_id)), hot.replicate(dimension, null_safe=True))
+    )
+    return facts.repartition("_key").distinct().join(dimension, "_key", "left").select("_key.*", "*").drop("_key", SALT)
+
+
 def _hot_keys(like: DataFrame | HotKeys, keys: Sequence[str]) -> HotKeys:
     return HotKeys(keys, like.table) if isinstance(like, HotKeys) else HotKeys.unless_small(like, keys)
 
@@ -82,12 +99,14 @@ def outer_join(
     null_safe: bool = False,
     suffixes: tuple[str, str] = ("_x", "_y"),
     unique: Collection[str] = (),
+    left_like: DataFrame | None = None,
 ) -> DataFrame:
     """Full outer join with each key once, followed by the other columns of ``left`` and of ``right``.
 
     Without ``on``, the keys are all the column names that the tables share. With ``null_safe``, null matches null.
     Other columns that both sides have get the ``suffixes``. Repeated keys multiply rows. ``unique`` lists the sides,
-    'left' or 'right', that have one row per key and so need no search for hot keys.
+    'left' or 'right', that have one row per key and so need no search for hot keys. ``left_like`` names a cheaper
+    table in which to search for those of ``left``; it must have no key that ``left`` lacks.
     """
     shared = shared_columns(left, right)
     keys = shared if on is None else list(on)
@@ -96,7 +115,7 @@ def outer_join(
     require_columns(left, keys, "the left table")
     require_columns(right, keys, "the right table")
 
-    hot_left = HotKeys(keys) if "left" in unique else HotKeys.unless_small(left, keys)
+    hot_left = HotKeys(keys) if "left" in unique else _hot_keys(left if left_like is None else left_like, keys)
     hot_right = HotKeys(keys) if "right" in unique else HotKeys.unless_small(right, keys)
     lefts = hot_right.replicate(hot_left.scatter(left, "_left_salt"), "_right_salt", null_safe, flag="_copy")
     rights = hot_left.replicate(hot_right.scatter(right, "_right_salt"), "_left_salt", null_safe, flag="_copy")
@@ -121,12 +140,17 @@ def outer_join(
     return joined.selectExpr(*columns)
 
 
-def attach_features(base: DataFrame, *features: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Full outer join of ``base`` with tables that have one row per key. A feature name must not be taken yet."""
-    key_names = {key.lower() for key in on}
+def attach_features(
+    base: DataFrame, *features: DataFrame, on: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
+    """Full outer join of ``base`` with tables that have one row per key. A feature name must not be taken yet.
+
+    ``like`` stands in for ``base`` in the search for hot keys, as in ``outer_join``.
+    """
+    key_names, like = {key.lower() for key in on}, base if like is None else like
     for table in features:
         taken = [name for name in shared_columns(base, table) if name.lower() not in key_names]
         if taken:
             raise SchemaError(f"the input already has column(s) named like a feature: {', '.join(taken)}")
-        base = outer_join(base, table, on, unique=["right"])
+        base = outer_join(base, table, on, unique=["right"], left_like=like)
     return base

@@ -39,7 +39,7 @@ def cumulative_counts(df: DataFrame, keys: Sequence[str], order: str, counts: Se
     """
     below = {f"{name}_below": Running("sum", name) for name in counts}
     totals = {f"{name}_total": Running("sum", name, whole=True) for name in counts}
-    return _in_slices(df, keys, [order], below | totals).fillna(0, list(below))
+    return in_slices(df, keys, [order], below | totals).fillna(0, list(below))
 
 
 def with_history(
@@ -61,7 +61,7 @@ def with_history(
         return ordinary
     crowded = crowded.distinct()
     for group, its_measures in by_group.items():
-        crowded = _in_slices(crowded, group, order, its_measures)
+        crowded = in_slices(crowded, group, order, its_measures)
     return ordinary.unionByName(crowded)
 
 
@@ -77,7 +77,8 @@ def _in_windows(df: DataFrame, keys: Sequence[str], order: Sequence[str], measur
     )
 
 
-def _in_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Running]) -> DataFrame:
+def in_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Running]) -> DataFrame:
+    """``df`` with ``measures``, for groups of which any may be too large for one task."""
     # The slices are read twice. The checkpoint makes sure that both reads, and any retry, see the same ones.
     sliced = checkpoint(df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     part = ["_slice", *keys]

@@ -6,10 +6,7 @@ import math
 
 from pyspark.sql import DataFrame
 
-_MEGABYTE = 1024 * 1024
-_WORTH_SPREADING = _MEGABYTE // 2
-_LEAST_SPLIT = 4 * _MEGABYTE
-_BYTES_PER_TASK = 32 * _MEGABYTE
+_BYTES_PER_TASK = 32 * 1024 * 1024
 
 
 def largest_input(df: DataFrame) -> int:
@@ -32,9 +29,3 @@ def tasks_for(df: DataFrame) -> int:
     """A number of partitions for work that adaptive execution cannot size: one per core, and more for large input."""
     needed = min(math.ceil(largest_input(df) / _BYTES_PER_TASK), shuffle_width(df))
     return max(df.sparkSession.sparkContext.defaultParallelism, needed)
-
-
-def use_all_cores(df: DataFrame) -> DataFrame:
-    """Spread a scan that is too small to give every core a split, ahead of costly per-row work. Larger scans pass."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if _WORTH_SPREADING < largest_input(df) < cores * _LEAST_SPLIT else df

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from riskloom.functions.csv_text import split_records
 from riskloom.operators.joins import lookup
 from riskloom.operators.rows import computed_once
-from riskloom.operators.sizing import use_all_cores
 from riskloom.schemas import SCORING_FIELDS
 from riskloom.sources.workspace import materialize
 
@@ -18,14 +17,14 @@ def repeated_files(files: DataFrame) -> DataFrame:
 
     Line ends, empty lines and a byte-order mark make no difference. Files without records are left out.
     """
-    split = computed_once(use_all_cores(files), "lines", split_records("csv_text")).where("size(lines) > 1")
+    split = computed_once(files, "lines", split_records("csv_text")).where("size(lines) > 1")
     contents = split.select("file_id", F.expr("size(lines) - 1 AS records"), _digest(F.col("lines")))
     return _repeats(contents, ["file_id"]).selectExpr("file_id", "first.file_id AS first_file_id", "records")
 
 
 def repeated_forms(requests: DataFrame) -> DataFrame:
     """Each request whose 25 fields are exactly those of an earlier one, so that the model was paid twice for them."""
-    forms = use_all_cores(requests).select("request_id", "submitted_at", _digest(F.struct(*SCORING_FIELDS)))
+    forms = requests.select("request_id", "submitted_at", _digest(F.struct(*SCORING_FIELDS)))
     repeats = _repeats(forms, ["submitted_at", "request_id"])
     return repeats.selectExpr("request_id", "first.request_id AS first_request_id")
 

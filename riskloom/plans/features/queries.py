@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.measures import row_count, total
 from riskloom.operators.joins import outer_join
 from riskloom.operators.rows import in_batches, value_ranges
-from riskloom.plans.features import history, labels, monthly, store, table, variants
+from riskloom.plans.features import history, labels, monthly, store, table, untyped, variants
 from riskloom.plans.features.ledger import FEATURE_INPUTS, channel_mix, ranked_transaction_types
 from riskloom.plans.postings import is_incoming, is_outgoing
 from riskloom.schemas import ACCOUNT_FIELDS, CUSTOMER_FIELDS, PAIR
@@ -42,6 +42,12 @@ def feature_table_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def untyped_csv_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of the handed-in files, read without a schema, with each pair's number of unusable cells."""
+    codes = ["channel_code", "trn_code", "branch_no"]
+    return untyped.features_of_files(Bank(spark, data_dir).ledger_files, codes, new_path(spark, "untyped features"))
+
+
 def feature_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature store after the ledger has been merged into it in three runs, by delivery day."""
     ledger, path = Bank(spark, data_dir).ledger, new_path(spark, "feature-store")

@@ -10,23 +10,24 @@ _FILLED_CUSTOMERS = """(SELECT coalesce(cust_id, '') AS cust_id, coalesce(aum_am
     coalesce(date_of_birth, 0) AS date_of_birth, coalesce(yearlyincomelevel, 0) AS yearlyincomelevel,
     coalesce(cnty_cd, 0) AS cnty_cd FROM bank_customers)"""
 
-FILLED_ALERTS = f"SELECT {_FILLED_KEYS}, coalesce(data_dt::VARCHAR, '') AS data_dt FROM account_alerts"
-LABELLED_ALERTS = f"SELECT *, (data_dt <> '')::INT AS y FROM ({FILLED_ALERTS})"
-LABELS_WITHOUT_DATES = f"SELECT acct_nbr, cust_id, y AS label FROM ({LABELLED_ALERTS})"
-PARSED_HOURS = f"SELECT txn_id, tx_time, {HOUR} AS tx_time_num FROM savings_txns"
-VIRTUAL_COUNTERPARTY_POSTINGS = "SELECT * FROM savings_txns WHERE own_trans_id = 'ID99999'"
-EARLY_MORNING_POSTINGS = f"SELECT * FROM savings_txns WHERE {HOUR} BETWEEN 0 AND 6"
+FILL_NULLS_TEXT_OVERRIDE = f"SELECT {_FILLED_KEYS}, coalesce(data_dt::VARCHAR, '') AS data_dt FROM account_alerts"
+PRESENCE_LABEL = f"SELECT *, (data_dt <> '')::INT AS y FROM ({FILL_NULLS_TEXT_OVERRIDE})"
+PROJECT_COLUMNS = f"SELECT acct_nbr, cust_id, y AS label FROM ({PRESENCE_LABEL})"
+COERCE_NUMERIC = f"SELECT txn_id, tx_time, {HOUR} AS tx_time_num FROM savings_txns"
+FILTER_EQUALS = "SELECT * FROM savings_txns WHERE own_trans_id = 'ID99999'"
+FILTER_RANGE = f"SELECT * FROM savings_txns WHERE {HOUR} BETWEEN 0 AND 6"
 
 TRANSACTION_FEATURES = f"SELECT acct_nbr, cust_id, {FEATURES} FROM {FILLED_LEDGER} GROUP BY 1, 2"
-ACCOUNTS_WITH_ALERTS = f"SELECT * FROM {_FILLED_ACCOUNTS} FULL JOIN ({FILLED_ALERTS}) USING (acct_nbr, cust_id)"
-ACCOUNTS_WITH_CUSTOMERS = f"""
+JOIN_ACCOUNTS_ALERTS = f"""
+SELECT * FROM {_FILLED_ACCOUNTS} FULL JOIN ({FILL_NULLS_TEXT_OVERRIDE}) USING (acct_nbr, cust_id)"""
+JOIN_CUSTOMERS = f"""
 SELECT cust_id, * EXCLUDE (cust_id)
-FROM (SELECT * FROM ({ACCOUNTS_WITH_ALERTS}) FULL JOIN {_FILLED_CUSTOMERS} USING (cust_id))"""
-ACCOUNTS_WITH_FEATURES = f"""
+FROM (SELECT * FROM ({JOIN_ACCOUNTS_ALERTS}) FULL JOIN {_FILLED_CUSTOMERS} USING (cust_id))"""
+ATTACH_FEATURES = f"""
 SELECT acct_nbr, * EXCLUDE (acct_nbr)
-FROM (SELECT * FROM ({ACCOUNTS_WITH_CUSTOMERS}) FULL JOIN ({TRANSACTION_FEATURES}) USING (acct_nbr, cust_id))"""
+FROM (SELECT * FROM ({JOIN_CUSTOMERS}) FULL JOIN ({TRANSACTION_FEATURES}) USING (acct_nbr, cust_id))"""
 FEATURE_TABLE_FILLED = f"""
-SELECT * EXCLUDE (data_dt), coalesce(data_dt <> '', false)::INT AS y FROM ({ACCOUNTS_WITH_FEATURES})"""
+SELECT * EXCLUDE (data_dt), coalesce(data_dt <> '', false)::INT AS y FROM ({ATTACH_FEATURES})"""
 
 
 def _feature(name: str) -> str:
@@ -66,7 +67,7 @@ base AS (
     SELECT acct_nbr, coalesce(ae.cust_id, c.cust_id) AS cust_id, ae.* EXCLUDE (acct_nbr, cust_id), c.* EXCLUDE (cust_id)
     FROM ae FULL JOIN c ON ae.cust_id IS NOT DISTINCT FROM c.cust_id)
 SELECT * EXCLUDE (data_dt), (data_dt IS NOT NULL)::INT AS y FROM base FULL JOIN f USING (acct_nbr, cust_id)"""
-ORDERED_FEATURE_TABLE = f"SELECT * FROM ({FEATURE_TABLE_RAW}) ORDER BY acct_nbr NULLS LAST, cust_id NULLS LAST"
+KEY_ORDERED_OUTPUT = f"SELECT * FROM ({FEATURE_TABLE_RAW}) ORDER BY acct_nbr NULLS LAST, cust_id NULLS LAST"
 
 FEATURE_STORE_UPSERT = f"""
 SELECT acct_nbr, cust_id, {FEATURES}, max(load_dt) AS last_load_dt
@@ -141,7 +142,7 @@ SELECT acct_nbr, cust_id, channel_code, count(*) AS tx_count,
     count(*) / sum(count(*)) OVER (PARTITION BY acct_nbr, cust_id) AS share
 FROM {FILLED_LEDGER} GROUP BY 1, 2, 3"""
 
-BUSIEST_CHANNEL_ROWS = f"""
+TOP_ROW_PER_GROUP = f"""
 SELECT * EXCLUDE (share) FROM ({CHANNEL_FREQUENCY})
 QUALIFY row_number() OVER (PARTITION BY acct_nbr, cust_id ORDER BY tx_count DESC, channel_code) = 1"""
 

@@ -9,70 +9,72 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions import predicates
 from riskloom.functions.numbers import to_number
-from riskloom.functions.predicates import equals, in_range, presence_label
-from riskloom.operators.joins import attach_features, outer_join
+from riskloom.operators import joins
 from riskloom.operators.nulls import fill_nulls
 from riskloom.operators.rows import frequencies, order_by_keys, project, top_row
 from riskloom.plans.features.ledger import FEATURE_TYPES, ledger_features
-from riskloom.plans.features.table import account_base, feature_table
+from riskloom.plans.features.table import account_base, feature_table, listed_pairs
 from riskloom.schemas import EARLY_MORNING, PAIR, VIRTUAL_COUNTERPARTY
 from riskloom.sources.bank import Bank
 
 
-def filled_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_nulls_text_override(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts with nulls filled. The date becomes text, so that a missing one is '' and not day 0."""
     return fill_nulls(Bank(spark, data_dir).alerts, as_text=["data_dt"])
 
 
-def labelled_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def presence_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filled alert with the label that it gives."""
-    return filled_alerts(spark, data_dir).withColumn("y", presence_label("data_dt"))
+    return fill_nulls_text_override(spark, data_dir).withColumn("y", predicates.presence_label("data_dt"))
 
 
-def labels_without_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels as they can be handed to modellers: named ``label``, and without the date that gives them away."""
-    return project(labelled_alerts(spark, data_dir), drop=["data_dt"], rename={"y": "label"})
+    return project(presence_label(spark, data_dir), drop=["data_dt"], rename={"y": "label"})
 
 
-def parsed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's hour as delivered and as a number."""
     return Bank(spark, data_dir).ledger.select("txn_id", "tx_time", to_number("tx_time").alias("tx_time_num"))
 
 
-def virtual_counterparty_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings that ``virtual_id`` counts, as delivered."""
-    return Bank(spark, data_dir).ledger.where(equals("own_trans_id", VIRTUAL_COUNTERPARTY))
+    return Bank(spark, data_dir).ledger.where(predicates.equals("own_trans_id", VIRTUAL_COUNTERPARTY))
 
 
-def early_morning_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings that the feature ``tx_time`` counts, as delivered."""
-    return Bank(spark, data_dir).ledger.where(in_range("tx_time", *EARLY_MORNING))
+    return Bank(spark, data_dir).ledger.where(predicates.in_range("tx_time", *EARLY_MORNING))
 
 
-def accounts_with_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_accounts_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first join: accounts and alerts, with the orphans of both."""
-    return outer_join(fill_nulls(Bank(spark, data_dir).accounts), filled_alerts(spark, data_dir), PAIR)
+    return joins.outer_join(fill_nulls(Bank(spark, data_dir).accounts), fill_nulls_text_override(spark, data_dir), PAIR)
 
 
-def accounts_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second join: customer attributes added, and customers without an account kept."""
-    bank = Bank(spark, data_dir)
-    return account_base(fill_nulls(bank.accounts), filled_alerts(spark, data_dir), fill_nulls(bank.customers))
+    bank, alerts = Bank(spark, data_dir), fill_nulls_text_override(spark, data_dir)
+    return account_base(fill_nulls(bank.accounts), alerts, fill_nulls(bank.customers))
 
 
-def accounts_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The third join: ledger features added, with the alert date still in place."""
-    return attach_features(accounts_with_customers(spark, data_dir), transaction_features(spark, data_dir), on=PAIR)
+    bank, base = Bank(spark, data_dir), join_customers(spark, data_dir)
+    pairs = fill_nulls(listed_pairs(bank.accounts, bank.alerts))
+    return joins.attach_features(base, transaction_features(spark, data_dir), on=PAIR, like=pairs)
 
 
-def ordered_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_ordered_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``raw`` feature table straight from Parquet, in the key order in which the file job writes it."""
     bank = Bank(spark, data_dir)
     return order_by_keys(feature_table(bank.accounts, bank.alerts, bank.customers, bank.ledger, "raw"), PAIR)
 
 
-def busiest_channel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_row_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's most used channel together with its number of postings."""
     counts = frequencies(fill_nulls(Bank(spark, data_dir).ledger), PAIR, "channel_code")
     return top_row(counts, PAIR, [F.desc("tx_count"), "channel_code"])

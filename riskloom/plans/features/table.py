@@ -11,16 +11,18 @@ from riskloom.operators.joins import attach_features, outer_join
 from riskloom.operators.nulls import fill_nulls, missing_to_null
 from riskloom.operators.rows import order_by_keys, project
 from riskloom.plans.features.ledger import BANK_RULES, FEATURE_INPUTS, FEATURE_TYPES, FeatureRules, ledger_features
-from riskloom.schemas import PAIR, POSTING_FIELDS, SchemaError, require_columns
+from riskloom.plans.features.untyped import UntypedFeatures
+from riskloom.schemas import PAIR, SchemaError, require_columns
 from riskloom.session import side_by_side
 from riskloom.sources import files
 from riskloom.sources.catalog import read_table
-from riskloom.sources.csv import ROWS_PER_FILE, files_for, read_csv, write_csv
-from riskloom.sources.workspace import checkpoint, reusable
+from riskloom.sources.csv import read_cells, read_csv, write_csv
+from riskloom.sources.workspace import materialize, reusable
 
 Profile = Literal["filled", "raw"]
 
 COMPLETION_MARKER = "_COMPLETE.json"
+BAD_CELLS = "_bad_cells"
 
 
 def feature_table(
@@ -53,18 +55,28 @@ def feature_table(
     else:
         raise ValueError(f"the profile is 'filled' or 'raw', not {profile!r}")
 
-    base = account_base(accounts, alerts, customers, null_safe=profile == "raw")
+    return _labelled(accounts, alerts, customers, ledger_features(ledger, rules=rules), null_safe=profile == "raw")
+
+
+def _labelled(
+    accounts: DataFrame, alerts: DataFrame, customers: DataFrame, features: DataFrame, null_safe: bool
+) -> DataFrame:
+    base = account_base(accounts, alerts, customers, null_safe)
     if "y" in map(str.lower, base.columns):
         raise SchemaError("the input already has a column named like the label: y")
-    table = attach_features(base, ledger_features(ledger, rules=rules), on=PAIR)
+    table = attach_features(base, features, on=PAIR, like=listed_pairs(accounts, alerts))
     return project(table.withColumn("y", presence_label("data_dt")), drop=["data_dt"])
 
 
 def account_base(accounts: DataFrame, alerts: DataFrame, customers: DataFrame, null_safe: bool = False) -> DataFrame:
     """Accounts with their alerts and then their holders, keeping the orphans of all three tables."""
-    return outer_join(
-        outer_join(accounts, alerts, PAIR, null_safe=null_safe), customers, ["cust_id"], null_safe=null_safe
-    )
+    reported = outer_join(accounts, alerts, PAIR, null_safe=null_safe)
+    return outer_join(reported, customers, ["cust_id"], null_safe=null_safe, left_like=listed_pairs(accounts, alerts))
+
+
+def listed_pairs(accounts: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The keys of both tables. Hot keys are looked for here, so that no join has to be computed for the search."""
+    return accounts.select(*PAIR).union(alerts.select(*PAIR))
 
 
 def run_catalog_job(
@@ -76,20 +88,19 @@ def run_catalog_job(
     customers: str,
     ledger: str,
     output: str,
-    rows_per_file: int = ROWS_PER_FILE,
+    single_file: bool = True,
 ) -> DataFrame:
     """Build the ``filled`` table from four catalog tables, write it to ``output`` as CSV, and return it.
 
-    The output is one file with a header. Only a table of more than ``rows_per_file`` rows, which no single task should
-    write, is cut into several. The marker file is written last: without it the output is not complete, and the next
-    run replaces whatever a stopped one left.
+    The output is one file with a header, however large. With ``single_file`` off, every task writes a file of its own.
+    The joins and the aggregation are parallel either way. The marker file is written last: without it the output is
+    not complete, and the next run replaces whatever a stopped one left.
     """
     inputs = [read_table(spark, database, table) for table in (accounts, alerts, customers, ledger)]
-    table = checkpoint(feature_table(*inputs))
-    rows = table.count()
-    file_count = files_for(rows, rows_per_file)
-    write_csv(_with_file_headers(table), output, files=file_count)
-    files.create_json(spark, f"{output}/{COMPLETION_MARKER}", {"job": job_name, "rows": rows, "files": file_count})
+    table = materialize(feature_table(*inputs))
+    write_csv(_with_file_headers(table), output, single_file=single_file)
+    parts = sum(name.endswith(".csv") for name in files.names_in(spark, output))
+    files.create_json(spark, f"{output}/{COMPLETION_MARKER}", {"job": job_name, "rows": table.count(), "files": parts})
     return table
 
 
@@ -99,24 +110,35 @@ def is_complete(spark: SparkSession, output: str) -> bool:
 
 
 def run_file_job(
-    spark: SparkSession, accounts: str, alerts: str, customers: str, ledger: str, output: str
+    spark: SparkSession,
+    accounts: str,
+    alerts: str,
+    customers: str,
+    ledger: str,
+    output: str,
+    multiline_ledger: bool | None = None,
 ) -> DataFrame:
     """Build the ``raw`` table from four CSV extracts, replace ``output`` with it as CSV in key order, and return it.
 
-    Columns are found by name. Those that only pass through are kept as the text they came in.
+    Columns are found by name. Keys are text, and codes and columns that pass through get the type that all their cells
+    fit, so a code such as 'ATM' is kept. A ledger cell that should be a number and is none acts as missing; such cells
+    are counted by pair and column in the CSV folder ``BAD_CELLS`` below ``output``.
+
+    The ledger is parsed once, and only its per-pair sums are stored. ``multiline_ledger`` may say whether its cells
+    hold line breaks, which spares the search for them.
     """
     pair = dict.fromkeys(PAIR, "string")
-    needed = {name: POSTING_FIELDS[name] for name in [*PAIR, *FEATURE_INPUTS]}
-    extracts = side_by_side(
+    *masters, summed = side_by_side(
         spark,
-        lambda: reusable(read_csv(spark, accounts, pair)),
-        lambda: reusable(read_csv(spark, alerts, {**pair, "data_dt": "string"})),
-        lambda: reusable(read_csv(spark, customers, {"cust_id": "string"})),
-        lambda: reusable(read_csv(spark, ledger, needed).select(*needed)),
+        lambda: reusable(read_csv(spark, accounts, pair, infer=True)),
+        lambda: reusable(read_csv(spark, alerts, {**pair, "data_dt": "string"}, infer=True)),
+        lambda: reusable(read_csv(spark, customers, {"cust_id": "string"}, infer=True)),
+        lambda: UntypedFeatures.of(read_cells(spark, ledger, [*PAIR, *FEATURE_INPUTS], multiline=multiline_ledger)),
     )
     # A global sort reads its input twice, first to find the ranges.
-    table = checkpoint(feature_table(*extracts, profile="raw"))
+    table = materialize(_labelled(*masters, summed.features().drop("bad_cells"), null_safe=True))
     write_csv(_with_file_headers(order_by_keys(table, PAIR)).withColumnRenamed("y", "Y"), output)
+    write_csv(summed.bad_cells(), f"{output}/{BAD_CELLS}", mode="error")
     return table
 
 

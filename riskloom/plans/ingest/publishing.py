@@ -15,10 +15,10 @@ def publish_filled_ledger(ledger: DataFrame, table: str) -> DataFrame:
     return write_table(fill_nulls(ledger).withColumn("tx_time_num", to_number("tx_time")), table)
 
 
-def export_csv(rows: DataFrame, output: str, files: int | None = None) -> DataFrame:
+def export_csv(rows: DataFrame, output: str) -> DataFrame:
     """Replace ``output`` with ``rows`` as CSV, and return what reading these files gives.
 
     That is ``rows`` again, except that empty text comes back as null.
     """
-    write_csv(rows, output, files=files)
+    write_csv(rows, output)
     return read_written_csv(rows.sparkSession, output, rows.schema)

@@ -9,7 +9,7 @@ from riskloom.plans.ingest import ledger_files, publishing, validation
 from riskloom.schemas import POSTING_FIELDS, SCORING_FIELDS
 from riskloom.sources.bank import Bank
 from riskloom.sources.catalog import new_database, read_table, register_tables
-from riskloom.sources.csv import files_for, read_csv, write_csv
+from riskloom.sources.csv import read_csv, write_csv
 from riskloom.sources.workspace import new_path
 
 
@@ -50,24 +50,18 @@ def csv_export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.export_csv(forms, new_path(spark, "forms (csv)"))
 
 
-def exported_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account master after a parallel export as CSV."""
     return publishing.export_csv(Bank(spark, data_dir).accounts, new_path(spark, "accounts (csv)"))
 
 
-def exported_alert_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts after export as CSV, in one file as long as one task can be asked to write it."""
-    alerts = Bank(spark, data_dir).alerts
-    return publishing.export_csv(alerts, new_path(spark, "alert list"), files=files_for(alerts.count()))
-
-
-def customers_with_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer master as a reader without a schema gets it from a CSV extract."""
     extract = new_path(spark, "customers (csv)")
     write_csv(Bank(spark, data_dir).customers, extract)
     return read_csv(spark, extract)
 
 
-def accounts_from_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account master, entered in the catalog and read by database and name."""
     return read_table(spark, register_tables(Bank(spark, data_dir), ["accounts"]), "accounts")

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from riskloom.operators.nulls import MISSING_MARKERS
 from riskloom.plans.sql import FILLED_LEDGER, HOUR
-from riskloom.schemas import ACCOUNTS, ALERTS, SCORING_FIELDS
+from riskloom.schemas import ACCOUNTS, SCORING_FIELDS
 
 FILL_NULLS_BY_TYPE = f"SELECT *, {HOUR} AS tx_time_num FROM {FILLED_LEDGER}"
 
@@ -44,10 +44,9 @@ def _without_empty_text(fields: Mapping[str, str]) -> str:
 
 
 CSV_EXPORT_ROUND_TRIP = f"SELECT request_id, {_without_empty_text(SCORING_FIELDS)} FROM score_requests"
-EXPORTED_ACCOUNTS = f"SELECT {_without_empty_text(ACCOUNTS)} FROM accounts"
-EXPORTED_ALERT_LIST = f"SELECT {_without_empty_text(ALERTS)} FROM account_alerts"
-ACCOUNTS_FROM_CATALOG = "SELECT * FROM accounts"
-CUSTOMERS_WITH_INFERRED_TYPES = f"""
+CSV_SINK = f"SELECT {_without_empty_text(ACCOUNTS)} FROM accounts"
+CATALOG_SCAN = "SELECT * FROM accounts"
+CSV_SCAN = f"""
 SELECT CASE WHEN cust_id NOT IN {MISSING_MARKERS} THEN cust_id END AS cust_id,
     nullif(aum_amt, 'NaN'::DOUBLE) AS aum_amt,
     date_of_birth::BIGINT AS date_of_birth, yearlyincomelevel::BIGINT AS yearlyincomelevel, cnty_cd::BIGINT AS cnty_cd

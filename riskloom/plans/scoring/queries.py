@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.rows import in_batches
-from riskloom.operators.sizing import use_all_cores
-from riskloom.plans.scoring import custom, quality, records, reports, verdicts
+from riskloom.plans.scoring import custom, quality, records, remote, reports, verdicts
 from riskloom.plans.scoring.responses import decode_responses
 from riskloom.plans.scoring.scorecard import STANDARD_SCORECARD, VERDICT, score_ledger
 from riskloom.schemas import PAIR
@@ -36,7 +35,7 @@ def ledger_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.selectExpr("txn_id", *PAIR, "int(is_digital) AS is_digital", "aum_amt", *VERDICT)
 
 
-def request_scorecard_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every form's verdict under the standard scorecard."""
     return STANDARD_SCORECARD(Bank(spark, data_dir).requests).select("request_id", *VERDICT)
 
@@ -44,7 +43,7 @@ def request_scorecard_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_scorer_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every form's verdict, or error, under the example Python scorer."""
     scorer = custom.python_scorer(custom.flag_share())
-    return scorer(use_all_cores(Bank(spark, data_dir).requests)).select("request_id", "outcome", *VERDICT, "error")
+    return scorer(Bank(spark, data_dir).requests).select("request_id", "outcome", *VERDICT, "error")
 
 
 def _decoded_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,13 +55,13 @@ def parse_score_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decoded_calls(spark, data_dir).select("response_id", "request_id", "outcome", *VERDICT)
 
 
-def call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_score_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call's outcome beside the status and error behind it."""
-    decoded = decode_responses(use_all_cores(Bank(spark, data_dir).responses))
+    decoded = decode_responses(Bank(spark, data_dir).responses)
     return decoded.select("response_id", "request_id", "outcome", "status", "error").distinct()
 
 
-def call_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def format_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text that each single call showed, including calls that a later one replaced."""
     return reports.format_reports(_decoded_calls(spark, data_dir)).select(
         "response_id", "request_id", "outcome", "report"
@@ -75,6 +74,13 @@ def request_risk_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.write_reports(bank.requests, bank.responses, new_path(spark, "reports"))
 
 
+def scoring_calls_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every form sent to a service that replays the recorded answers, with its logged call and its report."""
+    bank = Bank(spark, data_dir)
+    service = remote.recorded_service(bank.requests, bank.responses)
+    return remote.call_and_report(bank.requests, service, new_path(spark, "calls-and-reports"))
+
+
 def score_retry_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored requests that still have no verdict."""
     bank = Bank(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import finite_sql
-from riskloom.operators.joins import distinct_lookup
+from riskloom.operators.joins import lookup_once_per_id
 from riskloom.plans.masters import with_attributes
 from riskloom.schemas import PAIR, POSTING_FIELDS, SCORING_FIELDS, SCORING_NUMBERS
 from riskloom.sources.files import require_replaceable
@@ -14,6 +14,8 @@ from riskloom.sources.workspace import reusable
 
 # The model's keys are the field names in upper case, except for these.
 LOWER_CASE_KEYS = ("mb_check", "eb_check")
+# Readers of the payloads pass over a folder whose name begins with an underscore.
+UNENCODABLE = "_set_aside/unencodable"
 
 
 def as_records(rows: DataFrame, *keep: str) -> DataFrame:
@@ -26,13 +28,13 @@ def ledger_records(
 ) -> DataFrame:
     """Exactly one record per transaction: missing master rows give nulls and repeated ones add no rows.
 
-    Both masters are first joined to the ledger's pairs, so the wide postings are shuffled only once. ``pairs`` may give
-    these pairs, one row each, with further columns for their records.
+    Both masters are first joined to the ledger's pairs, so the wide postings are read and shuffled only once. ``pairs``
+    may give these pairs, each with its ``count`` of postings and with further columns for their records.
     """
-    pairs = ledger.select(*PAIR).distinct() if pairs is None else pairs
-    described = with_attributes(reusable(pairs), accounts, customers)
-    records = distinct_lookup(ledger.select("txn_id", *POSTING_FIELDS), reusable(described), PAIR)
-    return as_records(records, "txn_id", *[name for name in pairs.columns if name not in PAIR])
+    pairs = reusable(ledger.groupBy(*PAIR).count() if pairs is None else pairs)
+    described = reusable(with_attributes(pairs.drop("count"), accounts, customers))
+    records = lookup_once_per_id(ledger.select("txn_id", *POSTING_FIELDS), described, PAIR, "txn_id", counts=pairs)
+    return as_records(records, "txn_id", *pairs.drop(*PAIR, "count").columns)
 
 
 def is_encodable() -> Column:
@@ -52,6 +54,10 @@ def encode_requests(requests: DataFrame) -> DataFrame:
 
 
 def write_payloads(requests: DataFrame, output: str) -> None:
-    """Replace ``output`` with the encodable requests as UTF-8 files of one JSON object per line."""
+    """Replace ``output`` with the requests as UTF-8 files of one JSON object per line.
+
+    Those that JSON cannot express are set aside whole, in the Parquet table ``UNENCODABLE`` below it.
+    """
     require_replaceable(requests.sparkSession, output)
     requests.where(is_encodable()).select(payload()).write.mode("overwrite").text(output)
+    requests.where(~is_encodable()).write.parquet(f"{output}/{UNENCODABLE}")

@@ -14,17 +14,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from riskloom.operators.rows import value_ranges
+from riskloom.operators.joins import lookup
+from riskloom.operators.rows import top_row, value_ranges
 from riskloom.plans.scoring.records import encode_requests
-from riskloom.plans.scoring.responses import decode_responses
+from riskloom.plans.scoring.reports import write_reports
+from riskloom.plans.scoring.responses import CALL_ORDER, decode_responses
 from riskloom.plans.scoring.scorecard import VERDICT
+from riskloom.schemas import RESPONSES
 from riskloom.sources.upsert import UpsertTable
+from riskloom.sources.workspace import materialize
 
 # Sends one JSON body and returns the status and body of the answer; raises if the call breaks off.
 Transport = Callable[[str], tuple[int, str]]
+# Turns each ``request_id`` and ``payload`` into one row of ``_CALLS``. A null payload is not to be sent.
+Service = Callable[[DataFrame], DataFrame]
 
+UNENCODABLE_ERROR = "unencodable request"
+UNRECORDED_ERROR = "no recorded answer"
 _CALLS = pa.schema(
-    {"request_id": pa.int64(), "attempts": pa.int32(), "status": pa.int32(), "body": pa.string(), "error": pa.string()}
+    {
+        "request_id": pa.int64(),
+        "received_at": pa.timestamp("us"),
+        "attempts": pa.int32(),
+        "status": pa.int32(),
+        "body": pa.string(),
+        "error": pa.string(),
+    }
 )
 
 
@@ -62,10 +77,10 @@ def http_transport(url: str, timeout_seconds: float = 30, headers: Mapping[str,
     return post
 
 
-def call_model(requests: DataFrame, transport: Transport, policy: CallPolicy = GENTLE) -> DataFrame:
-    """Each request with the ``status``, ``body`` and ``error`` of its last attempt.
+def remote_service(transport: Transport, policy: CallPolicy = GENTLE) -> Service:
+    """A service that gives each request the ``status``, ``body`` and ``error`` of its last attempt.
 
-    The calls are made whenever the result is computed, and again by a retried task, so write it once and read that.
+    The calls are made whenever its result is computed, and again by a retried task, so write it once and read that.
     """
     # Only plain values and nested functions travel to the executors, which therefore need not have this package.
     threads, attempts, pause, retried, schema = (
@@ -77,7 +92,7 @@ def call_model(requests: DataFrame, transport: Transport, policy: CallPolicy = G
     )
 
     def call(request: Mapping) -> dict:
-        result = {"attempts": 0, "error": "a number in the request is NaN or infinite"}
+        result = {"attempts": 0}
         for attempt in range(attempts if request["payload"] is not None else 0):
             if attempt:
                 time.sleep(pause * 2 ** (attempt - 1))
@@ -89,34 +104,73 @@ def call_model(requests: DataFrame, transport: Transport, policy: CallPolicy = G
                 result = {"attempts": attempt + 1, "status": status, "body": body}
                 if status not in retried:
                     break
-        return {"request_id": request["request_id"], **result}
+        return {"request_id": request["request_id"], "received_at": time.time_ns() // 1000, **result}
 
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(threads) as pool:
             for batch in batches:
                 yield pa.RecordBatch.from_pylist(list(pool.map(call, batch.to_pylist())), schema)
 
-    tasks = policy.tasks or requests.sparkSession.sparkContext.defaultParallelism
-    return encode_requests(requests).repartition(tasks, "request_id").mapInArrow(call_all, from_arrow_schema(schema))
+    def service(payloads: DataFrame) -> DataFrame:
+        tasks = policy.tasks or payloads.sparkSession.sparkContext.defaultParallelism
+        calls = from_arrow_schema(schema, prefer_timestamp_ntz=True)
+        return payloads.repartition(tasks, "request_id").mapInArrow(call_all, calls)
+
+    return service
+
+
+def recorded_service(requests: DataFrame, responses: DataFrame) -> Service:
+    """A service for rehearsals, which answers a payload as the logs say that the model first answered it."""
+
+    def by_form(payloads: DataFrame) -> DataFrame:
+        by_value = F.regexp_replace("payload", r'(?<=[A-Z]":)-0\.0,', "0.0,")
+        return materialize(payloads.select("request_id", F.unhex(F.sha2(by_value, 256)).alias("form")))
+
+    first_calls = top_row(responses, ["request_id"], CALL_ORDER).join(by_form(encode_requests(requests)), "request_id")
+    answers = materialize(top_row(first_calls, ["form"], CALL_ORDER).drop("request_id", "received_at"))
+    return lambda payloads: lookup(by_form(payloads), answers, ["form"]).selectExpr(
+        "request_id",
+        "convert_timezone('UTC', localtimestamp()) AS received_at",
+        "int(form IS NOT NULL) AS attempts",
+        "status",
+        "body",
+        f"IF(response_id IS NULL, '{UNRECORDED_ERROR}', error) AS error",
+    )
 
 
 def score_remotely(
-    requests: DataFrame, transport: Transport, table: str, policy: CallPolicy = GENTLE, commits: int = 1
+    requests: DataFrame, service: Service, table: str, resend_failures: bool = False, commits: int = 1
 ) -> DataFrame:
-    """Send the requests that ``table`` has no verdict for, store every outcome there, and return the table.
+    """Send the requests that the log at ``table`` has no call for, add every call to it, and return the log.
 
-    Running it again therefore pays only for new requests and earlier failures. The outcomes are stored in ``commits``
-    steps, by request id, so that a stop loses the calls of one step at most.
+    The log has the columns of the response table, so every job on responses can read it, and also each call's
+    ``attempts``, ``outcome`` and verdict. With ``resend_failures``, requests without a verdict are sent again. Calls
+    are stored in ``commits`` steps, by request id, so that a stop loses those of one step at most.
     """
-    scores = UpsertTable(requests.sparkSession, table, ["request_id"])
-    scored = scores.read(F.expr("outcome = 'ok'")) if scores.exists else None
+    log = UpsertTable(requests.sparkSession, table, ["request_id", "response_id"])
     for first, last in value_ranges(requests, "request_id", commits):
         step = F.col("request_id").between(first, last)
-        due = (
-            requests.where(step)
-            if scored is None
-            else requests.where(step).join(scored.where(step), "request_id", "left_anti")
+        due = requests.where(step)
+        if log.exists:
+            settled = log.read(step & (F.col("outcome") == "ok") if resend_failures else step)
+            due = due.join(settled, "request_id", "left_anti")
+        calls = service(encode_requests(due)).withColumns(
+            {
+                "response_id": F.xxhash64(F.lit(log.version), "request_id"),
+                "error": F.expr(f"IF(attempts = 0, '{UNENCODABLE_ERROR}', error)"),
+            }
         )
-        decoded = decode_responses(call_model(due, transport, policy))
-        scores.upsert(decoded.select("request_id", "outcome", *VERDICT, "attempts", "status", "error"))
-    return scores.read()
+        log.upsert(decode_responses(calls).select(*RESPONSES, "attempts", "outcome", *VERDICT))
+    return log.read()
+
+
+def call_and_report(
+    requests: DataFrame, service: Service, output: str, resend_failures: bool = False, commits: int = 1
+) -> DataFrame:
+    """Take ``requests`` through ``service`` to the log ``calls``, and from there to their senders' reports.
+
+    Returns each request with its last call's ``status``, ``body`` and ``error``, its ``outcome`` and its ``report``.
+    """
+    log = score_remotely(requests, service, f"{output}/calls", resend_failures, commits).select(*RESPONSES)
+    reported = log.join(write_reports(requests, log, output), ["request_id", "response_id"])
+    return reported.select("request_id", "status", "body", "error", "outcome", "report")

@@ -12,7 +12,7 @@ from riskloom.plans.sql import (
     WHOLE_PAIR,
     day_of,
 )
-from riskloom.schemas import SCORING_FIELDS
+from riskloom.schemas import SCORING_FIELDS, SCORING_NUMBERS
 
 _RECORDS = f"""{TRANSACTIONS} LEFT JOIN {ACCOUNT_ATTRIBUTES} USING (acct_nbr, cust_id)
     LEFT JOIN {CUSTOMER_ATTRIBUTES} USING (cust_id)"""
@@ -23,7 +23,7 @@ SELECT txn_id, {", ".join(f"{name}::{kind} AS {name}" for name, kind in SCORING_
 LEDGER_RISK_SCORING = f"""
 SELECT txn_id, acct_nbr, cust_id, is_digital, aum_amt, {VERDICT} FROM (SELECT *, {FIRED_RULES} FROM {_RECORDS})"""
 
-REQUEST_SCORECARD_VERDICTS = f"SELECT request_id, {VERDICT} FROM (SELECT *, {FIRED_RULES} FROM score_requests)"
+BATCH_RISK_SCORE = f"SELECT request_id, {VERDICT} FROM (SELECT *, {FIRED_RULES} FROM score_requests)"
 
 _FLAGS = ("same_number_ip", "same_number_uuid", "cancel_no_contact", "is_digital")
 CUSTOM_SCORER_OUTCOMES = f"""
@@ -65,13 +65,24 @@ def _is_latest(keys: str) -> str:
 
 
 PARSE_SCORE_RESPONSES = f"SELECT response_id, request_id, outcome, risk_label, risk_score, explanation FROM {_CALLS}"
-CALL_OUTCOMES = f'SELECT response_id, request_id, outcome, status, "error" FROM {_CALLS}'
-CALL_REPORTS = f"SELECT response_id, request_id, outcome, {_REPORT} FROM {_CALLS}"
+ROUTE_SCORE_FAILURES = f'SELECT response_id, request_id, outcome, status, "error" FROM {_CALLS}'
+FORMAT_RISK_REPORT = f"SELECT response_id, request_id, outcome, {_REPORT} FROM {_CALLS}"
 
 REQUEST_RISK_REPORTS = f"""
 SELECT request_id, response_id, coalesce(outcome, 'unanswered') AS outcome, {_REPORT}
 FROM score_requests LEFT JOIN {_CALLS} USING (request_id) QUALIFY {_is_latest("request_id")}"""
 
+_FINITE = " AND ".join(f"coalesce(isfinite(asked.{name}), true)" for name in SCORING_NUMBERS)
+SCORING_CALLS_TO_REPORTS = f"""
+SELECT request_id, status, body, "error", outcome, {_REPORT} FROM (
+    SELECT asked.request_id, status, body, coalesce(outcome, 'exception') AS outcome, risk_label, risk_score,
+        explanation, CASE WHEN NOT ({_FINITE}) THEN 'unencodable request'
+            WHEN response_id IS NULL THEN 'no recorded answer' ELSE "error" END AS "error"
+    FROM score_requests AS asked LEFT JOIN (
+        SELECT * FROM {_CALLS} JOIN score_requests AS asked USING (request_id) WHERE {_FINITE}
+        QUALIFY row_number() OVER (PARTITION BY {", ".join(SCORING_FIELDS)} ORDER BY received_at, response_id) = 1
+    ) AS answer ON {" AND ".join(f"asked.{name} IS NOT DISTINCT FROM answer.{name}" for name in SCORING_FIELDS)})"""
+
 SCORE_RETRY_BACKLOG = f"""
 SELECT request_id, count(response_id) OVER (PARTITION BY request_id) AS attempts,
     coalesce(outcome, 'unanswered') AS last_outcome, status AS last_status, "error" AS last_error

@@ -11,11 +11,13 @@ import pytest
 
 from riskloom.operators.nulls import MISSING_MARKERS
 from riskloom.plans.audits.queries import resubmitted_ledger_files
+from riskloom.plans.features.untyped import run_untyped_job
 from riskloom.plans.ingest import ledger_files, queries
 from riskloom.plans.ingest.publishing import export_csv
 from riskloom.schemas import LEDGER_FILES, POSTING_FIELDS, SchemaError
+from riskloom.session import settings
 from riskloom.sources.catalog import new_database
-from riskloom.sources.csv import files_for, read_csv
+from riskloom.sources.csv import read_cells, read_csv
 from tests.awkward import write_tables
 from tests.support import assert_rows, csv_parts, duck, frame, largest_partition_share
 
@@ -134,6 +136,34 @@ def test_a_folder_is_loaded_once_and_broken_files_do_not_stop_it(spark, tmp_path
     )
 
 
+def test_new_content_under_an_old_name_loads_once_and_an_unreadable_file_is_quarantined(spark, tmp_path):
+    database = new_database(spark)
+    tables = f"{database}.postings", f"{database}.quarantine"
+    (tmp_path / "damaged.csv").write_text("ACCT_NBR\nA9\n")
+    # A wrong checksum, made up for the test, makes the file system refuse the file.
+    (tmp_path / ".damaged.csv.crc").write_bytes(b"crc\x00\x00\x00\x02\x00\x01\x02\x03\x04")
+    for text in ("ACCT_NBR\nA1\n", "ACCT_NBR\nA2\nA3\n", "ACCT_NBR\nA2\nA3\n"):
+        (tmp_path / "a.csv").write_text(text)
+        ledger_files.load_folder(spark, str(tmp_path), *tables)
+    assert_rows(spark.table(tables[0]).select("acct_nbr"), [("A1",), ("A2",), ("A3",)])
+    rejected = spark.table(tables[1]).selectExpr("substring_index(file_name, '/', -1)", "verdict")
+    assert_rows(rejected, [("damaged.csv", "unreadable")])
+
+
+def test_files_without_a_schema_give_features_types_and_bad_cells(spark, tmp_path):
+    def written(name, first_column=0):
+        return [record[first_column:] for part in csv_parts(tmp_path / "out" / name) for record in part[1:]]
+
+    (tmp_path / "a.csv").write_text('ACCT_NBR,CUST_ID,TX_AMT,DESK,LANE\nA,C,"1,250",14.0,9\nA,C,4,14,10\nA,C,1,3,9,x\n')
+    (tmp_path / "b.csv").write_text("lane,cust_id,acct_nbr,desk,remark\nATM,C,A,3,7\nN/A,C,,2.5,\n")
+    paths = [str(tmp_path / name) for name in ("a.csv", "b.csv")]
+    features = run_untyped_job(spark, paths, ["DESK", "lane"], str(tmp_path / "out"))
+    assert_rows(features.select("txn_count", "txn_amt_mean", "desk", "lane", "bad_cells"), [(3, 4.0, "14", "10", 1)])
+    assert {"desk": "double", "lane": "string", "remark": "bigint"}.items() < dict(written("types")).items()
+    assert written("bad_cells", 2) == [["1", "tx_amt", "1,250"]]
+    assert written("set_aside", 2) == [["3", "A,C,1,3,9,x"]]
+
+
 def test_an_export_replaces_the_last_and_other_tools_can_read_it(spark, tmp_path):
     texts = [
         " padded ",
@@ -191,5 +221,20 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
         read_csv(spark, str(tmp_path)).collect()
 
 
-def test_one_file_is_enough_up_to_the_limit():
-    assert [files_for(rows, 10) for rows in (0, 10, 11)] == [1, 1, 2]
+@pytest.mark.parametrize(
+    "notes",
+    [['5" pipe', "plain", '"a, ""b"""'], ['"two\nlines"', '5" pipe', '"\n\r\n1,""x""\n"', '"a,\n,"', "plain"]],
+    ids=["stray quotes", "quoted line breaks"],
+)
+def test_one_file_with_awkward_quotes_is_parsed_by_many_tasks(spark, as_if_large, tmp_path, notes):
+    text = "id,note\r\n\r\n" + "".join(f"{number},{notes[number % len(notes)]}\r\n" for number in range(3000))
+    (tmp_path / "a.csv").write_bytes(text.encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5003"}):
+        cells = read_cells(spark, str(tmp_path))
+        assert_rows(cells, records_of(text)[1])
+        assert largest_partition_share(cells) < 1 / 3
+
+
+def test_a_quote_that_never_closes_spoils_only_its_own_line(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,note\n1,"open\n2,fine\n')
+    assert_rows(read_cells(spark, str(tmp_path)), [("1", '"open'), ("2", "fine")])

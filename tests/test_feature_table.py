@@ -11,7 +11,7 @@ from riskloom.plans.features import table
 from riskloom.plans.features.ledger import FeatureRules
 from riskloom.schemas import SchemaError
 from riskloom.sources.bank import EXTRACTS, Bank
-from riskloom.sources.catalog import new_database
+from riskloom.sources.catalog import new_database, register_tables
 from riskloom.sources.csv import read_csv
 from tests.support import assert_rows, csv_parts, plan_of, stop_at
 
@@ -101,7 +101,7 @@ def test_without_missing_values_the_profiles_agree_however_the_rows_are_partitio
     assert_rows(table.feature_table(*complete, "raw"), table.feature_table(*scattered, "filled"))
 
 
-def test_the_plan_reads_twelve_ledger_columns_once_and_joins_three_times(spark, data_root):
+def test_the_final_plan_reads_twelve_ledger_columns_once_and_joins_three_times(spark, data_root):
     plan = plan_of(table.feature_table(*map(Bank(spark, str(data_root / "sf0.001")).read, EXTRACTS)))
     (ledger_columns,) = re.findall(r"savings_txns.parquet\]\nReadSchema: struct<(.*)>", plan)
     assert len(ledger_columns.split(",")) == 12
@@ -141,7 +141,19 @@ def test_a_restarted_catalog_job_leaves_one_complete_file(spark, database, tmp_p
     assert json.loads((output / table.COMPLETION_MARKER).read_text()) == {"job": "nightly", "rows": 9, "files": 1}
 
 
-def test_a_table_too_large_for_one_task_is_written_by_several(spark, database, tmp_path):
-    table.run_catalog_job(spark, "nightly", database, *EXTRACT_TEXTS, str(tmp_path / "out"), rows_per_file=4)
+@pytest.mark.parametrize("single_file", [True, False])
+def test_the_caller_chooses_the_layout(spark, data_root, as_if_large, tmp_path, single_file):
+    database = register_tables(Bank(spark, str(data_root / "sf0.01")), EXTRACTS)
+    result = table.run_catalog_job(spark, "nightly", database, *EXTRACTS, str(tmp_path / "out"), single_file)
     parts = csv_parts(tmp_path / "out")
-    assert len(parts) == 3 and sum(len(part) - 1 for part in parts) == len(FILLED)
+    assert (len(parts) == 1) == single_file and sum(len(part) - 1 for part in parts) == result.count()
+
+
+def test_the_file_job_keeps_text_codes_and_reports_cells_that_are_no_numbers(spark, paths, tmp_path):
+    more = 'A3,C2,1,D,"1,250",,ATM,20.0,0,0,0,0\nA3,C2,1,1,5,,ATM,20,0,0,0,0\nA3,C2,1,1,x,,9,3,0,0,0,0\n'
+    (tmp_path / "ledger.csv").write_text(EXTRACT_TEXTS["ledger"] + more)
+    result = table.run_file_job(spark, *paths[:3], str(tmp_path / "ledger.csv"), str(tmp_path / "out"))
+    found = result.where("acct_nbr IN ('A3', 'A6')").select("is_digital", "txn_amt_sum", "channel_code", "trn_code")
+    assert_rows(found, [(1, 5.0, "ATM", 20), (None, 50.0, "9", None)])
+    reported = [record for part in csv_parts(tmp_path / "out" / table.BAD_CELLS) for record in part[1:]]
+    assert_rows(reported, [("A3", "C2", "drcr", "1"), ("A3", "C2", "tx_amt", "2")])

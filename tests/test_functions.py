@@ -41,6 +41,7 @@ def test_integers_may_be_spelt_as_whole_decimals(spark):
 
 def test_two_decimals_round_like_python(spark):
     values = [step / 1000 for step in range(-1200, 1200)] + [1234567.005, math.inf, -math.inf, math.nan]
+    values += [1234567890123456.75, -98765432109876.546875, 2.0**62, 99999999999.999, -1e10 - 0.125]
     assert evaluate(spark, "double", [*values, None], two_decimals("x")) == [*map("{:.2f}".format, values), None]
 
 

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from riskloom.plans.scoring import queries, remote, reports, sql
 from riskloom.plans.scoring.custom import model_scorer, python_scorer
 from riskloom.plans.scoring.quality import calibrate
-from riskloom.plans.scoring.responses import decode_responses, usable_scores
+from riskloom.plans.scoring.records import UNENCODABLE
+from riskloom.plans.scoring.responses import decode_responses, latest_calls, usable_scores
 from riskloom.plans.scoring.scorecard import Rule, Scorecard, score_ledger
-from riskloom.schemas import REQUESTS, SCORING_FIELDS
+from riskloom.schemas import REQUESTS, RESPONSES, SCORING_FIELDS
 from riskloom.sources.bank import Bank
 from tests.support import assert_rows, duck, frame, plan_of
 
@@ -162,15 +163,38 @@ def test_remote_calls_are_retried_and_a_rerun_sends_only_failures(spark, tmp_pat
     forms = [{"request_id": number, "emp_no": case} for number, case in enumerate(["fine", "flaky", "down", "refused"])]
     requests = frame(spark, REQUESTS, [*forms, {"request_id": 4, "tx_amt": math.nan}])
     policy = remote.CallPolicy(tasks=2, pause_seconds=0)
-    first = remote.score_remotely(requests, flaky_service(), str(tmp_path), policy)
+    first = remote.score_remotely(requests, remote.remote_service(flaky_service(), policy), str(tmp_path))
     assert_rows(
         first.select("request_id", "outcome", "attempts"),
         [(0, "ok", 1), (1, "ok", 2), (2, "exception", 3), (3, "status_error", 1), (4, "exception", 0)],
     )
-    second = remote.score_remotely(requests, healthy_service, str(tmp_path), policy, commits=2)
+    healthy = remote.remote_service(healthy_service, policy)
+    assert remote.score_remotely(requests, healthy, str(tmp_path)).count() == 5
+    log = remote.score_remotely(requests, healthy, str(tmp_path), resend_failures=True, commits=2)
+    assert log.select("response_id").distinct().count() == 8 and log.dtypes[:6] == list(RESPONSES.items())
+    second = latest_calls(log)
     assert_rows(second.select("request_id", "risk_label"), enumerate(["first", "first", "second", "second", None]))
 
 
+def test_calls_lead_to_all_three_report_texts_and_unencodable_forms_are_set_aside(spark, tmp_path):
+    # The answers are made up for the test.
+    verdict = '{"risk_label": "low", "risk_score": 0.125, "explanation": "calm"}'
+    answers = {"fine": (200, verdict), "busy": (503, "wait")}
+    forms = [{"request_id": number, "emp_no": case} for number, case in enumerate(["fine", "busy", "down"])]
+    requests = frame(spark, REQUESTS, [*forms, {"request_id": 3, "tx_amt": math.inf}])
+    service = remote.remote_service(lambda body: answers[json.loads(body)["EMP_NO"]], remote.CallPolicy(2, attempts=1))
+    assert_rows(
+        remote.call_and_report(requests, service, str(tmp_path)).select("request_id", "report"),
+        [
+            (0, "🌟 風險標籤: low\n\n🌟 信心水準: 0.12\n\n🌟 解釋:\ncalm"),
+            (1, "❌ 錯誤！Status: 503\n內容: wait"),
+            (2, "❌ 發生錯誤: 'down'"),
+            (3, "❌ 發生錯誤: unencodable request"),
+        ],
+    )
+    assert_rows(spark.read.parquet(f"{tmp_path}/payloads/{UNENCODABLE}"), requests.where("request_id = 3"))
+
+
 def test_the_http_transport_posts_json_and_returns_refusals(monkeypatch):
     def urlopen(request, timeout):
         assert (request.method, request.get_header("Content-type"), timeout) == ("POST", "application/json", 5)
