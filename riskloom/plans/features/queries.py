@@ -9,7 +9,7 @@ from riskloom.functions.measures import row_count, total
 from riskloom.operators.joins import outer_join
 from riskloom.operators.rows import in_batches, value_ranges
 from riskloom.plans.features import history, labels, monthly, store, table, untyped, variants
-from riskloom.plans.features.ledger import FEATURE_INPUTS, channel_mix, ranked_transaction_types
+from riskloom.plans.features.ledger import FEATURE_INPUTS, FEATURE_TYPES, channel_mix, ranked_transaction_types
 from riskloom.plans.postings import is_incoming, is_outgoing
 from riskloom.schemas import ACCOUNT_FIELDS, CUSTOMER_FIELDS, PAIR
 from riskloom.session import concurrently
@@ -38,7 +38,7 @@ def feature_table_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
     result = table.run_file_job(spark, *concurrently(spark, extract, EXTRACTS), new_path(spark, "feature table"))
     return result.withColumns(
-        {name: F.col(name).cast(kind) for name, kind in (ACCOUNT_FIELDS | CUSTOMER_FIELDS).items()}
+        {name: F.col(name).cast(kind) for name, kind in (ACCOUNT_FIELDS | CUSTOMER_FIELDS | FEATURE_TYPES).items()}
     )
 
 
