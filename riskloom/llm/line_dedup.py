@@ -16,9 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.linking import least_connected, with_both_ends, with_shared_counts
-from riskloom.llm.tables import one_per_id, stored, texts_of
+from riskloom.llm.tables import stored, texts_of
 from riskloom.operators.joins import lookup
+from riskloom.session import settings
 
+_DOCUMENT = ["doc_id", "version"]
+_PLACE = [*_DOCUMENT, "number"]
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 # One sum counts the votes for eight bits, one in each byte. With a head start, a majority then sets the byte's bit 6.
@@ -42,8 +45,8 @@ class FuzzyLines:
     distinct words gets one SimHash for each equal share of them, so lines of any length are read whole.
 
     Lines end at line feeds, and are ordered by ``doc_id`` and then by number. A line without a word always stays. A
-    null text stays null. Repeated rows are one document and all get its result; of different texts under one id, one
-    takes part (see ``one_per_id``) and the others stay as they are, as does a row without an id.
+    null text stays null. Repeated rows are one document and all get its result; different texts under one id are
+    different documents, in the order of their hashes. A row without an id has no place in the order and stays as it is.
     """
 
     percent: int = 80
@@ -62,34 +65,40 @@ class FuzzyLines:
 
     def simhashes(self, docs: DataFrame) -> DataFrame:
         """Each SimHash with its line's ``doc_id`` and ``number``, and hashes of the text and of the normal form."""
-        line = ["doc_id", "version", "number", "form_0", "form_1"]
-        votes = (
-            one_per_id(docs)
-            .withColumn("version", F.xxhash64("text"))
-            .select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        line = [*_PLACE, "form_0", "form_1"]
+        words = (
+            _versions(docs)
+            .repartition(*_DOCUMENT)
+            .distinct()
+            .select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "line"))
             .withColumn("words", words_of(F.col("line")))
             .withColumns({f"form_{seed}": F.xxhash64(F.lit(seed), "words") for seed in (0, 1)})
             .select(*line, F.array_distinct("words").alias("words"))
             # An inner explode would make Spark infer a filter that normalises every line a second time.
             .select(*line, F.size("words").alias("voters"), F.posexplode_outer("words").alias("index", "word"))
             .where("index IS NOT NULL")
-            .selectExpr(*line, f"index * ceil(voters / {_MOST_VOTES}) div voters AS share", "xxhash64(word) AS hash")
-            .withColumns({f"hash_{seed}": F.xxhash64(F.lit(seed), "hash") for seed in range(self.hashes)})
-        )
-        tallies = votes.groupBy(*line, "share").agg(
-            F.expr(f"({1 << _MAJORITY_BIT} - count(*) div 2 - 1) * {_LANES} AS head_start"),
-            *(
-                F.expr(f"sum(shiftright(hash_{seed}, {bit}) & {_LANES}) AS votes_{seed}_{bit}")
-                for seed in range(self.hashes)
-                for bit in range(8)
-            ),
         )
+        head_start = F.expr(f"({1 << _MAJORITY_BIT} - count(*) div 2 - 1) * {_LANES} AS head_start")
+        votes = [
+            F.expr(f"sum(shiftright(hash_{seed}, {bit}) & {_LANES}) AS votes_{seed}_{bit}")
+            for seed in range(self.hashes)
+            for bit in range(8)
+        ]
 
         def simhash(seed: int) -> str:
             won = (f"shiftright(votes_{seed}_{bit} + head_start, {_MAJORITY_BIT}) & {_LANES}" for bit in range(8))
             return " | ".join(f"shiftleft({lanes}, {bit})" for bit, lanes in enumerate(won)) + f" AS simhash_{seed}"
 
-        return tallies.selectExpr(*line, *map(simhash, range(self.hashes)))
+        share = f"index * ceil(voters / {_MOST_VOTES}) div voters AS share"
+        # These sums cannot overflow, and checking each of them would cost more than all the rest of a vote.
+        with settings(docs.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+            return (
+                words.selectExpr(*line, share, "xxhash64(word) AS hash")
+                .withColumns({f"hash_{seed}": F.xxhash64(F.lit(seed), "hash") for seed in range(self.hashes)})
+                .groupBy(*line, "share")
+                .agg(head_start, *votes)
+                .selectExpr(*line, *map(simhash, range(self.hashes)))
+            )
 
     def _with_removed(self, docs: DataFrame) -> DataFrame:
         """Each row of ``docs`` as the struct ``row``, with the sorted numbers of its ``removed`` lines."""
@@ -97,72 +106,76 @@ class FuzzyLines:
         simhash = [f"simhash_{seed}" for seed in range(self.hashes)]
         forms = stored(
             lines.groupBy("form_0", "form_1", *simhash)
-            .agg(F.min(F.struct("doc_id", "number", "version")).alias("first"), F.count("*").alias("occurrences"))
+            .agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("occurrences"))
             .select("first.*", "occurrences", F.array(*simhash).alias("simhash"))
         )
-        repeats = lines.join(forms, ["doc_id", "number"], "left_anti")
+        repeats = lines.join(forms, _PLACE, "left_anti").select(*_PLACE)
         variants = least_connected(self._links(forms, docs)).where("node <> least").select("node.*")
-        removals = stored(
-            variants.unionByName(repeats.select(*variants.columns))
-            .groupBy("doc_id", "version")
-            .agg(F.sort_array(F.collect_set("number")).alias("removed"))
-        )
+        removed = F.sort_array(F.collect_set("number")).alias("removed")
+        removals = variants.unionByName(repeats).groupBy(*_DOCUMENT).agg(removed)
         rows = texts_of(docs, F.struct("*").alias("row")).select("doc_id", F.xxhash64("text").alias("version"), "row")
-        return rows.join(removals, ["doc_id", "version"], "left").selectExpr("row", "nvl(removed, array()) AS removed")
+        return rows.join(removals, _DOCUMENT, "left").selectExpr("row", "nvl(removed, array()) AS removed")
 
     def _links(self, forms: DataFrame, docs: DataFrame) -> DataFrame:
-        """Links (``src``, ``dst``) between first occurrences, enough to connect all that are linked."""
+        """Links (``src``, ``dst``) between the places of first occurrences, enough to connect all that are linked."""
         blocks = [f"shiftright(simhash[{seed}], {shift})" for seed in range(self.hashes) for shift in (0, 32)]
         buckets = ", ".join(f"{number << 32}L + ({block} & {2**32 - 1})" for number, block in enumerate(blocks))
-        entries = forms.selectExpr(f"explode(array({buckets})) AS bucket", "doc_id", "number")
-        members = stored(with_shared_counts(entries, "bucket").selectExpr("bucket", "struct(doc_id, number) AS place"))
+        entries = forms.selectExpr(f"explode(array({buckets})) AS bucket", *_PLACE, "occurrences")
+        members = stored(with_shared_counts(entries, "bucket")).withColumn("src", F.struct(*_PLACE))
         details = stored(_details(members, forms, docs))
-        ranked = members.join(details.select("place", "occurrences"), "place")
-        hubs = ranked.groupBy("bucket").agg(F.expr("min(struct(-occurrences, place)).place AS dst"))
-        spokes = stored(lookup(members.toDF("bucket", "src"), hubs, ["bucket"], "inner").where("src <> dst"))
+        hubs = members.groupBy("bucket").agg(F.expr("min(struct(-occurrences, src)).src AS dst"))
+        spokes = stored(lookup(members.select("bucket", "src"), hubs, ["bucket"], "inner").where("src <> dst"))
 
         linked = stored(self._verified(spokes, details))
         strays = spokes.join(linked, ["src", "dst"], "left_anti").select("bucket", "src")
         others = strays.join(spokes.selectExpr("bucket", "src AS dst"), "bucket").where("src <> dst")
-        further = self._verified(others.selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst"), details)
-        return linked.unionByName(further).selectExpr("src_line AS src", "dst_line AS dst")
+        further = others.selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
+        return linked.unionByName(self._verified(further, details))
 
     def _verified(self, pairs: DataFrame, details: DataFrame) -> DataFrame:
         """Those ``pairs`` that are close by Hamming and by edit distance.
 
         The edit distance takes time with the square of the length. It is spared where replacing the words that differ,
-        place by place, is already cheap enough.
+        place by place from the start or from the end, is already cheap enough.
         """
+
+        def replacing(words: str) -> str:
+            cost = "if(a <=> b, 0, greatest(length(a), length(b)) + int(a IS NULL OR b IS NULL))"
+            costs = f"zip_with({words.format('src_form')}, {words.format('dst_form')}, (a, b) -> {cost})"
+            return f"aggregate({costs}, 0, (total, cost) -> total + cost)"
+
         hamming = " + ".join(f"bit_count(a[{seed}] ^ b[{seed}])" for seed in range(self.hashes))
         allowed = f"int(greatest(src_length, dst_length) * {100 - self.percent}L div 100)"
-        replacement = "if(a <=> b, 0, greatest(length(a), length(b)) + int(a IS NULL OR b IS NULL))"
-        costs = f"zip_with(split(src_form, ' '), split(dst_form, ' '), (a, b) -> {replacement})"
+        from_start, from_end = replacing("split({}, ' ')"), replacing("reverse(split({}, ' '))")
         close = f"""
             CASE WHEN abs(src_length - dst_length) > {allowed} THEN false
                  WHEN forall(src_simhashes, a -> forall(dst_simhashes, b -> {hamming} > {16 * self.hashes})) THEN false
-                 WHEN aggregate({costs}, 0, (total, cost) -> total + cost) <= {allowed} THEN true
+                 WHEN {from_start} <= {allowed} OR {from_end} <= {allowed} THEN true
                  ELSE levenshtein(src_form, dst_form, {allowed}) >= 0 END"""
-        compared = with_both_ends(pairs.select("src", "dst").distinct(), details.drop("occurrences"))
-        return compared.where(close).select("src", "dst", "src_line", "dst_line")
+        return with_both_ends(pairs.select("src", "dst").distinct(), details).where(close).select("src", "dst")
+
+
+def _versions(docs: DataFrame) -> DataFrame:
+    return texts_of(docs).where("doc_id IS NOT NULL").withColumn("version", F.xxhash64("text"))
 
 
 def _details(members: DataFrame, forms: DataFrame, docs: DataFrame) -> DataFrame:
-    """Each ``place`` among ``members`` with all that a comparison needs. Only these lines are shuffled as text."""
+    """Each ``place`` among ``members`` with all that a comparison needs. Only these lines are kept as text."""
     wanted = (
-        forms.join(members.select("place.*"), ["doc_id", "number"], "left_semi")
-        .groupBy("doc_id", "number", "version", "occurrences")
+        forms.join(members, _PLACE, "left_semi")
+        .groupBy(*_PLACE)
         .agg(F.collect_list("simhash").alias("simhashes"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("number", "version", "occurrences", "simhashes")).alias("wanted"))
+        .groupBy(*_DOCUMENT)
+        .agg(F.collect_list(F.struct("number", "simhashes")).alias("wanted"))
     )
     return (
-        one_per_id(docs)
-        .join(wanted, "doc_id")
+        _versions(docs)
+        .join(wanted, _DOCUMENT)
+        .dropDuplicates(_DOCUMENT)
         .withColumn("lines", F.split("text", "\n"))
-        .select("doc_id", "lines", F.inline("wanted"))
+        .select(*_DOCUMENT, "lines", F.inline("wanted"))
         .withColumn("form", F.array_join(words_of(F.expr("lines[number]")), " "))
-        .withColumns({"place": F.struct("doc_id", "number"), "line": F.struct("doc_id", "number", "version")})
-        .select("place", "line", "occurrences", "simhashes", "form", F.length("form").alias("length"))
+        .select(F.struct(*_PLACE).alias("place"), "simhashes", "form", F.length("form").alias("length"))
     )
 
 
