@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+_ROUNDING_NOISE = 1e-6
+
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
@@ -43,7 +45,6 @@ class Booster:
     learning_rate: float = 0.2
     bins: int = 64
     l2: float = 1.0
-    least_gain: float = 1.0
 
     def fit(self, rows: np.ndarray, labels: np.ndarray, directions: Sequence[int]) -> Forest:
         """The probability never falls with a feature whose direction is 1, and never rises with one whose is -1.
@@ -93,7 +94,7 @@ class Booster:
         directions: Sequence[int],
         bounds: tuple[float, float],
     ) -> tuple[int, int, list[tuple[float, float]]] | None:
-        """The feature, the last bin of the lower side and both sides' bounds; None if no split gains enough.
+        """The feature, the last bin of the lower side and both sides' bounds; None if no split lowers the loss.
 
         A constrained split divides the bounds between its sides, so that no later split can reverse their order.
         """
@@ -108,7 +109,7 @@ class Booster:
         gain = lower_gain + upper_gain - self._step(slope.sum(), curvature.sum(), bounds)[1]
         gain[np.array(directions)[:, None] * (upper - lower) < 0] = -np.inf
         feature, edge = np.unravel_index(np.argmax(gain), gain.shape)
-        if gain[feature, edge] < self.least_gain:
+        if gain[feature, edge] < _ROUNDING_NOISE:
             return None
         if not directions[feature]:
             return feature, edge, [bounds, bounds]
