@@ -133,28 +133,33 @@ class FuzzyLines:
         return linked.unionByName(self._verified(further, details))
 
     def _verified(self, pairs: DataFrame, details: DataFrame) -> DataFrame:
-        """Those ``pairs`` that are close by Hamming and by edit distance.
-
-        The edit distance takes time with the square of the length. It is spared where replacing the words that differ,
-        place by place from the start or from the end, is already cheap enough.
-        """
-
-        def replacing(words: str) -> str:
-            cost = "if(a <=> b, 0, greatest(length(a), length(b)) + int(a IS NULL OR b IS NULL))"
-            costs = f"zip_with({words.format('src_form')}, {words.format('dst_form')}, (a, b) -> {cost})"
-            return f"aggregate({costs}, 0, (total, cost) -> total + cost)"
-
+        """Those ``pairs`` that are close by Hamming and by edit distance."""
         hamming = " + ".join(f"bit_count(a[{seed}] ^ b[{seed}])" for seed in range(self.hashes))
         allowed = f"int(greatest(src_length, dst_length) * {100 - self.percent}L div 100)"
-        from_start, from_end = replacing("split({}, ' ')"), replacing("reverse(split({}, ' '))")
         close = f"""
             CASE WHEN abs(src_length - dst_length) > {allowed} THEN false
                  WHEN forall(src_simhashes, a -> forall(dst_simhashes, b -> {hamming} > {16 * self.hashes})) THEN false
-                 WHEN {from_start} <= {allowed} OR {from_end} <= {allowed} THEN true
+                 WHEN {edit_bound_sql("src_form", "dst_form")} <= {allowed} THEN true
                  ELSE levenshtein(src_form, dst_form, {allowed}) >= 0 END"""
         return with_both_ends(pairs.select("src", "dst").distinct(), details).where(close).select("src", "dst")
 
 
+def edit_bound_sql(left: str, right: str, piece: int = 48, drift: int = 24, anchor: int = 8) -> str:
+    """Spark SQL for an upper bound of the edit distance, which itself takes time with the square of the length.
+
+    It adds up the distances of pieces. ``left`` is cut at even steps, and ``right`` where the ``anchor`` characters
+    after that cut turn up again, within ``drift``. Any cuts give a bound, and these give a close one for similar texts.
+    """
+    nearby = f"substr({right}, done.used + {piece - drift + 1}, {2 * drift + anchor})"
+    found = f"instr({nearby}, substr({left}, start + {piece + 1}, {anchor}))"
+    taken = f"if({found} > 0, {found} + {piece - drift - 1}, {piece})"
+    ours, theirs = f"substr({left}, start + 1, {piece})", f"substr({right}, done.used + 1, taken)"
+    cost = f"if({ours} = {theirs}, 0, levenshtein({ours}, {theirs}))"
+    step = f"transform(array({taken}), taken -> struct(done.used + taken AS used, done.cost + {cost} AS cost))[0]"
+    return f"""aggregate(sequence(0, length({left}), {piece}), struct(0 AS used, 0 AS cost), (done, start) -> {step},
+        done -> done.cost + greatest(length({right}) - done.used, 0))"""
+
+
 def _versions(docs: DataFrame) -> DataFrame:
     return texts_of(docs).where("doc_id IS NOT NULL").withColumn("version", F.xxhash64("text"))
 

@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from riskloom.llm.line_dedup import FuzzyLines
+from riskloom.llm.line_dedup import FuzzyLines, edit_bound_sql
 from tests.llm.corpora import CLASHING, Writer, documents, odd_rows
 from tests.support import assert_rows, frame, plan_of
 
@@ -98,6 +98,16 @@ def test_each_bit_of_a_simhash_is_the_majority_of_the_distinct_words(spark):
     assert not re.search("Python|Arrow|Pandas", plan_of(simhashes))
 
 
+def test_the_bound_is_never_below_the_edit_distance_and_close_for_similar_lines(spark):
+    writer = Writer()
+    line = writer.line(200)
+    similar = [writer.edited(line, 5).replace(" ", " one more ", inserted) for inserted in range(3)]
+    pairs = [(line, other) for other in (*similar, "", line[:70], line * 2, writer.line(200))] + [("", line)]
+    found = frame(spark, "a string, b string", pairs).selectExpr("a", "b", edit_bound_sql("a", "b")).collect()
+    assert all(bound >= edit_distance(a, b) for a, b, bound in found)
+    assert all(bound < len(line) / 10 for _, b, bound in found if b in similar)
+
+
 def test_documents_keep_their_columns_and_go_when_nothing_is_left(spark):
     rows = [(1, "a b\nc d"), (2, "A B\n\nc d"), (3, "c d\ne f"), (4, ""), (5, None)]
     kept = FuzzyLines().keep(documents(spark, rows))
