@@ -25,7 +25,7 @@ from riskloom.llm.text import chunks
 from riskloom.operators.rows import stack
 
 _STRIDE = PASSAGE_WORDS // 2
-_COSINES_AT_ONCE = 1 << 19
+_COSINES_AT_ONCE = 1 << 18
 _EVIDENCE = pa.schema(
     {
         "item_id": pa.int64(),
@@ -152,11 +152,12 @@ class Decontaminator:
             text, item = text_of[half], items.owner[piece]
             begin, length = number[half] * _STRIDE - items.start[piece], len(items.words[item])
             slack = PASSAGE_WORDS + length // 2
-            if (place := (text, item, 2 * begin // slack)) in tried:
+            key, place = (text, items.ids[item]), (text, item, 2 * begin // slack)
+            if place in tried or key in best and best[key]["longest_run"] == length:
                 continue
             tried.add(place)
             around = hashes[offsets[text] : offsets[text + 1]][max(begin - slack, 0) : begin + length + slack]
-            found, key = self._aligned(items.words[item], items.answers[item], around), (text, items.ids[item])
+            found = self._aligned(items.words[item], items.answers[item], around)
             if found and (key not in best or found["common_share"] > best[key]["common_share"]):
                 best[key] = found | {"item_id": items.ids[item], "cosine": cosine}
         documents = chunk.select(["doc_id", "version"]).take(pa.array([text for text, _ in best], pa.int64()))
@@ -170,14 +171,15 @@ class Decontaminator:
         vectors, weights = space.embed(halves), space.weights(items.pieces)
         # A piece that fills only part of a passage cannot come as close to it.
         needed = (self.cosine * np.sqrt((weights > 0).mean(1))).astype(np.float32)
-        step = max(64, _COSINES_AT_ONCE // max(len(queries), 1))
-        for first in (firsts[start : start + step] for start in range(0, len(firsts), step)):
-            cosines = unit_rows(vectors[first] + vectors[first + 1]) @ queries.T
+        embedded, step = unit_rows(vectors[firsts] + vectors[firsts + 1]), _COSINES_AT_ONCE // (len(queries) + 1) + 1
+        for start in range(0, len(firsts), step):
+            cosines = embedded[start : start + step] @ queries.T
             passage, piece = np.unravel_index(np.flatnonzero(cosines >= needed), cosines.shape)
-            words = np.hstack([halves[first[passage]], halves[first[passage] + 1]])
+            first, weight = firsts[start + passage], weights[piece]
+            words = np.hstack([halves[first], halves[first + 1]])
             present = (words[:, :, None] == items.pieces[piece][:, None, :]).any(1)
-            kept = (present * weights[piece]).sum(1) >= self.evidence * weights[piece].sum(1)
-            yield from zip(first[passage[kept]], piece[kept], cosines[passage[kept], piece[kept]].tolist())
+            kept = (present * weight).sum(1) >= self.evidence * weight.sum(1)
+            yield from zip(first[kept], piece[kept], cosines[passage[kept], piece[kept]].tolist())
 
     def _aligned(self, item: np.ndarray, answer: np.ndarray, words: np.ndarray) -> dict | None:
         """The evidence that ``words`` leak ``item``; None if it is too weak."""

@@ -17,22 +17,22 @@ from pyspark.sql import DataFrame
 
 from riskloom.llm import ragged
 from riskloom.llm.tables import summed, texts_of
-from riskloom.llm.text import Words, chunks, from_bytes, raw_bytes
+from riskloom.llm.text import chunks, hash_words, raw_bytes
 
 PASSAGE_WORDS = 16
 
-_WITHOUT_PUNCTUATION = np.frombuffer(bytes.maketrans(string.punctuation.encode(), b" " * 32), np.uint8)
+_VECTORS_IN_CACHE = 1024
+_WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
 def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's words, in lower case and without punctuation, and their number in each text."""
     data, offsets = raw_bytes(pc.utf8_lower(texts))
-    data = _WITHOUT_PUNCTUATION.take(data)
+    data = np.frombuffer(bytearray(data).translate(_WITHOUT_PUNCTUATION), np.uint8)
     # U+2000 to U+203F, the typographic spaces, dashes and quotes, are three bytes that begin with these two.
     leads = np.flatnonzero(data == 0xE2)
     data[leads[data[leads + 1] == 0x80][:, None] + np.arange(3)] = ord(" ")
-    words = Words.of(from_bytes(data, offsets, pa.string()))
-    return words.hashes(), words.counts
+    return hash_words(data, offsets)
 
 
 def passages(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,9 +130,10 @@ def _terms(hashes: np.ndarray, terms: int) -> np.ndarray:
 
 
 def _row_sums(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    total = np.zeros((len(rows), vectors.shape[1]), np.float32)
-    for column in rows.T:
-        total += vectors.take(column, 0)
+    total = np.empty((len(rows), vectors.shape[1]), np.float32)
+    step = _VECTORS_IN_CACHE // rows.shape[1]
+    for start in range(0, len(rows), step):
+        vectors.take(rows[start : start + step].T, 0).sum(0, out=total[start : start + step])
     return total
 
 

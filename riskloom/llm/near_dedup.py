@@ -22,7 +22,7 @@ from riskloom.llm import ragged
 from riskloom.llm.linking import least_connected, with_both_ends, with_shared_counts
 from riskloom.llm.setsketch import SetSketch
 from riskloom.llm.tables import content_digest, one_per_id, stored, texts_of
-from riskloom.llm.text import Words, chunks, first_equal, from_bytes, hash_windows, raw_bytes, scramble
+from riskloom.llm.text import chunks, first_equal, from_bytes, hash_windows, hash_words, raw_bytes, scramble
 from riskloom.operators.joins import lookup
 
 
@@ -76,10 +76,10 @@ class NearDuplicates:
 
     def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of each text's distinct shingles, and the offsets between the texts."""
-        words, width = Words.of(pc.ascii_lower(texts)), self.shingle_words
-        lengths = np.where(words.counts > 0, np.maximum(words.counts, width), 0)
+        (words, word_counts), width = hash_words(*raw_bytes(pc.ascii_lower(texts))), self.shingle_words
+        lengths = np.where(word_counts > 0, np.maximum(word_counts, width), 0)
         counts = np.maximum(lengths - width + 1, 0)
-        windows = hash_windows(ragged.padded(words.hashes(), words.counts, lengths), width)
+        windows = hash_windows(ragged.padded(words, word_counts, lengths), width)
         hashes = windows[ragged.ranges(ragged.offsets_of(lengths)[:-1], counts)]
         new = ~_repeated(hashes, np.arange(len(counts)), counts)
         return hashes[new], ragged.offsets_of(ragged.counts(new, ragged.offsets_of(counts)))

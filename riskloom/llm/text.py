@@ -75,16 +75,23 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
 
 
-def hash_texts(texts: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each whole text, the same in every task."""
-    data, offsets = raw_bytes(texts)
-    lengths = np.diff(offsets)
-    pieces = (lengths + 7) // 8
-    skipped = 8 * ragged.ranges(0, pieces)
-    values = eight_bytes(data)[np.repeat(offsets[:-1], pieces) + skipped]
-    values &= _LOW_BYTES[np.minimum(np.repeat(lengths, pieces) - skipped, 8)]
-    mixed = scramble(values ^ scramble(skipped))
-    return scramble(ragged.sums(mixed, ragged.offsets_of(pieces), np.uint64) + lengths.astype(np.uint64))
+def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For texts as ``raw_bytes``: a 64-bit hash of each whole word, the same in every task, and each text's count."""
+    in_word = (data != ord(" ")) & (data - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
+    continues = np.zeros(len(data) + 1, bool)
+    continues[1:-1] = in_word[1:] & in_word[:-1]
+    continues[offsets] = False
+    starts = np.flatnonzero(in_word & ~continues[:-1])
+    lengths = np.flatnonzero(in_word & ~continues[1:]) + 1 - starts
+
+    loads = eight_bytes(data)
+    hashes = scramble(loads[starts] & _LOW_BYTES.take(lengths, mode="clip")) + lengths.view(np.uint64)
+    longer = np.flatnonzero(lengths > 8)
+    pieces = (lengths[longer] - 1) // 8
+    word, skipped = np.repeat(longer, pieces), 8 * ragged.ranges(1, pieces)
+    values = loads[starts[word] + skipped] & _LOW_BYTES.take(lengths[word] - skipped, mode="clip")
+    hashes[longer] += ragged.sums(scramble(values ^ scramble(skipped)), ragged.offsets_of(pieces), np.uint64)
+    return hashes, np.diff(np.searchsorted(starts, offsets))
 
 
 def hash_windows(values: np.ndarray, width: int) -> np.ndarray:
@@ -138,9 +145,6 @@ class Words:
         """The text of each word."""
         return ragged.owners(self.counts)
 
-    def hashes(self) -> np.ndarray:
-        return hash_texts(self.vocabulary)[self.codes]
-
     def characters(self) -> np.ndarray:
         """The code points in the words of each text."""
         return ragged.sums(pc.utf8_length(self.vocabulary).to_numpy()[self.codes], self.offsets)
