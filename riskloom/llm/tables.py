@@ -94,7 +94,7 @@ def stored(df: DataFrame, large_rows: bool = False) -> DataFrame:
 def summed(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], zeros: np.ndarray) -> np.ndarray:
     """An array like ``zeros`` to which ``add`` has added every batch of ``rows``.
 
-    Each task gives one array, and these are summed in a tree, so that neither a task nor the caller gets many.
+    Each task gives one array, and these are summed in a tree, so that no task gets many and the caller gets one.
     """
     shape, dtype = zeros.shape, zeros.dtype
 
@@ -113,7 +113,7 @@ def summed(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], z
             total += np.frombuffer(partial.as_buffer(), dtype).reshape(shape)
 
     partials, tasks = rows.mapInArrow(summing(add), "total binary"), rows.rdd.getNumPartitions()
-    while tasks > _SUMS_PER_TASK:
+    while tasks > 1:
         tasks = math.ceil(tasks / _SUMS_PER_TASK)
         partials = partials.repartition(tasks).mapInArrow(summing(merge), "total binary")
     result = zeros.copy()
