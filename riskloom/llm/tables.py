@@ -15,7 +15,8 @@ from riskloom.session import settings
 from riskloom.sources.files import literal
 from riskloom.sources.workspace import new_path
 
-_SUMS_PER_TASK = 8
+_SLICE_BYTES = 64 * 1024
+_SLICES_PER_MERGE = 256
 
 
 @dataclass(frozen=True)
@@ -94,31 +95,33 @@ def stored(df: DataFrame, large_rows: bool = False) -> DataFrame:
 def summed(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], zeros: np.ndarray) -> np.ndarray:
     """An array like ``zeros`` to which ``add`` has added every batch of ``rows``.
 
-    Each task gives one array, and these are summed in a tree, so that no task gets many and the caller gets one.
+    Each task cuts its array into slices, and each slice is summed over the tasks in a tree of its own. A merge thus
+    holds at most 16 MB however large the array and the input are, and the caller gets every slice once. Slices are
+    added in the order of their tasks, so a merge that is run again rounds as it did before.
     """
-    shape, dtype = zeros.shape, zeros.dtype
-
-    def summing(step: Callable[[np.ndarray, pa.RecordBatch], None]):
-        def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(shape, dtype)
-            for batch in batches:
-                step(total, batch)
-            if total.any():
-                yield pa.record_batch({"total": [total.tobytes()]})
-
-        return sum_task
-
-    def merge(total: np.ndarray, partials: pa.RecordBatch | pa.Table) -> None:
-        for partial in partials["total"]:
-            total += np.frombuffer(partial.as_buffer(), dtype).reshape(shape)
-
-    partials, tasks = rows.mapInArrow(summing(add), "total binary"), rows.rdd.getNumPartitions()
-    while tasks > 1:
-        tasks = math.ceil(tasks / _SUMS_PER_TASK)
-        partials = partials.repartition(tasks).mapInArrow(summing(merge), "total binary")
-    result = zeros.copy()
-    merge(result, partials.toArrow())
-    return result
+    shape, dtype, step = zeros.shape, zeros.dtype, _SLICE_BYTES // zeros.itemsize
+
+    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(math.prod(shape), dtype)
+        for batch in batches:
+            add(total.reshape(shape), batch)
+        if starts := [start for start in range(0, len(total), step) if total[start : start + step].any()]:
+            yield pa.record_batch({"start": starts, "total": [total[at : at + step].tobytes() for at in starts]})
+
+    def merge(slices: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(part.as_buffer(), dtype) for part in slices.sort_by("node")["total"])
+        return pa.table({"start": slices["start"][:1], "total": [total.tobytes()], "node": slices["parent"][:1]})
+
+    partials = rows.mapInArrow(sum_task, "start long, total binary").withColumn("node", F.spark_partition_id())
+    nodes = rows.rdd.getNumPartitions()
+    while nodes > 1:
+        nodes = math.ceil(nodes / _SLICES_PER_MERGE)
+        siblings = partials.withColumn("parent", F.expr(f"node div {_SLICES_PER_MERGE}")).groupBy("start", "parent")
+        partials = siblings.applyInArrow(merge, "start long, total binary, node long")
+    result, slices = zeros.flatten(), partials.toArrow()
+    for start, part in zip(slices["start"].to_pylist(), slices["total"]):
+        result[start : start + step] += np.frombuffer(part.as_buffer(), dtype)
+    return result.reshape(shape)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, at_most: int) -> DataFrame:
