@@ -4,8 +4,10 @@ A line is normalised to its words: runs of letters and digits, in lower case. Eq
 first occurrence. Two of those are linked if their SimHashes agree in a whole block and their edit similarity is high
 enough. Of each connected group only the earliest occurrence in the corpus stays.
 
-The members of a block's bucket are compared with its most frequent line. Those that match it are connected through it
-and need not meet; only the others are compared with the rest of their bucket. So no link between two groups is lost.
+The members of a block's bucket are compared with a hub, its most frequent line, and with further hubs while many match
+none. Those that match a hub are connected through it and never meet. A line of another group meets them only where the
+triangle inequality leaves a link possible. Strays, which match no hub, meet if their whole SimHashes are close. So no
+link between two groups is lost, and the choice of hubs changes only the work.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.linking import least_connected, with_both_ends, with_shared_counts
 from riskloom.llm.tables import stored, texts_of
 from riskloom.operators.joins import lookup
+from riskloom.operators.rows import stack
 from riskloom.session import settings
 
 _DOCUMENT = ["doc_id", "version"]
@@ -29,6 +32,10 @@ _LANES = 0x0101_0101_0101_0101
 _MAJORITY_BIT = 6
 _MOST_VOTES = 127
 
+# Hubs are drawn until the strays could form only so many pairs per member, or so many draws have hardly thinned them.
+_FEW_STRAYS = 8
+_FRUITLESS_DRAWS = 3
+
 
 def words_of(line: Column) -> Column:
     """A line's normal form."""
@@ -110,38 +117,92 @@ class FuzzyLines:
             .select("first.*", "occurrences", F.array(*simhash).alias("simhash"))
         )
         repeats = lines.join(forms, _PLACE, "left_anti").select(*_PLACE)
-        variants = least_connected(self._links(forms, docs)).where("node <> least").select("node.*")
+        variants = self._groups(forms, docs).where("node <> least").select("node.*")
         removed = F.sort_array(F.collect_set("number")).alias("removed")
         removals = variants.unionByName(repeats).groupBy(*_DOCUMENT).agg(removed)
         rows = texts_of(docs, F.struct("*").alias("row")).select("doc_id", F.xxhash64("text").alias("version"), "row")
         return rows.join(removals, _DOCUMENT, "left").selectExpr("row", "nvl(removed, array()) AS removed")
 
-    def _links(self, forms: DataFrame, docs: DataFrame) -> DataFrame:
-        """Links (``src``, ``dst``) between the places of first occurrences, enough to connect all that are linked."""
+    def _groups(self, forms: DataFrame, docs: DataFrame) -> DataFrame:
+        """The place of each linked first occurrence as a ``node``, with the ``least`` one that it is connected to."""
         blocks = [f"shiftright(simhash[{seed}], {shift})" for seed in range(self.hashes) for shift in (0, 32)]
         buckets = ", ".join(f"{number << 32}L + ({block} & {2**32 - 1})" for number, block in enumerate(blocks))
         entries = forms.selectExpr(f"explode(array({buckets})) AS bucket", *_PLACE, "occurrences")
         members = stored(with_shared_counts(entries, "bucket")).withColumn("src", F.struct(*_PLACE))
         details = stored(_details(members, forms, docs))
-        hubs = members.groupBy("bucket").agg(F.expr("min(struct(-occurrences, src)).src AS dst"))
-        spokes = stored(lookup(members.select("bucket", "src"), hubs, ["bucket"], "inner").where("src <> dst"))
 
-        linked = stored(self._verified(spokes, details))
-        strays = spokes.join(linked, ["src", "dst"], "left_anti").select("bucket", "src")
-        others = strays.join(spokes.selectExpr("bucket", "src AS dst"), "bucket").where("src <> dst")
-        further = others.selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
-        return linked.unionByName(self._verified(further, details))
+        spokes, strays = self._around_hubs(members, details)
+        among_strays = self._verified(self._stray_pairs(strays, details), details)
+        groups = least_connected(spokes.where("distance >= 0").select("src", "dst").unionByName(among_strays))
+        further = self._verified(self._open_pairs(spokes, groups, details), details)
+        return groups if further.isEmpty() else least_connected(further.unionByName(groups.toDF("src", "dst")))
+
+    def _around_hubs(self, members: DataFrame, details: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The spokes from each member ``src`` to each hub ``dst`` of its ``buckets``, and each bucket's strays.
+
+        Later hubs are strays drawn by a hash, so the larger a group of variants is, the sooner it gets one.
+        """
+        affordable, distance = _FEW_STRAYS * members.count(), f"{self._distance_sql} AS distance"
+        hubs = members.groupBy("bucket").agg(F.expr("min(struct(-occurrences, src)).src AS dst"))
+        strays = members = members.select("bucket", "src")
+        spokes: list[DataFrame] = []
+        pairs: list[float] = []
+        while True:
+            met = lookup(members, hubs, ["bucket"], "inner").where("src <> dst")
+            once = met.groupBy("src", "dst").agg(F.collect_set("bucket").alias("buckets"))
+            spokes.append(stored(with_both_ends(once, details).selectExpr("src", "dst", "buckets", distance)))
+            matched = spokes[-1].where("distance >= 0").selectExpr("explode(buckets) AS bucket", "src")
+            settled = matched.unionByName(hubs.selectExpr("bucket", "dst AS src"))
+            strays = stored(strays.join(settled, ["bucket", "src"], "left_anti"))
+
+            drawn = F.expr(f"min(struct(xxhash64({len(spokes)}, src), src)).src AS dst")
+            hubs = strays.groupBy("bucket").agg(drawn, F.count("*").alias("size")).where(f"size > {_FEW_STRAYS}")
+            pairs.append(hubs.selectExpr("nvl(sum(pow(size, 2)) / 2, 0)").first()[0])
+            fruitless = len(pairs) > _FRUITLESS_DRAWS and pairs[-1] > 0.75 * pairs[-1 - _FRUITLESS_DRAWS]
+            if pairs[-1] <= affordable or fruitless:
+                return stack(spokes), strays
+
+    def _stray_pairs(self, strays: DataFrame, details: DataFrame) -> DataFrame:
+        """The strays of a bucket with close SimHashes. Lines that share a block by chance never leave the join."""
+        hashed = strays.join(details.selectExpr("place AS src", "simhashes"), "src")
+        sources, targets = (hashed.toDF(end, "bucket", f"{end}_simhashes") for end in ("src", "dst"))
+        return sources.join(targets, "bucket").where(f"src < dst AND {self._close_hashes_sql}")
+
+    def _open_pairs(self, spokes: DataFrame, groups: DataFrame, details: DataFrame) -> DataFrame:
+        """Each line with those variants of another group's hub that lie far enough from that hub to reach the line."""
+        matched = spokes.where("distance >= 0")
+        radii = stored(matched.groupBy("dst").agg(F.max("distance").alias("radius")))
+        missed = spokes.where("distance < 0").join(radii, "dst")
+        for end in ("src", "dst"):
+            missed = missed.join(groups.toDF(end, f"{end}_group"), end, "left")
+        slack = self._allowed_sql("src_length", "dst_length + radius")
+        gap = f"levenshtein(src_form, dst_form, {slack} + radius) AS gap"
+        apart = with_both_ends(missed.where("NOT src_group <=> dst_group"), details)
+        near = stored(apart.selectExpr("src", "dst AS hub", "buckets", f"{slack} AS slack", gap)).where("gap >= 0")
+        variants = matched.selectExpr("explode(buckets) AS bucket", "dst AS hub", "src AS dst", "distance")
+        within = near.withColumn("bucket", F.explode("buckets")).join(variants, ["bucket", "hub"])
+        return within.where("gap <= slack + distance")
 
     def _verified(self, pairs: DataFrame, details: DataFrame) -> DataFrame:
-        """Those ``pairs`` that are close by Hamming and by edit distance."""
+        """Those ``pairs`` that are close by Hamming and by edit distance, as a stored table."""
+        described = with_both_ends(pairs.select("src", "dst").distinct(), details)
+        return stored(described.where(f"{self._distance_sql} >= 0").select("src", "dst"))
+
+    @property
+    def _distance_sql(self) -> str:
+        """For linked lines an upper bound of their edit distance, and for others -1."""
+        allowed = self._allowed_sql("src_length", "dst_length")
+        exact_if_needed = f"bound -> if(bound <= {allowed}, bound, levenshtein(src_form, dst_form, {allowed}))"
+        distance = f"transform(array({edit_bound_sql('src_form', 'dst_form')}), {exact_if_needed})[0]"
+        return f"if(abs(src_length - dst_length) <= {allowed} AND {self._close_hashes_sql}, {distance}, -1)"
+
+    @property
+    def _close_hashes_sql(self) -> str:
         hamming = " + ".join(f"bit_count(a[{seed}] ^ b[{seed}])" for seed in range(self.hashes))
-        allowed = f"int(greatest(src_length, dst_length) * {100 - self.percent}L div 100)"
-        close = f"""
-            CASE WHEN abs(src_length - dst_length) > {allowed} THEN false
-                 WHEN forall(src_simhashes, a -> forall(dst_simhashes, b -> {hamming} > {16 * self.hashes})) THEN false
-                 WHEN {edit_bound_sql("src_form", "dst_form")} <= {allowed} THEN true
-                 ELSE levenshtein(src_form, dst_form, {allowed}) >= 0 END"""
-        return with_both_ends(pairs.select("src", "dst").distinct(), details).where(close).select("src", "dst")
+        return f"exists(src_simhashes, a -> exists(dst_simhashes, b -> {hamming} <= {16 * self.hashes}))"
+
+    def _allowed_sql(self, *lengths: str) -> str:
+        return f"int(greatest({', '.join(lengths)}) * {100 - self.percent}L div 100)"
 
 
 def edit_bound_sql(left: str, right: str, piece: int = 48, drift: int = 24, anchor: int = 8) -> str:

@@ -87,6 +87,42 @@ def test_lines_that_do_not_match_their_hub_still_meet(spark, as_if_large):
     assert (removed[85], removed[86]) == ([], [0])
 
 
+def stammered(words, *places):
+    """A line with the words at ``places`` doubled, which changes its letters and not its SimHash."""
+    return " ".join(" ".join([word] * (1 + places.count(place))) for place, word in enumerate(words))
+
+
+def test_large_groups_in_one_bucket_are_not_paired_off(spark, monkeypatch):
+    words = normal_form(Writer().line(40)).split()
+    doubled = list(itertools.combinations(range(20), 2))
+    texts = [stammered(order, *places) for order in (words, words[::-1], sorted(words)) for places in doubled]
+    verify, compared = FuzzyLines._verified, []
+
+    def counting(self, pairs, details):
+        compared.append(pairs.count())
+        return verify(self, pairs, details)
+
+    monkeypatch.setattr(FuzzyLines, "_verified", counting)
+    kept = FuzzyLines().keep(documents(spark, list(enumerate(texts))))
+    assert_rows(kept.select("doc_id"), [(0,), (len(doubled),), (2 * len(doubled),)])
+    assert sum(compared) == 0
+
+
+def test_a_line_beyond_the_hub_is_linked_through_a_variant_between_them(spark):
+    words = [f"word{number}" for number in range(10, 40)]
+    hub, between, beyond = (stammered(words, *[0] * extra) for extra in (0, 6, 12))
+    assert 5 * edit_distance(hub, beyond) > len(beyond)
+    assert assert_exact(spark, list(enumerate([hub, hub, beyond, between]))) == {0: [], 1: [0], 2: [0], 3: [0]}
+
+
+def test_a_crowded_bucket_of_unlike_lines_loses_no_link(spark):
+    words, random = [letter * 4 for letter in "abcdefghijkl"], np.random.default_rng(0)
+    orders = [list(random.permutation(words)) for _ in range(60)]
+    texts = [*map(stammered, orders), *(stammered(order, 3) for order in orders[:10])]
+    removed = assert_exact(spark, list(enumerate(texts)))
+    assert all(removed[doc_id] == [0] for doc_id in range(60, 70))
+
+
 def test_each_bit_of_a_simhash_is_the_majority_of_the_distinct_words(spark):
     line = Writer().line(127)
     distinct = frame(spark, "word string", [(word,) for word in set(normal_form(line).split())])
