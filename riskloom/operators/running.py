@@ -7,7 +7,7 @@ boundary between two slices cuts at most one group, so the carried table has at
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -31,6 +31,9 @@ class Running:
     within: tuple[str, ...] = ()
 
 
+Scan = Callable[[DataFrame, Sequence[str], Sequence[str], Mapping[str, Running]], DataFrame]
+
+
 def cumulative_counts(df: DataFrame, keys: Sequence[str], order: str, counts: Sequence[str]) -> DataFrame:
     """For a histogram with one row per ``keys`` and ``order`` value, add two columns for each of ``counts``.
 
@@ -65,6 +68,16 @@ def with_history(
     return ordinary.unionByName(crowded)
 
 
+def in_passes(df: DataFrame, keys: Sequence[str], passes: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
+    """Apply ``passes``, running aggregates that build on each other, to the distinct rows of ``df``.
+
+    ``passes`` gets the rows and a function like ``in_slices``. Ordinary keys are shuffled once for all passes.
+    """
+    ordinary, crowded = HotKeys.of(df, keys).split(df)
+    result = passes(ordinary.repartition(*keys).distinct(), _in_windows)
+    return result if crowded is None else result.unionByName(passes(crowded.distinct(), in_slices))
+
+
 def _in_windows(df: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Running]) -> DataFrame:
     group = Window.partitionBy(*keys).orderBy(*order)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)

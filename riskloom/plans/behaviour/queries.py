@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.plans.behaviour import counterparties, days, peers
+from riskloom.plans.behaviour import counterparties, days, holding, peers
 from riskloom.sources.bank import Bank
 
 
@@ -39,3 +39,8 @@ def peer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's turnover ranked within its income band and the bank."""
     bank = Bank(spark, data_dir)
     return peers.turnover_percentiles(bank.ledger, bank.customers)
+
+
+def funds_holding_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outflow matched to the inflows that funded it, oldest first, with the days that the money stayed."""
+    return holding.match_funds(Bank(spark, data_dir).ledger)
