@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.plans.insight import alerts, drift, features
+from riskloom.plans.insight import alerts, drift, features, rules
 from riskloom.sources.bank import Bank
 
 
@@ -55,3 +55,9 @@ def alert_lead_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each watched ledger field has shifted since the month before."""
     return drift.stability_by_month(Bank(spark, data_dir).ledger)
+
+
+def scorecard_rule_mining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combinations of signs that are common among reported accounts and at least double the alert rate."""
+    bank = Bank(spark, data_dir)
+    return rules.mine_rules(bank.ledger, bank.alerts)

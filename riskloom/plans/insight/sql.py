@@ -88,3 +88,22 @@ shares AS (
     WINDOW w AS (PARTITION BY field, period))
 SELECT field, period, previous_period, count(*) AS categories, sum((p - q) * ln(p / q)) AS stability_index
 FROM shares GROUP BY ALL"""
+
+SCORECARD_RULE_MINING = f"""
+WITH signed AS (
+    SELECT DISTINCT acct_nbr, cust_id, first_alert_dt IS NOT NULL AS alerted, list_sort(list_distinct([
+        IF(same_number_ip = 1, 'shared_ip', NULL), IF(same_number_uuid = 1, 'shared_uuid', NULL),
+        IF({HOUR} BETWEEN 0 AND 6, 'early_morning', NULL), IF(own_trans_id = 'ID99999', 'virtual_counterparty', NULL),
+        IF(mb_check > 0, 'mobile_inquiry', NULL), IF(eb_check > 0, 'web_inquiry', NULL),
+        'drcr=' || drcr, 'channel_code=' || channel_code, 'trn_code=' || trn_code])) AS signs
+    FROM {_LABELLED} WHERE {WHOLE_PAIR}),
+covered AS (
+    SELECT DISTINCT acct_nbr, cust_id, alerted, coalesce(array_to_string(
+        [signs[i + 1] FOR i IN range(len(signs)) IF (subset >> i) & 1 = 1], ','), '') AS rule
+    FROM (SELECT *, unnest(range(1 << len(signs))) AS subset FROM signed)),
+counted AS (SELECT rule, count(*) AS pairs, count(*) FILTER (alerted) AS alerted_pairs FROM covered GROUP BY rule)
+SELECT own.*, own.alerted_pairs / own.pairs / (bank.alerted_pairs / bank.pairs) AS lift
+FROM counted own JOIN counted bank ON bank.rule = ''
+WHERE own.alerted_pairs >= 3 AND 50 * own.alerted_pairs >= bank.alerted_pairs
+    AND own.alerted_pairs * bank.pairs >= 2 * own.pairs * bank.alerted_pairs
+"""
