@@ -15,6 +15,7 @@ from riskloom import schemas
 from riskloom.plans.features import labels, monthly, store, table, untyped
 from riskloom.plans.ingest import ledger_files, publishing, validation
 from riskloom.plans.models import accounts as account_model
+from riskloom.plans.models import forecast
 from riskloom.plans.models import records as record_models
 from riskloom.plans.scoring import remote, reports, scorecard, verdicts
 from riskloom.plans.sketches import activity
@@ -72,6 +73,10 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _periods(listed: str | None) -> list[int] | None:
+    return None if listed is None else [int(period) for period in listed.split(",")]
+
+
 def _scorer(rules: str | None, model: str | None) -> scorecard.Scorer:
     if rules and model:
         raise SystemExit("give either --rules or --model, not both")
@@ -148,8 +153,7 @@ def backfill_months(
 ) -> None:
     """Build the unfinished monthly features: of all periods, or of those given as 202410,202411."""
     bank = Bank(spark, data)
-    chosen = None if periods is None else [int(period) for period in periods.split(",")]
-    monthly.backfill(bank.ledger, bank.alerts, output, chosen, rebuild)
+    monthly.backfill(bank.ledger, bank.alerts, output, _periods(periods), rebuild)
 
 
 @command
@@ -246,6 +250,13 @@ def train_account_model(spark: SparkSession, data: str, output: str) -> None:
     account_model.cross_validate(account_model.training_table(*map(Bank(spark, data).read, EXTRACTS)), output)
 
 
+@command
+def forecast_alerts(spark: SparkSession, data: str, output: str, periods: str | None = None) -> None:
+    """Retrain on earlier months and score unreported accounts: of all periods, or of those given as 202411,202412."""
+    months = forecast.open_months(*map(Bank(spark, data).read, EXTRACTS))
+    forecast.forecast_alerts(months, output, _periods(periods))
+
+
 @command
 def train_transaction_model(spark: SparkSession, data: str, output: str) -> None:
     """Train and save the transaction risk model, and score the ledger with it."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.plans.models import accounts, records
+from riskloom.plans.models import accounts, forecast, records
 from riskloom.plans.models.behaviours import Behaviours, anomaly_scores, risk_weights, segment
 from riskloom.sources.bank import EXTRACTS, Bank
 from riskloom.sources.workspace import new_path
@@ -47,3 +47,9 @@ def behaviour_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each account's combination of behaviours is."""
     return anomaly_scores(Behaviours.of(Bank(spark, data_dir).ledger))
+
+
+def next_month_alert_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's unreported active accounts, with the chance of a report in the next by a model of earlier months."""
+    months = forecast.open_months(*map(Bank(spark, data_dir).read, EXTRACTS))
+    return forecast.forecast_alerts(months, new_path(spark, "forecast"))

@@ -17,3 +17,9 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     df.write.mode(mode).partitionBy(*partition_by).parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(literal(path))
     return stored.selectExpr(*map(quoted, df.columns)) if partition_by else stored
+
+
+def write_partitions(df: DataFrame, path: str, column: str) -> DataFrame:
+    """Replace those partitions of a table split by ``column`` for which ``df`` has rows, and return the whole table."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(literal(path)).selectExpr(*map(quoted, df.columns))
