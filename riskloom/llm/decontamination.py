@@ -1,6 +1,6 @@
 """Benchmark decontamination by latent semantic retrieval.
 
-Every document is read as passages that overlap by half, and every benchmark item as pieces of the same length. A
+Every document is read as passages that overlap by half, and every benchmark item as pieces that are cut alike. A
 passage whose cosine with a piece in the latent space is high enough is a candidate. The item is then aligned with the
 words around the passage, by their longest common subsequence and run, and its answer is looked for.
 
@@ -63,9 +63,9 @@ class Items:
             for own, answer in zip(words, np.split(given, np.cumsum(given_counts)[:-1]))
         ]
         lengths = np.maximum(counts, PASSAGE_WORDS)
-        pieces = np.where(counts >= least_words, -(-counts // PASSAGE_WORDS), 0)
+        pieces = np.where(counts >= least_words, -(-lengths // _STRIDE) - 1, 0)
         owner = ragged.owners(pieces)
-        start = np.minimum(ragged.ranges(0, pieces) * PASSAGE_WORDS, lengths[owner] - PASSAGE_WORDS)
+        start = np.minimum(ragged.ranges(0, pieces) * _STRIDE, lengths[owner] - PASSAGE_WORDS)
         places = (ragged.offsets_of(lengths)[owner] + start)[:, None] + np.arange(PASSAGE_WORDS)
         return cls(list(ids), words, answers, ragged.padded(hashes, counts, lengths)[places], owner, start)
 

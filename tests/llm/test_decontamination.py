@@ -48,6 +48,19 @@ def test_retrieval_finds_nine_tenths_of_the_paraphrases_that_a_full_comparison_f
     assert found <= expected and len(expected) == 60 and len(found) >= 54
 
 
+def test_the_shortest_excerpt_is_found_wherever_the_item_and_the_document_are_cut(spark):
+    writer = Writer()
+    items = [writer.words(48) for _ in range(36)]
+    rows = [
+        (8 * start + lead, " ".join([*writer.words(40 + lead), *item[start : start + 13], *writer.words(40)]))
+        for start, item in enumerate(items)
+        for lead in range(8)
+    ]
+    benchmark = frame(spark, ITEMS, list(enumerate(map(" ".join, items))))
+    found = Decontaminator().leaks(documents(spark, rows), benchmark)
+    assert_rows(found.select("doc_id", "item_id"), [(doc_id, doc_id // 8) for doc_id, _ in rows])
+
+
 def test_the_answer_tips_a_loose_paraphrase(spark):
     question = [f"q{number}" for number in range(30)]
     loose = " ".join(word if place % 10 < 6 else "other" for place, word in enumerate(question))
