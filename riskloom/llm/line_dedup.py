@@ -1,17 +1,18 @@
-"""Fuzzy line deduplication with SimHash, in built-in functions only.
+"""Fuzzy line deduplication with SimHash and MinHash, in built-in functions only.
 
 A line is normalised to its words: runs of letters and digits, in lower case. Equal normal forms are reduced to their
-first occurrence. Two of those are linked if their SimHashes agree in a whole block and their edit similarity is high
-enough. Of each connected group only the earliest occurrence in the corpus stays.
+first occurrence. Two of those are linked if they share a bucket, which is a block of their SimHashes or a band of their
+MinHashes, and their edit similarity is high enough. Of each connected group only the earliest occurrence stays.
 
-The members of a block's bucket are compared with a hub, its most frequent line, and with further hubs while many match
+The members of a bucket are compared with a hub, its most frequent line, and with further hubs while many match
 none. Those that match a hub are connected through it and never meet. A line of another group meets them only where the
-triangle inequality leaves a link possible. Strays, which match no hub, meet if their whole SimHashes are close. So no
+triangle inequality leaves a link possible. Strays, which match no hub, meet if their lengths allow a link. So no
 link between two groups is lost, and the choice of hubs changes only the work.
 """
 
 from __future__ import annotations
 
+import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -32,10 +33,15 @@ _LANES = 0x0101_0101_0101_0101
 _MAJORITY_BIT = 6
 _MOST_VOTES = 127
 
-# Hubs are drawn until the strays could form only so many pairs per member, or so many draws have hardly thinned them.
+# Hubs are drawn until the strays could form only so many pairs per line, or so many draws have hardly thinned them.
 _FEW_STRAYS = 8
 _FRUITLESS_DRAWS = 3
 
+# In a line of up to so many characters, a few edits can change every pair of words.
+_SHORT_LINE = 40
+# Bands are shuffled a few at a time, which bounds the disk that they take.
+_BANDS_AT_ONCE = 8
+
 
 def words_of(line: Column) -> Column:
     """A line's normal form."""
@@ -47,9 +53,13 @@ class FuzzyLines:
     """Links lines whose normal forms differ by an edit distance of at most ``100 - percent`` percent of the longer.
 
     A SimHash has ``hashes`` times 64 bits, voted on by the line's distinct words, and is cut into blocks of 32. By the
-    pigeonhole principle, SimHashes that differ in fewer bits than there are blocks always share one. Those further
-    apart do with falling odds, and count if they differ in at most a quarter of the bits. A line of more than 127
-    distinct words gets one SimHash for each equal share of them, so lines of any length are read whole.
+    pigeonhole principle, SimHashes that differ in fewer bits than there are blocks always share one. A line of more
+    than 127 distinct words gets one SimHash for each equal share of them, so lines of any length are read whole.
+
+    Most variants lie further apart than that, and blocks narrow enough for them would fill with unrelated lines. So
+    each line also has ``bands`` MinHash bands over its pairs of adjacent words, and a short one as many again over its
+    triples of characters. Lines with a Jaccard similarity of J share a band with odds of about 1 - (1 - J³) ** bands:
+    0.999 with a tenth of the words replaced, 0.9 with a fifth, and less if small edits touch still more of them.
 
     Lines end at line feeds, and are ordered by ``doc_id`` and then by number. A line without a word always stays. A
     null text stays null. Repeated rows are one document and all get its result; different texts under one id are
@@ -58,6 +68,7 @@ class FuzzyLines:
 
     percent: int = 80
     hashes: int = 3
+    bands: int = 24
 
     def rewrite(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``n_lines``, the numbers from 0 of the ``removed`` ones, and the ``text`` left."""
@@ -123,13 +134,45 @@ class FuzzyLines:
         rows = texts_of(docs, F.struct("*").alias("row")).select("doc_id", F.xxhash64("text").alias("version"), "row")
         return rows.join(removals, _DOCUMENT, "left").selectExpr("row", "nvl(removed, array()) AS removed")
 
+    def _bands(self, forms: DataFrame, docs: DataFrame) -> DataFrame:
+        """The place and ``occurrences`` of each of ``forms`` with its ``band_*``, in a row for each kind of shingle."""
+        pairs = "transform(sequence(0, size(words)), at -> xxhash64(get(words, at - 1), 0, get(words, at)))"
+        triples = "transform(sequence(1, length(form) + 2), at -> xxhash64(substr(concat('  ', form, '  '), at, 3)))"
+        kinds = f"array({pairs}, if(length(form) <= {_SHORT_LINE}, {triples}, NULL))"
+        shingles = (
+            _lines_at(forms, docs)
+            .selectExpr(*_PLACE, "occurrences", f"posexplode({kinds}) AS (kind, shingles)")
+            .select(*_PLACE, "occurrences", "kind", F.explode("shingles").alias("shingle"))
+        )
+
+        def band(number: int) -> Column:
+            dice = random.Random(number)
+            one, other = (f"shingle * {dice.getrandbits(63) | 1}L" for _ in range(2))
+            # Both ends of one order are different shingles, so a single common one never makes a bucket.
+            return F.expr(f"xxhash64(min({one}), max({one}), min({other})) AS band_{number}")
+
+        # An odd factor permutes the hashes only if the product may wrap around.
+        with settings(docs.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+            return shingles.groupBy(*_PLACE, "occurrences", "kind").agg(*map(band, range(self.bands))).drop("kind")
+
+    def _members(self, forms: DataFrame, docs: DataFrame) -> DataFrame:
+        """Each ``bucket`` that holds several of ``forms``, with the place and the ``occurrences`` of each."""
+
+        def shared(table: DataFrame, buckets: list[str]) -> DataFrame:
+            entries = table.selectExpr(f"explode(array({', '.join(buckets)})) AS bucket", *_PLACE, "occurrences")
+            return stored(with_shared_counts(entries, "bucket"))
+
+        halves = [f"shiftright(simhash[{seed}], {shift})" for seed in range(self.hashes) for shift in (0, 32)]
+        blocks = [f"{number << 32}L + ({half} & {2**32 - 1})" for number, half in enumerate(halves)]
+        banded, bands = stored(self._bands(forms, docs)), [f"band_{number}" for number in range(self.bands)]
+        batches = (bands[start : start + _BANDS_AT_ONCE] for start in range(0, self.bands, _BANDS_AT_ONCE))
+        return stack([shared(forms, blocks), *(shared(banded, batch) for batch in batches)])
+
     def _groups(self, forms: DataFrame, docs: DataFrame) -> DataFrame:
         """The place of each linked first occurrence as a ``node``, with the ``least`` one that it is connected to."""
-        blocks = [f"shiftright(simhash[{seed}], {shift})" for seed in range(self.hashes) for shift in (0, 32)]
-        buckets = ", ".join(f"{number << 32}L + ({block} & {2**32 - 1})" for number, block in enumerate(blocks))
-        entries = forms.selectExpr(f"explode(array({buckets})) AS bucket", *_PLACE, "occurrences")
-        members = stored(with_shared_counts(entries, "bucket")).withColumn("src", F.struct(*_PLACE))
-        details = stored(_details(members, forms, docs))
+        members = self._members(forms, docs).withColumn("src", F.struct(*_PLACE))
+        place, length = F.struct(*_PLACE).alias("place"), F.length("form").alias("length")
+        details = stored(_lines_at(members, docs).select(place, "form", length))
 
         spokes, strays = self._around_hubs(members, details)
         among_strays = self._verified(self._stray_pairs(strays, details), details)
@@ -142,7 +185,7 @@ class FuzzyLines:
 
         Later hubs are strays drawn by a hash, so the larger a group of variants is, the sooner it gets one.
         """
-        affordable, distance = _FEW_STRAYS * members.count(), f"{self._distance_sql} AS distance"
+        affordable, distance = _FEW_STRAYS * details.count(), f"{self._distance_sql} AS distance"
         hubs = members.groupBy("bucket").agg(F.expr("min(struct(-occurrences, src)).src AS dst"))
         strays = members = members.select("bucket", "src")
         spokes: list[DataFrame] = []
@@ -163,10 +206,10 @@ class FuzzyLines:
                 return stack(spokes), strays
 
     def _stray_pairs(self, strays: DataFrame, details: DataFrame) -> DataFrame:
-        """The strays of a bucket with close SimHashes. Lines that share a block by chance never leave the join."""
-        hashed = strays.join(details.selectExpr("place AS src", "simhashes"), "src")
-        sources, targets = (hashed.toDF(end, "bucket", f"{end}_simhashes") for end in ("src", "dst"))
-        return sources.join(targets, "bucket").where(f"src < dst AND {self._close_hashes_sql}")
+        """The strays of a bucket whose lengths are close enough for a link."""
+        measured = strays.join(details.selectExpr("place AS src", "length"), "src")
+        sources, targets = (measured.toDF(end, "bucket", f"{end}_length") for end in ("src", "dst"))
+        return sources.join(targets, "bucket").where(f"src < dst AND {self._close_lengths_sql}")
 
     def _open_pairs(self, spokes: DataFrame, groups: DataFrame, details: DataFrame) -> DataFrame:
         """Each line with those variants of another group's hub that lie far enough from that hub to reach the line."""
@@ -194,12 +237,11 @@ class FuzzyLines:
         allowed = self._allowed_sql("src_length", "dst_length")
         exact_if_needed = f"bound -> if(bound <= {allowed}, bound, levenshtein(src_form, dst_form, {allowed}))"
         distance = f"transform(array({edit_bound_sql('src_form', 'dst_form')}), {exact_if_needed})[0]"
-        return f"if(abs(src_length - dst_length) <= {allowed} AND {self._close_hashes_sql}, {distance}, -1)"
+        return f"if({self._close_lengths_sql}, {distance}, -1)"
 
     @property
-    def _close_hashes_sql(self) -> str:
-        hamming = " + ".join(f"bit_count(a[{seed}] ^ b[{seed}])" for seed in range(self.hashes))
-        return f"exists(src_simhashes, a -> exists(dst_simhashes, b -> {hamming} <= {16 * self.hashes}))"
+    def _close_lengths_sql(self) -> str:
+        return f"abs(src_length - dst_length) <= {self._allowed_sql('src_length', 'dst_length')}"
 
     def _allowed_sql(self, *lengths: str) -> str:
         return f"int(greatest({', '.join(lengths)}) * {100 - self.percent}L div 100)"
@@ -225,23 +267,17 @@ def _versions(docs: DataFrame) -> DataFrame:
     return texts_of(docs).where("doc_id IS NOT NULL").withColumn("version", F.xxhash64("text"))
 
 
-def _details(members: DataFrame, forms: DataFrame, docs: DataFrame) -> DataFrame:
-    """Each ``place`` among ``members`` with all that a comparison needs. Only these lines are kept as text."""
-    wanted = (
-        forms.join(members, _PLACE, "left_semi")
-        .groupBy(*_PLACE)
-        .agg(F.collect_list("simhash").alias("simhashes"))
-        .groupBy(*_DOCUMENT)
-        .agg(F.collect_list(F.struct("number", "simhashes")).alias("wanted"))
-    )
+def _lines_at(places: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each of ``places`` once with its ``occurrences``, its ``words``, and those joined as its ``form``."""
+    wanted = places.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("number", "occurrences")).alias("wanted"))
     return (
         _versions(docs)
         .join(wanted, _DOCUMENT)
         .dropDuplicates(_DOCUMENT)
         .withColumn("lines", F.split("text", "\n"))
         .select(*_DOCUMENT, "lines", F.inline("wanted"))
-        .withColumn("form", F.array_join(words_of(F.expr("lines[number]")), " "))
-        .select(F.struct(*_PLACE).alias("place"), "simhashes", "form", F.length("form").alias("length"))
+        .select(*_PLACE, "occurrences", words_of(F.expr("lines[number]")).alias("words"))
+        .withColumn("form", F.array_join("words", " "))
     )
 
 

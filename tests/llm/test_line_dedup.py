@@ -2,7 +2,6 @@
 
 import itertools
 import re
-from collections import defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -25,33 +24,35 @@ def edit_distance(left, right):
     return costs[-1]
 
 
-def are_candidates(simhashes):
-    blocks = [(x ^ y) >> shift & 0xFFFFFFFF for x, y in zip(*simhashes) for shift in (0, 32)]
-    return 0 in blocks and sum(map(int.bit_count, blocks)) <= 48
-
-
-def brute_force(rows, simhashes):
-    """The removed line numbers by ``doc_id``, given each line's SimHashes."""
-    lines = sorted((row.doc_id, row.number, *row[-3:]) for row in simhashes)
-    firsts, hashes = {}, defaultdict(list)
-    for doc_id, number, *simhash in lines:
-        hashes[doc_id, number].append(simhash)
-    split = {doc_id: (text or "").split("\n") for doc_id, text in rows if doc_id is not None}
-    for doc_id, number in hashes:
-        firsts.setdefault(normal_form(split[doc_id][number]), (doc_id, number))
+def similar_pairs(spark, forms):
+    """All pairs of ``forms`` with an edit similarity of at least 80%."""
+    table = frame(spark, "a string", [(form,) for form in forms])
+    pairs = table.repartition(8).crossJoin(F.broadcast(table.toDF("b")))
+    return pairs.where("a < b AND levenshtein(a, b, int(greatest(length(a), length(b)) div 5)) >= 0").collect()
+
+
+def brute_force(spark, rows):
+    """The removed line numbers by ``doc_id``, by edit similarity alone."""
+    lines = {
+        (doc_id, number): form
+        for doc_id, text in rows
+        for number, line in enumerate((text or "").split("\n"))
+        if doc_id is not None and (form := normal_form(line))
+    }
+    firsts = {}
+    for place in sorted(lines):
+        firsts.setdefault(lines[place], place)
     least = {place: place for place in firsts.values()}
-    for (left, a), (right, b) in itertools.combinations(firsts.items(), 2):
-        if least[a] != least[b] and any(map(are_candidates, itertools.product(hashes[a], hashes[b]))):
-            if 5 * edit_distance(left, right) <= max(len(left), len(right)):
-                low, high = sorted((least[a], least[b]))
-                least = {place: low if group == high else group for place, group in least.items()}
-    removed = {line[:2] for line in lines} - set(least.values())
+    for pair in similar_pairs(spark, firsts):
+        low, high = sorted(least[firsts[form]] for form in pair)
+        least = {place: low if group == high else group for place, group in least.items()}
+    removed = lines.keys() - set(least.values())
     return {doc_id: sorted(number for owner, number in removed if owner == doc_id) for doc_id, _ in rows}
 
 
 def assert_exact(spark, rows):
     docs = documents(spark, rows)
-    removed = brute_force(rows, FuzzyLines().simhashes(docs).collect())
+    removed = brute_force(spark, rows)
     expected = []
     for doc_id, text in rows:
         lines = [] if text is None else text.split("\n")
@@ -87,6 +88,26 @@ def test_lines_that_do_not_match_their_hub_still_meet(spark, as_if_large):
     assert (removed[85], removed[86]) == ([], [0])
 
 
+def test_nine_tenths_of_the_variants_are_found_at_every_similarity(spark):
+    # The lines, their edits and their typing errors are made up for the test.
+    writer, pairs = Writer(), []
+    for count, edits in [(60, 1), (40, 2), (30, 3), (20, 3), (7, 1), (200, 24)]:
+        lines = [writer.line(count) for _ in range(100)]
+        pairs += [(f"{edits} of {count} words", line, writer.edited(line, edits)) for line in lines]
+    for count in (2, 3):
+        lines = [writer.line(count) for _ in range(100)]
+        pairs += [(f"a letter in {count} words", line, f"{line[0]}0{line[2:]}") for line in lines]
+    rows = [(doc_id, f"{line}\n{variant}") for doc_id, (_, line, variant) in enumerate(pairs)]
+    removed = dict(FuzzyLines().rewrite(documents(spark, rows)).select("doc_id", "removed").collect())
+    found = {kind: [] for kind, *_ in pairs}
+    for doc_id, (kind, *lines) in enumerate(pairs):
+        left, right = map(normal_form, lines)
+        if 0 < 5 * edit_distance(left, right) <= max(len(left), len(right)):
+            found[kind].append(1 in removed[doc_id])
+    assert min(map(len, found.values())) >= 30
+    assert {kind: np.mean(hits) for kind, hits in found.items() if np.mean(hits) < 0.9} == {}
+
+
 def stammered(words, *places):
     """A line with the words at ``places`` doubled, which changes its letters and not its SimHash."""
     return " ".join(" ".join([word] * (1 + places.count(place))) for place, word in enumerate(words))
