@@ -2,7 +2,7 @@
 
 A credential has up to three roles: an identifier, a secret and an endpoint. Strong patterns are reported wherever they
 match. Weak ones, such as a user name, an address or a random-looking word, are ordinary on their own, and are reported
-only if a complementary part starts nearby in the same scope. Scopes are separated by blank lines.
+only if a complementary part lies nearby in the same scope. Scopes are separated by blank lines.
 
 The texts are scanned once and never shuffled; everything after that works on the positions of the matches.
 """
@@ -66,7 +66,7 @@ def find_secrets(docs: DataFrame, patterns: Sequence[Pattern] = STRONG + WEAK, r
     """Each ``doc_id`` with its ``spans``, sorted by start and then in the order of ``patterns``.
 
     A span has ``start`` and ``end`` (code points from 0, end exclusive), ``kind``, ``role``, ``strong``, and ``linked``
-    if a complementary part starts within ``reach`` code points of its start, in its scope. A weak span is reported only
+    if at most ``reach`` code points lie between it and a complementary part in its scope. A weak span is reported only
     if it is linked and no earlier pattern gives the same span.
 
     Every input row gives one row from its own whole text, so repeated rows repeat and ``doc_id`` may be null. A null or
@@ -132,17 +132,19 @@ def _parts(scanned: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
 def _linked(parts: DataFrame, reach: int) -> DataFrame:
     """``parts`` with ``linked``, by an interval join on stretches of text that are ``reach`` long.
 
-    If any part of a stretch is within reach, its first or its last one is. A part therefore meets at most one row per
-    role from each of three stretches, however densely the text is packed with credentials.
+    A part belongs to every stretch that it touches. If any part of a stretch is within reach, the one that starts first
+    or the one that ends last is. Each stretch of a part therefore meets at most one row per role from each of three
+    stretches, however densely the text is packed with credentials.
     """
-    placed = parts.withColumn("stretch", F.floor(F.col("start") / reach))
+    touched = F.sequence(F.floor(F.col("start") / reach), F.floor(F.col("end") / reach))
+    placed = parts.withColumn("stretch", F.explode(touched))
     extents = (
         placed.groupBy("row", "scope", "stretch", "role")
-        .agg((F.min("start") - reach).alias("first"), (F.max("start") + reach).alias("last"))
+        .agg((F.min("start") - reach).alias("first"), (F.max("end") + reach).alias("last"))
         .withColumn("stretch", F.expr("explode(sequence(stretch - 1, stretch + 1))"))
     )
     same_stretch = " AND ".join(f"own.{name} = near.{name}" for name in ("row", "scope", "stretch"))
-    nearby = F.expr(f"{same_stretch} AND own.start BETWEEN near.first AND near.last AND {_COMPLEMENTARY}")
+    nearby = F.expr(f"{same_stretch} AND own.end >= near.first AND own.start <= near.last AND {_COMPLEMENTARY}")
     return (
         placed.alias("own")
         .join(extents.alias("near"), nearby, "left")

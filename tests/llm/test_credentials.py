@@ -22,7 +22,11 @@ def brute_force(text, reach=256):
                 parts.append((start, number, end, pattern, sum(blank < start for blank in blank_lines)))
     spans = []
     for start, _, end, own, scope in sorted(parts):
-        near = {other.role for at, _, _, other, its_scope in parts if abs(at - start) <= reach and its_scope == scope}
+        near = {
+            other.role
+            for its_start, _, its_end, other, its_scope in parts
+            if max(its_start - end, start - its_end) <= reach and its_scope == scope
+        }
         linked = bool(near - {"secret"}) if own.role == "secret" else "secret" in near
         if own.strong or linked:
             spans.append((start, end, own.kind, own.role, own.strong, linked))
@@ -39,7 +43,8 @@ def test_weak_parts_count_only_beside_a_complementary_one(spark):
         f"{ACCESS}\n{RANDOM}": [("access", ACCESS), ("random", RANDOM)],
         f"{ACCESS}\n \n{RANDOM}": [("access", ACCESS)],
         f"{ACCESS:256}{RANDOM}": [("access", ACCESS), ("random", RANDOM)],
-        f"{ACCESS:257}{RANDOM}": [("access", ACCESS)],
+        ACCESS + " " * 256 + RANDOM: [("access", ACCESS), ("random", RANDOM)],
+        ACCESS + " " * 257 + RANDOM: [("access", ACCESS)],
         "user: nobody at https://db.example/x": [],
         "host=db.example:5 user=nobody pwd=madeup": [
             ("host", "db.example:5"),
@@ -54,6 +59,13 @@ def test_weak_parts_count_only_beside_a_complementary_one(spark):
     assert not re.search("Python|Arrow|Pandas", plan_of(scanned))
 
 
+def test_parts_on_either_side_of_a_long_secret_are_linked_to_it(spark):
+    rows = [(gap, (" " * gap).join(["user=nobody", RANDOM * 40, "host=db.example"])) for gap in (1, 251, 252, 257)]
+    found = {gap: [span.kind for span in spans] for gap, spans in find_secrets(documents(spark, rows)).collect()}
+    whole = ["login", "random", "host"]
+    assert found == {1: whole, 251: whole, 252: ["login", "random"], 257: []}
+
+
 def test_dense_and_odd_texts_equal_a_comparison_of_all_parts(spark, as_if_large):
     dice = random.Random(0)
     pieces = [ACCESS, RANDOM, "login=nobody", "pwd=madeup", "ftp://h.example", "token=", "é😀"]
