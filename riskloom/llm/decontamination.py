@@ -25,6 +25,7 @@ from riskloom.llm.text import chunks
 from riskloom.operators.rows import stack
 
 _STRIDE = PASSAGE_WORDS // 2
+_SHORT_ITEM = 2 * PASSAGE_WORDS
 _COSINES_AT_ONCE = 1 << 18
 _EVIDENCE = pa.schema(
     {
@@ -79,6 +80,7 @@ class Decontaminator:
     * its answer and ``answered_share`` of its words in their order, again at least ``common_words``.
 
     A candidate has a latent ``cosine`` with a piece, and ``evidence`` of the piece's IDF weight in words of its own.
+    For an item of up to two passages, the cosine is lowered by the root of ``answered_share``.
     The answer is the benchmark's ``answer`` column, or else an item's last ``answer_words``. Items of fewer than
     ``least_words``, such as null ones, prove nothing and are not searched for. At most ``block_characters`` of items
     are broadcast at a time.
@@ -169,8 +171,10 @@ class Decontaminator:
     ) -> Iterator[tuple[int, int, float]]:
         """The first half of each candidate passage, the piece that it resembles, and their cosine."""
         vectors, weights = space.embed(halves), space.weights(items.pieces)
+        # A short item has too few pieces to count on one that a loose paraphrase has mostly spared.
+        spared = np.array([self.answered_share if len(own) <= _SHORT_ITEM else 1 for own in items.words])[items.owner]
         # A piece that fills only part of a passage cannot come as close to it.
-        needed = (self.cosine * np.sqrt((weights > 0).mean(1))).astype(np.float32)
+        needed = (self.cosine * np.sqrt(spared * (weights > 0).mean(1))).astype(np.float32)
         embedded, step = unit_rows(vectors[firsts] + vectors[firsts + 1]), _COSINES_AT_ONCE // (len(queries) + 1) + 1
         for start in range(0, len(firsts), step):
             cosines = embedded[start : start + step] @ queries.T

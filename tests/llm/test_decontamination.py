@@ -48,6 +48,18 @@ def test_retrieval_finds_nine_tenths_of_the_paraphrases_that_a_full_comparison_f
     assert found <= expected and len(expected) == 60 and len(found) >= 54
 
 
+def test_nine_tenths_of_the_short_items_are_found_by_their_answer_and_half_their_words(spark):
+    # The items and their rewordings are made up for the test.
+    writer = Writer()
+    items = [writer.words(20 + number % 10) for number in range(300)]
+    loose = [" ".join([writer.edited(" ".join(item[:-4]), len(item) // 2), *item[-4:]]) for item in items]
+    rows = [(number, f"{writer.line(40 + number % 8)} {text} {writer.line(40)}") for number, text in enumerate(loose)]
+    benchmark = frame(spark, ITEMS, list(enumerate(map(" ".join, items))))
+    found = Decontaminator().leaks(documents(spark, rows), benchmark).collect()
+    assert all(row.doc_id == row.item_id for row in found)
+    assert len(found) >= 270
+
+
 def test_the_shortest_excerpt_is_found_wherever_the_item_and_the_document_are_cut(spark):
     writer = Writer()
     items = [writer.words(48) for _ in range(36)]
