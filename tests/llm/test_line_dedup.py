@@ -4,9 +4,12 @@ import itertools
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from riskloom.llm import line_dedup
 from riskloom.llm.line_dedup import FuzzyLines, edit_bound_sql
+from riskloom.session import settings
 from tests.llm.corpora import CLASHING, Writer, documents, odd_rows
 from tests.support import assert_rows, frame, plan_of
 
@@ -144,6 +147,25 @@ def test_a_crowded_bucket_of_unlike_lines_loses_no_link(spark):
     assert all(removed[doc_id] == [0] for doc_id in range(60, 70))
 
 
+def test_a_crowded_bucket_shuffles_no_text_per_pair_and_leaves_none_on_disk(spark, monkeypatch, tmp_path):
+    words, random = [letter * 4 for letter in "abcdefghijkl"], np.random.default_rng(1)
+    orders = [list(random.permutation(words)) for _ in range(80)]
+    texts = [*map(stammered, orders), *(stammered(order, 3) for order in orders[:20])]
+    attach, shuffled = line_dedup.with_both_ends, []
+
+    def counting(pairs, details):
+        shuffled.append(pairs.count())
+        return attach(pairs, details)
+
+    monkeypatch.setattr(line_dedup, "with_both_ends", counting)
+    monkeypatch.setattr(line_dedup, "_BLOCK_CHARACTERS", 100, raising=False)
+    with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+        assert_exact(spark, list(enumerate(texts)))
+    assert sum(shuffled) < 15 * len(texts)
+    columns = {name for path in tmp_path.rglob("part-*.parquet") for name in pq.read_schema(path).names}
+    assert columns and not columns & {"form", "band_0"}
+
+
 def test_each_bit_of_a_simhash_is_the_majority_of_the_distinct_words(spark):
     line = Writer().line(127)
     distinct = frame(spark, "word string", [(word,) for word in set(normal_form(line).split())])
