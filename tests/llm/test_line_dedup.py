@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from riskloom.llm import line_dedup
-from riskloom.llm.line_dedup import FuzzyLines, edit_bound_sql
+from riskloom.llm.line_dedup import FuzzyLines, distance_within_sql, edit_bound_sql
 from riskloom.session import settings
 from tests.llm.corpora import CLASHING, Writer, documents, odd_rows
 from tests.support import assert_rows, frame, plan_of
@@ -187,6 +187,19 @@ def test_the_bound_is_never_below_the_edit_distance_and_close_for_similar_lines(
     assert all(bound < len(line) / 10 for _, b, bound in found if b in similar)
 
 
+def test_giving_up_early_changes_no_distance(spark):
+    writer = Writer()
+    lines = [writer.line(count) for count in (1, 2, 5, 20, 60) for _ in range(8)]
+    pairs = [(line, writer.edited(line, len(line.split()) // part)) for line in lines for part in (1, 3, 5, 9)]
+    pairs += [(line, other) for line in lines for other in (line[len(line) // 5 :], line[: -(len(line) // 5)], "")]
+    rows = [(a, b, len(a), len(b), max(len(a), len(b)) // 5) for pair in pairs for a, b in (pair, pair[::-1])]
+    table = frame(spark, "src_form string, dst_form string, src_length int, dst_length int, most int", rows)
+    measures = distance_within_sql("most"), edit_bound_sql("src_form", "dst_form", useful="most")
+    for a, b, most, found, bound in table.selectExpr("src_form", "dst_form", "most", *measures).collect():
+        exact = edit_distance(a, b)
+        assert found == (exact if exact <= most else -1) and bound >= exact
+
+
 def test_documents_keep_their_columns_and_go_when_nothing_is_left(spark):
     rows = [(1, "a b\nc d"), (2, "A B\n\nc d"), (3, "c d\ne f"), (4, ""), (5, None)]
     kept = FuzzyLines().keep(documents(spark, rows))
