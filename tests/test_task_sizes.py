@@ -10,6 +10,7 @@ from tests.support import assert_rows
 PARTS = 40
 JOBS = [
     "trailing_window_features",
+    "request_history_features",
 ]
 
 
