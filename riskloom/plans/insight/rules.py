@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.predicates import equals, in_range, not_null
+from riskloom.operators.sizing import shuffles_sized_for, spread
+from riskloom.operators.skew import per_key
 from riskloom.plans.masters import label_postings
 from riskloom.schemas import EARLY_MORNING, PAIR, VIRTUAL_COUNTERPARTY
 from riskloom.sources.workspace import materialize, reusable
@@ -40,7 +42,8 @@ def mine_rules(
     covers ``least_alerted`` and ``least_percent`` of the ledger's reported pairs, and their share is ``least_lift``
     times that in the whole ledger.
     """
-    coverage = materialize(_coverage(ledger.where(not_null(*PAIR)), alerts))
+    with shuffles_sized_for(ledger):
+        coverage = materialize(_coverage(ledger.where(not_null(*PAIR)), alerts))
     everyone, reported = coverage.where("rule = ''").select("pairs", "alerted_pairs").first() or (0, 0)
     return (
         coverage.where(f"rule <> '' AND alerted_pairs >= {least_alerted}")
@@ -53,8 +56,10 @@ def mine_rules(
 def _coverage(postings: DataFrame, alerts: DataFrame) -> DataFrame:
     """The counts of every rule that covers a pair. The empty rule covers all."""
     merged = F.bit_or("flag_sets").alias("flag_sets")
-    seen = reusable(postings.withColumn("flag_sets", _flag_sets()).groupBy(*PAIR, *CODES).agg(merged))
-    choices = label_postings(seen, alerts)
+    signed = postings.select(*PAIR, *CODES, _flag_sets().alias("flag_sets"))
+    seen = reusable(per_key(signed, PAIR, lambda rows: rows.groupBy(*PAIR, *CODES).agg(merged)))
+    # A pair's rows meet before they are multiplied by eight, so the multiplied rows are never shuffled.
+    choices = spread(label_postings(seen, alerts), *PAIR, like=postings)
     for code in CODES:
         choices = choices.withColumn(code, F.explode(F.array(code, F.lit(None))))
     by_pair = choices.groupBy(*PAIR, "y", *CODES).agg(merged)

@@ -11,6 +11,7 @@ PARTS = 40
 JOBS = [
     "trailing_window_features",
     "request_history_features",
+    "scorecard_rule_mining",
 ]
 
 
