@@ -13,6 +13,7 @@ JOBS = [
     "request_history_features",
     "scorecard_rule_mining",
     "transaction_history_features",
+    "funds_holding_time",
 ]
 
 
