@@ -14,6 +14,7 @@ JOBS = [
     "scorecard_rule_mining",
     "transaction_history_features",
     "funds_holding_time",
+    "balance_breaks",
 ]
 
 
