@@ -1,5 +1,7 @@
 """A larger ledger makes more tasks instead of larger ones, whatever the session's shuffle width."""
 
+from unittest import mock
+
 import pytest
 
 from riskloom.cli import named_queries
@@ -41,3 +43,12 @@ def test_tasks_multiply_with_the_ledger_and_give_the_same_rows(spark, awkward_di
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert widest_stage(spark, name) >= PARTS
+
+
+def test_the_transaction_model_trains_on_small_partitions(spark, awkward_dir, monkeypatch):
+    make_ledger_large(spark, awkward_dir, monkeypatch)
+    train = mock.Mock(side_effect=InterruptedError)
+    monkeypatch.setattr("riskloom.plans.models.records.train_transaction_model", train)
+    with pytest.raises(InterruptedError):
+        named_queries()["transaction_risk_model"](spark, awkward_dir)
+    assert train.call_args.args[0].rdd.getNumPartitions() >= PARTS / 2
