@@ -17,6 +17,7 @@ JOBS = [
     "transaction_history_features",
     "funds_holding_time",
     "balance_breaks",
+    "pass_through_days",
 ]
 
 
