@@ -18,6 +18,7 @@ JOBS = [
     "funds_holding_time",
     "balance_breaks",
     "pass_through_days",
+    "dormant_reactivations",
 ]
 
 
