@@ -19,6 +19,7 @@ JOBS = [
     "balance_breaks",
     "pass_through_days",
     "dormant_reactivations",
+    "one_sided_transfers",
 ]
 
 
