@@ -11,15 +11,26 @@ from pyspark.sql.types import IntegralType, NumericType, StructField
 from riskloom.functions.measures import mean, most_frequent, rate
 from riskloom.functions.predicates import not_null
 from riskloom.operators.rows import known_codes, stack
+from riskloom.operators.sizing import partitions_for, shuffles_sized_for, spread
+from riskloom.operators.skew import row_hash
 from riskloom.plans.features.ledger import CODE_FEATURES
 from riskloom.schemas import PAIR, quoted
+from riskloom.sources.workspace import materialize
 
 _MEANS = {"txn_amt_mean": "tx_amt", "eb_check_sum": "eb_check", "mb_check_sum": "mb_check"}
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For every column of the named tables: rows, nulls, values equal to the fill value, distinct values, range."""
-    return stack(_profile(name, table) for name, table in tables.items())
+    return stack(_profile_in_parts(name, table) for name, table in tables.items())
+
+
+def _profile_in_parts(table_name: str, table: DataFrame) -> DataFrame:
+    """A task holds every distinct value that it meets, so a large table is dealt out in small parts first."""
+    if not partitions_for(table):
+        return _profile(table_name, table)
+    with shuffles_sized_for(table):
+        return materialize(_profile(table_name, spread(table, row_hash(table))))
 
 
 def _profile(table_name: str, table: DataFrame) -> DataFrame:

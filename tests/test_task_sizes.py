@@ -20,6 +20,7 @@ JOBS = [
     "pass_through_days",
     "dormant_reactivations",
     "one_sided_transfers",
+    "source_column_profile",
 ]
 
 
