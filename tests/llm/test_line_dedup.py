@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import line_dedup
 from riskloom.llm.line_dedup import FuzzyLines, distance_within_sql, edit_bound_sql
-from riskloom.session import settings
 from tests.llm.corpora import CLASHING, Writer, documents, odd_rows
 from tests.support import assert_rows, frame, plan_of
 
@@ -159,8 +158,8 @@ def test_a_crowded_bucket_shuffles_no_text_per_pair_and_leaves_none_on_disk(spar
 
     monkeypatch.setattr(line_dedup, "with_both_ends", counting)
     monkeypatch.setattr(line_dedup, "_BLOCK_CHARACTERS", 100, raising=False)
-    with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-        assert_exact(spark, list(enumerate(texts)))
+    monkeypatch.setattr("riskloom.sources.workspace._own_folder", lambda session: str(tmp_path))
+    assert_exact(spark, list(enumerate(texts)))
     assert sum(shuffled) < 15 * len(texts)
     columns = {name for path in tmp_path.rglob("part-*.parquet") for name in pq.read_schema(path).names}
     assert columns and not columns & {"form", "band_0"}
