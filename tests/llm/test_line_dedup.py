@@ -2,6 +2,7 @@
 
 import itertools
 import re
+import timeit
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -199,6 +200,34 @@ def test_giving_up_early_changes_no_distance(spark):
         assert found == (exact if exact <= most else -1) and bound >= exact
 
 
+def compared_forms(spark, pairs):
+    rows = [(a, b, len(a), len(b), max(len(a), len(b)) // 5) for a, b in pairs]
+    return frame(spark, "src_form string, dst_form string, src_length int, dst_length int, most int", rows)
+
+
+def test_long_lines_are_compared_faster_than_by_levenshtein(spark):
+    writer = Writer()
+    line = writer.line(1500)
+    table = compared_forms(spark, [(line, writer.edited(line, 100))])
+    ours, plain = distance_within_sql("most"), "levenshtein(src_form, dst_form, most)"
+
+    def seconds(distance):
+        return min(timeit.repeat(lambda: table.selectExpr(distance).collect(), repeat=3, number=1))
+
+    found, expected = table.selectExpr(ours, plain).first()
+    assert found == expected > 0
+    assert seconds(ours) < 0.75 * seconds(plain)
+
+
+def test_a_character_of_any_width_takes_one_edit(spark):
+    lines = [character * 20 for character in "aé語\U00020000"]
+    pairs = [(line, other[:edits] + line[edits:]) for line in lines for other in lines for edits in (4, 5)]
+    table = compared_forms(spark, [*pairs, *(pair[::-1] for pair in pairs)]).repartition(2)
+    for a, b, most, found in table.selectExpr("src_form", "dst_form", "most", distance_within_sql("most")).collect():
+        exact = edit_distance(a, b)
+        assert found == (exact if exact <= most else -1)
+
+
 def test_documents_keep_their_columns_and_go_when_nothing_is_left(spark):
     rows = [(1, "a b\nc d"), (2, "A B\n\nc d"), (3, "c d\ne f"), (4, ""), (5, None)]
     kept = FuzzyLines().keep(documents(spark, rows))
