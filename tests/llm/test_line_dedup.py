@@ -166,6 +166,17 @@ def test_a_crowded_bucket_shuffles_no_text_per_pair_and_leaves_none_on_disk(spar
     assert columns and not columns & {"form", "band_0"}
 
 
+def test_strays_whose_characters_rule_out_a_link_are_not_paired(spark):
+    words = [letter * 4 for letter in "abcdefghié語\U00020000"]
+    forms = [stammered(words, *[place] * 9) for place in range(len(words))]
+    forms.append(stammered(words, *[10] * 4, *[11] * 5))
+    assert edit_distance(forms[10], forms[12]) == len(forms[12]) // 5
+    details = frame(spark, "id long, form string", enumerate(forms))
+    strays = details.selectExpr("0L AS bucket", "id AS src", "length(form) AS src_length")
+    pairs = FuzzyLines()._stray_pairs(strays, frame(spark, "node long, least long", []), details)
+    assert_rows(pairs.select("src", "dst"), [(10, 12), (11, 12)])
+
+
 def test_each_bit_of_a_simhash_is_the_majority_of_the_distinct_words(spark):
     line = Writer().line(127)
     distinct = frame(spark, "word string", [(word,) for word in set(normal_form(line).split())])
