@@ -166,6 +166,44 @@ def test_a_crowded_bucket_shuffles_no_text_per_pair_and_leaves_none_on_disk(spar
     assert columns and not columns & {"form", "band_0"}
 
 
+def test_lines_around_a_large_group_are_not_paired_with_each_of_its_variants(spark, monkeypatch):
+    words, random = [letter * 4 for letter in "abcdefghijklmnopqrstuvwxyz"], np.random.default_rng(2)
+    doubled = [list(random.integers(len(words), size=6)) for _ in range(70)]
+    variants = [stammered(words, *places) for places in doubled]
+    beyond = [stammered(words, *places, *[number] * 7) for number, places in enumerate(doubled[:10])]
+    around = [stammered(words, *random.integers(len(words), size=13)) for _ in range(60)]
+    texts = [*[stammered(words)] * 2, *variants, *beyond, *around]
+    attach, shuffled = line_dedup.with_both_ends, []
+    around_hubs, spokes = FuzzyLines._around_hubs, []
+
+    def counting(pairs, details):
+        shuffled.extend(pairs.select("src", "dst").collect())
+        return attach(pairs, details)
+
+    def noting(self, linked, details):
+        found, strays = around_hubs(self, linked, details)
+        spokes.extend(found.select("src", "dst").collect())
+        return found, strays
+
+    monkeypatch.setattr(line_dedup, "with_both_ends", counting)
+    monkeypatch.setattr(FuzzyLines, "_around_hubs", noting)
+    monkeypatch.setattr(line_dedup, "_BLOCK_CHARACTERS", 100)
+    monkeypatch.setattr(line_dedup, "_PACK_CHARACTERS", 1500, raising=False)
+    removed = assert_exact(spark, list(enumerate(texts)))
+    assert all(removed[doc_id] == [0] for doc_id in range(1, 82))
+    assert shuffled and len(set(shuffled) - set(spokes)) == 0
+
+
+def test_a_few_strays_are_kept_while_another_bucket_draws_hubs(spark):
+    writer = Writer()
+    rows = [(number, writer.line(20), [int(number < 3)]) for number in range(40)]
+    lines = frame(spark, "id long, form string, buckets array<long>", rows)
+    linked = lines.selectExpr("id", "buckets", "length(form) AS length", "1 AS occurrences", "id AS place")
+    spokes, strays = FuzzyLines()._around_hubs(linked, lines.select("id", "form"))
+    assert spokes.select("dst").distinct().count() > 2
+    assert_rows(strays.where("bucket = 1").select("src"), [(1,), (2,)])
+
+
 def test_strays_whose_characters_rule_out_a_link_are_not_paired(spark):
     words = [letter * 4 for letter in "abcdefghié語\U00020000"]
     forms = [stammered(words, *[place] * 9) for place in range(len(words))]
@@ -230,6 +268,15 @@ def test_long_lines_are_compared_faster_than_by_levenshtein(spark):
     assert seconds(ours) < 0.75 * seconds(plain)
 
 
+def test_a_common_beginning_or_end_changes_no_distance(spark):
+    writer = Writer()
+    common, own = ["", "a" * 70, writer.line(40)], ["", "a", "a" * 20, *map(writer.line, (2, 8, 12, 16, 40))]
+    pairs = [(head + a + tail, head + b + tail) for head, tail, a, b in itertools.product(common, common, own, own)]
+    measures = distance_within_sql("most"), "levenshtein(src_form, dst_form, most)"
+    for found, expected in compared_forms(spark, pairs).repartition(2).selectExpr(*measures).collect():
+        assert found == expected
+
+
 def test_a_character_of_any_width_takes_one_edit(spark):
     lines = [character * 20 for character in "aé語\U00020000"]
     pairs = [(line, other[:edits] + line[edits:]) for line in lines for other in lines for edits in (4, 5)]
