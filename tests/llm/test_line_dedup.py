@@ -3,6 +3,7 @@
 import itertools
 import re
 import timeit
+from random import Random
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -226,6 +227,56 @@ def test_each_bit_of_a_simhash_is_the_majority_of_the_distinct_words(spark):
     assert not re.search("Python|Arrow|Pandas", plan_of(simhashes))
 
 
+def test_every_share_votes_and_the_bands_cover_the_whole_line(spark):
+    writer = Writer()
+    forms = ["one", "two words", normal_form(writer.line(600))]
+    sketches = FuzzyLines()._sketches(line_dedup._forms(documents(spark, list(enumerate(forms))))).collect()
+
+    def hashed(schema, rows, sql):
+        return np.array([value for (value,) in frame(spark, schema, list(rows)).selectExpr(sql).collect()])
+
+    def bands(shingles):
+        factors = [[dice.getrandbits(63) | 1 for _ in range(2)] for dice in map(Random, range(24))]
+        ends = [(int(min(shingles * a)), int(max(shingles * a)), int(min(shingles * b))) for a, b in factors]
+        return list(hashed("a long, b long, c long", ends, "xxhash64(a, b, c)"))
+
+    expected = {}
+    for doc_id, form in enumerate(forms):
+        words = form.split()
+        pairs = hashed("a string, b string", zip([None, *words], [*words, None]), "xxhash64(a, 0, b)")
+        voters = hashed("word string", zip(dict.fromkeys(words)), "xxhash64(0, xxhash64(word))")
+        shares = -(-len(voters) // 127)
+        for share in range(shares):
+            own = voters[np.arange(len(voters)) * shares // len(voters) == share]
+            simhash = sum(np.int64(2 * sum(own >> bit & 1) > len(own)) << bit for bit in range(64))
+            expected[doc_id, share] = simhash, [None] * 24 if share else bands(pairs)
+        if len(form) <= 40:
+            triples = [(f"  {form}  "[at : at + 3],) for at in range(len(form) + 2)]
+            expected[doc_id, -1] = None, bands(hashed("triple string", triples, "xxhash64(triple)"))
+    assert (2, 2) in expected
+    assert {(row.doc_id, row.share): (row.simhash_0, list(row[-24:])) for row in sketches} == expected
+
+
+def test_lines_are_split_once_and_their_buckets_are_shuffled_once(spark, monkeypatch):
+    store, plans = line_dedup.stored_meanwhile, []
+
+    def noting(df):
+        plans.append(plan_of(df))
+        return store(df)
+
+    monkeypatch.setattr(line_dedup, "stored_meanwhile", noting)
+    FuzzyLines()._lines(documents(spark, [(1, "a b c")]))
+    assert plans[0].count("split(form") == 1
+    entries = line_dedup.stored(frame(spark, "bucket long, id long", [(1, 1), (1, 2), (2, 3)]))
+    assert plan_of(line_dedup._in_shared_buckets(entries)).count("hashpartitioning") == 1
+
+
+def test_shared_buckets_are_found_beside_a_crowded_one(spark, as_if_large):
+    shared = [(0, number) for number in range(300)] + [(1 + number // 2, number) for number in range(20)]
+    alone = [(100 + number, number) for number in range(50)]
+    assert_rows(line_dedup._in_shared_buckets(frame(spark, "bucket long, id long", shared + alone)), shared)
+
+
 def test_the_bound_is_never_below_the_edit_distance_and_close_for_similar_lines(spark):
     writer = Writer()
     line = writer.line(200)
