@@ -216,6 +216,57 @@ def test_strays_whose_characters_rule_out_a_link_are_not_paired(spark):
     assert_rows(pairs.select("src", "dst"), [(10, 12), (11, 12)])
 
 
+def strays_of(spark, forms):
+    details = frame(spark, "id long, form string", enumerate(forms))
+    return details.selectExpr("0L AS bucket", "id AS src", "length(form) AS src_length"), details
+
+
+def test_two_groups_of_strays_make_one_link_and_not_one_per_pair_of_members(spark):
+    words = normal_form(Writer().line(60)).split()
+    strays, details = strays_of(spark, [stammered(words, place) for place in range(60)])
+    groups = frame(spark, "node long, least long", [(node, node % 2) for node in range(60)])
+    pairs = FuzzyLines()._stray_pairs(strays, groups, details)
+    assert pairs.count() == 1
+    assert [sorted(link) for link in FuzzyLines()._verified(pairs, details).collect()] == [[0, 1]]
+
+
+def test_the_only_link_between_two_groups_of_strays_is_found_in_any_pack(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_BLOCK_CHARACTERS", 100)
+    monkeypatch.setattr(line_dedup, "_PACK_CHARACTERS", 2000)
+    words, random = [letter * 4 for letter in "abcdefghijklmnopqrst"], np.random.default_rng(3)
+    orders = [list(random.permutation(words)) for _ in range(48)]
+    strays, details = strays_of(spark, [*map(stammered, orders), *(stammered(orders[at], 3) for at in (9, 22))])
+    groups = frame(spark, "node long, least long", [(node, node % 6) for node in range(50)])
+    links = FuzzyLines()._verified(FuzzyLines()._stray_pairs(strays, groups, details), details).collect()
+    assert sorted(sorted(node % 6 for node in link) for link in links) == [[0, 3], [1, 4]]
+
+
+def test_strays_that_the_hubs_of_another_bucket_have_settled_are_not_paired_again(spark):
+    words = normal_form(Writer().line(30)).split()
+    strays, details = strays_of(spark, [stammered(words, place) for place in range(3)])
+    linked = frame(spark, "id long, buckets array<long>", [(0, [0, 1]), (1, [0, 1]), (2, [-1, 0])])
+    pairs = FuzzyLines()._stray_pairs(strays, frame(spark, "node long, least long", []), details, linked)
+    assert_rows(pairs.select("src", "dst"), [(0, 2), (1, 2)])
+
+
+def test_a_variant_of_two_hubs_is_searched_at_one_of_them(spark):
+    words = [f"word{number}" for number in range(10, 40)]
+    forms = [stammered(words, *[0] * extra) for extra in (0, 1, 6, 12)]
+    rows = [
+        (src, hub, len(forms[src]), len(forms[hub]), [hub], -1 if src == 3 else len(forms[src]) - len(forms[hub]))
+        for src, hub in itertools.product((2, 3), (0, 1))
+    ]
+    spokes = frame(spark, "src long, dst long, src_length int, dst_length int, buckets array<long>, distance int", rows)
+    groups = frame(spark, "node long, least long", [(0, 0), (1, 0), (2, 0)])
+    details = frame(spark, "id long, form string", enumerate(forms))
+    assert_rows(FuzzyLines()._reached_hubs(spokes, groups, details), [(3, 0)])
+
+
+def test_a_sketch_takes_far_fewer_rows_than_its_line_has_words(spark):
+    forms = line_dedup._forms(documents(spark, [(1, Writer().line(100))]))
+    assert line_dedup._shingles_and_voters(forms).count() < 20
+
+
 def test_each_bit_of_a_simhash_is_the_majority_of_the_distinct_words(spark):
     line = Writer().line(127)
     distinct = frame(spark, "word string", [(word,) for word in set(normal_form(line).split())])
@@ -328,6 +379,18 @@ def test_a_common_beginning_or_end_changes_no_distance(spark):
         assert found == expected
 
 
+def test_comparing_word_by_word_first_changes_no_verdict(spark):
+    writer = Writer()
+    lines = [normal_form(writer.line(count)) for count in (1, 5, 20, 60) for _ in range(5)]
+    pairs = [(line, writer.edited(line, len(line.split()) // part)) for line in lines for part in (1, 3, 5, 9)]
+    pairs += [(line, " ".join(np.roll(line.split(), 1))) for line in lines]
+    pairs += [(f"{'語' * 50} {line}", f"{'語' * 49}é {line}") for line in lines]
+    measured = compared_forms(spark, pairs).selectExpr("*", FuzzyLines()._distance_sql(likely=True))
+    for a, b, _, _, most, found in measured.collect():
+        exact = edit_distance(a, b)
+        assert exact <= found <= most if exact <= most else found == -1
+
+
 def test_a_character_of_any_width_takes_one_edit(spark):
     lines = [character * 20 for character in "aé語\U00020000"]
     pairs = [(line, other[:edits] + line[edits:]) for line in lines for other in lines for edits in (4, 5)]
