source_column_profile: count values before shuffling

Symptom: Profiling 0.08 GB of extracts wrote and read 450 MB of shuffle.
Evidence: 265 MB was whole ledger rows, dealt out only to keep tasks small; 179 MB was value counts that carried a slot for every type and each integer twice.
Fix: Count integer, fractional and text columns apart, in small file splits, so that only narrow value counts are shuffled. Files with row groups over about 12 MB are still dealt out first, to bound a task's memory, and gain little.
Effect: at 1 GB of input CPU 568 -> 491 s, shuffle 4.88 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.83 GB, longest task 13 -> 3 s, peak JVM execution memory of a task 101 -> 51 MB; at 6 GB of input CPU 2870 -> 1994 s, shuffle 32.12 -> 6.93 GB, spill 1.76 -> 0.00 GB, read 4.90 -> 5.02 GB, longest task 17 -> 2 s, peak JVM execution memory of a task 940 -> 92 MB; with hot keys, at 1 GB of input CPU 555 -> 532 s, shuffle 4.80 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.81 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 101 -> 51 MB.

@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 from contextlib import AbstractContextManager, nullcontext
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.session import settings
 
@@ -67,3 +68,21 @@ def shuffles_sized_for(df: DataFrame) -> AbstractContextManager[None]:
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(2 * BYTES_PER_PARTITION),
     }
     return settings(df.sparkSession, sized)
+
+
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Jobs that run inside the ``with`` block read files in splits of one partition's size.
+
+    Only tiny shuffle partitions are merged: narrow rows compress so well that a few megabytes would crowd a task.
+    """
+    sized = {
+        "spark.sql.files.maxPartitionBytes": str(min(BYTES_PER_PARTITION, spark._jconf.filesMaxPartitionBytes())),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(BYTES_PER_PARTITION // 4),
+    }
+    return settings(spark, sized)
+
+
+def largest_task_share(df: DataFrame) -> float:
+    """The share of the rows of ``df`` that its busiest task reads. Of a Parquet table, it reads only the footers."""
+    by_task = df.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    return by_task.agg(F.max("count") / F.sum("count")).first()[0] or 0.0

@@ -11,13 +11,15 @@ from pyspark.sql.types import IntegralType, NumericType, StructField
 from riskloom.functions.measures import mean, most_frequent, rate
 from riskloom.functions.predicates import not_null
 from riskloom.operators.rows import known_codes, stack
-from riskloom.operators.sizing import partitions_for, shuffles_sized_for, spread
+from riskloom.operators.sizing import largest_task_share, partitions_for, shuffles_sized_for, small_tasks, spread
 from riskloom.operators.skew import row_hash
 from riskloom.plans.features.ledger import CODE_FEATURES
 from riskloom.schemas import PAIR, quoted
 from riskloom.sources.workspace import materialize
 
 _MEANS = {"txn_amt_mean": "tx_amt", "eb_check_sum": "eb_check", "mb_check_sum": "mb_check"}
+# Integers are a kind of their own, since doubles cannot tell large ones apart.
+_KIND_TYPES = {"whole": "bigint", "fractional": "double", "text": "string"}
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -26,31 +28,47 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _profile_in_parts(table_name: str, table: DataFrame) -> DataFrame:
-    """A task holds every distinct value that it meets, so a large table is dealt out in small parts first."""
-    if not partitions_for(table):
+    """A task holds every distinct value that it meets, so a large table is counted in small parts.
+
+    A part is the columns of one kind in a small split of the files: each column is read once, and only counted values
+    are shuffled. Rows are dealt out first only if the files cannot be cut that finely, as with large row groups.
+    """
+    if not (partitions := partitions_for(table)):
         return _profile(table_name, table)
+    by_kind: dict[str, list[str]] = {}
+    for field in table.schema.fields:
+        by_kind.setdefault(_kind(field), []).append(quoted(field.name))
     with shuffles_sized_for(table):
+        with small_tasks(table.sparkSession):
+            if largest_task_share(table) <= len(by_kind) / partitions:
+                return materialize(stack(_profile(table_name, table.select(*names)) for names in by_kind.values()))
         return materialize(_profile(table_name, spread(table, row_hash(table))))
 
 
+def _kind(field: StructField) -> str:
+    if isinstance(field.dataType, IntegralType):
+        return "whole"
+    return "fractional" if isinstance(field.dataType, NumericType) else "text"
+
+
 def _profile(table_name: str, table: DataFrame) -> DataFrame:
     """One scan into a count per column and value. All figures, the exact distinct count too, follow from that."""
+    fields = table.schema.fields
+    kinds = list(dict.fromkeys(map(_kind, fields)))
 
     def cell(position: int, field: StructField) -> str:
-        name = quoted(field.name)
-        whole = name if isinstance(field.dataType, IntegralType) else "NULL"
-        number = name if isinstance(field.dataType, NumericType) else "NULL"
-        text = name if number == "NULL" else "NULL"
-        # Integers are kept beside their doubles, which cannot tell large ones apart.
-        return f"{position}, bigint({whole}), double({number}), string({text})"
+        slots = (f"{_KIND_TYPES[kind]}({quoted(field.name) if kind == _kind(field) else 'NULL'})" for kind in kinds)
+        return f"{position}, {', '.join(slots)}"
 
-    fields = table.schema.fields
     cells = ", ".join(cell(position, field) for position, field in enumerate(fields))
-    values = table.selectExpr(f"stack({len(fields)}, {cells}) AS (position, whole, number, text)")
+    values = table.selectExpr(f"stack({len(fields)}, {cells}) AS (position, {', '.join(kinds)})")
     counts = values.groupBy(*values.columns).agg(F.count("*").alias("cells"))
-    every_column = table.sparkSession.range(0, len(fields), 1, 1).selectExpr("int(id) AS position", "0L AS cells")
+    every_column = table.sparkSession.range(0, len(fields), 1, 1).selectExpr(
+        "int(id) AS position", "0L AS cells", *(f"{cast}(NULL) AS {kind}" for kind, cast in _KIND_TYPES.items())
+    )
     return (
         stack([counts, every_column])
+        .withColumn("number", F.expr("coalesce(double(whole), fractional)"))
         .groupBy("position")
         .agg(
             F.expr("sum(cells) AS row_count"),
