stream_velocity_windows: count adjacent windows in one row

Symptom: Flagging fast payers in a 0.08 GB ledger wrote and read 117 MB of shuffle.
Evidence: Each payment was copied into its four windows before the shuffle to the state, and few copies merged on the way: 1.5 million payments became 5.6 million rows and 87 MB.
Fix: Group by account and a span of eight consecutive windows, with a count and a sum for each, and make rows of the windows after the shuffle. Busy accounts are still summed within each task first. The state's layout changes, so a stream started earlier needs a new checkpoint and table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1020 -> 648 s, shuffle 1.27 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 403 -> 226 MB; at 6 GB of input CPU 4835 -> 2848 s, shuffle 9.49 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.94 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 403 -> 226 MB; with hot keys, at 1 GB of input CPU 939 -> 638 s, shuffle 1.27 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 403 -> 226 MB.

@@ -5,12 +5,12 @@ Aggregations sum up within each task before they reach the state, so the largest
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.calendar import hour_number, period_of_day
-from riskloom.functions.measures import row_count, total
+from riskloom.functions.measures import row_count, total, total_where
 from riskloom.functions.predicates import equals, not_empty, not_null
 from riskloom.operators.joins import lookup
 from riskloom.plans.features.ledger import ledger_features
@@ -23,6 +23,8 @@ from riskloom.streaming.sinks import Target
 
 HOURLY_KEYS = ["hour_number", "channel_code"]
 VELOCITY_KEYS = ["acct_nbr", "window_start"]
+# Longer spans put fewer payments into two of them, but make every row of the state wider.
+_WINDOWS_PER_SPAN = 8
 
 
 def first_deliveries(ledger: Feed, rows: DataFrame, *also_by: str) -> DataFrame:
@@ -66,18 +68,33 @@ def monitor_channels(ledger: Feed, target: Target) -> StreamingQuery:
 def flag_velocity(
     ledger: Feed, target: Target, payments: int = 5, hours: int = 24, every_hours: int = 6
 ) -> StreamingQuery:
-    """Flag each sliding window of ``hours`` in which an account made at least ``payments`` outgoing payments."""
+    """Flag each sliding window of ``hours`` in which an account made at least ``payments`` outgoing payments.
+
+    Grouping by window would shuffle and store a payment once for every window that it lies in. Payments are grouped by
+    a span of consecutive windows instead, with a count and a sum for each, and the windows become rows only afterwards.
+    """
+    stride = _WINDOWS_PER_SPAN * every_hours
+    offsets = range(0, stride, every_hours)
+
+    def window_at(offset: int) -> Column:
+        inside = F.col("hour_in_span").between(offset, offset + hours - 1)
+        return F.struct(
+            F.expr(f"unix_seconds(span.start) DIV 3600 + {offset}").alias("window_start"),
+            F.count_if(inside).alias("out_txns"),
+            total_where(inside, "tx_amt").alias("out_amt"),
+        )
+
     outgoing = _timed(ledger, ledger.thinned("txn_id").where(is_outgoing() & not_empty("acct_nbr")))
-    windows = (
+    spans = (
         outgoing.select("txn_id", "booked_at", "acct_nbr", "tx_amt")
         .dropDuplicates(["txn_id", "booked_at"])
-        .groupBy("acct_nbr", F.window("booked_at", f"{hours} hours", f"{every_hours} hours"))
-        .agg(row_count().alias("out_txns"), total("tx_amt").alias("out_amt"))
-        .where(F.col("out_txns") >= payments)
-    )
-    flagged = windows.selectExpr(
-        "acct_nbr", "unix_seconds(window.start) DIV 3600 AS window_start", "out_txns", "out_amt"
+        .withColumn("span", F.window("booked_at", f"{offsets[-1] + hours} hours", f"{stride} hours"))
+        .withColumn("hour_in_span", F.expr("(unix_seconds(booked_at) - unix_seconds(span.start)) DIV 3600"))
+        .groupBy("acct_nbr", "span")
+        .agg(F.array(*map(window_at, offsets)).alias("windows"))
     )
+    # A span also lists its empty windows, which are never flagged.
+    flagged = spans.select("acct_nbr", F.inline("windows")).where(F.col("out_txns") >= max(payments, 1))
     return target.upsert(flagged, VELOCITY_KEYS)
 
 

@@ -123,6 +123,36 @@ def test_a_late_row_joins_two_sessions_even_after_a_failed_write(spark, tmp_path
         sessions.keep_sessions(inbox.feed, Target(target.table, str(tmp_path / "another")))
 
 
+def test_a_payment_is_not_shuffled_and_stored_once_for_each_of_its_windows(spark, tmp_path, target):
+    inbox = Inbox(spark, tmp_path / "feed", LEDGER)
+    rows = [posting(hour, hour % 24, day=hour // 24, acct_nbr=f"A{hour}") for hour in range(96)]
+    inbox.deliver(rows)
+    query = ledger.flag_velocity(inbox.feed, target, payments=1)
+    query.awaitTermination()
+    assert upserted(spark, target.table).count() == 4 * len(rows)
+    assert max(operator.numRowsUpdated for operator in query.lastProgress.stateOperators) < 1.5 * len(rows)
+
+
+@pytest.mark.parametrize(("payments", "hours", "every_hours"), [(5, 24, 6), (0, 7, 5), (2, 30, 1)])
+def test_velocity_windows_with_copies_late_rows_and_odd_values(spark, tmp_path, target, payments, hours, every_hours):
+    # Made up for the test: hours on both sides of 1970 with a long pause, and postings that must be left out.
+    amounts = {hour: None if hour < -40 else float(hour) for hour in [*range(-70, 50, 3), 47, 48, 200]}
+    rows = [posting(hour, hour % 24, day=hour // 24, tx_amt=amount) for hour, amount in amounts.items()]
+    flaws = [{"acct_nbr": None}, {"acct_nbr": ""}, {"tx_date": None}, {"tx_time": "24"}, {"tx_time": None}, {"drcr": 2}]
+    unusable = [posting(1000 + number, 3, day=0, **flaw) for number, flaw in enumerate(flaws)]
+    inbox = Inbox(spark, tmp_path / "feed", LEDGER)
+    for delivery in (2 * rows[::2] + unusable, rows):
+        inbox.deliver(delivery)
+        ledger.flag_velocity(inbox.feed, target, payments, hours, every_hours).awaitTermination()
+
+    expected = []
+    for start in range(-120, 201, every_hours):
+        inside = [amount or 0.0 for hour, amount in amounts.items() if start <= hour < start + hours]
+        if inside and len(inside) >= payments:
+            expected.append(("A", start, len(inside), sum(inside)))
+    assert_rows(upserted(spark, target.table), expected)
+
+
 def test_an_alarm_is_raised_at_the_limit_and_revised_by_a_late_row(spark, tmp_path, target):
     inbox = Inbox(spark, tmp_path / "feed", LEDGER)
     virtual = [posting(txn_id, 12, own_trans_id="ID99999") for txn_id in range(10, 20)]
