@@ -10,6 +10,7 @@ from riskloom.functions.predicates import not_null, presence_label
 from riskloom.operators.joins import attach_features, outer_join
 from riskloom.operators.nulls import fill_nulls, missing_to_null
 from riskloom.operators.rows import order_by_keys, project
+from riskloom.operators.skew import HotKeys
 from riskloom.plans.features.ledger import BANK_RULES, FEATURE_INPUTS, FEATURE_TYPES, FeatureRules, ledger_features
 from riskloom.plans.features.untyped import UntypedFeatures
 from riskloom.schemas import PAIR, SchemaError, require_columns
@@ -61,17 +62,37 @@ def feature_table(
 def _labelled(
     accounts: DataFrame, alerts: DataFrame, customers: DataFrame, features: DataFrame, null_safe: bool
 ) -> DataFrame:
-    base = account_base(accounts, alerts, customers, null_safe)
+    holders = _hot_holders(accounts, alerts)
+    base = account_base(accounts, alerts, customers, null_safe, holders)
     if "y" in map(str.lower, base.columns):
         raise SchemaError("the input already has a column named like the label: y")
-    table = attach_features(base, features, on=PAIR, like=listed_pairs(accounts, alerts))
+    table = attach_features(base, features, on=PAIR, like=_hot_pair_source(listed_pairs(accounts, alerts), holders))
     return project(table.withColumn("y", presence_label("data_dt")), drop=["data_dt"])
 
 
-def account_base(accounts: DataFrame, alerts: DataFrame, customers: DataFrame, null_safe: bool = False) -> DataFrame:
-    """Accounts with their alerts and then their holders, keeping the orphans of all three tables."""
-    reported = outer_join(accounts, alerts, PAIR, null_safe=null_safe)
-    return outer_join(reported, customers, ["cust_id"], null_safe=null_safe, left_like=listed_pairs(accounts, alerts))
+def account_base(
+    accounts: DataFrame,
+    alerts: DataFrame,
+    customers: DataFrame,
+    null_safe: bool = False,
+    hot_holders: HotKeys | None = None,
+) -> DataFrame:
+    """Accounts with their alerts and then their holders, keeping the orphans of all three tables.
+
+    ``hot_holders`` gives the hot ``cust_id`` values of accounts and alerts together, if they are already known.
+    """
+    holders = _hot_holders(accounts, alerts) if hot_holders is None else hot_holders
+    reported = outer_join(accounts, alerts, PAIR, null_safe=null_safe, left_like=_hot_pair_source(accounts, holders))
+    return outer_join(reported, customers, ["cust_id"], null_safe=null_safe, left_like=holders)
+
+
+def _hot_holders(accounts: DataFrame, alerts: DataFrame) -> HotKeys:
+    return HotKeys.unless_small(listed_pairs(accounts, alerts), ["cust_id"])
+
+
+def _hot_pair_source(pairs: DataFrame, hot_holders: HotKeys) -> DataFrame | HotKeys:
+    """Where a join looks for hot pairs. A pair has no more rows than its holder, so only a hot holder can have one."""
+    return pairs if hot_holders else HotKeys(PAIR)
 
 
 def listed_pairs(accounts: DataFrame, alerts: DataFrame) -> DataFrame:

@@ -66,7 +66,8 @@ class UntypedFeatures:
 
         A code column is numeric if all its cells in the ledger are numbers. Otherwise its codes stay as written.
         """
-        widths = self.pairs.selectExpr(*(f"nvl(max(width_{index}), 0)" for index in range(len(self.codes)))).first()
+        names = [f"width_{index}" for index in range(len(self.codes))]
+        widths = self._with_any(names).selectExpr(*(f"nvl(max({name}), 0)" for name in names)).first()
         favourites = [
             F.expr((f"bigint(number_{index})", f"number_{index}", f"text_{index}")[widths[index]]).alias(name)
             for index, name in enumerate(self.codes)
@@ -77,7 +78,12 @@ class UntypedFeatures:
     def bad_cells(self) -> DataFrame:
         """For each pair and ``column_name``, the number of ``cells`` that are neither missing nor a number."""
         counts = ", ".join(f"'{name}', bad_{name}" for name in NUMERIC_INPUTS)
-        return self.pairs.selectExpr(*PAIR, f"explode(map({counts})) AS (column_name, cells)").where("cells > 0")
+        affected = self._with_any([f"bad_{name}" for name in NUMERIC_INPUTS])
+        return affected.selectExpr(*PAIR, f"explode(map({counts})) AS (column_name, cells)").where("cells > 0")
+
+    def _with_any(self, names: Sequence[str]) -> DataFrame:
+        """The pairs in which any of these columns is above 0. The scan skips the row groups that have none."""
+        return self.pairs.where(" OR ".join(f"{name} > 0" for name in names) or "false")
 
 
 def run_untyped_job(spark: SparkSession, paths: Sequence[str], codes: Sequence[str], output: str) -> DataFrame:

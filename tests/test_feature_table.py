@@ -13,7 +13,7 @@ from riskloom.schemas import SchemaError
 from riskloom.sources.bank import EXTRACTS, Bank
 from riskloom.sources.catalog import new_database, register_tables
 from riskloom.sources.csv import read_csv
-from tests.support import assert_rows, csv_parts, plan_of, stop_at
+from tests.support import assert_rows, csv_parts, largest_partition_share, plan_of, stop_at
 
 EXTRACT_TEXTS = {
     "accounts": "IS_DIGITAL,CUST_ID,ACCT_NBR\n0,C1,A1\n,C1,A2\n1,C2,A3\n0,C9,A4\n",
@@ -157,3 +157,28 @@ def test_the_file_job_keeps_text_codes_and_reports_cells_that_are_no_numbers(spa
     assert_rows(found, [(1, 5.0, "ATM", 20), (None, 50.0, "9", None)])
     reported = [record for part in csv_parts(tmp_path / "out" / table.BAD_CELLS) for record in part[1:]]
     assert_rows(reported, [("A3", "C2", "drcr", "1"), ("A3", "C2", "tx_amt", "2")])
+
+
+# The postings are made up for the test.
+@pytest.mark.parametrize(
+    ("postings", "code_types", "bad_cells"),
+    [
+        ("", ["bigint", "bigint"], []),
+        (",C1,1,1,x,,ATM,2.5,0,0,0,0\n" * 2, ["string", "double"], [("", "C1", "tx_amt", "2")]),
+    ],
+    ids=["no postings", "repeated postings without a key"],
+)
+def test_the_file_job_types_its_codes_without_any_whole_pair(spark, paths, tmp_path, postings, code_types, bad_cells):
+    (tmp_path / "ledger.csv").write_text(EXTRACT_TEXTS["ledger"].splitlines(keepends=True)[0] + postings)
+    result = table.run_file_job(spark, *paths[:3], str(tmp_path / "ledger.csv"), str(tmp_path / "out"))
+    assert [kind for _, kind in result.select("channel_code", "trn_code").dtypes] == code_types
+    assert_rows(result.select("txn_count"), [(None,)] * 7)
+    reported = [record for part in csv_parts(tmp_path / "out" / table.BAD_CELLS) for record in part[1:]]
+    assert_rows(reported, bad_cells)
+
+
+@pytest.mark.parametrize("hot", ["'H'", "NULL"])
+def test_a_pair_with_a_third_of_the_accounts_is_spread_over_tasks(spark, extracts, as_if_large, hot):
+    keys = (f"IF(id % 3 = 0, {hot}, string(id)) AS {name}" for name in ("acct_nbr", "cust_id"))
+    result = table.feature_table(spark.range(9000).selectExpr(*keys, "id"), *extracts[1:], "raw")
+    assert largest_partition_share(result) < 1 / 3

@@ -1,12 +1,18 @@
 """How often whole jobs read the ledger, on the code paths of a cluster."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.plans.features.ledger import FEATURE_INPUTS
 from riskloom.plans.features.monthly import backfill
 from riskloom.plans.features.table import feature_table
+from riskloom.plans.features.untyped import UntypedFeatures
 from riskloom.plans.scoring.scorecard import score_ledger
+from riskloom.schemas import PAIR
 from riskloom.sources.bank import Bank
+from tests.support import assert_rows, frame, plan_of
 
 
 class Counted:
@@ -40,6 +46,22 @@ def test_the_feature_table_lists_the_codes_and_aggregates_and_repeats_no_join(ba
     assert (ledger.scans, customers.scans) == (2, 2)
 
 
+def test_accounts_without_a_hot_holder_are_not_searched_for_hot_pairs(spark, bank):
+    accounts = Counted(spark.range(5000).selectExpr("string(id) AS acct_nbr", "string(id DIV 2) AS cust_id"))
+    feature_table(accounts.rows, bank.alerts, bank.customers, bank.ledger, "raw").collect()
+    assert accounts.scans == 2
+
+
+def test_stored_pairs_are_filtered_in_the_scan_for_their_types_and_bad_cells(spark):
+    row = {"acct_nbr": "A", "cust_id": "C", "tx_amt": "x", "channel_code": "ATM", "trn_code": "7"}
+    summed = UntypedFeatures.of(frame(spark, dict.fromkeys([*PAIR, *FEATURE_INPUTS], "string"), [row]))
+    table_type = type(summed.pairs)
+    with mock.patch.object(table_type, "first", autospec=True, side_effect=table_type.first) as looked_up:
+        assert_rows(summed.features().select("channel_code", "trn_code"), [("ATM", 7)])
+    assert "GreaterThan(width_0,0)" in plan_of(looked_up.call_args.args[0])
+    assert "GreaterThan(bad_tx_amt,0)" in plan_of(summed.bad_cells())
+
+
 def test_scoring_counts_the_pairs_and_reads_the_postings(bank, tmp_path):
     ledger = Counted(bank.ledger)
     score_ledger(ledger.rows, bank.accounts, bank.customers, str(tmp_path))
